@@ -88,13 +88,14 @@ class SourceRules:
         """The rows that `real_rows` leaves out, unchanged."""
         return raw.where(~self.filter.keeps()) if self.filter else raw.limit(0)
 
-    def read(self, raw: DataFrame) -> DataFrame:
-        """The real rows, with those columns converted that are present. Unreadable values become null."""
-        present = raw.columns
+    def convert(self, raw: DataFrame) -> DataFrame:
+        """Convert those of the source's columns that the frame has. Unreadable values become null."""
         parsers = {**self.required, **self.optional}
-        return self.real_rows(raw).withColumns(
-            {name: parsed(name, parser) for name, parser in parsers.items() if name in present}
-        )
+        return raw.withColumns({name: parsed(name, parsers[name]) for name in raw.columns if name in parsers})
+
+    def read(self, raw: DataFrame) -> DataFrame:
+        """The real rows, converted."""
+        return self.convert(self.real_rows(raw))
 
     def unreadable(self, raw: DataFrame) -> DataFrame:
         """The values in real rows that do not fit their column: `column_name`, `raw_value` and `row_count`."""
