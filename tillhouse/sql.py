@@ -6,7 +6,9 @@ A job's statement is the `.sql` file of its name beside its module. It may use t
 
 from __future__ import annotations
 
+import inspect
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 PACKAGE = Path(__file__).parent
@@ -51,10 +53,10 @@ READERS = {
 }
 
 
-def statement(job: str) -> str:
-    """The complete statement for a job, as one query over the raw tables."""
-    (path,) = PACKAGE.rglob(f"{job}.sql")
-    return complete(path.read_text(encoding="utf-8"))
+def statement(job: Callable) -> str | None:
+    """The statement for a job as one query over the raw tables, or None if its result cannot be stated."""
+    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return complete(path.read_text(encoding="utf-8")) if path.exists() else None
 
 
 def complete(query: str) -> str:
