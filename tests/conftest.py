@@ -3,6 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from tests.made_up import AwkwardTables, write_tables
 from tillhouse.session import build_session
 
 
@@ -63,3 +64,18 @@ def with_clock_changes(spark):
     """The session in a zone with summer time, which no result may depend on."""
     with session_settings(spark, {"spark.sql.session.timeZone": "Europe/London"}):
         yield spark
+
+
+@pytest.fixture(scope="session")
+def awkward_tables():
+    return AwkwardTables(seed=1).all()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_tables):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

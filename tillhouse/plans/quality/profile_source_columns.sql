@@ -10,8 +10,13 @@ WITH cells AS (
     UNION ALL SELECT 'product_details', column_name, value
     FROM product_details UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE row_index)))
     UNION ALL SELECT 'date_details', column_name, value
-    FROM date_details UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+    FROM date_details UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
+text_columns AS (
+    SELECT table_name, column_name FROM information_schema.columns
+    WHERE data_type = 'VARCHAR' AND table_name IN (
+        'legacy_orders', 'legacy_users', 'card_details', 'store_details', 'product_details', 'date_details'))
+SELECT table_name, column_name, count(cells.column_name) AS row_count,
+    count(cells.column_name) - count(value) AS null_count,
     count(*) FILTER (value IN ('NULL', 'N/A', '')) AS placeholder_count, count(DISTINCT value) AS distinct_count,
     min(length(value))::INTEGER AS shortest, max(length(value))::INTEGER AS longest
-FROM cells GROUP BY ALL
+FROM text_columns LEFT JOIN cells USING (table_name, column_name) GROUP BY ALL

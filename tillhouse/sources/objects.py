@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import SourceError
+from tillhouse.errors import SourceError, refuse_findings
 from tillhouse.functions.text import matches
 from tillhouse.operators.rows import named
 from tillhouse.sources.csv_text import NULL_MARKS
-from tillhouse.sources.json_tables import json_records
+from tillhouse.sources.json_tables import invalid_json, json_records
 
 CSV = "text/csv"
 JSON = "application/json"
@@ -77,5 +77,7 @@ def read_object(
     if reader == "csv":
         return read_csv(spark, uri, fields)
     if reader == "json":
-        return json_records(folder_objects(spark, uri, JSON).select("body"), fields)
+        files = folder_objects(spark, uri, JSON)
+        refuse_findings(invalid_json(files).select("uri"), SourceError, "not valid JSON, or too large for one task")
+        return json_records(files.select("body"), fields)
     raise SourceError(f"no reader for {uri} of type {content_type or 'unknown'}")
