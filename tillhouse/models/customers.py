@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import as_double
 from tillhouse.models.stored import store_model
-from tillhouse.operators.rows import literal_rows, present, union_all
+from tillhouse.operators.rows import literal_rows, union_all
 from tillhouse.plans.analysis.customers import customer_totals
 from tillhouse.session import materialize, side_by_side
 from tillhouse.warehouse.star import Star
@@ -36,7 +36,7 @@ def predict_repeat_purchase(
     in the year that followed. Its area under the ROC curve in `year` is stored beside that of recency alone.
     """
     star = Star.open(spark, data_dir)
-    sales = star.lines.select("user_uuid", "date_uuid").where(present("user_uuid")).distinct()
+    sales = star.lines_with("user_uuid").select("user_uuid", "date_uuid").distinct()
     standings = materialize(customer_standings(star.dated(sales), range(year - TRAINING_YEARS, year + 1)))
     model = _fit_repeat_model(standings.where(F.col("year") < year))
 

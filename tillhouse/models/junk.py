@@ -10,17 +10,24 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.rows import stack_columns, union_all
 from tillhouse.sources.landed import read_table
+from tillhouse.warehouse.rules import parsed
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.tables import DIMENSIONS, Table
 
-CHARACTER_KINDS = {"A": r"\p{Lu}", "a": r"\p{Ll}", "9": r"\d", "_": r"\s", ".": r"[^\p{L}\d\s]"}
 # A shape is usual for a column if this share of its values has it, so a column has at most 20 usual shapes.
 USUAL_SHARE = 0.05
 
 
 def shape(text: Column) -> Column:
     """The kinds of character in a value and the order of magnitude of its length, such as `Aa_:3`."""
-    kinds = [F.when(text.rlike(pattern), mark) for mark, pattern in CHARACTER_KINDS.items()]
+    tests = {
+        "A": text != F.lower(text),
+        "a": text != F.upper(text),
+        "9": text.rlike(r"\d"),
+        "_": text.contains(" "),
+        ".": text.rlike(r"\p{Punct}"),
+    }
+    kinds = [F.when(test, mark) for mark, test in tests.items()]
     magnitude = F.floor(F.log2(F.length(text) + 1)).cast("string")
     return F.when(text.isNull(), "null").otherwise(F.concat_ws("", *kinds, F.lit(":"), magnitude))
 
@@ -51,14 +58,14 @@ def _text_columns(rows: DataFrame) -> list[str]:
 
 
 def _shape_shares(table: Table, rows: DataFrame) -> DataFrame:
-    shapes = rows.select(stack_columns({name: shape(F.col(name)) for name in _text_columns(rows)}, "column_name", "shape"))
+    shapes = rows.select(stack_columns({name: parsed(name, shape) for name in _text_columns(rows)}, "column_name", "shape"))
     share = F.col("count") / F.sum("count").over(Window.partitionBy("column_name"))
     counts = shapes.groupBy("column_name", "shape").count()
     return counts.select(F.lit(table.source).alias("table_name"), "column_name", "shape", share.alias("share"))
 
 
 def _odd_rows(table: Table, rows: DataFrame, usual: Mapping[str, Sequence[str]]) -> DataFrame:
-    unusual = {name: ~shape(F.col(name)).isin(shapes) for name, shapes in usual.items()}
+    unusual = {name: ~parsed(name, shape).isin(shapes) for name, shapes in usual.items()}
     odd_share = sum(test.cast("int") for test in unusual.values()) / len(unusual)
     return rows.where(odd_share > 0.5).select(
         F.lit(table.source).alias("table_name"),

@@ -1,7 +1,8 @@
 """Recommendations from products that customers first bought at about the same point of their history.
 
 The model is a short list of neighbours per product. Its cost is linear in the purchases, and no step brings a
-customer's whole history or a product's whole clientele together.
+customer's whole history or a product's whole clientele together. To keep the many intermediate rows small, a
+customer is known by a number and a product by its `place` in the popularity chart.
 """
 
 from __future__ import annotations
@@ -11,15 +12,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import Ordered
-from tillhouse.operators.rows import present
-from tillhouse.session import materialize
+from tillhouse.session import materialize, side_by_side
 from tillhouse.warehouse.star import Star
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.tables import PRODUCTS
 
 # Products count as bought together if they fall into the same stretch of this many first purchases.
 STRETCH = 16
-NEIGHBOURS = 20
+NEIGHBOURS = 12
 # Added to a product's buyers, so that a rarely bought product says little about its neighbours.
 PRIOR_BUYERS = 20
 
@@ -33,59 +33,59 @@ def recommend_products(
     recommendations that were bought in `year`, beside those of recommending by popularity alone.
     """
     star = Star.open(spark, data_dir)
-    firsts = star.dated(star.lines.where(present("user_uuid"))).groupBy("user_uuid", "product_code")
+    firsts = star.dated(star.lines_with("user_uuid")).groupBy("user_uuid", "product_code")
     purchases = materialize(star.attach(firsts.agg(F.min("sold_at").alias("sold_at")), star.keys(PRODUCTS)))
     earlier = purchases.where(F.year("sold_at") < year)
+    chart, customers = side_by_side(spark, lambda index: materialize(index(earlier)), [popularity_chart, _customers])
 
-    chart = materialize(popularity_chart(earlier))
-    owned = lookup(earlier, chart.drop("buyers"), "product_code", spread_by="user_uuid").drop("product_code")
-    histories = Ordered.by_ranges(owned, ["sold_at", "place"], within=["user_uuid"])
-    neighbours = materialize(product_neighbours(histories, chart))
-    candidates = materialize(scored_candidates(histories.rows, neighbours, count))
+    owned = lookup(earlier, chart, "product_code", spread_by="user_uuid")
+    owned = lookup(owned, customers, "user_uuid", spread_by="place", keys_like=earlier)
+    histories = Ordered.by_ranges(
+        owned.select("customer", "sold_at", "place", "owned"), ["sold_at", "place"], within=["customer"]
+    )
+    neighbours, popular = side_by_side(
+        spark, materialize, [product_neighbours(histories, chart), most_bought(histories.rows, customers, count)]
+    )
 
-    def best(*order: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("user_uuid").orderBy(*map(F.desc, order), "place"))
-        top = candidates.withColumn("recommendation_rank", rank).where(F.col("recommendation_rank") <= count)
-        named = lookup(top, chart, "place", spread_by="user_uuid", keys_like=candidates)
+    def with_codes(lists: DataFrame) -> DataFrame:
+        named = lookup(lists.join(customers, "customer"), chart, "place", spread_by="customer", keys_like=popular)
         return named.select("user_uuid", "recommendation_rank", "product_code")
 
     warehouse = Warehouse(spark, output_dir)
-    recommended = warehouse.stage("recommendations", best("score"))
-    is_model = F.col("is_model")
-    quality = (
-        warehouse.scan(recommended)
-        .withColumn("is_model", F.lit(True))
-        .union(best().withColumn("is_model", F.lit(False)))
-        .join(purchases.where(F.year("sold_at") == year), ["user_uuid", "product_code"], "left_semi")
-        .agg(F.count_if(is_model).alias("hits"), F.count_if(~is_model).alias("baseline_hits"))
-    )
-    warehouse.commit(recommended, warehouse.stage("recommendations_quality", quality))
+    lists = warehouse.stage("recommendations", with_codes(best_offers(histories.rows, neighbours, popular, count)))
+    quality = _hits(warehouse.scan(lists), with_codes(popular), purchases.where(F.year("sold_at") == year))
+    warehouse.commit(lists, warehouse.stage("recommendations_quality", quality))
     return warehouse.read("recommendations")
 
 
 def popularity_chart(purchases: DataFrame) -> DataFrame:
-    """Each product's `buyers`, and its `place` from 1 by their number. The place serves as the product's id."""
+    """Each product's `buyers`, and its `place` from 1 by their number."""
     counts = purchases.groupBy("product_code").agg(F.count("*").alias("buyers"))
     ordered = Ordered.by_ranges(counts.withColumn("descent", -F.col("buyers")), ["descent", "product_code"])
     return ordered.with_running_sums(place=F.lit(1)).rows.drop("descent")
 
 
 def product_neighbours(histories: Ordered, chart: DataFrame) -> DataFrame:
-    """For each `place`, the products most often bought near it, scored by the share of its buyers who did so."""
+    """For each `place`, the products most often bought near it.
+
+    A score is the share of the product's buyers who did so, in whole millionths so that sums are exact.
+    """
     stretches = (
         histories.with_running_sums(position=F.lit(1))
-        .rows.groupBy("user_uuid", F.ceil(F.col("position") / STRETCH))
+        .rows.groupBy("customer", F.ceil(F.col("position") / STRETCH))
         .agg(F.collect_list("place").alias("places"))
     )
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("place", "other")
     together = (
-        stretches.select("places", F.explode("places").alias("place"))
-        .select("place", F.explode("places").alias("other"))
-        .where(F.col("place") != F.col("other"))
-        .groupBy("place", "other")
+        stretches.select("places", F.explode("places").alias("one"))
+        .select("one", F.explode("places").alias("other"))
+        .where(F.col("one") < F.col("other"))
+        .groupBy("one", "other")
         .count()
+        .select(both_ways, "count")
     )
     closeness = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("count"), "other"))
-    score = (F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).cast("decimal(8,7)")
+    score = F.ceil(1e6 * F.col("count") / (F.col("buyers") + PRIOR_BUYERS))
     return (
         together.withColumn("closeness", closeness)
         .where(F.col("closeness") <= NEIGHBOURS)
@@ -95,23 +95,52 @@ def product_neighbours(histories: Ordered, chart: DataFrame) -> DataFrame:
     )
 
 
-def scored_candidates(owned: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
-    """The `score` of every `place` that could be among a customer's best `count` and that they do not own.
+def most_bought(owned: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """The first `count` places of the chart that each customer does not own, found without a cross join.
 
-    Each of the most popular products that a customer lacks lies within `count` places of the top of the chart
-    or of something they own. Offering those at a score of zero fills every list exactly, without a cross join.
+    The k-th of them is k plus the number of owned places that have fewer than k free places before them.
     """
-    place = F.col("place")
-    similar = lookup(owned, neighbours, "place", spread_by="user_uuid").select("user_uuid", F.inline("neighbours"))
-    anchors = owned.select("user_uuid", "place").union(owned.select("user_uuid", F.lit(0)).distinct())
-    popular = anchors.select("user_uuid", F.explode(F.sequence(place + 1, place + count)), F.lit(0))
-    # An offer without a score is a veto.
-    vetoes = owned.select("user_uuid", "place", F.lit(None))
+    near_top = owned.where(F.col("place") <= F.col("owned") + count).select("customer", "place")
+    ranked = Ordered.by_ranges(near_top, ["place"], within=["customer"]).with_running_sums(nth=F.lit(1)).rows
+    free_before = F.col("place") - F.col("nth")
+    places = F.array(*(k + F.count_if(free_before < k) for k in range(1, count + 1)))
+    return (
+        ranked.unionByName(customers.select("customer"), allowMissingColumns=True)
+        .groupBy("customer")
+        .agg(places.alias("places"))
+        .select("customer", F.posexplode("places").alias("index", "place"))
+        .select("customer", (F.col("index") + 1).alias("recommendation_rank"), "place")
+    )
+
+
+def best_offers(owned: DataFrame, neighbours: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """Each customer's `count` best places that they do not own, by their neighbours' scores and then popularity."""
+    similar = lookup(owned, neighbours, "place", spread_by="customer").select("customer", F.inline("neighbours"))
+    # Popular products are offered at a score of zero, and an offer without a score is a veto.
+    offers = similar.union(popular.select("customer", "place", F.lit(0))).union(
+        owned.select("customer", "place", F.lit(None))
+    )
+    rank = F.row_number().over(Window.partitionBy("customer").orderBy(F.desc("score"), "place"))
     return (
-        similar.union(popular)
-        .union(vetoes)
-        .groupBy("user_uuid", "place")
+        offers.groupBy("customer", "place")
         .agg(F.sum("score").alias("score"), F.every(F.isnotnull("score")).alias("allowed"))
         .where("allowed")
-        .drop("allowed")
+        .withColumn("recommendation_rank", rank)
+        .where(F.col("recommendation_rank") <= count)
+    )
+
+
+def _customers(purchases: DataFrame) -> DataFrame:
+    """Each buyer's number of products and an id, which is arbitrary and so must be stored before it is used."""
+    counts = purchases.groupBy("user_uuid").agg(F.count("*").alias("owned"))
+    return counts.withColumn("customer", F.monotonically_increasing_id())
+
+
+def _hits(recommended: DataFrame, baseline: DataFrame, bought: DataFrame) -> DataFrame:
+    is_model = F.col("is_model")
+    return (
+        recommended.withColumn("is_model", F.lit(True))
+        .union(baseline.withColumn("is_model", F.lit(False)))
+        .join(bought, ["user_uuid", "product_code"])
+        .agg(F.count_if(is_model).alias("hits"), F.count_if(~is_model).alias("baseline_hits"))
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import fits_broadcast
+
 SAMPLE_SHARE = 0.01
 MOST_HOT_KEYS = 500
 SALTS_PER_PARTITION = 4
@@ -49,12 +51,6 @@ def lookup(
     return salted.join(table.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def hot_keys(rows: DataFrame, key: str, share: float) -> list:
     """The commonest values of `key`, null included, that hold at least `share` of a sample of the rows."""
     counts = (

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.rows import keyed
+
 
 def broken_keys(table: DataFrame, key: str, *details: Column) -> DataFrame:
     """The values that keep `key` from being a primary key: repeated ones, and null.
@@ -21,8 +23,8 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, *details: Column) ->
     The result has the key, `row_count` and any further aggregates given as `details`. Both sides are reduced
     to their distinct values before they meet, so neither a hot nor a repeated key skews the join.
     """
-    used = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"), *details)
-    return used.join(parent.select(key).distinct(), key, "left_anti")
+    used = keyed(child, key).groupBy(key).agg(F.count("*").alias("row_count"), *details)
+    return used.join(keyed(parent.select(key), key).distinct(), key, "left_anti")
 
 
 def key_summary(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -74,6 +74,13 @@ def compute_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def keyed(frame: DataFrame, *keys: str) -> DataFrame:
+    """The rows in which none of the keys is null, without parsing a key once for the test and again for use."""
+    for key in keys:
+        frame = compute_once(frame, key, F.col(key))
+    return frame.where(present(*keys))
+
+
 def stack_columns(values: Mapping[str, Column], label: str, value: str) -> Column:
     """A generator of one (label, value) row per entry, for treating several columns in a single scan."""
     cells = [cell for name, column in values.items() for cell in (F.lit(name), column)]

@@ -16,7 +16,7 @@ from tillhouse.warehouse.star import WEB_PORTAL, Star, channel
 
 def customer_totals(star: Star) -> DataFrame:
     """Per `user_uuid`, known or not: the day of the `last_sale`, the `sale_count` and the exact `total_sales`."""
-    lines = star.priced(star.dated(star.lines.where(present("user_uuid"))))
+    lines = star.priced(star.dated(star.lines_with("user_uuid")))
     return lines.groupBy("user_uuid").agg(
         F.max("sold_at").cast("date").alias("last_sale"),
         F.count_distinct("date_uuid").alias("sale_count"),
@@ -40,7 +40,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the customers who joined in each year, the share who bought something each number of years later."""
     star = Star.open(spark, data_dir)
     cohorts = star.users("join_date").select("user_uuid", F.year("join_date").alias("join_year"))
-    active_years = star.dated(star.lines).select("user_uuid", F.year("sold_at").alias("year")).distinct()
+    active_years = star.dated(star.lines_with("user_uuid")).select("user_uuid", F.year("sold_at").alias("year")).distinct()
     sizes = cohorts.groupBy("join_year").agg(F.count("*").alias("cohort_size"))
     return (
         active_years.join(cohorts, "user_uuid")
@@ -56,7 +56,7 @@ def cross_border_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the customers of each country spend their money: in which country's stores, or on the web."""
     star = Star.open(spark, data_dir)
     spending = (
-        star.attach(star.priced(star.lines), star.stores("country_code", "store_type"))
+        star.attach(star.priced(star.lines_with("user_uuid")), star.stores("country_code", "store_type"))
         .groupBy("user_uuid", F.col("country_code").alias("store_country"), channel())
         .agg(F.sum("amount").alias("amount"))
     )
@@ -74,7 +74,7 @@ def web_customers_in_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers who have ever bought on the web buy in physical stores, by country and store type."""
     star = Star.open(spark, data_dir)
     visits = (
-        star.attach(star.lines.where(present("user_uuid")), star.stores("country_code", "store_type"))
+        star.attach(star.lines_with("user_uuid"), star.stores("country_code", "store_type"))
         .groupBy("user_uuid", "country_code", "store_type")
         .agg(F.count("*").alias("lines"), F.sum("product_quantity").alias("units"))
     )

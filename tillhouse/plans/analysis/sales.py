@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import seconds_between
 from tillhouse.functions.numbers import as_double, ratio
 from tillhouse.operators.ordering import Ordered
-from tillhouse.operators.rows import present
+from tillhouse.operators.rows import keyed, present
 from tillhouse.operators.winners import first_per_key
 from tillhouse.warehouse.star import Star, channel, line_amount, sale_moment
 from tillhouse.warehouse.store import Parts, Warehouse
@@ -95,9 +95,9 @@ def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_weekday_and_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, total and average of sales by weekday (1 is Monday) and period of the day."""
     star = Star.open(spark, data_dir)
-    moments = star.rows(DATES).select("date_uuid", sale_moment().alias("sold_at"), "time_period")
+    moments = keyed(star.rows(DATES), "date_uuid").select("date_uuid", sale_moment().alias("sold_at"), "time_period")
     sales = first_per_key(moments, ["date_uuid"], [F.isnull("sold_at"), "sold_at", "time_period"])
-    totals = star.priced(star.lines).groupBy("date_uuid").agg(F.sum("amount").alias("amount"))
+    totals = star.priced(star.lines_with("date_uuid")).groupBy("date_uuid").agg(F.sum("amount").alias("amount"))
     return (
         totals.join(sales.where(present("sold_at")), "date_uuid")
         .groupBy((F.weekday("sold_at") + 1).alias("weekday"), "time_period")

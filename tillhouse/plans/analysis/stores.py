@@ -61,7 +61,7 @@ def time_between_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame
     distinct gap, and the distinct gaps that fit into a year are fewer than 8,000.
     """
     star = Star.open(spark, data_dir)
-    sales = star.lines.select("store_code", "date_uuid").where(present("store_code")).distinct()
+    sales = star.lines_with("store_code", "date_uuid").select("store_code", "date_uuid").distinct()
     seconds = sales.join(star.sales(), "date_uuid").groupBy("store_code", "sold_at").agg(F.count("*").alias("sales"))
     month = F.trunc(F.col("sold_at").cast("date"), "month")
     followed = Ordered.by_prefix(seconds, month, ["sold_at"], ["store_code"]).with_next("next", ["sold_at"]).rows

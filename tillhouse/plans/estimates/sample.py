@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import present
+from tillhouse.operators.rows import keyed
+from tillhouse.session import side_by_side
 from tillhouse.sources.landed import read_table
-from tillhouse.warehouse.store import Warehouse
-from tillhouse.warehouse.tables import DIMENSIONS, ORDERS
+from tillhouse.warehouse.store import Snapshot, Warehouse
+from tillhouse.warehouse.tables import DIMENSIONS, ORDERS, Table
 
 LOTS = 2**32
 
@@ -24,17 +25,19 @@ def sample_star(
     keys that the sample resolves.
     """
     warehouse = Warehouse(spark, output_dir)
-    drawn = present("user_uuid") & (F.pmod(F.xxhash64(F.lit(seed), "user_uuid"), F.lit(LOTS)) < share * LOTS)
-    orders = warehouse.stage(f"sample_{ORDERS.name}", ORDERS.load(read_table(spark, data_dir, ORDERS.source)).where(drawn))
+    all_lines = keyed(ORDERS.load(read_table(spark, data_dir, ORDERS.source)), "user_uuid")
+    lot = F.pmod(F.xxhash64(F.lit(seed), "user_uuid"), F.lit(LOTS))
+    orders = warehouse.stage(f"sample_{ORDERS.name}", all_lines.where(lot < share * LOTS))
     lines = warehouse.scan(orders)
 
-    needed = {}
-    for table in DIMENSIONS:
-        raw = read_table(spark, data_dir, table.source)
-        used = lines.select(table.key).distinct()
-        rows = table.load(raw)
-        needed[f"sample_{table.name}"] = lookup(rows, used, table.key, "left_semi", keys_like=table.rules.read(raw)).select(rows.columns)
-    warehouse.commit(orders, *warehouse.stage_all(needed))
+    def stage_needed_rows(table: Table) -> Snapshot:
+        # Only the key is read before the join, so that just the chosen rows are cleaned.
+        raw = read_table(spark, data_dir, table.source).withColumn("_key", table.rules.value(table.key))
+        used = lines.select(F.col(table.key).alias("_key")).distinct()
+        needed = lookup(keyed(raw, "_key"), used, "_key", "left_semi", keys_like=raw).drop("_key")
+        return warehouse.stage(f"sample_{table.name}", table.load(needed))
+
+    warehouse.commit(orders, *side_by_side(spark, stage_needed_rows, DIMENSIONS))
 
     resolved = lines.withColumn("known_references", F.lit(0))
     for table in DIMENSIONS:

@@ -13,8 +13,8 @@ from tillhouse.warehouse.star import Star
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.tables import DATES
 
-# 2**14 registers take at most 16 KB and give a standard error of 0.8%.
-HLL_REGISTER_BITS = 14
+# 2**13 registers take at most 8 KB and give a standard error of 1.2%.
+HLL_REGISTER_BITS = 13
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -32,7 +32,7 @@ def approx_customers_by_store(spark: SparkSession, data_dir: str, output_dir: st
     """
     star = Star.open(spark, data_dir)
     yearly = (
-        star.dated(star.lines.where(present("store_code", "user_uuid")))
+        star.dated(star.lines_with("store_code", "user_uuid"))
         .groupBy("store_code", F.year("sold_at").alias("year"))
         .agg(F.count("*").alias("line_count"), F.hll_sketch_agg("user_uuid", HLL_REGISTER_BITS).alias("sketch"))
     )
@@ -49,7 +49,7 @@ def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimate the median, 90th and 99th percentile of a sale's value for each type of store."""
     star = Star.open(spark, data_dir)
     sales = (
-        star.priced(star.lines.where(present("date_uuid")))
+        star.priced(star.lines_with("date_uuid"))
         .groupBy("date_uuid", "store_code")
         .agg(F.sum("amount").cast("double").alias("value"))
     )
@@ -69,11 +69,12 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = Star.open(spark, data_dir).lines
     counters, least_share = F.lit(HOT_KEY_COUNTERS), 0.0075
-    cells = lines.select(stack_columns({name: F.col(name) for name in HOT_KEY_COLUMNS}, "column_name", "value"))
+    sketches = [F.call_function("approx_top_k_accumulate", name, counters).alias(name) for name in HOT_KEY_COLUMNS]
     return (
-        cells.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("column_name", "merge_group")
-        .agg(F.count("*").alias("lines"), F.call_function("approx_top_k_accumulate", "value", counters).alias("sketch"))
+        lines.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("lines"), *sketches)
+        .select("lines", stack_columns({name: F.col(name) for name in HOT_KEY_COLUMNS}, "column_name", "sketch"))
         .groupBy("column_name")
         .agg(F.sum("lines").alias("lines"), F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"))
         .select("column_name", "lines", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(200))))
@@ -89,7 +90,7 @@ def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     like any key. A reported line is always an orphan, and one is missed only if its fingerprint collides.
     """
     star = Star.of_export(spark, data_dir)
-    fingerprint = F.when(present("date_uuid"), F.xxhash64("date_uuid")).alias("fingerprint")
-    lines = star.lines.select("row_index", "date_uuid", fingerprint)
+    fingerprint = F.xxhash64("date_uuid").alias("fingerprint")
+    lines = star.lines_with("date_uuid").select("row_index", "date_uuid", fingerprint)
     missing = materialize(orphans(lines, star.rows(DATES).select(fingerprint), "fingerprint").select("fingerprint"))
     return lookup(lines, missing, "fingerprint", spread_by="row_index").select("row_index", "date_uuid")

@@ -10,6 +10,7 @@ from tillhouse.operators.ordering import as_of_join, collapse_runs
 from tillhouse.operators.rows import present, union_all
 from tillhouse.operators.winners import last_per_key
 from tillhouse.plans.incremental.decisions import NEW
+from tillhouse.session import materialize
 from tillhouse.sources.landed import read_table
 from tillhouse.warehouse.deliveries import product_records, store_records
 from tillhouse.warehouse.rules import ORDER_RULES, PRODUCT_RULES, STORE_RULES
@@ -54,7 +55,8 @@ def store_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store the successive codes, types and staff counts that crawls saw for each store as `store_history`."""
     arrival = ["fetched_at", "response_id"]
     sightings = STORE_RULES.read(store_records(read_table(spark, data_dir, "store_api_log"), *arrival))
-    history = collapse_runs(
-        sightings, key="store_number", order=arrival, state=["store_code", "store_type", "staff_numbers"]
-    )
+    state = ["store_code", "store_type", "staff_numbers"]
+    # Ordering reads its input twice, and the responses should be parsed only once.
+    parsed = materialize(sightings.select("store_number", *arrival, *state))
+    history = collapse_runs(parsed, key="store_number", order=arrival, state=state)
     return Warehouse(spark, output_dir).replace("store_history", history)

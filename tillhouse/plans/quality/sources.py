@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_layout, parse_date, parse_layout
 from tillhouse.functions.identifiers import passes_luhn
 from tillhouse.functions.numbers import ratio
-from tillhouse.operators.rows import literal_rows, present, stack_columns, union_all
+from tillhouse.operators.rows import keyed, literal_rows, stack_columns, union_all
 from tillhouse.sources.landed import read_table, read_whole_table
 from tillhouse.warehouse.rules import CARD_RULES, USER_RULES, parsed
 from tillhouse.warehouse.store import Warehouse
@@ -114,9 +114,10 @@ def phone_outcomes_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_checksum_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of distinct cards, by provider and length, whose check digit is right."""
     raw = read_table(spark, data_dir, CARD_RULES.source).select("card_provider", "card_number")
-    cards = CARD_RULES.read(raw).where(present("card_number")).distinct()
+    cards = keyed(CARD_RULES.read(raw), "card_number").withColumn("valid", parsed("card_number", passes_luhn))
     return (
-        cards.groupBy("card_provider", F.length("card_number").alias("digit_count"))
-        .agg(F.count("*").alias("card_count"), F.count_if(parsed("card_number", passes_luhn)).alias("valid_count"))
+        cards.distinct()
+        .groupBy("card_provider", F.length("card_number").alias("digit_count"))
+        .agg(F.count("*").alias("card_count"), F.count_if("valid").alias("valid_count"))
         .withColumn("valid_share", ratio(F.col("valid_count"), F.col("card_count")))
     )

@@ -27,9 +27,9 @@ def top_localities(spark: SparkSession, data_dir: str, limit: int = 7) -> DataFr
 def top_sales_months(spark: SparkSession, data_dir: str, limit: int = 6) -> DataFrame:
     """Which calendar months bring the most sales, all years taken together?"""
     return (
-        sale_totals(Star.open(spark, data_dir))
-        .groupBy(F.month("sold_at").alias("month"))
-        .agg(F.sum("amount").alias("total_sales"))
+        monthly_totals(Star.open(spark, data_dir))
+        .groupBy("month")
+        .agg(F.sum("total_sales").alias("total_sales"))
         .orderBy(F.desc_nulls_first("total_sales"), "month")
         .limit(limit)
         .select(as_double("total_sales"), "month")
@@ -140,7 +140,7 @@ def sale_totals(star: Star) -> DataFrame:
     Sales are nearly as many as lines. Summing by sale first leaves both sides of their join with one row per
     key and partitioned alike, so the join needs no shuffle of its own and cannot be skewed.
     """
-    lines = star.attach(star.lines, star.products("product_price"))
+    lines = star.attach(star.lines_with("date_uuid"), star.products("product_price"))
     return lines.groupBy("date_uuid").agg(F.sum(line_amount()).alias("amount")).join(star.sales(), "date_uuid")
 
 

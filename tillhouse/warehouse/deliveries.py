@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_text import parse_document, text_members
 from tillhouse.functions.numbers import WHOLE, parse_whole
 from tillhouse.operators.rows import compute_once, present
+from tillhouse.operators.sizes import spread_if_small
 from tillhouse.sources.csv_text import csv_records, rejected_csv_records
 from tillhouse.sources.documents import PageExtractor, tab_separated_table, table_records
 from tillhouse.sources.json_tables import json_records
@@ -73,7 +74,7 @@ def date_records(objects: DataFrame) -> DataFrame:
 
 def card_records(documents: DataFrame, extractor: PageExtractor = tab_separated_table) -> DataFrame:
     """The raw card records on all pages of the registers."""
-    return table_records(documents, CARD_COLUMNS, extractor)
+    return table_records(spread_if_small(documents), CARD_COLUMNS, extractor)
 
 
 def store_responses(responses: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def store_responses(responses: DataFrame) -> DataFrame:
     """
     members = text_members(parse_document(F.col("body")), (*STORE_MEMBERS, "number_stores"))
     number = F.regexp_substr("request_path", F.lit(rf"(?<=\A{STORE_PATH}){WHOLE}\z")).cast("bigint")
-    decoded = compute_once(responses, "record", F.when(F.col("status_code") == OK, members))
+    decoded = compute_once(spread_if_small(responses), "record", F.when(F.col("status_code") == OK, members))
     return decoded.withColumn("store_number", number)
 
 
@@ -100,4 +101,5 @@ def store_count() -> Column:
 
 
 def _bodies(objects: DataFrame, content_type: str, *columns: str) -> DataFrame:
-    return objects.where(F.col("content_type") == content_type).select("object_id", "modified_at", *columns, "body")
+    of_type = objects.where(F.col("content_type") == content_type)
+    return spread_if_small(of_type.select("object_id", "modified_at", *columns, "body"))

@@ -88,10 +88,15 @@ class SourceRules:
         """The rows that `real_rows` leaves out, unchanged."""
         return raw.where(~self.filter.keeps()) if self.filter else raw.limit(0)
 
+    def value(self, column: str) -> Column:
+        """A raw column as it is read."""
+        parser = self.required.get(column) or self.optional.get(column)
+        return parsed(column, parser) if parser else F.col(column)
+
     def convert(self, raw: DataFrame) -> DataFrame:
         """Convert those of the source's columns that the frame has. Unreadable values become null."""
-        parsers = {**self.required, **self.optional}
-        return raw.withColumns({name: parsed(name, parsers[name]) for name in raw.columns if name in parsers})
+        converted = {*self.required, *self.optional}
+        return raw.withColumns({name: self.value(name) for name in raw.columns if name in converted})
 
     def read(self, raw: DataFrame) -> DataFrame:
         """The real rows, converted."""

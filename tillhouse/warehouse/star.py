@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import assemble_timestamp
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import present
+from tillhouse.operators.rows import keyed, present
 from tillhouse.operators.winners import first_per_key
 from tillhouse.sources.landed import read_table
 from tillhouse.warehouse.cleaning import read_dates
@@ -68,6 +68,10 @@ class Star:
         """All order lines, repeats included."""
         return self.rows(ORDERS)
 
+    def lines_with(self, *keys: str) -> DataFrame:
+        """The order lines in which the given keys are readable."""
+        return keyed(self.lines, *keys)
+
     def users(self, *columns: str) -> DataFrame:
         """`user_uuid` and the given columns of each customer."""
         return self._one_per_key(USERS, columns)
@@ -82,20 +86,20 @@ class Star:
 
     def card_providers(self) -> DataFrame:
         """`card_number` and `card_provider` of each card; the first by name if it is listed under several."""
-        cards = self.rows(CARDS).where(present("card_number"))
+        cards = keyed(self.rows(CARDS), "card_number")
         return cards.groupBy("card_number").agg(F.min("card_provider").alias("card_provider"))
 
     def sales(self) -> DataFrame:
         """`date_uuid` and `sold_at` of each sale that has a readable moment; the earliest if it has several."""
-        moments = self.rows(DATES).select("date_uuid", sale_moment().alias("sold_at"))
-        if not self._keys_hold:
-            moments = moments.groupBy("date_uuid").agg(F.min("sold_at").alias("sold_at"))
-        return moments.where(present("date_uuid", "sold_at"))
+        moments = keyed(self.rows(DATES), "date_uuid").select("date_uuid", sale_moment().alias("sold_at"))
+        if self._keys_hold:
+            return keyed(moments, "sold_at")
+        return moments.groupBy("date_uuid").agg(F.min("sold_at").alias("sold_at")).where(present("sold_at"))
 
     def keys(self, table: Table) -> DataFrame:
         """The distinct non-null keys of a dimension."""
         keys = self.rows(table).select(table.key)
-        return keys if self._keys_hold else keys.where(present(table.key)).distinct()
+        return keys if self._keys_hold else keyed(keys, table.key).distinct()
 
     def attach(self, lines: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """Join lines to a dimension on its first column, spreading the keys that are hot in the orders."""
@@ -110,11 +114,11 @@ class Star:
 
     def dated(self, lines: DataFrame) -> DataFrame:
         """The lines whose sale has a moment, with it as `sold_at`."""
-        return self.attach(lines, self.sales())
+        return self.attach(keyed(lines, "date_uuid"), self.sales())
 
     def _one_per_key(self, table: Table, columns: tuple[str, ...]) -> DataFrame:
         rows = self.rows(table)
         if not self._keys_hold:
-            keyed = rows.select(*dict.fromkeys((table.key, table.row_number, *columns))).where(present(table.key))
-            rows = first_per_key(keyed, [table.key], [table.row_number])
+            narrow = rows.select(*dict.fromkeys((table.key, table.row_number, *columns)))
+            rows = first_per_key(keyed(narrow, table.key), [table.key], [table.row_number])
         return rows.select(table.key, *columns)
