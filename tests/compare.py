@@ -25,6 +25,10 @@ def ask(data_dir, query):
     return connect(data_dir).sql(complete(query)).fetchall()
 
 
+def plan_of(frame):
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def rows_of(frame):
     return in_order(tuple(row) for row in frame.collect())
 

@@ -1,22 +1,18 @@
-"""Finding the jobs that have a SQL statement beside them."""
+"""Running checks over many jobs."""
 
-import importlib
-import inspect
-import pkgutil
+from collections import defaultdict
 
-import tillhouse
+from tillhouse.jobs import all_jobs
 from tillhouse.session import side_by_side
 from tillhouse.sql import statement
 
 
 def stated_jobs():
-    """The jobs with a statement, by the name of their module within the package."""
-    found = {}
-    for entry in pkgutil.walk_packages(tillhouse.__path__, "tillhouse."):
-        functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-        if jobs := [job for _, job in functions if job.__module__ == entry.name and statement(job)]:
-            found[entry.name.removeprefix("tillhouse.")] = jobs
-    return found
+    """The jobs that have a SQL statement beside them, by the name of their package."""
+    found = defaultdict(list)
+    for job in filter(statement, all_jobs().values()):
+        found[job.__module__.split(".")[-2]].append(job)
+    return dict(found)
 
 
 def check_each(spark, jobs, check):

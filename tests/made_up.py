@@ -188,7 +188,8 @@ class AwkwardTables:
 
     def date(self, sale):
         moment = datetime(self.pick(2019, 2021, 2022), self.pick(1, 3, 10, 12), self.pick(1, 27, 31), self.key(3), 30)
-        row = {**date_row(sale, moment, self.mostly(self.pick(*TIME_PERIODS), *ODD_TEXTS)), "date_uuid": self.uuid(sale)}
+        period = self.mostly(self.pick(*TIME_PERIODS), *ODD_TEXTS)
+        row = {**date_row(sale, moment, period), "date_uuid": self.uuid(sale)}
         flaws = [{"sale_month": "02"}, {"sale_day": " 007"}, {"sale_day": "0"}, {"sale_year": "1599"}]
         return row | self.mostly({}, *flaws, {"sale_time": "24:00:00"}, {"sale_time": " 10:00:00"}, {"sale_year": None})
 

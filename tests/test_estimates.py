@@ -46,7 +46,7 @@ def test_hot_keys(spark, data_dir):
     exact = "SELECT column_name, key_value, count(*) FROM line_keys WHERE column_name <> 'date_uuid' GROUP BY ALL"
     counts = {(column, value): count for column, value, count in ask(data_dir, exact) if value is not None}
     ((lines,),) = ask(data_dir, "SELECT count(*) FROM lines")
-    reported = {(column, value): estimate for column, value, estimate in sketches.approx_hot_keys(spark, data_dir).collect()}
+    reported = {row[:2]: row.line_estimate for row in sketches.approx_hot_keys(spark, data_dir).collect()}
     assert {key for key, count in counts.items() if count >= 0.01 * lines} <= set(reported)
     for key, estimate in reported.items():
         assert counts[key] >= 0.005 * lines and abs(estimate - counts[key]) <= 0.001 * lines
@@ -60,7 +60,7 @@ def test_the_orphan_screen(spark, data_dir):
 def test_a_sample_holds_whole_customers_and_exactly_the_rows_they_need(spark, data_dir, tmp_path):
     sampled = rows_of(sample_star(spark, data_dir, str(tmp_path)))
     chosen = {user for _, user, _ in sampled}
-    known = "SELECT row_index, column_name, key_value FROM line_keys SEMI JOIN dimension_keys USING (column_name, key_value)"
+    known = "FROM line_keys SEMI JOIN dimension_keys USING (column_name, key_value)"
     keys_of_line = defaultdict(set)
     for row_index, *key in ask(data_dir, known):
         keys_of_line[row_index].add(tuple(key))
@@ -72,7 +72,8 @@ def test_a_sample_holds_whole_customers_and_exactly_the_rows_they_need(spark, da
 
     needed = set().union(*(keys_of_line[line] for line, _, _ in sampled))
     warehouse = Warehouse(spark, str(tmp_path))
-    stored = [(table.key, row[table.key]) for table in DIMENSIONS for row in warehouse.read(f"sample_{table.name}").collect()]
+    samples = {table.key: warehouse.read(f"sample_{table.name}").collect() for table in DIMENSIONS}
+    stored = [(key, row[key]) for key, rows in samples.items() for row in rows]
     all_keys = ask(data_dir, "SELECT column_name, key_value FROM dimension_keys")
     assert sorted(stored) == sorted(key for key in all_keys if key in needed)
 

@@ -72,7 +72,8 @@ def test_dates_in_every_layout(spark):
 
 
 def test_layouts_can_be_reordered_but_not_invented(spark):
-    check(spark, lambda raw: dates.parse_date(raw, ["d/M/yyyy", "d.M.yyyy"]), {"3.4.2001": date(2001, 4, 3)}, ["3x4x2001"])
+    day_first = dict.fromkeys(["3/4/2001", "3.4.2001"], date(2001, 4, 3))
+    check(spark, lambda raw: dates.parse_date(raw, ["d/M/yyyy", "d.M.yyyy"]), day_first, ["3x4x2001"])
     with pytest.raises(ValueError, match="unsupported"):
         dates.layout_pattern("yy-M-d")
 

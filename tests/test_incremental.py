@@ -22,7 +22,7 @@ MERGES = [
     dimensions.upsert_products,
     dimensions.upsert_cards,
 ]
-STREAMS = [job for module, jobs in stated_jobs().items() if module.startswith("streaming") for job in jobs]
+STREAMS = stated_jobs()["streaming"]
 DELIVERIES = ("order_feed", "bucket_objects", "card_documents")
 
 
@@ -48,10 +48,10 @@ def stop_next_commit(monkeypatch):
 
 
 def test_merges_in_any_order_with_repeats_and_a_stop(spark, awkward_tables, awkward_dir, tmp_path, stop_next_commit):
-    halves = [
-        write_tables(tmp_path / f"half-{half}", **awkward_tables | {name: awkward_tables[name][half::2] for name in DELIVERIES})
-        for half in (0, 1)
-    ]
+    halves = []
+    for half in (0, 1):
+        delivered = {name: awkward_tables[name][half::2] for name in DELIVERIES}
+        halves.append(write_tables(tmp_path / f"half-{half}", **awkward_tables | delivered))
 
     def check(job):
         output = f"{tmp_path}/{job.__name__}"
@@ -74,7 +74,8 @@ def test_dates_are_appended_once_and_stored_files_stay(spark, awkward_dir, tmp_p
 
 def test_new_lines_leave_the_parts_of_old_ones_alone(spark, awkward_tables, tmp_path):
     feed = [message for message in awkward_tables["order_feed"] if (message["row_index"] or 0) > 10**9]
-    orders.merge_order_feed(spark, write_tables(tmp_path / "in", **awkward_tables | {"order_feed": feed}), f"{tmp_path}/out")
+    data_dir = write_tables(tmp_path / "in", **awkward_tables | {"order_feed": feed})
+    orders.merge_order_feed(spark, data_dir, f"{tmp_path}/out")
     assert Warehouse(spark, f"{tmp_path}/out").superseded("current_orders") == []
 
 
@@ -89,7 +90,10 @@ def test_streams_in_small_batches_with_stops(spark, awkward_tables, awkward_dir,
             """SELECT message_id FROM new_lines JOIN products USING (product_code)
                WHERE received_at > sold_at + INTERVAL 1 DAY AND product_quantity * product_price IS NOT NULL""",
         ),
-        stream_product_updates: ("live_products_rejected", "SELECT object_id FROM csv_rows WHERE len(cells) <> len(names)"),
+        stream_product_updates: (
+            "live_products_rejected",
+            "SELECT object_id FROM csv_rows WHERE len(cells) <> len(names)",
+        ),
     }
 
     def check(job):

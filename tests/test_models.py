@@ -75,7 +75,8 @@ def test_segments_are_compact(spark, small_dir, tmp_path):
     frame = segments.toPandas()
     logs = np.log1p(frame[["recency_days", "sale_count", "total_sales"]].clip(lower=0))
     points = (logs - logs.mean()) / logs.std()
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in points.groupby(frame.segment).mean().iterrows()})
+    centres = points.groupby(frame.segment).mean()
+    distances = pd.DataFrame({segment: ((points - centre) ** 2).sum(axis=1) for segment, centre in centres.iterrows()})
     own = distances.to_numpy()[frame.index, frame.segment]
     assert list(distances) == [0, 1, 2, 3, 4] and own.sum() <= 0.35 * (points**2).to_numpy().sum()
     assert (distances.idxmin(axis=1) == frame.segment).mean() >= 0.9
@@ -111,7 +112,8 @@ def test_everyone_gets_a_full_list_of_new_products(spark, request, tables, tmp_p
 def test_categories_are_learnt_from_names_and_the_model_is_reusable(spark, medium_dir, tmp_path):
     predicted = classify_product_category(spark, medium_dir, str(tmp_path))
     facts = """SELECT row_index, cleaned.category, coalesce(cleaned.date_added < DATE '2010-01-01', false)
-               FROM product_details raw LEFT JOIN product_rows cleaned USING (row_index) WHERE raw.product_name IS NOT NULL"""
+               FROM product_details raw LEFT JOIN product_rows cleaned USING (row_index)
+               WHERE raw.product_name IS NOT NULL"""
     assert rows_of(predicted.drop("predicted_category")) == in_order(ask(medium_dir, facts))
 
     held_out = [row for row in predicted.collect() if row.category and not row.trained_on]
@@ -119,7 +121,8 @@ def test_categories_are_learnt_from_names_and_the_model_is_reusable(spark, mediu
     assert accuracy >= 0.75 and quality(spark, tmp_path, "product_category").accuracy == pytest.approx(accuracy)
 
     new = literal_rows(spark, [("Unheard-of LEASH",)], "product_name string").withColumn("words", name_words())
-    assert load_model(Warehouse(spark, str(tmp_path)), "product_category").transform(new).first().predicted_category == "pets"
+    model = load_model(Warehouse(spark, str(tmp_path)), "product_category")
+    assert model.transform(new).first().predicted_category == "pets"
 
 
 def test_price_estimates_beat_the_category_mean(spark, small_dir, tmp_path):
@@ -155,8 +158,8 @@ def test_the_held_out_year_has_no_influence(spark, small_dir, tmp_path):
     )
 
     def check(job):
-        with_future, without = (rows_of(job(spark, folder).drop("actual_sales", "bought_again")) for folder in (small_dir, past))
-        assert_same_rows(with_future, without)
+        with_future, without = (job(spark, folder).drop("actual_sales", "bought_again") for folder in (small_dir, past))
+        assert_same_rows(rows_of(with_future), rows_of(without))
 
     check_each(spark, [forecast_monthly_sales, predict_repeat_purchase, recommend_products], check)
 

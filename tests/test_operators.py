@@ -50,7 +50,8 @@ def test_columns_are_inserted_updated_and_stacked_by_name(spark):
 
 
 def test_winners_are_whole_rows_with_their_nulls(spark):
-    frame = literal_rows(spark, [("a", 2, "late"), ("a", 1, None), ("b", None, "x"), ("b", 0, "y")], "k string, n int, v string")
+    rows = [("a", 2, "late"), ("a", 1, None), ("b", None, "x"), ("b", 0, "y")]
+    frame = literal_rows(spark, rows, "k string, n int, v string")
     assert rows_of(first_per_key(frame, ["k"], ["n"])) == [("a", 1, None), ("b", None, "x")]
     assert rows_of(last_per_key(frame, ["k"], ["n"])) == [("a", 2, "late"), ("b", 0, "y")]
 
@@ -84,7 +85,8 @@ def test_an_order_in_spans_equals_one_long_order(as_at_scale):
         group = list(group)
         following = [(row[3],) for row in group[1:]] + [None]
         latest = accumulate((row[3] for row in group), lambda old, new: old if new is None else new)
-        expected += [(*row, *added) for row, *added in zip(group, following, accumulate(row[1] for row in group), latest)]
+        totals = accumulate(row[1] for row in group)
+        expected += [(*row, *added) for row, *added in zip(group, following, totals, latest)]
     result = ordered.with_next("next", ["v"]).with_running_sums(total=F.col("t")).with_latest("latest", F.col("v"))
     assert sorted(result.rows.collect(), key=lambda row: row[:3]) == expected
 
@@ -111,8 +113,9 @@ def test_as_of_join_takes_the_change_of_the_same_instant(as_at_scale):
 
 def test_a_state_that_returns_is_a_new_version(as_at_scale):
     seen = [("k", time, state) for time, state in zip([None, 1, 2, 3, 4, 5], ["a", "a", None, None, "a", "b"])]
-    runs = collapse_runs(literal_rows(as_at_scale, seen, "k string, t int, s string"), key="k", order=["t"], state=["s"])
-    assert rows_of(runs) == [("k", 1, "a", None, 2, 2), ("k", 2, None, 2, 4, 2), ("k", 3, "a", 4, 5, 1), ("k", 4, "b", 5, None, 1)]
+    frame = literal_rows(as_at_scale, seen, "k string, t int, s string")
+    runs = collapse_runs(frame, key="k", order=["t"], state=["s"]).drop("k")
+    assert rows_of(runs) == [(1, "a", None, 2, 2), (2, None, 2, 4, 2), (3, "a", 4, 5, 1), (4, "b", 5, None, 1)]
 
 
 def test_equal_values_get_equal_scores(as_at_scale):
@@ -179,7 +182,8 @@ def test_unknown_type_names_are_refused(spark, type_name):
 
 def test_fractions_go_to_the_nearest_integer(spark):
     assert rows_of(schema.cast_columns(column_of(spark, 2.5, 2.7, kind="double"), {"key": "SMALLINT"})) == [(2,), (3,)]
-    assert rows_of(schema.cast_columns(column_of(spark, Decimal("2.5"), kind="decimal(2,1)"), {"key": "BIGINT"})) == [(3,)]
+    exact = column_of(spark, Decimal("2.5"), kind="decimal(2,1)")
+    assert rows_of(schema.cast_columns(exact, {"key": "BIGINT"})) == [(3,)]
 
 
 @pytest.mark.parametrize(("value", "type_name"), [("40000", "SMALLINT"), ("abc", "UUID"), ("soon", "DATE")])
@@ -189,7 +193,8 @@ def test_a_value_that_does_not_convert_fails_the_job(spark, value, type_name):
 
 
 def test_widths_count_code_points_and_never_cut(spark):
-    frame = literal_rows(spark, [("😀😀 ", "abcd", None), (None, "ab", None)], "fitted string, stated string, blank string")
+    rows = [("😀😀 ", "abcd", None), (None, "ab", None)]
+    frame = literal_rows(spark, rows, "fitted string, stated string, blank string")
     measured = schema.measure_widths(frame, {"fitted": "VARCHAR", "stated": "VARCHAR(3)", "blank": "VARCHAR"})
     assert rows_of(measured) == [("blank", None, None, 0), ("fitted", 3, 3, 0), ("stated", 4, 3, 1)]
     assert [field.metadata for field in schema.schema_with_widths(frame.schema, measured)] == [{"width": 3}] * 2 + [{}]

@@ -18,7 +18,7 @@ def shop(folder, sales, stores=(), price="£1"):
         store_details=[{"store_number": number, **store} for number, store in enumerate(stores)],
         date_details=[date_row(number, sale[0]) for number, sale in enumerate(sales)],
         legacy_orders=[
-            {"row_index": n, "date_uuid": make_uuid(n), "product_code": "P", "store_code": code, "product_quantity": units}
+            dict(row_index=n, date_uuid=make_uuid(n), product_code="P", store_code=code, product_quantity=units)
             for n, (_, code, units) in enumerate(sales)
         ],
     )

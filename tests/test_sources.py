@@ -88,7 +88,8 @@ def test_the_page_extractor_can_be_replaced(spark):
     def barred(page):
         return F.transform(F.split(page, ";"), lambda line: F.split(line, r"\|"))
 
-    assert rows_of(table_records(literal_rows(spark, [(["b|a;1|2"],)], "pages array<string>"), ["a"], barred)) == [("2",)]
+    documents = literal_rows(spark, [(["b|a;1|2"],)], "pages array<string>")
+    assert rows_of(table_records(documents, ["a"], barred)) == [("2",)]
 
 
 def test_pdf_text_is_laid_out_in_rows_and_columns():
@@ -148,6 +149,22 @@ def test_landed_answers_are_not_fetched_again(spark, tmp_path):
         assert rows_of(staging.read("failed_stores").select("store_number")) == [(1,), (2,)]
 
 
+def test_a_stopped_crawl_keeps_what_it_had_landed(spark, tmp_path, monkeypatch):
+    def crawl(body):
+        script = {f"/store_details/{number}": [(200, body)] for number in range(20)}
+        service = scripted_service({"/number_stores": [(200, '{"number_stores": 20}')], **script}, {})
+        crawls, staging = literal_rows(spark, [(0,)], "crawl_id bigint"), Warehouse(spark, str(tmp_path))
+        return fetch_stores(crawls, service, {}, AT_ONCE, staging, seconds_per_landing=1e-5)
+
+    # The count and the first half of the stores are landed; the third commit finds none left to use.
+    commits = [Warehouse.commit] * 2
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Warehouse, "commit", lambda *arguments: commits.pop()(*arguments))
+        crawl("first")
+    answers = sorted(crawl("second").select("store_number", "body").collect())
+    assert [number for number, _ in answers] == list(range(20)) and {body for _, body in answers} == {"first", "second"}
+
+
 def test_a_split_read_is_whole_and_balanced_however_sparse_the_keys(spark):
     keys = [None, -(2**63), 2**63 - 1, *range(400), *range(5_000_000_000, 5_000_000_400)]
     texts = [None, "", "NULL", " é😀\n ", "x" * 40_000]

@@ -1,35 +1,51 @@
 """Every job with a SQL statement returns what DuckDB makes of that statement: names, types and rows."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tests.jobs import check_each, stated_jobs
+from tillhouse.plans.building.run import REPORTS
 from tillhouse.sql import PACKAGE, statement
 
 JOBS = stated_jobs()
-SORTED_JOBS = {job.__name__ for job in JOBS["plans.reports.business"]} | {"price_list", "largest_sales"}
+SORTED_JOBS = {report.name for report in REPORTS} | {"price_list", "largest_sales"}
+# Cross joins, broadcasts that ignore the size limit, and Python on the executors.
+DOES_NOT_SCALE = re.compile("CartesianProduct|Broadcast|EvalPython|InPandas|InArrow")
 
 
-def check_module(spark, module, data_dir):
+def check_package(spark, package, data_dir, check_plan=lambda frame: None):
     def check(job):
-        assert_matches_sql(job(spark, data_dir), data_dir, statement(job), ordered=job.__name__ in SORTED_JOBS)
+        result = job(spark, data_dir)
+        check_plan(result)
+        assert_matches_sql(result, data_dir, statement(job), ordered=job.__name__ in SORTED_JOBS)
+
+    check_each(spark, JOBS[package], check)
+
 
-    check_each(spark, JOBS[module], check)
+@pytest.mark.parametrize("package", JOBS)
+def test_on_the_given_tables(spark, small_dir, package):
+    check_package(spark, package, small_dir)
 
 
-@pytest.mark.parametrize("module", JOBS)
-def test_on_the_given_tables(spark, small_dir, module):
-    check_module(spark, module, small_dir)
+@pytest.mark.parametrize("package", JOBS)
+def test_on_awkward_tables_planned_as_at_scale(as_at_scale, with_clock_changes, awkward_dir, package, monkeypatch):
+    def check_plan(frame):
+        assert not DOES_NOT_SCALE.findall(plan_of(frame))
 
+    def checked_write(writer, path, write=DataFrameWriter.parquet):
+        check_plan(writer._df)
+        write(writer, path)
 
-@pytest.mark.parametrize("module", JOBS)
-def test_on_awkward_tables_planned_as_at_scale(as_at_scale, with_clock_changes, awkward_dir, module):
-    check_module(as_at_scale, module, awkward_dir)
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    check_package(as_at_scale, package, awkward_dir, check_plan)
 
 
-@pytest.mark.parametrize("module", JOBS)
-def test_on_empty_tables(spark, empty_dir, module):
-    check_module(spark, module, empty_dir)
+@pytest.mark.parametrize("package", JOBS)
+def test_on_empty_tables(spark, empty_dir, package):
+    check_package(spark, package, empty_dir)
 
 
 def test_every_statement_belongs_to_a_job():

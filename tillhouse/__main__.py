@@ -1,41 +1,94 @@
-"""The command line: `python -m tillhouse settings.toml`, or the same file under `spark-submit`."""
+"""The command line: `python -m tillhouse`, or this file under `spark-submit`."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
+import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from tillhouse.errors import TillhouseError
+from tillhouse.jobs import Job, all_jobs, purpose
 from tillhouse.plans.building.run import REPORTS, run
 from tillhouse.session import build_session
 from tillhouse.settings import Settings
+from tillhouse.streaming.runner import Pace
 from tillhouse.warehouse.store import Warehouse
 
+ROWS_SHOWN = 50
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Build the warehouse and print its reports. The exit status is 0 only if every stage succeeded."""
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Build the retail warehouse and its reports.")
-    parser.add_argument("settings", help="a TOML file that names the sources and the output folder")
-    try:
-        settings = Settings.load(parser.parse_args(arguments).settings)
-    except (OSError, ValueError, TypeError, KeyError) as problem:
-        parser.error(f"cannot use the settings: {problem}")
-    if not settings.output_dir:
-        parser.error("the settings must name an output_dir")
 
-    spark = build_session()
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the whole warehouse or a single job. The exit status is 0 only if every stage succeeded."""
+    jobs = all_jobs()
+    options = vars(_parser(jobs).parse_args(arguments))
+    command = options.pop("command")
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
-        run(spark, settings)
+        if command == "run":
+            _run_everything(options["settings"])
+        else:
+            _run_job(jobs[command], options)
     except TillhouseError as failure:
         print(f"tillhouse: {failure}", file=sys.stderr)
         return 1
+    return 0
+
 
+def _run_everything(settings: Settings) -> None:
+    spark = build_session()
+    run(spark, settings)
     warehouse = Warehouse(spark, settings.output_dir)
     for report in REPORTS:
-        print(report.compute.__doc__.splitlines()[0])
-        warehouse.read(f"report_{report.name}").orderBy("row_no").drop("row_no").show(100, truncate=40)
-    return 0
+        print(purpose(report.compute))
+        warehouse.read(f"report_{report.name}").orderBy("row_no").drop("row_no").show(ROWS_SHOWN, truncate=40)
+
+
+def _run_job(job: Job, options: dict) -> None:
+    if "every" in options:
+        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
+    job(build_session(), **options).show(ROWS_SHOWN, truncate=40)
+
+
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Build the retail warehouse and report on it.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    everything = commands.add_parser("run", help="Extract all sources, publish the star and print the ten reports.")
+    everything.add_argument("settings", type=_settings, help="a TOML file that names the sources and the output")
+    for name, job in jobs.items():
+        command = commands.add_parser(name, help=purpose(job).replace("%", "%%"), description=inspect.getdoc(job))
+        command.add_argument("data_dir", help="the folder to read")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            _add_option(command, parameter.name, parameter.default)
+    return parser
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Offer a job's parameter as an option of the type of its default. Functions can only be passed in Python."""
+    flag = "--" + name.replace("_", "-")
+    if isinstance(default, Pace):
+        command.add_argument("--files-per-batch", type=int, help="the most files to take in at once")
+        command.add_argument("--every", help="keep running, and look for new files at this interval, e.g. '1 minute'")
+    elif isinstance(default, bool):
+        command.add_argument(flag, action="store_true")
+    elif default is None:
+        command.add_argument(flag)
+    elif not callable(default):
+        kind = date.fromisoformat if isinstance(default, date) else type(default)
+        command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+
+
+def _settings(path: str) -> Settings:
+    try:
+        settings = Settings.load(path)
+    except (OSError, ValueError, TypeError, KeyError) as problem:
+        raise argparse.ArgumentTypeError(f"cannot use {path}: {problem!r}") from problem
+    if not settings.output_dir:
+        raise argparse.ArgumentTypeError(f"{path} must name an output_dir")
+    return settings
 
 
 if __name__ == "__main__":

@@ -51,7 +51,8 @@ def classify_product_category(
     )
 
     # Each category's own name is one more example, so the model knows all of them whatever the training rows.
-    own_names = literal_rows(spark, [(name, name.split("-")) for name in CATEGORIES], "category string, words array<string>")
+    spelt_out = [(name, name.split("-")) for name in CATEGORIES]
+    own_names = literal_rows(spark, spelt_out, "category string, words array<string>")
     examples = products.where("trained_on").select("category", "words").union(own_names)
     model = Pipeline(
         stages=[
@@ -62,9 +63,8 @@ def classify_product_category(
     ).fit(examples.withColumn("label", F.array_position(F.lit(list(CATEGORIES)), F.col("category")) - 1))
 
     warehouse = Warehouse(spark, output_dir)
-    predicted = warehouse.replace(
-        "product_category", model.transform(products).select("row_index", "category", "trained_on", "predicted_category")
-    )
+    columns = ["row_index", "category", "trained_on", "predicted_category"]
+    predicted = warehouse.replace("product_category", model.transform(products).select(columns))
     commonest = examples.agg(F.mode("category", deterministic=True)).first()[0]
     quality = predicted.where(present("category") & ~F.col("trained_on")).agg(
         F.count("*").alias("held_out_rows"),
@@ -106,7 +106,8 @@ def estimate_product_prices(
     warehouse = Warehouse(spark, output_dir)
     rows = training.count()
     if not rows:
-        return warehouse.replace("product_price", products.select(*columns, F.lit(None).cast("double").alias("estimated_price")))
+        no_estimate = F.lit(None).cast("double").alias("estimated_price")
+        return warehouse.replace("product_price", products.select(*columns, no_estimate))
 
     model = Pipeline(
         stages=[

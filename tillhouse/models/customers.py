@@ -51,7 +51,8 @@ def predict_repeat_purchase(
     ]
     warehouse = Warehouse(spark, output_dir)
     store_model(warehouse, "repeat_purchase", model, literal_rows(spark, [areas], "auc double, baseline_auc double"))
-    return warehouse.replace("repeat_purchase", scored.select("user_uuid", "earlier_sales", "bought_again", "probability"))
+    chances = scored.select("user_uuid", "earlier_sales", "bought_again", "probability")
+    return warehouse.replace("repeat_purchase", chances)
 
 
 def customer_standings(sales: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -91,7 +92,10 @@ def segment_customers(
     measures = ("recency_days", "sale_count", "total_sales")
     customers = materialize(
         customer_totals(Star.open(spark, data_dir)).select(
-            "user_uuid", F.datediff(F.lit(today), "last_sale").alias("recency_days"), "sale_count", as_double("total_sales")
+            "user_uuid",
+            F.datediff(F.lit(today), "last_sale").alias("recency_days"),
+            "sale_count",
+            as_double("total_sales"),
         )
     )
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in measures}
@@ -100,7 +104,8 @@ def segment_customers(
     points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
 
     warehouse = Warehouse(spark, output_dir)
-    assigned = warehouse.stage("customer_segments", _with_segments(points, segments).select(*customers.columns, "segment"))
+    segmented = _with_segments(points, segments).select(*customers.columns, "segment")
+    assigned = warehouse.stage("customer_segments", segmented)
     centres = (
         warehouse.scan(assigned)
         .groupBy("segment")

@@ -47,7 +47,8 @@ def detect_junk_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     by_source = {table.source: columns for table, columns in usual.items()}
     for row in warehouse.scan(shapes).where(F.col("share") >= USUAL_SHARE).collect():
         by_source[row.table_name][row.column_name].append(row.shape)
-    flagged = warehouse.stage("odd_rows", union_all([_odd_rows(table, rows, usual[table]) for table, rows in raw.items()]))
+    odd_rows = union_all([_odd_rows(table, rows, usual[table]) for table, rows in raw.items()])
+    flagged = warehouse.stage("odd_rows", odd_rows)
 
     warehouse.commit(shapes, flagged, warehouse.stage("odd_rows_quality", _agreement(raw, warehouse.scan(flagged))))
     return warehouse.read("odd_rows")
@@ -58,7 +59,8 @@ def _text_columns(rows: DataFrame) -> list[str]:
 
 
 def _shape_shares(table: Table, rows: DataFrame) -> DataFrame:
-    shapes = rows.select(stack_columns({name: parsed(name, shape) for name in _text_columns(rows)}, "column_name", "shape"))
+    cells = {name: parsed(name, shape) for name in _text_columns(rows)}
+    shapes = rows.select(stack_columns(cells, "column_name", "shape"))
     share = F.col("count") / F.sum("count").over(Window.partitionBy("column_name"))
     counts = shapes.groupBy("column_name", "shape").count()
     return counts.select(F.lit(table.source).alias("table_name"), "column_name", "shape", share.alias("share"))
@@ -78,7 +80,9 @@ def _odd_rows(table: Table, rows: DataFrame, usual: Mapping[str, Sequence[str]])
 
 
 def _agreement(raw: Mapping[Table, DataFrame], flagged: DataFrame) -> DataFrame:
-    listed = [table.rules.junk_rows(rows).select(F.lit(table.source).alias("table_name")) for table, rows in raw.items()]
+    listed = [
+        table.rules.junk_rows(rows).select(F.lit(table.source).alias("table_name")) for table, rows in raw.items()
+    ]
     found, known, both = F.count("listed_as_junk"), F.count_if(F.isnull("listed_as_junk")), F.count_if("listed_as_junk")
     return (
         union_all([flagged, *listed])

@@ -5,7 +5,7 @@ Both operators take `entries`, a stored frame of distinct `(basket, item)` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -38,7 +38,7 @@ def frequent_pairs(entries: DataFrame, least: int, block_size: int = BLOCK_SIZE)
     pairs = _with_deferred_counts(_count_pairs(proposing, block_size), deferred, large, least)
     for side in "ab":
         supports_of_side = supports.toDF(f"item_{side}", f"baskets_{side}")
-        pairs = lookup(pairs, supports_of_side, f"item_{side}", keys_like=_items_as(entries, side))
+        pairs = lookup(pairs, supports_of_side, f"item_{side}", spread_by="*", keys_like=_items_as(entries, side))
     return pairs.select("item_a", "item_b", "together", "baskets_a", "baskets_b")
 
 
@@ -103,16 +103,21 @@ def _with_deferred_counts(proposed: DataFrame, deferred: DataFrame, large: DataF
     """Add the deferred baskets that hold both items of a proposed pair, and keep the pairs that are frequent."""
     for side in "ab":
         lists = deferred.toDF(f"item_{side}", f"deferred_{side}")
-        proposed = lookup(proposed, lists, f"item_{side}", "left", keys_like=_items_as(large, side))
-    unchecked = F.array_union(F.coalesce("deferred_a", F.array()), F.coalesce("deferred_b", F.array()))
+        proposed = lookup(proposed, lists, f"item_{side}", "left", spread_by="*", keys_like=_items_as(large, side))
+    of_a, of_b = (F.coalesce(f"deferred_{side}", F.array()) for side in "ab")
+
+    def questions(baskets: Column, item: str) -> Column:
+        return F.transform(baskets, lambda basket: F.struct(basket.alias("basket"), F.col(item).alias("item")))
+
+    # A basket that both items deferred holds both. One that a single item deferred must be asked about the other.
+    certain = F.col("together") + F.size(F.array_intersect(of_a, of_b))
+    to_ask = F.concat(questions(F.array_except(of_a, of_b), "item_b"), questions(F.array_except(of_b, of_a), "item_a"))
     hopeful = materialize(
-        proposed.select("item_a", "item_b", "together", unchecked.alias("unchecked")).where(
-            F.col("together") + F.size("unchecked") >= least
+        proposed.where(F.col("together") + F.size(F.array_union(of_a, of_b)) >= least).select(
+            "item_a", "item_b", certain.alias("together"), to_ask.alias("to_ask")
         )
     )
-    confirmed = hopeful.select("item_a", "item_b", F.explode("unchecked").alias("basket"))
-    for side in "ab":
-        confirmed = confirmed.join(_items_as(large, side), ["basket", f"item_{side}"], "left_semi")
+    confirmed = hopeful.select("item_a", "item_b", F.inline("to_ask")).join(large, ["basket", "item"], "left_semi")
     return (
         union_all([hopeful, confirmed.withColumn("together", F.lit(1))])
         .groupBy("item_a", "item_b")

@@ -29,8 +29,8 @@ def lookup(
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
-        spread_by: a column that varies among the rows of one key. Without it the salt is the input partition,
-            which is as stable under task retries.
+        spread_by: a column that varies among the rows of one key, or `*` for the whole row. Without it the salt
+            is the input partition, which needs no further column and is as stable under task retries.
         keys_like: where to look for hot keys if `rows` is costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -45,7 +45,7 @@ def lookup(
 
     salts = SALTS_PER_PARTITION * partitions
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    spread = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
+    spread = F.spark_partition_id() if spread_by is None else F.xxhash64(spread_by)
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0).cast("int"))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return salted.join(table.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ BYTES_WORTH_A_TASK = 128 * 1024
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's own estimate, from file sizes. It errs on the large side and costs no job."""
+    """The estimate by which Spark plans its own joins. It comes from file sizes and costs no job."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

@@ -40,7 +40,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the customers who joined in each year, the share who bought something each number of years later."""
     star = Star.open(spark, data_dir)
     cohorts = star.users("join_date").select("user_uuid", F.year("join_date").alias("join_year"))
-    active_years = star.dated(star.lines_with("user_uuid")).select("user_uuid", F.year("sold_at").alias("year")).distinct()
+    lines = star.dated(star.lines_with("user_uuid"))
+    active_years = lines.select("user_uuid", F.year("sold_at").alias("year")).distinct()
     sizes = cohorts.groupBy("join_year").agg(F.count("*").alias("cohort_size"))
     return (
         active_years.join(cohorts, "user_uuid")
@@ -99,9 +100,8 @@ def card_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = Star.open(spark, data_dir).lines
     uses = materialize(lines.select("user_uuid", "card_number").distinct()).where(present("user_uuid", "card_number"))
-    customers = materialize(
-        with_components(uses.select("user_uuid").distinct(), edges_through(uses, "user_uuid", "card_number"), "user_uuid")
-    )
+    edges = edges_through(uses, "user_uuid", "card_number")
+    customers = materialize(with_components(uses.select("user_uuid").distinct(), edges, "user_uuid"))
     # All users of a card are in one group, so the card can be counted at any one of them.
     cards = uses.groupBy("card_number").agg(F.min("user_uuid").alias("user_uuid")).groupBy("user_uuid").count()
     groups = (
@@ -118,7 +118,8 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Two records are the same person if first name and date of birth agree, and so does the last name or the
     phone. Records that are only linked through others belong together too.
     """
-    users = Star.of_export(spark, data_dir).users("row_index", "first_name", "last_name", "date_of_birth", "phone_number")
+    star = Star.of_export(spark, data_dir)
+    users = star.users("row_index", "first_name", "last_name", "date_of_birth", "phone_number")
     names = {name: F.nullif(F.lower(F.trim(name)), F.lit("")) for name in ("first_name", "last_name")}
     people = materialize(users.withColumns(names))
     clues = [
@@ -131,4 +132,4 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = customers.groupBy("component").agg(
         F.min_by("user_uuid", "row_index").alias("master_uuid"), F.count("*").alias("group_size")
     )
-    return lookup(customers, groups, "component", spread_by="row_index").select("user_uuid", "master_uuid", "group_size")
+    return lookup(customers, groups, "component", spread_by="row_index").drop("component", "row_index")

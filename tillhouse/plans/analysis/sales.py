@@ -136,7 +136,7 @@ def shipping_by_weight_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and kilograms to be delivered, by the store's country, the channel and the weight class."""
     star = Star.open(spark, data_dir)
     lines = star.attach(star.lines.where(F.col("product_quantity") > 0), star.products("weight", "weight_class"))
-    # Seven fewer decimal places leave the product and its sum room for any number of lines.
+    # Twelve decimal places are nanograms, and leave the sum enough digits for any number of lines.
     kilograms = F.col("product_quantity") * F.col("weight").cast("decimal(30,12)")
     return (
         star.attach(lines, star.stores("country_code", "store_type"))

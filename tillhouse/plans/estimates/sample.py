@@ -34,7 +34,7 @@ def sample_star(
         # Only the key is read before the join, so that just the chosen rows are cleaned.
         raw = read_table(spark, data_dir, table.source).withColumn("_key", table.rules.value(table.key))
         used = lines.select(F.col(table.key).alias("_key")).distinct()
-        needed = lookup(keyed(raw, "_key"), used, "_key", "left_semi", keys_like=raw).drop("_key")
+        needed = lookup(keyed(raw, "_key"), used, "_key", "left_semi", spread_by="*", keys_like=raw).drop("_key")
         return warehouse.stage(f"sample_{table.name}", table.load(needed))
 
     warehouse.commit(orders, *side_by_side(spark, stage_needed_rows, DIMENSIONS))

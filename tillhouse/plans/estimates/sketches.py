@@ -16,7 +16,7 @@ from tillhouse.warehouse.tables import DATES
 # 2**13 registers take at most 8 KB and give a standard error of 1.2%.
 HLL_REGISTER_BITS = 13
 # The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch with this many counters miscounts by less than 0.1% of the rows.
 HOT_KEY_COUNTERS = 3_000

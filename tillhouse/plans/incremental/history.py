@@ -47,7 +47,8 @@ def price_sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lookup(lines, catalogue, "product_code", "left", spread_by="message_id", keys_like=messages)
         .withColumn("product_price", F.coalesce("change.product_price", "product_price"))
-        .select("message_id", "product_price", F.col("change.sold_at").alias("price_since"), line_amount().alias("amount"))
+        .withColumns({"price_since": F.col("change.sold_at"), "amount": line_amount()})
+        .select("message_id", "product_price", "price_since", "amount")
     )
 
 

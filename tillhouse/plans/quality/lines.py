@@ -1,4 +1,4 @@
-"""Doubts about order lines that no key can catch: double entry, wrong names and impossible dates."""
+"""Doubts about order lines: double entry, wrong names, impossible dates, mistyped codes and what they cost."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import expiry_day
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import present, stack_columns
+from tillhouse.operators.keys import orphans
+from tillhouse.operators.rows import present, stack_columns, union_all
 from tillhouse.sources.landed import read_table
-from tillhouse.warehouse.star import Star
-from tillhouse.warehouse.tables import CARDS, DIMENSIONS, ORDERS, USERS
+from tillhouse.warehouse.star import Star, line_amount
+from tillhouse.warehouse.tables import CARDS, DIMENSIONS, ORDERS, PRODUCTS, STORES, USERS
 
 
 def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,53 @@ def sale_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(present("limit_date"))
         .select("row_index", "rule", "sold_on", "limit_date")
     )
+
+
+def sales_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every order line by the first flaw that keeps it out of some sales report.
+
+    The reports join different dimensions and so leave out different lines; this explains why their totals differ.
+    """
+    star = Star.open(spark, data_dir)
+    lines = star.lines
+    for dimension in (
+        star.sales(),
+        star.products("product_price").withColumn("has_product", F.lit(True)),
+        star.stores().withColumn("has_store", F.lit(True)),
+    ):
+        lines = star.attach(lines, dimension, "left")
+    needs = {
+        "no_product": "has_product",
+        "no_price": "product_price",
+        "no_quantity": "product_quantity",
+        "no_moment": "sold_at",
+        "no_store": "has_store",
+    }
+    outcome = F.coalesce(*(F.when(F.isnull(column), flaw) for flaw, column in needs.items()), F.lit("complete"))
+    return lines.groupBy(outcome.alias("outcome")).agg(
+        F.count("*").alias("line_count"),
+        F.sum("product_quantity").alias("units"),
+        F.sum(line_amount()).cast("double").alias("total_sales"),
+    )
+
+
+def suggest_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown store and product codes that match exactly one known code but for case and outer spaces.
+
+    The warehouse compares codes exactly and quarantines such lines; this says how to win them back at the source.
+    """
+    star = Star.of_export(spark, data_dir)
+    repairs = []
+    for table in (STORES, PRODUCTS):
+        loose = F.upper(F.trim(table.key)).alias("loose")
+        known = star.keys(table).groupBy(loose).agg(F.min(table.key).alias("meant"), F.count("*").alias("codes"))
+        unknown = orphans(star.lines, star.rows(table), table.key).withColumn("loose", loose)
+        repairs.append(
+            unknown.join(known.where(F.col("codes") == 1), "loose").select(
+                F.lit(table.key).alias("column_name"),
+                F.col(table.key).alias("written"),
+                "meant",
+                F.col("row_count").alias("line_count"),
+            )
+        )
+    return union_all(repairs)

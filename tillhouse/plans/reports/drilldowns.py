@@ -64,7 +64,8 @@ def months_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that sold more than the average month of their year."""
     months = monthly_totals(Star.open(spark, data_dir))
     years = months.groupBy("year").agg(F.sum("total_sales").alias("year_sales"), F.count("total_sales").alias("months"))
-    above = months.join(years, "year").where(F.col("total_sales") * F.col("months").cast("tinyint") > F.col("year_sales"))
+    at_this_rate = F.col("total_sales") * F.col("months").cast("tinyint")
+    above = months.join(years, "year").where(at_this_rate > F.col("year_sales"))
     return above.select("year", "month", as_double("total_sales"))
 
 
@@ -123,7 +124,8 @@ def successive_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_time_between_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean seconds to the next sale for every month."""
     gap = exact_seconds_between(F.col("sold_at"), F.col("next_sold_at"))
-    months = successive_sales(spark, data_dir).groupBy(F.year("sold_at").alias("year"), F.month("sold_at").alias("month"))
+    sales = successive_sales(spark, data_dir)
+    months = sales.groupBy(F.year("sold_at").alias("year"), F.month("sold_at").alias("month"))
     return months.agg(F.avg(gap).alias("mean_seconds"))
 
 

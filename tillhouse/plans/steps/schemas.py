@@ -37,7 +37,8 @@ def widened_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def respelt_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with a readable sale id, as `written` and as the UUID type spells it."""
-    raw = read_table(spark, data_dir, ORDERS.source).select("row_index", F.col("date_uuid").alias("written"), "date_uuid")
+    lines = read_table(spark, data_dir, ORDERS.source)
+    raw = lines.select("row_index", F.col("date_uuid").alias("written"), "date_uuid")
     return cast_columns(raw.where(parse_uuid(F.col("written")).isNotNull()), {"date_uuid": "UUID"})
 
 

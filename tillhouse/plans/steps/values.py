@@ -12,6 +12,7 @@ from tillhouse.functions.phones import UK_PHONE, UK_REWRITES, parse_phone
 from tillhouse.functions.text import Parser, null_unless_match, scrub
 from tillhouse.functions.weights import parse_weight, weight_class
 from tillhouse.sources.landed import read_table
+from tillhouse.warehouse.deliveries import store_records
 from tillhouse.warehouse.rules import correct_country, parsed
 from tillhouse.warehouse.star import Star, sale_moment
 from tillhouse.warehouse.tables import DATES
@@ -50,8 +51,8 @@ def birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longitudes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores' longitudes as numbers, or null where they are text."""
-    return preview(read_table(spark, data_dir, "store_details"), "longitude", parse_number)
+    """The longitudes that the store service has sent, as numbers, or null where they are text."""
+    return preview(store_records(read_table(spark, data_dir, "store_api_log")), "longitude", parse_number)
 
 
 def prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tillhouse.errors import TillhouseError
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+JOBS_AT_ONCE = 10
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of one side turns out this small, a join hashes it instead of sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A warehouse run compiles more than the 100 stages that Spark keeps by default, and repeats many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -68,7 +71,6 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call `job` on a few items at once, so that small tables use the cores that large ones leave idle."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

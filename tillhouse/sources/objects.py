@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import SourceError, refuse_findings
@@ -67,7 +67,7 @@ def read_csv(
 
 
 def read_object(
-    spark: SparkSession, uri: str, fields: Mapping[str, str], content_type: str | None = None
+    spark: SparkSession, uri: str, fields: Mapping[str, str], content_type: str | None = None, multi_line: bool = True
 ) -> DataFrame:
     """A CSV or JSON object, or a folder of them, as text columns.
 
@@ -75,7 +75,7 @@ def read_object(
     """
     reader = READERS.get(content_type) if content_type else uri.rpartition(".")[2].lower()
     if reader == "csv":
-        return read_csv(spark, uri, fields)
+        return read_csv(spark, uri, fields, multi_line)
     if reader == "json":
         files = folder_objects(spark, uri, JSON)
         refuse_findings(invalid_json(files).select("uri"), SourceError, "not valid JSON, or too large for one task")

@@ -14,7 +14,15 @@ from tillhouse.operators.rows import present, union_all
 from tillhouse.operators.winners import first_per_key
 from tillhouse.session import materialize
 from tillhouse.sources.landed import stream_table
-from tillhouse.streaming.runner import CATCH_UP, Pace, by_day, first_deliveries, follow_new_lines, new_messages, run_stream
+from tillhouse.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    by_day,
+    first_deliveries,
+    follow_new_lines,
+    new_messages,
+    run_stream,
+)
 from tillhouse.warehouse.deliveries import date_records
 from tillhouse.warehouse.rules import DATE_RULES, ORDER_RULES
 from tillhouse.warehouse.star import Star
@@ -92,10 +100,14 @@ def stream_match_sale_dates(
     def match(batch: DataFrame) -> list[Snapshot]:
         batch = materialize(batch)
         new_records = batch.where(present("object_id", "date_uuid")).select(records.columns)
-        all_records = warehouse.stage_append(sightings, new_records, record_days)
-        new_lines, receipts = first_deliveries(batch.where(present("message_id")).select(messages.columns), warehouse, pairs)
-
-        days = line_days.labels_in(new_lines) | _with_neighbours(record_days.labels_in(new_records))
+        landed_on = record_days.labels_in(new_records)
+        seen_files = warehouse.read_like(sightings, new_records, landed_on).select("object_id").distinct()
+        unseen_records = new_records.join(seen_files, "object_id", "left_anti")
+        all_records = warehouse.stage_append(sightings, unseen_records, record_days)
+
+        delivered = batch.where(present("message_id")).select(messages.columns)
+        new_lines, receipts = first_deliveries(delivered, warehouse, pairs)
+        days = line_days.labels_in(new_lines) | _with_neighbours(landed_on)
         lines = new_lines.union(warehouse.read_like(pairs, new_lines, days).select(messages.columns))
         paired = match_within_a_day(lines, warehouse.scan(all_records, _with_neighbours(days)))
         return [receipts, all_records, warehouse.stage_parts(pairs, paired, line_days, replacing=days)]

@@ -10,7 +10,6 @@ from tillhouse.functions.numbers import as_double
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import present
 from tillhouse.plans.incremental.decisions import decide, stands
-from tillhouse.session import materialize
 from tillhouse.sources.landed import stream_table
 from tillhouse.streaming.runner import CATCH_UP, Pace, follow_new_lines, run_stream, stage_added_totals
 from tillhouse.warehouse.rules import ORDER_RULES
@@ -30,7 +29,10 @@ def stream_sales_by_channel(
         totals = (
             lookup(lines.where(present("sold_at")), stores, "store_code", spread_by="message_id")
             .groupBy(F.col("sold_at").cast("date").alias("sold_on"), channel())
-            .agg(F.count("date_uuid").alias("number_of_sales"), F.sum("product_quantity").alias("product_quantity_count"))
+            .agg(
+                F.count("date_uuid").alias("number_of_sales"),
+                F.sum("product_quantity").alias("product_quantity_count"),
+            )
         )
         return [stage_added_totals(warehouse, name, totals, ["sold_on", "location"])]
 

@@ -13,6 +13,7 @@ what a retention job may remove.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
@@ -28,6 +29,8 @@ from tillhouse.warehouse.folder import Folder
 
 MANIFESTS = "_manifests"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class Parts:
@@ -143,6 +146,7 @@ class Warehouse:
                 raise WriteError(f"another job has changed {', '.join(clashes)}; run this one again")
             self._number, self._tables = self._number + 1, theirs
         self._number, self._tables = self._number + 1, self._tables | changed
+        log.info("stored %s in %s", ", ".join(changed), self.root)
 
     def replace(self, name: str, frame: DataFrame, parts: Parts | None = None) -> DataFrame:
         """Create or replace one table, and return it as stored."""
