@@ -1,6 +1,8 @@
 """Stored tables end up the same however the deliveries are divided, ordered, repeated or interrupted."""
 
 import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +12,7 @@ from tests.jobs import check_each, stated_jobs
 from tests.made_up import write_table, write_tables
 from tillhouse.plans.incremental import dimensions, orders
 from tillhouse.sql import statement
-from tillhouse.streaming.lines import stream_key_check
+from tillhouse.streaming.lines import stream_key_check, stream_load_orders
 from tillhouse.streaming.products import stream_product_updates
 from tillhouse.streaming.runner import Pace
 from tillhouse.streaming.totals import stream_hourly_sales
@@ -122,6 +124,23 @@ def test_streams_in_small_batches_with_stops(spark, awkward_tables, awkward_dir,
     check_each(spark, STREAMS, check)
 
 
+def test_a_running_stream_takes_up_files_as_they_land(spark, awkward_tables, awkward_dir, tmp_path):
+    data_dir, output = write_tables(tmp_path / "in"), str(tmp_path / "out")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_load_orders, spark, data_dir, output, Pace(every="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            write_table(tmp_path / "landing.parquet", "order_feed", awkward_tables["order_feed"])
+            (tmp_path / "landing.parquet").rename(f"{data_dir}/order_feed.parquet/part-1.parquet")
+            # The first wait can end on a look at the folder that began just before the file was there.
+            for _ in range(2):
+                query.processAllAvailable()
+            query.stop()
+    assert_matches_sql(running.result(), awkward_dir, statement(stream_load_orders))
+
+
 def test_a_stream_without_files_has_an_empty_table(spark, tmp_path):
     for name in ("legacy_users", "card_details", "store_details", "product_details"):
         write_table(tmp_path / f"{name}.parquet", name, [])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import in_order, rows_of
+from tests.compare import in_order, plan_of, rows_of
 from tillhouse.errors import ValueTooLongError
 from tillhouse.operators import schema
 from tillhouse.operators.baskets import frequent_pairs, frequent_sets
@@ -73,6 +73,14 @@ def test_a_salted_lookup_gives_no_task_the_hot_key_alone(as_at_scale, skewed, sp
     assert max(Counter(row[0] for row in joined.collect()).values()) < 60_000 / 4
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, how):
+    table = spark.range(3_000_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    joined = lookup(column_of(spark, 1, 1, -1, None, kind="bigint"), table, "key", how)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+    assert rows_of(joined) == {"left": [(-1, None), (1, 2), (1, 2), (None, None)], "left_anti": [(-1,), (None,)]}[how]
+
+
 def test_an_order_in_spans_equals_one_long_order(as_at_scale):
     chance = random.Random(0)
     rows = sorted((chance.choice("aab"), chance.choice([5, 5, 1, 9]), n, chance.choice([None, n])) for n in range(400))

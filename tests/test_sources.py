@@ -65,6 +65,8 @@ def test_both_json_layouts_give_the_same_records(spark):
 def test_an_object_is_read_by_content_type_or_else_extension(spark, tmp_path):
     (tmp_path / "table.csv").write_text(',a\n0,"x\ny"\n1,N/A\n')
     (tmp_path / "table.dat").write_text('\ufeff{"a": {"0": "x"}}')
+    (tmp_path / "table.jsonl").write_text('{"a": 1}\n{"b": 2}\n')
+    assert rows_of(read_object(spark, f"{tmp_path}/table.jsonl", {"first": "a"})) == [("1",), (None,)]
     fields = {"row": "", "a": "a", "absent": "absent"}
     assert rows_of(read_object(spark, f"{tmp_path}/table.csv", fields)) == [("0", "x\ny", None), ("1", None, None)]
     assert rows_of(read_object(spark, f"{tmp_path}/table.dat", {"a": "a"}, "application/json")) == [("x",)]

@@ -38,6 +38,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
+    table = narrowed_to(table, rows, key)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_keys(rows if keys_like is None else keys_like, key, share=0.5 / partitions)
     if not hot:
@@ -51,8 +52,21 @@ def lookup(
     return salted.join(table.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Prepare a large table for a join with few rows, by dropping in its scan the keys that they do not have.
+
+    Spark cannot broadcast the preserved side of an outer or anti join, and would shuffle the whole table for every
+    small batch. If the rows' keys are not within the broadcast limit, the table is returned as it is.
+    """
+    keys = rows.select(key)
+    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table
+
+
 def hot_keys(rows: DataFrame, key: str, share: float) -> list:
-    """The commonest values of `key`, null included, that hold at least `share` of a sample of the rows."""
+    """The commonest values of `key`, null included, that hold at least `share` of a sample of the rows.
+
+    The sample only steers partitioning. A key that it misses is still joined in full.
+    """
     counts = (
         rows.select(key)
         .sample(SAMPLE_SHARE, seed=0)

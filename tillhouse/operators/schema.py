@@ -30,7 +30,9 @@ SPARK_TYPES = {
     "TEXT": "string",
     "MONEY": MONEY,
 }
-WIDTH = "width"
+
+# What a stored schema may record about a column.
+WIDTH, PRIMARY_KEY, FOREIGN_KEY = "width", "primary_key", "foreign_key"
 
 
 def parse_type(type_name: str) -> tuple[str, int | None]:
@@ -80,10 +82,14 @@ def schema_with_widths(schema: StructType, measured: DataFrame, strict: bool = F
     overlong = [row.column_name for row in measures if row.too_long]
     if strict and overlong:
         raise ValueTooLongError(f"values are longer than the width of {', '.join(overlong)}")
-    widths = {row.column_name: {WIDTH: row.width} for row in measures if row.width is not None}
+    return annotated(schema, {row.column_name: {WIDTH: row.width} for row in measures if row.width is not None})
+
+
+def annotated(schema: StructType, notes: Mapping[str, dict]) -> StructType:
+    """The schema with further metadata on the named fields."""
     return StructType(
         [
-            StructField(field.name, field.dataType, field.nullable, field.metadata | widths.get(field.name, {}))
+            StructField(field.name, field.dataType, field.nullable, field.metadata | notes.get(field.name, {}))
             for field in schema
         ]
     )

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.rows import present
 from tillhouse.operators.winners import last_per_key
 from tillhouse.session import materialize
@@ -55,7 +56,8 @@ def decide(messages: DataFrame, warehouse: Warehouse, name: str) -> Decisions:
     made = materialize(last_per_key(relevant, ["row_index"], arrival))
     labels = parts.labels_in(made)
     if labels & warehouse.labels(name):
-        known = warehouse.read(name, labels).select("row_index", F.struct(*arrival).alias("_known"))
+        concerned = narrowed_to(warehouse.read(name, labels), made, "row_index")
+        known = concerned.select("row_index", F.struct(*arrival).alias("_known"))
         newer = F.isnull("_known") | (F.struct(*arrival) > F.col("_known"))
         made = materialize(made.join(known, "row_index", "left").where(newer).select(made.columns))
         labels = parts.labels_in(made)

@@ -6,9 +6,10 @@ a later delivery, so the same input can be applied any number of times and in an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.rows import present
 from tillhouse.operators.schema import cast_columns
 from tillhouse.operators.winners import first_per_key, last_per_key, upsert
@@ -42,14 +43,15 @@ def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None =
         no_origin = {column: F.lit(None).cast(kind) for column, kind in RECORD_ORDER.items()}
         warehouse.replace(name, exported.withColumns({**no_origin, "in_export": F.lit(True)}))
 
-    stored = warehouse.read(name)
+    def pick(rivals: DataFrame) -> DataFrame:
+        # A code has at most two rivals, the stored row and its update.
+        in_export = F.max("in_export").over(Window.partitionBy("product_code"))
+        return latest_products(rivals.withColumn("in_export", in_export))
+
     records = PRODUCTS.load(product_records(read_table(spark, data_dir, "bucket_objects")))
-    updates = materialize(
-        latest_products(records.select("product_code", *PRODUCT_COLUMNS, *RECORD_ORDER))
-        .join(stored.select("product_code", "in_export"), "product_code", "left")
-        .fillna({"in_export": False})
-    )
-    merged = warehouse.replace(name, upsert(stored, updates, "product_code", latest_products))
+    updates = materialize(latest_products(records.select("product_code", *PRODUCT_COLUMNS, *RECORD_ORDER)))
+    upserted = upsert(warehouse.read(name), updates.withColumn("in_export", F.lit(False)), "product_code", pick)
+    merged = warehouse.replace(name, upserted)
     change_type = F.when(F.isnull("object_id"), "kept").when(F.col("in_export"), "updated").otherwise("inserted")
     return merged.select("product_code", *PRODUCT_COLUMNS, change_type.alias("change_type"))
 
@@ -88,8 +90,9 @@ def append_date_times(spark: SparkSession, data_dir: str, output_dir: str | None
     stored = warehouse.read(name)
     records = read_dates(date_records(read_table(spark, data_dir, "bucket_objects")))
     candidates = records.withColumn("sold_at", sale_moment()).where(present("date_uuid", "sold_at"))
-    earliest = first_per_key(candidates, ["date_uuid"], ["sold_at", "object_id", "time_period"])
-    unknown = earliest.join(stored.select("date_uuid").distinct(), "date_uuid", "left_anti")
+    earliest = materialize(first_per_key(candidates, ["date_uuid"], ["sold_at", "object_id", "time_period"]))
+    known = narrowed_to(stored.select("date_uuid"), earliest, "date_uuid").distinct()
+    unknown = earliest.join(known, "date_uuid", "left_anti")
     warehouse.commit(warehouse.stage_append(name, unknown.to(stored.schema)))
 
     added = warehouse.read(name).where(present("object_id"))

@@ -51,9 +51,11 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str |
 
     decisions = decide(read_table(spark, data_dir, "order_feed"), warehouse, f"{name}_decisions")
     first_changes = decisions.made.join(decisions.overruled, "row_index", "left_anti").select("row_index")
+    replaced = star.lines.join(first_changes, "row_index", "left_semi")
+    replaced = materialize(replaced.select("row_index", "date_uuid", "product_code", "product_quantity"))
     moved = union_all(
         [
-            star.dated(star.lines.join(first_changes, "row_index", "left_semi")).withColumn("sign", F.lit(-1)),
+            star.dated(replaced).withColumn("sign", F.lit(-1)),
             clean_orders(decisions.overruled.where(stands())).withColumn("sign", F.lit(-1)),
             clean_orders(decisions.made.where(stands())).withColumn("sign", F.lit(1)),
         ]

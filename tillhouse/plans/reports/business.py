@@ -64,6 +64,7 @@ def sales_share_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("has_store", "store_type")
         .agg(F.sum("total_sales").alias("total_sales"))
     )
+    # There is one row per type by now, so a single window can add them up.
     all_sales = F.sum("total_sales").over(Window.partitionBy())
     return (
         per_type.withColumn("percentage_total", ratio(100 * F.col("total_sales"), all_sales))
@@ -123,6 +124,7 @@ def avg_time_between_sales(spark: SparkSession, data_dir: str, limit: int = 5) -
         .agg(F.min("sold_at").alias("first"), F.max("sold_at").alias("last"), F.count("*").alias("sales"))
     )
     first, sales = F.col("first"), F.col("sales")
+    # This window sees one row per year.
     next_first = F.lead("first").over(Window.orderBy("year"))
     mean_gap = F.coalesce(
         ratio(seconds_between(first, next_first), sales), ratio(seconds_between(first, F.col("last")), sales - 1)

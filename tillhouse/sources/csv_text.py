@@ -1,7 +1,7 @@
 """Many small CSV files, held as rows with a `body` column, each under a header of its own.
 
 Spark's CSV reader applies one header to all files. Here every file is split by native expressions and its
-fields are matched to columns by its own header, with no shuffle.
+fields are matched to columns by its own header.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.rows import compute_once
+from tillhouse.operators.sizes import spread_if_small
+
 NULL_MARKS = ("", "NULL", "N/A")
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
@@ -45,7 +48,7 @@ def rejected_csv_records(files: DataFrame) -> DataFrame:
         (F.col("position") + 1).alias("record_no"),
         "header_size",
         F.size("fields").alias("field_count"),
-        F.array_join("fields", ",").alias("record"),
+        "record",
     )
 
 
@@ -54,17 +57,19 @@ def _split(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     lines = F.array_remove(F.regexp_extract_all("body", F.lit(RECORD)), "")
     header = F.transform(_fields(F.get("lines", 0)), _unquote)
     places = F.array(*(F.array_position("header", name) - 1 for name in headers.values()))
-    records = F.transform(F.slice("lines", 2, F.size("lines")), _fields)
-    return (
+    below_header = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("position", "record")
+    records = (
         files.withColumn("lines", lines)
         .withColumn("header", header)
         .withColumns({"header_size": F.size("header"), "places": places.cast("array<int>")})
-        .select(*_file_columns(files), "header_size", "places", F.posexplode(records).alias("position", "fields"))
+        .select(*_file_columns(files), "header_size", "places", below_header)
     )
+    return compute_once(spread_if_small(records), "fields", _fields(F.col("record")))
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

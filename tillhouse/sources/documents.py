@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import spread_if_small
+
 # From the text of a page to its table: an array of rows, header first, each an array of cells.
 PageExtractor = Callable[[Column], Column]
 
@@ -20,12 +22,11 @@ def tab_separated_table(page: Column) -> Column:
 def table_rows(documents: DataFrame, extractor: PageExtractor = tab_separated_table) -> DataFrame:
     """Every table row of every page: `page_no`, `row_no`, its `cells` and the page's `header`."""
     kept = [name for name in documents.columns if name != "pages"]
-    tables = documents.select(*kept, F.posexplode("pages").alias("page_index", "page")).withColumn(
-        "table", extractor(F.col("page"))
-    )
+    pages = spread_if_small(documents.select(*kept, F.posexplode("pages").alias("page_index", "page")))
     below_header = F.posexplode(F.slice("table", 2, F.size("table"))).alias("line_index", "cells")
     return (
-        tables.withColumn("header", F.get("table", 0))
+        pages.withColumn("table", extractor(F.col("page")))
+        .withColumn("header", F.get("table", 0))
         .select(*kept, "page_index", "header", below_header)
         .select(
             *kept,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import parse_document
 from tillhouse.operators.rows import compute_once
+from tillhouse.operators.sizes import spread_if_small
 
 
 def json_records(files: DataFrame, members: Mapping[str, str]) -> DataFrame:
@@ -28,7 +29,7 @@ def json_records(files: DataFrame, members: Mapping[str, str]) -> DataFrame:
     )
     kept = [name for name in files.columns if name != "body"]
     return (
-        compute_once(files, "_document", parse_document(F.col("body")))
+        _parsed(files)
         .select(*kept, F.explode(records).alias("_record"))
         .where(record.isNotNull())
         .select(*kept, *(record[member].alias(column) for column, member in members.items()))
@@ -37,7 +38,11 @@ def json_records(files: DataFrame, members: Mapping[str, str]) -> DataFrame:
 
 def invalid_json(files: DataFrame) -> DataFrame:
     """The files whose body is missing or is not one valid JSON value, without their bodies."""
-    return files.where(parse_document(F.col("body")).isNull()).drop("body")
+    return _parsed(files).where(F.isnull("_document")).drop("body", "_document")
+
+
+def _parsed(files: DataFrame) -> DataFrame:
+    return compute_once(spread_if_small(files), "_document", parse_document(F.col("body")))
 
 
 def _records_by_label(document: Column, names: Sequence[str]) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import SourceError
@@ -49,15 +50,14 @@ def declared_schema(name: str) -> StructType:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a raw table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _open(spark.read.schema(SCHEMAS[name]), data_dir, name)
 
 
 def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a raw table, followed by any others that the source has gained."""
-    path = f"{data_dir}/{name}.parquet"
     declared = declared_schema(name)
-    unknown = [field for field in spark.read.parquet(path).schema if field.name.lower() not in declared.names]
-    return spark.read.schema(StructType([*declared, *unknown])).parquet(path)
+    unknown = [field for field in _open(spark.read, data_dir, name).schema if field.name.lower() not in declared.names]
+    return _open(spark.read.schema(StructType([*declared, *unknown])), data_dir, name)
 
 
 def in_declared_schema(frame: DataFrame, name: str) -> DataFrame:
@@ -78,3 +78,10 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches a file or a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def _open(reader: DataFrameReader, data_dir: str, name: str) -> DataFrame:
+    try:
+        return reader.parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as failure:
+        raise SourceError(f"cannot open the raw table {name} in {data_dir}: {failure.getCondition()}") from failure

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.errors import SourceError, refuse_findings
 from tillhouse.functions.text import matches
@@ -15,6 +16,8 @@ from tillhouse.sources.json_tables import invalid_json, json_records
 
 CSV = "text/csv"
 JSON = "application/json"
+JSON_LINES = "application/x-ndjson"
+EXTENSIONS = {"csv": CSV, "json": JSON, "jsonl": JSON_LINES}
 READERS = {CSV: "csv", JSON: "json"}
 UNSUPPORTED = "unsupported"
 OBJECT_URI = r"(?s)s3://([^/]+)/(.+)"
@@ -69,14 +72,17 @@ def read_csv(
 def read_object(
     spark: SparkSession, uri: str, fields: Mapping[str, str], content_type: str | None = None, multi_line: bool = True
 ) -> DataFrame:
-    """A CSV or JSON object, or a folder of them, as text columns.
+    """A CSV, JSON or JSON Lines object, or a folder of them, as text columns.
 
     `fields` maps each column to its name in the file. Without a content type, the extension decides.
     """
-    reader = READERS.get(content_type) if content_type else uri.rpartition(".")[2].lower()
-    if reader == "csv":
+    content_type = content_type or EXTENSIONS.get(uri.rpartition(".")[2].lower())
+    if content_type == CSV:
         return read_csv(spark, uri, fields, multi_line)
-    if reader == "json":
+    if content_type == JSON_LINES:
+        members = StructType([StructField(member, StringType()) for member in fields.values()])
+        return spark.read.json(uri, members, mode="FAILFAST").toDF(*fields)
+    if content_type == JSON:
         files = folder_objects(spark, uri, JSON)
         refuse_findings(invalid_json(files).select("uri"), SourceError, "not valid JSON, or too large for one task")
         return json_records(files.select("body"), fields)

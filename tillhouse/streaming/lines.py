@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrowed_to
 from tillhouse.operators.ordering import as_of_join
 from tillhouse.operators.rows import present, union_all
 from tillhouse.operators.winners import first_per_key
@@ -74,7 +74,7 @@ def with_unknown_keys(lines: DataFrame, star: Star) -> DataFrame:
     marked, reasons = lines, []
     for table in CHECKED_DIMENSIONS:
         key, flag = table.key, f"_knows_{table.key}"
-        known = star.keys(table).withColumn(flag, F.lit(True))
+        known = narrowed_to(star.keys(table), lines, key).withColumn(flag, F.lit(True))
         marked = lookup(marked, known, key, "left", spread_by="message_id", keys_like=lines)
         reason = F.struct(F.lit(key).alias("column_name"), F.col(key).alias("missing_value"))
         reasons.append(F.when(present(key) & F.isnull(flag), reason))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.rows import no_rows
 from tillhouse.plans.incremental.decisions import NEW
 from tillhouse.session import materialize
@@ -38,6 +40,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_starting = threading.Lock()
+
 
 def run_stream(stream: DataFrame, warehouse: Warehouse, job: str, step: BatchStep, pace: Pace) -> None:
     """Pass each batch to `step` and commit all that it staged together. A failure is raised here.
@@ -48,13 +52,15 @@ def run_stream(stream: DataFrame, warehouse: Warehouse, job: str, step: BatchSte
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
         warehouse.commit(*step(batch))
 
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{job}")
         .foreachBatch(commit_batch)
+        .trigger(**trigger)
     )
-    with _state_on_disk(warehouse.spark):
-        query = (writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)).start()
+    with _starting, _state_on_disk(warehouse.spark):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -89,7 +95,7 @@ def first_deliveries(messages: DataFrame, warehouse: Warehouse, job: str) -> tup
     if name in warehouse:
         lowest, highest = unseen.agg(F.min("message_id"), F.max("message_id")).first()
         receipts = warehouse.read(name, days.labels_in(unseen)).where(F.col("message_id").between(lowest, highest))
-        unseen = materialize(unseen.join(receipts, "message_id", "left_anti"))
+        unseen = materialize(unseen.join(narrowed_to(receipts, unseen, "message_id"), "message_id", "left_anti"))
     return unseen, warehouse.stage_append(name, unseen.select("message_id", "received_at"), days)
 
 
@@ -98,9 +104,7 @@ def by_day(column: str) -> Parts:
     return Parts("day", F.col(column).cast("date"))
 
 
-def stage_added_totals(
-    warehouse: Warehouse, name: str, additions: DataFrame, keys: Sequence[str]
-) -> Snapshot:
+def stage_added_totals(warehouse: Warehouse, name: str, additions: DataFrame, keys: Sequence[str]) -> Snapshot:
     """Add one batch's totals to a stored table of totals, which has one row per key and is small."""
     sums = [F.sum(column).alias(column) for column in additions.columns if column not in keys]
     return warehouse.stage(name, warehouse.read_like(name, additions).unionByName(additions).groupBy(*keys).agg(*sums))

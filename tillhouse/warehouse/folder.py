@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+_renaming = threading.Lock()
+
 
 class Folder:
     """A folder on a Hadoop file system. All names are relative to it."""
@@ -41,7 +44,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(name) and self._files.rename(draft, self._path(name))
+        # A cluster file system refuses to rename onto a taken name; a local one needs the check and the lock.
+        with _renaming:
+            return not self.exists(name) and self._files.rename(draft, self._path(name))
 
     def _path(self, name: str):
         return self._path_type(f"{self.uri}/{name}")

@@ -8,9 +8,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import KeyViolationError
 from tillhouse.functions.dates import assemble_timestamp
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import keyed, present
+from tillhouse.operators.schema import PRIMARY_KEY
 from tillhouse.operators.winners import first_per_key
 from tillhouse.sources.landed import read_table
 from tillhouse.warehouse.cleaning import read_dates
@@ -51,7 +53,14 @@ class Star:
         warehouse = Warehouse(spark, folder)
         if ORDERS.name not in warehouse:
             return cls.of_export(spark, folder)
-        return cls(lambda table: warehouse.read(table.name), keys_hold=True)
+
+        def published(table: Table) -> DataFrame:
+            rows = warehouse.read(table.name)
+            if table.key and not rows.schema[table.key].metadata.get(PRIMARY_KEY):
+                raise KeyViolationError(f"{table.name} was stored without a check of its key; build the warehouse")
+            return rows
+
+        return cls(published, keys_hold=True)
 
     @classmethod
     def of_export(cls, spark: SparkSession, data_dir: str) -> Star:

@@ -96,6 +96,11 @@ class Warehouse:
         """A committed table, or only the given parts of it."""
         return self.scan(self._snapshot(name), labels)
 
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to `spark.sql` under its name."""
+        for name in self._tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def read_like(self, name: str, like: DataFrame, labels: Collection[str] | None = None) -> DataFrame:
         """As `read`, but a table that was never written is empty, with the columns of `like`."""
         return self.scan(self._tables.get(name) or Snapshot(name, like.schema, ()), labels)
