@@ -42,6 +42,16 @@ def test_only_the_named_parts_are_rewritten(spark, reopen):
     assert rows_of(reopen().read("a", {"2"})) == []
 
 
+@pytest.mark.parametrize("divided", [False, True])
+def test_compacting_keeps_rows_and_parts(spark, reopen, divided):
+    warehouse, parts = reopen(), Parts("odd", F.col("id") % 2) if divided else None
+    for _ in range(2):
+        warehouse.commit(warehouse.stage_append("a", spark.range(3), parts))
+    warehouse.compact("a")
+    assert len(reopen().locations("a")) == 1 + divided and reopen().read("a").count() == 6
+    assert not divided or rows_of(reopen().read("a", {"1"})) == [(1,), (1,)]
+
+
 def test_appended_rows_must_have_the_columns_of_the_table(spark, reopen):
     reopen().replace("a", spark.range(1))
     with pytest.raises(WriteError, match="columns"):

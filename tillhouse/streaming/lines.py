@@ -1,30 +1,14 @@
-"""Streams that store each arriving order line: loading it, checking its keys and finding its date."""
+"""Streams that store each arriving order line: as it is, or after checking its keys."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, narrowed_to
-from tillhouse.operators.ordering import as_of_join
-from tillhouse.operators.rows import present, union_all
-from tillhouse.operators.winners import first_per_key
+from tillhouse.operators.rows import present
 from tillhouse.session import materialize
-from tillhouse.sources.landed import stream_table
-from tillhouse.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    by_day,
-    first_deliveries,
-    follow_new_lines,
-    new_messages,
-    run_stream,
-)
-from tillhouse.warehouse.deliveries import date_records
-from tillhouse.warehouse.rules import DATE_RULES, ORDER_RULES
+from tillhouse.streaming.runner import CATCH_UP, Pace, follow_new_lines
 from tillhouse.warehouse.star import Star
 from tillhouse.warehouse.store import Snapshot, Warehouse
 from tillhouse.warehouse.tables import CARDS, PRODUCTS, STORES, USERS
@@ -79,63 +63,3 @@ def with_unknown_keys(lines: DataFrame, star: Star) -> DataFrame:
         reason = F.struct(F.lit(key).alias("column_name"), F.col(key).alias("missing_value"))
         reasons.append(F.when(present(key) & F.isnull(flag), reason))
     return marked.select(*lines.columns, F.array_compact(F.array(*reasons)).alias("reasons"))
-
-
-def stream_match_sale_dates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Pair each new line with the first date record of its sale that lands within a day of it, before or after.
-
-    `dated_lines` holds every line, with nulls while it has no match. Either side may be delivered late, so a
-    batch pairs again the lines of the days that it touches.
-    """
-    warehouse = Warehouse(spark, output_dir)
-    pairs, sightings = "dated_lines", "dated_lines_records"
-    line_days, record_days = by_day("received_at"), by_day("modified_at")
-
-    messages = ORDER_RULES.read(new_messages(spark, data_dir, pace).select("message_id", "received_at", "date_uuid"))
-    objects = stream_table(spark, data_dir, "bucket_objects", pace.files_per_batch)
-    records = DATE_RULES.read(date_records(objects)).select("date_uuid", "modified_at", "object_id", "time_period")
-
-    def match(batch: DataFrame) -> list[Snapshot]:
-        batch = materialize(batch)
-        new_records = batch.where(present("object_id", "date_uuid")).select(records.columns)
-        landed_on = record_days.labels_in(new_records)
-        seen_files = warehouse.read_like(sightings, new_records, landed_on).select("object_id").distinct()
-        unseen_records = new_records.join(seen_files, "object_id", "left_anti")
-        all_records = warehouse.stage_append(sightings, unseen_records, record_days)
-
-        delivered = batch.where(present("message_id")).select(messages.columns)
-        new_lines, receipts = first_deliveries(delivered, warehouse, pairs)
-        days = line_days.labels_in(new_lines) | _with_neighbours(landed_on)
-        lines = new_lines.union(warehouse.read_like(pairs, new_lines, days).select(messages.columns))
-        paired = match_within_a_day(lines, warehouse.scan(all_records, _with_neighbours(days)))
-        return [receipts, all_records, warehouse.stage_parts(pairs, paired, line_days, replacing=days)]
-
-    run_stream(union_all([messages, records]), warehouse, pairs, match, pace)
-    return warehouse.read(pairs).select("message_id", "object_id", "time_period")
-
-
-def match_within_a_day(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the `object_id` and `time_period` of the earliest record within 24 hours of each line's arrival.
-
-    That record is the first one from 24 hours before the line on, if it is not too late. An as-of join on time
-    running backwards finds it without comparing every line of a sale with every record of it.
-    """
-    day, epoch = F.make_dt_interval(F.lit(1)), F.lit("2000-01-01").cast("timestamp_ntz")
-    arrived = F.col("received_at")
-    firsts = first_per_key(records, ["date_uuid", "modified_at"], ["object_id", "time_period"])
-    joined = as_of_join(
-        lines.withColumn("countdown", epoch - (arrived - day)),
-        firsts.withColumn("countdown", epoch - F.col("modified_at")),
-        key="date_uuid",
-        time="countdown",
-        event_id="message_id",
-        name="record",
-    )
-    record = F.when(F.col("record.modified_at") <= arrived + day, F.col("record"))
-    return joined.select(*lines.columns, *(record[name].alias(name) for name in ("object_id", "time_period")))
-
-
-def _with_neighbours(days: Iterable[str]) -> set[str]:
-    return {str(date.fromisoformat(day) + timedelta(shift)) for day in days for shift in (-1, 0, 1)}

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
@@ -162,6 +163,12 @@ class Warehouse:
         """Create or replace several tables together."""
         self.commit(*self.stage_all(frames))
 
+    def compact(self, name: str) -> None:
+        """Gather a table that many appends have scattered into one folder, or one per part."""
+        part_names = re.findall(r"/(\w+)=", " ".join(self._folders(name)))
+        label = F.regexp_extract("_metadata.file_path", r"=([^/=]*)/[^/]*$", 1)
+        self.replace(name, self.read(name), Parts(part_names[0], label) if part_names else None)
+
     def _snapshot(self, name: str) -> Snapshot:
         if name not in self._tables:
             raise SourceError(f"there is no table {name} in {self.root}")
