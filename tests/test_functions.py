@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.conftest import session_settings
 from tillhouse.functions import dates, identifiers, numbers, phones, text, weights
 from tillhouse.functions.json_text import parse_document, text_members
 from tillhouse.operators.rows import literal_rows
@@ -148,3 +149,8 @@ def test_json_must_be_exactly_one_value(spark):
     expected = {'{"a": 10}': "10", ' {"A": 1, "a": "x", "b": []}\n': "x"}
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '[{"a": 1}]', '{"a": NaN}', ""]
     check(spark, lambda raw: text_members(parse_document(raw), ["a"])["a"], expected, broken)
+
+
+def test_a_day_that_the_session_zone_skipped_is_still_read(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        check(spark, dates.parse_date, {"30 December 2011": date(2011, 12, 30)})

@@ -191,6 +191,6 @@ def test_publishing_replaces_the_table_and_declares_its_widths(spark):
     database.replace("codes", literal_rows(spark, [(1,), (2,)], "old int"))
     codes = literal_rows(spark, [("DE", None), ("GB", "UK")], "code string not null, alias string")
     database.replace("codes", codes.withMetadata("code", {"width": 2}).withMetadata("alias", {"width": 2}))
-    assert rows_of(database.read(spark, "codes")) == rows_of(codes)
+    assert database.tables(spark) == ["CODES"] and rows_of(database.read(spark, "codes")) == rows_of(codes)
     declared = "(SELECT CAST(columndatatype AS VARCHAR(30)) AS t FROM sys.syscolumns WHERE columnname = 'code') c"
     assert rows_of(database.read(spark, declared)) == [("VARCHAR(2) NOT NULL",)]

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import null_unless_match
+from tillhouse.functions.text import matches, null_unless_match
 
 # Tried in this order, so an ambiguous date is read month first.
 DATE_LAYOUTS = (
@@ -24,12 +24,14 @@ DATE_LAYOUTS = (
 )
 ISO_LAYOUT = DATE_LAYOUTS[0]
 
+MONTH_NAMES = "january,february,march,april,may,june,july,august,september,october,november,december"
+
 # What each field of a layout accepts. Years start at 1600, safely inside the Gregorian calendar.
 FIELD_PATTERNS = {
-    "yyyy": r"(?:1[6-9]|[2-9]\d)\d\d",
-    "MMMM": "(?i:january|february|march|april|may|june|july|august|september|october|november|december)",
-    "M": "(?:1[0-2]|0?[1-9])",
-    "d": r"(?:[12]\d|3[01]|0?[1-9])",
+    "yyyy": r"(?<year>(?:1[6-9]|[2-9]\d)\d\d)",
+    "MMMM": f"(?i:{MONTH_NAMES.replace(',', '|')})",
+    "M": "(?<month>1[0-2]|0?[1-9])",
+    "d": r"(?<day>[12]\d|3[01]|0?[1-9])",
     "HH": r"(?:[01]\d|2[0-3])",
     "mm": r"[0-5]\d",
     "ss": r"[0-5]\d",
@@ -48,10 +50,16 @@ def layout_pattern(layout: str) -> str:
 def parse_layout(text: Column, layout: str) -> Column:
     """A date in exactly this layout.
 
-    Spark signals each failed parse with an exception, so only text of the right shape reaches its parser.
+    The text is rewritten as an ISO date and cast. `to_date` would take it through the session's time zone, and
+    would throw an exception inside Spark for every value that is in another layout.
     """
-    shaped = null_unless_match(F.trim(text), layout_pattern(layout))
-    return shaped.try_cast("date") if layout == ISO_LAYOUT else F.try_to_date(shaped, layout)
+    text, pattern = F.trim(text), layout_pattern(layout)
+    month = F.lit("${month}")
+    if "MMMM" in layout:
+        name = F.lower(F.regexp_substr(text, F.lit("[A-Za-z]+")))
+        month = F.find_in_set(name, F.lit(MONTH_NAMES))
+    iso = F.regexp_replace(text, rf"\A{pattern}\z", F.concat(F.lit("${year}-"), month, F.lit("-${day}")))
+    return F.when(matches(text, pattern), text if layout == ISO_LAYOUT else iso).try_cast("date")
 
 
 def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio
-from tillhouse.operators.rows import stack_columns, union_all
+from tillhouse.operators.rows import compute_once, stack_columns, union_all
 from tillhouse.sources.landed import read_table
 from tillhouse.warehouse.rules import parsed
 from tillhouse.warehouse.store import Warehouse
@@ -28,7 +28,7 @@ def shape(text: Column) -> Column:
         ".": text.rlike(r"\p{Punct}"),
     }
     kinds = [F.when(test, mark) for mark, test in tests.items()]
-    magnitude = F.floor(F.log2(F.length(text) + 1)).cast("string")
+    magnitude = F.floor(F.log2(F.octet_length(text) + 1)).cast("string")
     return F.when(text.isNull(), "null").otherwise(F.concat_ws("", *kinds, F.lit(":"), magnitude))
 
 
@@ -43,11 +43,10 @@ def detect_junk_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = Warehouse(spark, output_dir)
     shapes = warehouse.stage("value_shapes", union_all([_shape_shares(table, rows) for table, rows in raw.items()]))
 
-    usual = {table: {name: [] for name in _text_columns(rows)} for table, rows in raw.items()}
-    by_source = {table.source: columns for table, columns in usual.items()}
+    usual = {table.source: {name: [] for name in _text_columns(rows)} for table, rows in raw.items()}
     for row in warehouse.scan(shapes).where(F.col("share") >= USUAL_SHARE).collect():
-        by_source[row.table_name][row.column_name].append(row.shape)
-    odd_rows = union_all([_odd_rows(table, rows, usual[table]) for table, rows in raw.items()])
+        usual[row.table_name][row.column_name].append(row.shape)
+    odd_rows = union_all([_odd_rows(table, rows, usual[table.source]) for table, rows in raw.items()])
     flagged = warehouse.stage("odd_rows", odd_rows)
 
     warehouse.commit(shapes, flagged, warehouse.stage("odd_rows_quality", _agreement(raw, warehouse.scan(flagged))))
@@ -67,13 +66,14 @@ def _shape_shares(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _odd_rows(table: Table, rows: DataFrame, usual: Mapping[str, Sequence[str]]) -> DataFrame:
-    unusual = {name: ~parsed(name, shape).isin(shapes) for name, shapes in usual.items()}
-    odd_share = sum(test.cast("int") for test in unusual.values()) / len(unusual)
-    return rows.where(odd_share > 0.5).select(
+    unusual = [F.when(~parsed(name, shape).isin(shapes), name) for name, shapes in usual.items()]
+    judged = compute_once(rows, "odd_columns", F.concat_ws(",", *unusual)).where(F.col("odd_columns") != "")
+    odd_share = F.size(F.split("odd_columns", ",")) / len(unusual)
+    return judged.where(odd_share > 0.5).select(
         F.lit(table.source).alias("table_name"),
         (F.col(table.row_number) if table.row_number else F.lit(None)).cast("bigint").alias("source_row"),
         odd_share.alias("odd_share"),
-        F.concat_ws(",", *(F.when(test, name) for name, test in unusual.items())).alias("odd_columns"),
+        "odd_columns",
         (~table.rules.filter.keeps()).alias("listed_as_junk"),
         F.to_json(F.struct(*rows.columns)).alias("raw_row"),
     )

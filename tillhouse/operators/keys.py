@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import keyed
+from tillhouse.operators.rows import keyed, union_all
 
 
 def broken_keys(table: DataFrame, key: str, *details: Column) -> DataFrame:
@@ -20,26 +20,33 @@ def broken_keys(table: DataFrame, key: str, *details: Column) -> DataFrame:
 def orphans(child: DataFrame, parent: DataFrame, key: str, *details: Column) -> DataFrame:
     """The non-null values of `key` in `child` that `parent` lacks.
 
-    The result has the key, `row_count` and any further aggregates given as `details`. Both sides are reduced
-    to their distinct values before they meet, so neither a hot nor a repeated key skews the join.
+    The result has the key, `row_count` and any further aggregates of `child` given as `details`.
     """
-    used = keyed(child, key).groupBy(key).agg(F.count("*").alias("row_count"), *details)
-    return used.join(keyed(parent.select(key), key).distinct(), key, "left_anti")
+    census = _census(keyed(child, key), parent, key, *details)
+    return census.where(F.col("held") == 0).drop("held").withColumnRenamed("used", "row_count")
 
 
 def key_summary(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Check a primary key and the foreign key that points to it with a single shuffle.
+    """Check a primary key and the foreign key that points to it at once.
 
     The one row has `parent_rows`, `broken_rows` (those with a null or repeated key), `child_rows` and
     `orphan_rows`.
     """
-    sides = parent.select(key, F.lit(True).alias("in_parent")).union(child.select(key, F.lit(False)))
-    in_parent, held, used, is_null = F.col("in_parent"), F.col("held"), F.col("used"), F.isnull(key)
-    census = sides.groupBy(key).agg(F.count_if(in_parent).alias("held"), F.count_if(~in_parent).alias("used"))
+    held, used, is_null = F.col("held"), F.col("used"), F.isnull(key)
     totals = {
         "parent_rows": held,
         "broken_rows": F.when(is_null | (held > 1), held),
         "child_rows": used,
         "orphan_rows": F.when(~is_null & (held == 0), used),
     }
-    return census.agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in totals.items()))
+    return _census(child, parent, key).agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in totals.items()))
+
+
+def _census(child: DataFrame, parent: DataFrame, key: str, *details: Column) -> DataFrame:
+    """How often each value is `held` by the parent and `used` by the child.
+
+    One aggregate over both tables does the work of a join, without a sort and whatever the skew of either side.
+    """
+    sides = union_all([child, parent.select(key, F.lit(True).alias("_in_parent"))])
+    in_parent = F.isnotnull("_in_parent")
+    return sides.groupBy(key).agg(F.count_if(in_parent).alias("held"), F.count_if(~in_parent).alias("used"), *details)

@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import expiry_day
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import orphans
+from tillhouse.operators.keys import broken_keys, orphans
 from tillhouse.operators.rows import present, stack_columns, union_all
+from tillhouse.session import materialize
 from tillhouse.sources.landed import read_table
 from tillhouse.warehouse.star import Star, line_amount
 from tillhouse.warehouse.tables import CARDS, DIMENSIONS, ORDERS, PRODUCTS, STORES, USERS
 
 
 def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of one sale that agree in every cleaned value, and so were probably entered more than once."""
+    """Lines of one sale that agree in every cleaned value, and so were probably entered more than once.
+
+    Few lines are repeated, so fingerprints are counted first and only lines that share one are compared in full.
+    """
+    content = [*(table.key for table in DIMENSIONS), "product_quantity"]
+    lines = Star.of_export(spark, data_dir).lines_with("date_uuid").withColumn("fingerprint", F.xxhash64(*content))
+    shared = materialize(broken_keys(lines, "fingerprint").select("fingerprint"))
     return (
-        Star.of_export(spark, data_dir)
-        .lines.where(present("date_uuid"))
-        .groupBy(*(table.key for table in DIMENSIONS), "product_quantity")
+        lookup(lines, shared, "fingerprint", spread_by="row_index")
+        .groupBy(content)
         .agg(
             F.min("row_index").alias("first_row_index"),
             F.max("row_index").alias("last_row_index"),

@@ -60,10 +60,15 @@ def statement(job: Callable) -> str | None:
 
 
 def complete(query: str) -> str:
-    """Put the shared views in front of a query and write out the readers that it uses."""
+    """Put the shared views in front of a query."""
+    views = (PACKAGE / "warehouse" / "cleaned_sources.sql").read_text(encoding="utf-8")
+    return with_readers(f"{views}SELECT * FROM (\n{query})")
+
+
+def with_readers(query: str) -> str:
+    """Write out the readers that a query uses."""
 
     def reader(call: re.Match) -> str:
         return "(" + READERS[call[1]].replace("@", f"trim({call[2]}::VARCHAR, ' ')") + ")"
 
-    views = (PACKAGE / "warehouse" / "cleaned_sources.sql").read_text(encoding="utf-8")
-    return re.sub(r"\bread_(\w+)\(([\w.]+)\)", reader, f"{views}SELECT * FROM (\n{query})")
+    return re.sub(r"\bread_(\w+)\(([\w.]+)\)", reader, query)
