@@ -1,13 +1,18 @@
 """The command line and the settings file. The secret in here is made up for the test."""
 
+import re
+
 import pytest
 
+from tests.stand_ins import new_database
 from tillhouse.__main__ import main
-from tillhouse.jobs import all_jobs
+from tillhouse.jobs import all_jobs, purpose
 from tillhouse.plans.building.run import REPORTS
 from tillhouse.settings import Settings
+from tillhouse.sources.landed import read_table
 from tillhouse.sql import PACKAGE
 from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse.tables import TABLES
 
 
 def test_a_run_stores_and_prints_every_report(spark, tiny_dir, tmp_path, capsys, monkeypatch):
@@ -25,6 +30,22 @@ def test_a_run_fails_when_a_stage_does(spark, tiny_dir, tmp_path, capsys):
     assert "no reader for products.xlsx" in capsys.readouterr().err
 
 
+def test_stages_can_be_run_alone(spark, tiny_dir, tmp_path, capsys):
+    database, warehouse = new_database(), Warehouse(spark, f"{tmp_path}/out")
+    database.replace("people", read_table(spark, tiny_dir, "legacy_users").limit(3))
+    warehouse.replace_all({table.name: table.rules.read(read_table(spark, tiny_dir, table.source)) for table in TABLES})
+    (tmp_path / "run.toml").write_text(
+        f"""output_dir = "{warehouse.root}"
+            data_dir = "{tiny_dir}"
+            databases.shop.url = "{database.url}"
+            sources.legacy_users = {{ kind = "database", database = "shop", table = "people" }}
+            publish = {{ database = "shop", tables = {{ dim_products = "catalogue" }} }}"""
+    )
+    assert [main([stage, f"{tmp_path}/run.toml"]) for stage in ("extract", "migrate", "publish")] == [0, 0, 0]
+    assert "legacy_users: 3 rows" in capsys.readouterr().out
+    assert "weight_class" in database.read(spark, "catalogue").columns
+
+
 def test_a_job_takes_its_parameters_as_options(spark, tiny_dir, tmp_path, capsys):
     assert main(["country_store_type_sales", tiny_dir, "--country", "US"]) == 0
     assert "US|" in capsys.readouterr().out
@@ -39,6 +60,11 @@ def test_the_help_explains_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_job_list_is_up_to_date():
+    listed = re.findall(r"^- `(\w+)`: (.*)$", (PACKAGE.parent / "JOBS.md").read_text(encoding="utf-8"), re.M)
+    assert dict(listed) == {name: purpose(job) for name, job in all_jobs().items()}
+
+
 def test_the_example_settings_take_secrets_from_the_environment_and_never_show_them(monkeypatch):
     example = str(PACKAGE.parent / "settings.example.toml")
     with pytest.raises(ValueError, match="environment variable"):

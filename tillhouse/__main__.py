@@ -11,7 +11,9 @@ from datetime import date
 
 from tillhouse.errors import TillhouseError
 from tillhouse.jobs import Job, all_jobs, purpose
-from tillhouse.plans.building.run import REPORTS, run
+from tillhouse.plans.building.conform import migrate_products
+from tillhouse.plans.building.publish import publish_tables
+from tillhouse.plans.building.run import REPORTS, extract_source, run
 from tillhouse.session import build_session
 from tillhouse.settings import Settings
 from tillhouse.streaming.runner import Pace
@@ -28,8 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
-        if command == "run":
-            _run_everything(options["settings"])
+        if command in STAGES:
+            STAGES[command](**options)
         else:
             _run_job(jobs[command], options)
     except TillhouseError as failure:
@@ -39,6 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run_everything(settings: Settings) -> None:
+    """Extract all sources, publish the star and print the ten reports."""
     spark = build_session()
     run(spark, settings)
     warehouse = Warehouse(spark, settings.output_dir)
@@ -47,6 +50,28 @@ def _run_everything(settings: Settings) -> None:
         warehouse.read(f"report_{report.name}").orderBy("row_no").drop("row_no").show(ROWS_SHOWN, truncate=40)
 
 
+def _extract(settings: Settings) -> None:
+    """Only copy the sources to their staging folders."""
+    warehouse = Warehouse(build_session(), settings.output_dir)
+    for source in settings.origins:
+        print(f"{source}: {extract_source(settings, source, warehouse).count()} rows")
+
+
+def _publish(settings: Settings) -> None:
+    """Only copy the star, as it was last built, to the target database."""
+    if not settings.target:
+        raise TillhouseError("the settings have no [publish] section")
+    publish_tables(Warehouse(build_session(), settings.output_dir), settings.target)
+
+
+def _migrate(settings: Settings) -> None:
+    """Bring a product table that was stored in its old shape up to date."""
+    migrate_products(Warehouse(build_session(), settings.output_dir))
+
+
+STAGES = {"run": _run_everything, "extract": _extract, "publish": _publish, "migrate": _migrate}
+
+
 def _run_job(job: Job, options: dict) -> None:
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
@@ -56,8 +81,9 @@ def _run_job(job: Job, options: dict) -> None:
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Build the retail warehouse and report on it.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    everything = commands.add_parser("run", help="Extract all sources, publish the star and print the ten reports.")
-    everything.add_argument("settings", type=_settings, help="a TOML file that names the sources and the output")
+    for name, stage in STAGES.items():
+        command = commands.add_parser(name, help=stage.__doc__, description=stage.__doc__)
+        command.add_argument("settings", type=_settings, help="a TOML file that names the sources and the output")
     for name, job in jobs.items():
         command = commands.add_parser(name, help=purpose(job).replace("%", "%%"), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder to read")

@@ -35,18 +35,16 @@ def frequent_pairs(entries: DataFrame, least: int, block_size: int = BLOCK_SIZE)
     proposing = lookup(sized, deferred, "item", "left", spread_by="basket").where(
         F.isnull("deferred") | ~F.array_contains("deferred", F.col("basket"))
     )
-    pairs = _with_deferred_counts(_count_pairs(proposing, block_size), deferred, large, least)
-    for side in "ab":
-        supports_of_side = supports.toDF(f"item_{side}", f"baskets_{side}")
-        pairs = lookup(pairs, supports_of_side, f"item_{side}", spread_by="*", keys_like=_items_as(entries, side))
-    return pairs.select("item_a", "item_b", "together", "baskets_a", "baskets_b")
+    pairs = _with_deferred_counts(_count_pairs(proposing, block_size), deferred, large, entries, least)
+    return _for_both_items(pairs, supports, entries).select("item_a", "item_b", "together", "baskets_a", "baskets_b")
 
 
 def frequent_sets(entries: DataFrame, least: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """All sets of two or more items found in at least `least` baskets: sorted `items`, and `baskets`.
 
     Sets grow one item at a time from the frequent pairs, starting at their rarest item. A basket is followed
-    only as a `tail`, its items that are known to extend the set so far, so no row grows with a basket.
+    only as a `tail`, its items that are known to extend the set so far, so no row grows with a basket. The
+    longest list is one item's frequent partners that are commoner than itself.
     """
     pairs = frequent_pairs(entries, least, block_size)
     a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
@@ -99,11 +97,11 @@ def _count_pairs(sized: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _with_deferred_counts(proposed: DataFrame, deferred: DataFrame, large: DataFrame, least: int) -> DataFrame:
+def _with_deferred_counts(
+    proposed: DataFrame, deferred: DataFrame, large: DataFrame, entries: DataFrame, least: int
+) -> DataFrame:
     """Add the deferred baskets that hold both items of a proposed pair, and keep the pairs that are frequent."""
-    for side in "ab":
-        lists = deferred.toDF(f"item_{side}", f"deferred_{side}")
-        proposed = lookup(proposed, lists, f"item_{side}", "left", spread_by="*", keys_like=_items_as(large, side))
+    proposed = _for_both_items(proposed, deferred, entries)
     of_a, of_b = (F.coalesce(f"deferred_{side}", F.array()) for side in "ab")
 
     def questions(baskets: Column, item: str) -> Column:
@@ -126,8 +124,13 @@ def _with_deferred_counts(proposed: DataFrame, deferred: DataFrame, large: DataF
     )
 
 
-def _items_as(entries: DataFrame, side: str) -> DataFrame:
-    return entries.withColumnRenamed("item", f"item_{side}")
+def _for_both_items(pairs: DataFrame, per_item: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the columns of a table about items twice, with the suffixes `_a` and `_b`."""
+    for side in "ab":
+        key = f"item_{side}"
+        renamed = per_item.toDF(*(f"{name}_{side}" for name in per_item.columns))
+        pairs = lookup(pairs, renamed, key, "left", spread_by="*", keys_like=entries.withColumnRenamed("item", key))
+    return pairs
 
 
 def _first_tails(entries: DataFrame, pairs: DataFrame) -> DataFrame:

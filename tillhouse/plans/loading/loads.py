@@ -31,34 +31,34 @@ def load_table(table: Table, raw: DataFrame, warehouse: Warehouse, strict: bool
 
 
 def load_users(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Load the customers as `dim_users`."""
+    """Load the customers as `dim_users`, with dates, phone numbers, addresses and country codes made uniform."""
     return _load_landed(spark, data_dir, USERS, output_dir, strict)
 
 
 def load_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Load the payment cards as `dim_card_details`."""
+    """Load the payment cards as `dim_card_details`, without exact repeats and with their check digits flagged."""
     return _load_landed(spark, data_dir, CARDS, output_dir, strict)
 
 
 def load_stores(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Load the stores as `dim_store_details`."""
+    """Load the stores as `dim_store_details`, with numeric coordinates and staff counts."""
     return _load_landed(spark, data_dir, STORES, output_dir, strict)
 
 
 def load_products(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Load the catalogue as `dim_products`."""
+    """Load the catalogue as `dim_products`, with exact prices, kilograms, delivery classes and availability."""
     return _load_landed(spark, data_dir, PRODUCTS, output_dir, strict)
 
 
 def load_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Load the order lines as the fact table `orders_table`."""
+    """Load the order lines as the fact table `orders_table`, without names and stale columns; no line is lost."""
     return _load_landed(spark, data_dir, ORDERS, output_dir, strict)
 
 
 def load_date_times(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load the dates and times of sales as `dim_date_times`."""
+    """Load the dates and times of sales as `dim_date_times`, without exact repeats or zero padding."""
     return _load_landed(spark, data_dir, DATES, output_dir, strict)
 
 

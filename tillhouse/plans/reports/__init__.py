@@ -1 +1 @@
-"""The ten standing business reports."""
+"""The ten standing business reports, and the detail behind them."""

@@ -22,7 +22,7 @@ def lines_with_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel under which each of those lines is counted."""
+    """The channel, web or offline, under which each line with a known store is counted."""
     return lines_with_stores(spark, data_dir).select("row_index", "store_type", channel())
 
 

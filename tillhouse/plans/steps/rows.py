@@ -19,7 +19,7 @@ def orders_without_stale_columns(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def orders_with_card_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same lines with the check-digit flag next to the card number."""
+    """The raw order lines with the check-digit flag inserted next to the card number."""
     flag = parsed("card_number", integer_passes_luhn)
     return insert_column(orders_without_stale_columns(spark, data_dir), "valid_card_number", flag, after="card_number")
 

@@ -72,7 +72,7 @@ def products_with_renamed_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_with_boolean_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with that mark as a boolean."""
+    """The raw catalogue with its availability mark turned from text into a boolean."""
     return text_to_bool(products_with_renamed_mark(spark, data_dir), "still_available", ON_SALE)
 
 
