@@ -1,11 +1,18 @@
 import os
 from contextlib import contextmanager
 
+import hypothesis
 import pytest
 
 from tests.made_up import AwkwardTables, write_tables
 from tillhouse.session import build_session
 
+# Every example is a Spark job, so each holds many values and there are few of them.
+hypothesis.settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

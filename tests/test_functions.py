@@ -4,7 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from tillhouse.functions.json_text import parse_document, text_members
 from tillhouse.operators.rows import literal_rows
 
 UUID = "0f8fad5b-d9cb-469f-a165-70867728950e"
-FEW_EXAMPLES = settings(max_examples=8, deadline=None, database=None)
 
 
 def applied(spark, rule, values, kind="string"):
@@ -50,14 +49,12 @@ def test_a_check_digit_may_be_zero(spark):
     check(spark, identifiers.passes_luhn, expected, ["", "12x", "1x2"])
 
 
-@FEW_EXAMPLES
 @given(st.lists(st.text("0123456789", max_size=37), min_size=20, max_size=20))
 def test_exactly_one_check_digit_completes_a_number(spark, payloads):
     cards = [payload + digit for payload in [*payloads, "9" * 37] for digit in "0123456789"]
     assert applied(spark, identifiers.passes_luhn, cards) == {card: luhn_by_hand(card) for card in cards}
 
 
-@FEW_EXAMPLES
 @given(st.lists(st.integers(0, 2**63 - 1), min_size=50, max_size=50))
 def test_integers_are_checked_like_their_text(spark, cards):
     expected = {card: luhn_by_hand(str(card)) for card in [*cards, *range(2**63 - 10, 2**63)]}

@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import ask, assert_same_rows, in_order, rows_of
 from tests.jobs import check_each
-from tests.made_up import write_tables
+from tests.made_up import date_row, make_uuid, write_tables
 from tillhouse.models.catalogue import classify_product_category, estimate_product_prices, name_words
 from tillhouse.models.customers import predict_repeat_purchase, segment_customers
 from tillhouse.models.forecast import forecast_monthly_sales
@@ -53,6 +53,20 @@ def test_the_forecast_beats_repeating_last_year(spark, small_dir, tmp_path):
     assert error < baseline and tuple(quality(spark, tmp_path, "sales_forecast")) == pytest.approx((error, baseline))
 
 
+def test_one_enormous_sale_does_not_spoil_the_forecast(spark, small_dir, tmp_path):
+    lines = raw_rows(small_dir, "legacy_orders")
+    bulk = [line | {"row_index": -1 - line["row_index"], "date_uuid": make_uuid(0)} for line in lines[::2]]
+    data_dir = write_tables(
+        tmp_path / "in",
+        legacy_orders=lines + bulk,
+        product_details=raw_rows(small_dir, "product_details"),
+        date_details=[*raw_rows(small_dir, "date_details"), date_row(0, "2019-03-01")],
+    )
+    forecast_monthly_sales(spark, data_dir, str(tmp_path))
+    errors = quality(spark, tmp_path, "sales_forecast")
+    assert errors.absolute_error < 0.8 * errors.baseline_error
+
+
 def test_repeat_buyers_are_told_from_the_others(spark, small_dir, tmp_path):
     scored = predict_repeat_purchase(spark, small_dir, str(tmp_path))
     facts = """SELECT user_uuid, count(DISTINCT date_uuid) FILTER (year(sold_at) < 2022) AS earlier,

@@ -57,7 +57,7 @@ def test_winners_are_whole_rows_with_their_nulls(spark):
 
 
 def test_hot_keys_are_found(skewed):
-    assert hot_keys(skewed, "key", share=0.1) == [7, None]
+    assert hot_keys(skewed, "key", share=0.1) == pytest.approx({7: 1 / 3, None: 1 / 6}, abs=0.05)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

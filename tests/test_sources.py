@@ -8,7 +8,7 @@ import uuid
 from urllib.error import HTTPError, URLError
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -33,7 +33,6 @@ def files(spark, *bodies):
     return literal_rows(spark, list(enumerate(bodies)), "file int, body string")
 
 
-@settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.tuples(CELL, CELL), min_size=30, max_size=30))
 def test_csv_survives_being_written_and_read(spark, records):
     text = io.StringIO()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.rows import union_all
@@ -11,8 +11,8 @@ from tillhouse.warehouse.star import Star
 from tillhouse.warehouse.store import Warehouse
 
 TREND_YEARS = 12
-# For learning, a quantity above this quantile counts as the quantile, so that one bulk order sets no trend.
-USUAL_QUANTITY = 0.999
+# A month is a freak if it sold this many times the usual of both its year and its season.
+FREAK_FACTOR = 3
 
 
 def forecast_monthly_sales(
@@ -26,7 +26,7 @@ def forecast_monthly_sales(
     star = Star.open(spark, data_dir)
     cells = materialize(
         star.priced(star.dated(star.lines), "category")
-        .groupBy("category", F.year("sold_at").alias("year"), F.month("sold_at").alias("month"), "product_quantity")
+        .groupBy("category", F.year("sold_at").alias("year"), F.month("sold_at").alias("month"))
         .agg(F.count("*").alias("lines"), F.sum("amount").alias("sales"))
     )
 
@@ -54,11 +54,8 @@ def forecast_monthly_sales(
 
 
 def forecast(history: DataFrame, year: int) -> DataFrame:
-    """`forecast_sales` per category and month, from `lines` and `sales` per category, year, month and quantity."""
-    size = F.abs(F.col("product_quantity").cast("int"))
-    (largest_usual,) = history.agg(F.percentile(size, USUAL_QUANTITY, F.col("lines"))).first()
-    damping = F.least(F.lit(1.0), F.try_divide(F.lit(largest_usual), size))
-    usual = history.withColumn("sales", F.col("sales").cast("double") * damping)
+    """`forecast_sales` per category and month, from `lines` and `sales` per category, year and month."""
+    usual = materialize(_without_freak_months(history))
     (total,) = usual.agg(F.sum("sales")).first()
 
     def shares(column: str, name: str) -> DataFrame:
@@ -70,6 +67,20 @@ def forecast(history: DataFrame, year: int) -> DataFrame:
     return months.join(seasons, "month", "left").select("category", "month", expected.alias("forecast_sales"))
 
 
+def _without_freak_months(history: DataFrame) -> DataFrame:
+    """Scale a freak month down to the usual size of its season, so that one bulk order or refund sets no trend."""
+    total, in_season = F.col("month_total"), F.col("usual_in_season")
+    is_freak = F.abs(total) > FREAK_FACTOR * F.greatest(in_season, "usual_in_year", F.lit(0))
+    scale = F.when(is_freak, in_season / total).otherwise(1.0)
+    return (
+        history.withColumn("month_total", F.sum("sales").over(Window.partitionBy("year", "month")).cast("double"))
+        .withColumn("usual_in_year", F.median(total).over(Window.partitionBy("year")))
+        .withColumn("usual_in_season", F.median(total).over(Window.partitionBy("month")))
+        .withColumns({"sales": F.col("sales") * scale, "lines": F.ceil(F.col("lines") * F.abs(scale))})
+        .select(history.columns)
+    )
+
+
 def _expected_total(history: DataFrame, seasons: DataFrame, year: int) -> float:
     """The company's sales in `year`: the mean of a straight and of a compound trend through the recent years.
 
@@ -91,7 +102,7 @@ def _trend_at_zero(value: Column) -> Column:
     """The intercept of a least-squares line of the value over `offset`, weighted by `lines`."""
 
     def mean(term: Column) -> Column:
-        return F.sum(F.col("lines") * term) / F.sum("lines")
+        return F.try_divide(F.sum(F.col("lines") * term), F.sum("lines"))
 
     x = F.col("offset")
     slope = F.try_divide(mean(x * value) - mean(x) * mean(value), mean(x * x) - mean(x) * mean(x))

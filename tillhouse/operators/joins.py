@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizes import fits_broadcast
 
 SAMPLE_SHARE = 0.01
+# Any further key holds under 0.2% of the rows, and is left to Spark's adaptive skew join.
 MOST_HOT_KEYS = 500
-SALTS_PER_PARTITION = 4
+# A hot key gets this many salts for each partition that its rows would fill, so that they hash evenly.
+SALTS_PER_PARTITION = 16
 
 
 def lookup(
@@ -24,8 +30,8 @@ def lookup(
     """Join `rows` to `table` on `key` without sending a hot key to a single task.
 
     A table within the session's broadcast limit is broadcast. A larger one is shuffled, and the rows of hot
-    keys are then salted over all tasks, with a copy of their table row for each salt. The strategy never
-    changes the result.
+    keys are then salted in proportion to their number, with a copy of their table row for each salt. The strategy
+    never changes the result.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
@@ -44,12 +50,11 @@ def lookup(
     if not hot:
         return rows.join(table, key, how)
 
-    salts = SALTS_PER_PARTITION * partitions
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    salts = _salt_count(key, {value: math.ceil(SALTS_PER_PARTITION * partitions * hot[value]) for value in hot})
     spread = F.spark_partition_id() if spread_by is None else F.xxhash64(spread_by)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0).cast("int"))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return salted.join(table.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(spread, salts).cast("int"))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -62,8 +67,8 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table
 
 
-def hot_keys(rows: DataFrame, key: str, share: float) -> list:
-    """The commonest values of `key`, null included, that hold at least `share` of a sample of the rows.
+def hot_keys(rows: DataFrame, key: str, share: float) -> dict[Any, float]:
+    """The values of `key`, null included, that hold at least `share` of a sample of the rows, with their shares.
 
     The sample only steers partitioning. A key that it misses is still joined in full.
     """
@@ -76,6 +81,16 @@ def hot_keys(rows: DataFrame, key: str, share: float) -> list:
         .take(1 + MOST_HOT_KEYS)
     )
     if not counts:
-        return []
-    least = max(2, share * counts[0].row_count)
-    return [row[key] for row in counts[1:] if row.row_count >= least]
+        return {}
+    total = counts[0].row_count
+    return {row[key]: row.row_count / total for row in counts[1:] if row.row_count >= max(2, share * total)}
+
+
+def _salt_count(key: str, salts: Mapping[Any, int]) -> Column:
+    """The number of salts of each row's key. Ordinary keys are told by one hash lookup, and have a single salt."""
+    values = {value: count for value, count in salts.items() if value is not None}
+    count = F.when(F.isnull(key), salts.get(None, 1))
+    if values:
+        by_value = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+        count = count.when(F.col(key).isin(*values), F.element_at(by_value, F.col(key)))
+    return count.otherwise(1)
