@@ -10,6 +10,7 @@ from urllib.error import HTTPError, URLError
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
@@ -73,6 +74,13 @@ def test_an_object_is_read_by_content_type_or_else_extension(spark, tmp_path):
         read_object(spark, f"{tmp_path}/table.dat", fields)
 
 
+def test_csv_files_read_as_one_table_must_agree_in_their_header(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_object(spark, str(tmp_path), {"a": "a", "b": "b"}, "text/csv").collect()
+
+
 def test_a_cut_json_object_is_not_taken_for_an_empty_table(spark, tmp_path):
     (tmp_path / "table.json").write_text('{"a": {"0": "x"')
     with pytest.raises(SourceError, match="table.json"):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,13 +56,16 @@ def read_csv(
     multi_line: bool = True,
     null_marks: Sequence[str] = NULL_MARKS,
 ) -> DataFrame:
-    """CSV files of any size that share one header, as text columns.
+    """CSV files of any size that share one header, as text columns. A file with another header fails the job.
 
     Turn `multi_line` off if no field holds a line break; Spark can then split a large file among tasks.
     """
-    table = spark.read.csv(uri, header=True, escape='"', multiLine=multi_line)
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line)
     # Spark names a column with a blank header after its position.
-    found = {"" if name == f"_c{place}" else name: named(name) for place, name in enumerate(table.columns)}
+    names = reader.csv(uri).columns
+    written = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
+    table = reader.csv(uri, _text_schema(written), enforceSchema=False).toDF(*names)
+    found = dict(zip(written, map(named, names)))
     values = {column: found.get(header, F.lit(None).cast("string")) for column, header in headers.items()}
     return table.select(
         *(F.when(~value.isin(list(null_marks)), value).alias(column) for column, value in values.items())
@@ -80,10 +83,13 @@ def read_object(
     if content_type == CSV:
         return read_csv(spark, uri, fields, multi_line)
     if content_type == JSON_LINES:
-        members = StructType([StructField(member, StringType()) for member in fields.values()])
-        return spark.read.json(uri, members, mode="FAILFAST").toDF(*fields)
+        return spark.read.json(uri, _text_schema(fields.values()), mode="FAILFAST").toDF(*fields)
     if content_type == JSON:
         files = folder_objects(spark, uri, JSON)
         refuse_findings(invalid_json(files).select("uri"), SourceError, "not valid JSON, or too large for one task")
         return json_records(files.select("body"), fields)
     raise SourceError(f"no reader for {uri} of type {content_type or 'unknown'}")
+
+
+def _text_schema(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
