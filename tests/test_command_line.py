@@ -69,6 +69,7 @@ def test_the_example_settings_take_secrets_from_the_environment_and_never_show_t
     example = str(PACKAGE.parent / "settings.example.toml")
     with pytest.raises(ValueError, match="environment variable"):
         Settings.load(example)
+    # The secret is made up for the test.
     for name in ("SHOP_DB_PASSWORD", "REPORTING_DB_PASSWORD", "STORE_API_KEY"):
         monkeypatch.setenv(name, "made-up-secret")
     settings = Settings.load(example)

@@ -13,6 +13,7 @@ from tillhouse.operators.rows import union_all
 from tillhouse.session import materialize
 
 BLOCK_SIZE = 64
+# How many of its baskets an item may defer. Any others are simply counted directly, so this never changes a result.
 MOST_DEFERRED = 32
 
 

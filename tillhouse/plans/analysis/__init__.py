@@ -1 +1,6 @@
-"""Further questions about sales, stores, customers and products."""
+"""Further questions about sales, stores, customers and products.
+
+A line counts in a question if it has what that question needs, and no more is asked of it: a quantity and a price
+for sales, a moment for anything over time, a known store or customer for their attributes. Repeated lines count
+each time, returns subtract, and a null attribute is a group of its own. `sales_coverage` shows what is left out.
+"""

@@ -29,6 +29,7 @@ ON_SALE = "Still_avaliable"
 # Unreliable copies of the buyer's name, a stale row number and a column without content.
 STALE_ORDER_COLUMNS = ("first_name", "last_name", "level_0", "column_1")
 
+# What the raw date columns are called in the dimension.
 DATE_COLUMN_NAMES = {"sale_time": "timestamp", "sale_month": "month", "sale_year": "year", "sale_day": "day"}
 
 

@@ -15,7 +15,7 @@ from tillhouse.sources.json_tables import json_records
 from tillhouse.sources.objects import CSV, JSON
 from tillhouse.sources.rest import OK
 
-# The columns of each raw table, and their names in the delivered files where those differ.
+# The columns of each raw table, with their names in the delivered files.
 PRODUCT_HEADERS = {
     "row_index": "",
     "product_name": "product_name",

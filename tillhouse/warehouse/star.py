@@ -19,6 +19,7 @@ from tillhouse.warehouse.cleaning import read_dates
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.tables import CARDS, DATES, ORDERS, PRODUCTS, STORES, USERS, Table
 
+# The store type under which web sales are booked.
 WEB_PORTAL = "Web Portal"
 
 
