@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import session_settings
 from tillhouse.functions import dates, identifiers, numbers, phones, text, weights
-from tillhouse.functions.json_text import parse_document, text_members
+from tillhouse.functions.json_text import object_members
 from tillhouse.operators.rows import literal_rows
 
 UUID = "0f8fad5b-d9cb-469f-a165-70867728950e"
@@ -145,7 +145,8 @@ def test_strict_parsing_allows_null_but_not_junk(spark):
 def test_json_must_be_exactly_one_value(spark):
     expected = {'{"a": 10}': "10", ' {"A": 1, "a": "x", "b": []}\n': "x"}
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '[{"a": 1}]', '{"a": NaN}', ""]
-    check(spark, lambda raw: text_members(parse_document(raw), ["a"])["a"], expected, broken)
+    broken += ['{"a": "\\q", "b": 1}', '{"a": 1, "b": "\t"}', '{"a": 1, "b": [tru]}', '{"a": 01}', '{"a": 1,}']
+    check(spark, lambda raw: object_members(raw, ["a"])["a"], expected, broken)
 
 
 def test_a_day_that_the_session_zone_skipped_is_still_read(spark):

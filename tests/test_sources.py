@@ -62,6 +62,17 @@ def test_both_json_layouts_give_the_same_records(spark):
     assert rows_of(invalid_json(bodies)) == [(2,), (3,)]
 
 
+def test_one_strange_member_does_not_cost_a_json_file_its_records(spark):
+    bodies = files(
+        spark,
+        '[{"c": 1, "c": 2, "a": "x"}]',
+        '[[{"a": "inner"}], "", "{}", {"a": "x"}, true]',
+        '{"b": [1, 2], "c": 3, "a": {"0": "x"}}',
+        '{"a": {"0": "x"}, "b": "flat"}',
+    )
+    assert rows_of(json_records(bodies, {"a": "a", "b": "b"})) == [(file, "x", None) for file in range(4)]
+
+
 def test_an_object_is_read_by_content_type_or_else_extension(spark, tmp_path):
     (tmp_path / "table.csv").write_text(',a\n0,"x\ny"\n1,N/A\n')
     (tmp_path / "table.dat").write_text('\ufeff{"a": {"0": "x"}}')

@@ -8,24 +8,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 END_MARK = "end of document"
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant if it is exactly one valid JSON value, otherwise null.
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON value; never null.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the first element
-    of an array, with a mark as the second, exposes such leftovers without a second pass.
+    of an array, with a mark as the second, exposes such leftovers.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')), "array<string>", STANDARD_JSON)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(F.lit(END_MARK)))
 
-    def unwrap(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == END_MARK
-        return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.transform(F.array(wrapped), unwrap)[0]
+def opens_with(text: Column, bracket: str) -> Column:
+    """Whether JSON text is an object (`{`) or an array (`[`), going by its first character."""
+    return text.rlike(rf"\A\s*\{bracket}")
 
 
-def text_members(document: Column, names: Iterable[str]) -> Column:
-    """The named members of a JSON object as a struct of text; null if the variant is not an object."""
-    fields = ",".join(f"`{name}`:string" for name in names)
-    return F.try_variant_get(document, "$", f"struct<{fields}>")
+def struct_of(names: Iterable[str], member_type: str = "string") -> str:
+    """The Spark type of a JSON object with the named members."""
+    return "struct<" + ",".join(f"`{name}`:{member_type}" for name in names) + ">"
+
+
+def object_members(text: Column, names: Iterable[str]) -> Column:
+    """The named members, as text, of exactly one valid JSON object; null for anything else."""
+    return F.when(opens_with(text, "{") & is_json(text), F.from_json(text, struct_of(names)))

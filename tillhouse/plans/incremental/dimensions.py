@@ -1,7 +1,7 @@
 """Merge deliveries into stored dimensions.
 
 The export is loaded on the first run only. Each stored row remembers enough of its origin to be weighed against
-a later delivery, so the same input can be applied any number of times and in any order.
+a later delivery, so the same input can be applied any number of times, and upserts in any order.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import parse_document
+from tillhouse.functions.json_text import is_json, opens_with, struct_of
 from tillhouse.operators.rows import compute_once
 from tillhouse.operators.sizes import spread_if_small
 
@@ -21,16 +21,15 @@ def json_records(files: DataFrame, members: Mapping[str, str]) -> DataFrame:
     `members` maps each text column of the result to its name in the JSON. An absent member is null, and any
     other kind of body holds no records.
     """
-    names = list(members.values())
-    document, record = F.col("_document"), F.col("_record")
-    fields = ",".join(f"`{name}`:string" for name in names)
-    records = F.coalesce(
-        F.try_variant_get(document, "$", f"array<struct<{fields}>>"), _records_by_label(document, names)
+    names, body, record = list(members.values()), F.col("body"), F.col("_record")
+    by_column = F.when(opens_with(body, "{"), F.from_json(body, struct_of(names, "map<string,string>")))
+    records = F.when(opens_with(body, "["), _records_in_array(body, names)).otherwise(
+        _records_by_label(F.col("_columns"), names)
     )
     kept = [name for name in files.columns if name != "body"]
     return (
-        _parsed(files)
-        .select(*kept, F.explode(records).alias("_record"))
+        compute_once(spread_if_small(files), "_columns", by_column)
+        .select(*kept, F.explode(F.when(is_json(body), records)).alias("_record"))
         .where(record.isNotNull())
         .select(*kept, *(record[member].alias(column) for column, member in members.items()))
     )
@@ -38,11 +37,14 @@ def json_records(files: DataFrame, members: Mapping[str, str]) -> DataFrame:
 
 def invalid_json(files: DataFrame) -> DataFrame:
     """The files whose body is missing or is not one valid JSON value, without their bodies."""
-    return _parsed(files).where(F.isnull("_document")).drop("body", "_document")
+    judged = compute_once(spread_if_small(files), "_valid", is_json(F.col("body")))
+    return judged.where(~F.col("_valid")).drop("body", "_valid")
 
 
-def _parsed(files: DataFrame) -> DataFrame:
-    return compute_once(spread_if_small(files), "_document", parse_document(F.col("body")))
+def _records_in_array(body: Column, names: Sequence[str]) -> Column:
+    """The objects of an array. One element of another kind fails the direct parse, and is null by way of variants."""
+    records = f"array<{struct_of(names)}>"
+    return F.coalesce(F.from_json(body, records), F.from_json(body, "array<variant>").try_cast(records))
 
 
 def _records_by_label(document: Column, names: Sequence[str]) -> Column:
@@ -51,9 +53,7 @@ def _records_by_label(document: Column, names: Sequence[str]) -> Column:
     `map_zip_with` hashes the labels; looking each one up in a Spark map would take quadratic time.
     """
     no_cells = F.create_map().cast("map<string,string>")
-    columns = [
-        F.coalesce(F.try_variant_get(document, f"$['{name}']", "map<string,string>"), no_cells) for name in names
-    ]
+    columns = [F.coalesce(document[name], no_cells) for name in names]
     rows = F.transform_values(columns[0], lambda _, cell: F.struct(cell.alias(names[0])))
     for done, column in enumerate(columns[1:], start=1):
         rows = _with_column(rows, names[:done], column, names[done])

@@ -86,7 +86,7 @@ def read_object(
         return spark.read.json(uri, _text_schema(fields.values()), mode="FAILFAST").toDF(*fields)
     if content_type == JSON:
         files = folder_objects(spark, uri, JSON)
-        refuse_findings(invalid_json(files).select("uri"), SourceError, "not valid JSON, or too large for one task")
+        refuse_findings(invalid_json(files).select("uri"), SourceError, "not valid JSON")
         return json_records(files.select("body"), fields)
     raise SourceError(f"no reader for {uri} of type {content_type or 'unknown'}")
 

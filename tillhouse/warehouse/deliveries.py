@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import parse_document, text_members
+from tillhouse.functions.json_text import object_members
 from tillhouse.functions.numbers import WHOLE, parse_whole
 from tillhouse.operators.rows import compute_once, present
 from tillhouse.operators.sizes import spread_if_small
@@ -83,7 +83,7 @@ def store_responses(responses: DataFrame) -> DataFrame:
     Adds `record`, the members of a usable response (status 200 with one JSON object) and otherwise null, and
     `store_number` where a store was asked for.
     """
-    members = text_members(parse_document(F.col("body")), (*STORE_MEMBERS, "number_stores"))
+    members = object_members(F.col("body"), (*STORE_MEMBERS, "number_stores"))
     number = F.regexp_substr("request_path", F.lit(rf"(?<=\A{STORE_PATH}){WHOLE}\z")).cast("bigint")
     decoded = compute_once(spread_if_small(responses), "record", F.when(F.col("status_code") == OK, members))
     return decoded.withColumn("store_number", number)
