@@ -36,17 +36,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear complete or not at all. False if the name is taken."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file under a name that is not taken."""
+        stream = self._files.create(self._path(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear complete or not at all. False if the name is taken."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_bytes(draft, text.encode())
         # A cluster file system refuses to rename onto a taken name; a local one needs the check and the lock.
         with _renaming:
-            return not self.exists(name) and self._files.rename(draft, self._path(name))
+            return not self.exists(name) and self._files.rename(self._path(draft), self._path(name))
 
     def _path(self, name: str):
         return self._path_type(f"{self.uri}/{name}")
