@@ -90,10 +90,10 @@ class AttentionModel:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, architecture: Architecture, seed: int = 0) -> AttentionModel:
-        """An untrained model, which predicts each id by its smoothed count whatever the context."""
+        """An untrained model, which predicts each id by its positive count whatever the context."""
         shapes = _shapes(architecture, len(counts))
         weights = np.zeros(sum(map(math.prod, shapes.values())), np.float32)
-        model = cls(architecture, CodeTree.from_counts(counts + 0.1), weights)
+        model = cls(architecture, CodeTree.from_counts(counts), weights)
         random, tables = np.random.default_rng(seed), model.tables()
         for name, scale in {"context": 0.5, "own": 0.5, "query": 0.05, "value": 0.25}.items():
             tables[name][:] = random.normal(0, scale, shapes[name])
