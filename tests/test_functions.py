@@ -112,6 +112,8 @@ def test_weights(spark):
 
 def test_weight_classes_go_by_exact_kilograms(spark):
     expected = {"1.99999999999999999999": "Light", "2000g": "Mid_Sized", "40": "Heavy", "7 x 20kg": "Truck_Required"}
+    # Two kilograms are 70.671378091872791519434... ounces.
+    expected |= {"70.67137809187279152oz": "Mid_Sized", "70.671378091872791519434oz": "Light"}
     check(spark, lambda raw: weights.weight_class(weights.parse_weight(raw)), expected, ["heavy"])
 
 

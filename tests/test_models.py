@@ -13,10 +13,11 @@ from tests.jobs import check_each
 from tests.made_up import date_row, make_uuid, write_tables
 from tillhouse.models.catalogue import classify_product_category, estimate_product_prices, name_words
 from tillhouse.models.customers import predict_repeat_purchase, segment_customers
-from tillhouse.models.forecast import forecast_monthly_sales
+from tillhouse.models.forecast import forecast, forecast_monthly_sales
 from tillhouse.models.junk import detect_junk_rows
-from tillhouse.models.recommend import recommend_products
+from tillhouse.models.recommend import product_neighbours, recommend_products
 from tillhouse.models.stored import load_model
+from tillhouse.operators.ordering import Ordered
 from tillhouse.operators.rows import literal_rows
 from tillhouse.warehouse.rules import CATEGORIES
 from tillhouse.warehouse.store import Warehouse
@@ -48,7 +49,7 @@ def test_the_forecast_beats_repeating_last_year(spark, small_dir, tmp_path):
     cells = [(category, month) for category in CATEGORIES for month in range(1, 13)]
     assert [row[:3] for row in rows] == in_order((*cell, sales[(*cell, 2022)]) for cell in cells)
 
-    error = sum(abs(actual - forecast) for *_, actual, forecast in rows)
+    error = sum(abs(actual - predicted) for *_, actual, predicted in rows)
     baseline = sum(abs(sales[(*cell, 2022)] - sales[(*cell, 2021)]) for cell in cells)
     assert error < baseline and tuple(quality(spark, tmp_path, "sales_forecast")) == pytest.approx((error, baseline))
 
@@ -80,6 +81,43 @@ def test_repeat_buyers_are_told_from_the_others(spark, small_dir, tmp_path):
     assert auc >= 0.8 and quality(spark, tmp_path, "repeat_purchase").auc == pytest.approx(auc, abs=0.01)
 
 
+def test_one_sale_with_a_third_of_all_lines_does_not_hide_who_buys_again(spark, small_dir, tmp_path):
+    lines = raw_rows(small_dir, "legacy_orders")
+    lines[::3] = [line | {"date_uuid": make_uuid(0)} for line in lines[::3]]
+    dates = [*raw_rows(small_dir, "date_details"), date_row(0, "2021-06-01")]
+    data_dir = write_tables(tmp_path / "in", legacy_orders=lines, date_details=dates)
+    predict_repeat_purchase(spark, data_dir, str(tmp_path))
+    assert quality(spark, tmp_path, "repeat_purchase").auc >= 0.8
+
+
+def test_the_thirteenth_year_back_counts_in_the_trend(spark):
+    def total(oldest):
+        cells = [("diy", year, 1, 10, oldest if year == 2009 else 100.0) for year in range(2009, 2022)]
+        history = literal_rows(spark, cells, "category string, year int, month int, lines bigint, sales double")
+        return sum(row.forecast_sales for row in forecast(history, 2022).collect())
+
+    assert total(oldest=50.0) > total(oldest=100.0) == pytest.approx(100)
+
+
+def test_every_purchase_of_a_long_history_is_linked(spark):
+    history = spark.range(1, 41).selectExpr("0 AS customer", "id AS place")
+    chart = history.selectExpr("place", "1 AS buyers")
+    lists = product_neighbours(Ordered.by_ranges(history, ["place"], ["customer"]), chart, confidence=0.01).collect()
+    links = {(row.place, other.place) for row in lists for other in row.neighbours}
+    assert links == {link for place in range(1, 40) for link in [(place, place + 1), (place + 1, place)]}
+
+
+def test_a_word_counts_however_many_commoner_ones_there_are(spark, tmp_path):
+    common = " ".join(f"w{number}" for number in range(70_000))
+    named = [(common, "diy"), (common, "diy"), ("rare", "pets"), ("rare", None)]
+    products = [
+        {"row_index": number, "product_name": name, "category": category, "date_added": "2001-01-01"}
+        for number, (name, category) in enumerate(named)
+    ]
+    predicted = classify_product_category(spark, write_tables(tmp_path, product_details=products))
+    assert predicted.where("row_index = 3").first().predicted_category == "pets"
+
+
 def test_segments_are_compact(spark, small_dir, tmp_path):
     segments = segment_customers(spark, small_dir, str(tmp_path))
     facts = """SELECT user_uuid, DATE '2023-01-01' - max(sold_at)::DATE, count(DISTINCT date_uuid), sum(amount)::DOUBLE
@@ -163,6 +201,12 @@ def test_junk_of_an_unlisted_kind_is_found_and_real_rows_are_not(spark, small_di
     assert rows_of(flagged.select("source_row", "listed_as_junk")) == in_order([(-1, False), *listed])
 
 
+def test_learnt_junk_agrees_with_the_hand_kept_lists_in_every_source(spark, medium_dir, tmp_path):
+    detect_junk_rows(spark, medium_dir, str(tmp_path))
+    sources = Warehouse(spark, str(tmp_path)).read("odd_rows_quality").collect()
+    assert len(sources) == 5 and [row for row in sources if min(row.precision, row.recall) < 0.9] == []
+
+
 def test_the_held_out_year_has_no_influence(spark, small_dir, tmp_path):
     past = write_tables(
         tmp_path,

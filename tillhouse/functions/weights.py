@@ -24,16 +24,20 @@ WEIGHT = rf"(?:{WHOLE} x )?{NUMBER}(?: ?(?:{UNIT}))?(?: \.)?"
 def parse_weight(text: Column) -> Column:
     """Text such as `1.6kg`, `77g .` or `12 x 100g`, as decimal kilograms.
 
-    The amount is read to 15 decimal places, the most with which the product still fits a decimal.
+    The result is cut, never rounded, to 19 places, so it is on the same side of every class edge as the exact
+    weight. One decimal cannot hold the whole product, so the first 15 places and the next 24 are multiplied apart.
     """
     text = F.trim(text)
     packs = F.coalesce(F.regexp_substr(text, F.lit(r"\A\d+(?= x )")).cast("decimal(9,0)"), F.lit(Decimal(1)))
-    amount = F.regexp_extract(text, r"\A(?:\d+ x )?(-?\d+(?:\.\d{1,15})?)", 1).cast("decimal(24,15)")
+    head = F.regexp_extract(text, r"\A(?:\d+ x )?-?(\d+(?:\.\d{1,15})?)", 1).cast("decimal(24,15)")
+    tail = F.concat(F.lit("0."), F.regexp_extract(text, r"\.\d{15}(\d{1,24})", 1), F.lit("0")).cast("decimal(24,24)")
     factors = F.create_map(
         *(F.lit(item) for unit, factor in KILOGRAMS_PER_UNIT.items() for item in (unit, Decimal(factor)))
     )
     factor = factors[F.coalesce(F.regexp_substr(text, F.lit(UNIT)), F.lit("kg"))]
-    return F.when(matches(text, WEIGHT), (packs * factor).cast("decimal(13,4)") * amount)
+    scale = (packs * factor).cast("decimal(13,4)")
+    size = (scale * head).cast("decimal(37,19)") + F.floor(scale * tail, F.lit(4)) * F.lit(Decimal("1e-15"))
+    return F.when(matches(text, WEIGHT), F.when(text.contains("-"), -size).otherwise(size))
 
 
 def weight_class(kilograms: Column) -> Column:

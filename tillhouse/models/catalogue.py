@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from tillhouse.warehouse.rules import CATEGORIES, PRODUCT_RULES
 from tillhouse.warehouse.store import Warehouse
 
 CUTOFF = date(2010, 1, 1)
-# The commonest words are the features, which bounds a model's size however large the catalogue is.
-VOCABULARY = 2**16
+# Every word is hashed into one of this many cells, which bounds a model's size however large the catalogue is.
+WORD_CELLS = 2**16
 # The logarithms of prices that a decimal(12,2) can hold.
 LOG_PRICE_RANGE = (-5.0, 23.0)
 
@@ -56,8 +56,9 @@ def classify_product_category(
     examples = products.where("trained_on").select("category", "words").union(own_names)
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY),
-            NaiveBayes(),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_CELLS),
+            # Most cells are empty, so a whole example of smoothing in each would drown the words.
+            NaiveBayes(smoothing=0.02),
             IndexToString(inputCol="prediction", outputCol="predicted_category", labels=list(CATEGORIES)),
         ]
     ).fit(examples.withColumn("label", F.array_position(F.lit(list(CATEGORIES)), F.col("category")) - 1))
@@ -111,7 +112,7 @@ def estimate_product_prices(
 
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="word_counts", vocabSize=VOCABULARY),
+            HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_CELLS),
             VectorAssembler(inputCols=["word_counts", "weighed", "log_weight"], outputCol="features"),
             # The penalty is worth about two examples per word, so it matters less as the catalogue grows.
             LinearRegression(regParam=2 / rows, standardization=False),

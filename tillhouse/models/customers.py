@@ -16,28 +16,33 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import as_double
 from tillhouse.models.stored import store_model
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import literal_rows, union_all
 from tillhouse.plans.analysis.customers import customer_totals
 from tillhouse.session import materialize, side_by_side
 from tillhouse.warehouse.star import Star
 from tillhouse.warehouse.store import Warehouse
 
-TRAINING_YEARS = 3
+# A sale with more customers than this is a collective booking, and its moment says little about any of them.
+MOST_BUYERS = 10
 HABITS = ("log_sales", "log_recent_sales", "log_days_silent", "log_days_known", "log_missed_sales")
 KMEANS_STARTS = 3
 
 
 def predict_repeat_purchase(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2022
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2022, training_years: int = 3
 ) -> DataFrame:
     """Estimate the chance that each earlier customer buys in `year`, and store it as `repeat_purchase`.
 
-    The model learns from the years before: how customers stood on each New Year's Day, and whether they bought
-    in the year that followed. Its area under the ROC curve in `year` is stored beside that of recency alone.
+    Its examples come from the `training_years` before: how customers stood on each New Year's Day, by their whole
+    history, and whether they bought in the year that followed. Its area under the ROC curve in `year` is stored
+    beside that of recency alone.
     """
     star = Star.open(spark, data_dir)
-    sales = star.lines_with("user_uuid").select("user_uuid", "date_uuid").distinct()
-    standings = materialize(customer_standings(star.dated(sales), range(year - TRAINING_YEARS, year + 1)))
+    sales = materialize(star.lines_with("user_uuid", "date_uuid").select("user_uuid", "date_uuid").distinct())
+    moments = star.sales().join(sales.groupBy("date_uuid").agg(F.count("*").alias("buyers")), "date_uuid")
+    dated = lookup(sales, moments, "date_uuid", spread_by="user_uuid")
+    standings = materialize(customer_standings(dated, range(year - training_years, year + 1)))
     model = _fit_repeat_model(standings.where(F.col("year") < year))
 
     scored = materialize(
@@ -56,18 +61,24 @@ def predict_repeat_purchase(
 
 
 def customer_standings(sales: DataFrame, years: Sequence[int]) -> DataFrame:
-    """The `HABITS` of every customer at the start of each year after their first sale, and what they then did."""
+    """The `HABITS` of every customer at the start of each year after their first sale, and what they then did.
+
+    Collective bookings count as sales, but date a customer only if nothing else does, and are no training label.
+    """
     days_before = F.datediff(F.make_date("year", F.lit(1), F.lit(1)), F.col("sold_at").cast("date"))
     earlier = F.when(days_before > 0, days_before)
+    is_own, in_year = F.col("buyers") <= MOST_BUYERS, F.year("sold_at") == F.col("year")
+    own = F.when(is_own, earlier)
     counts = (
         sales.withColumn("year", F.explode(F.lit(list(years))))
         .groupBy("user_uuid", "year")
         .agg(
             F.count(earlier).alias("earlier_sales"),
-            F.count_if(earlier <= 365).alias("recent_sales"),
-            F.min(earlier).alias("days_silent"),
-            F.max(earlier).alias("days_known"),
-            F.max(F.year("sold_at") == F.col("year")).alias("bought_again"),
+            F.count_if(own <= 365).alias("recent_sales"),
+            F.coalesce(F.min(own), F.min(earlier)).alias("days_silent"),
+            F.coalesce(F.max(own), F.max(earlier)).alias("days_known"),
+            F.max(in_year).alias("bought_again"),
+            F.max(in_year & is_own).cast("double").alias("label"),
         )
         .where(F.col("earlier_sales") > 0)
     )
@@ -75,7 +86,7 @@ def customer_standings(sales: DataFrame, years: Sequence[int]) -> DataFrame:
     missed_sales = F.col("days_silent") * F.col("earlier_sales") / (F.col("days_known") - F.col("days_silent") + 365)
     measures = ("earlier_sales", "recent_sales", "days_silent", "days_known", missed_sales)
     habits = {name: F.log1p(measure) for name, measure in zip(HABITS, measures)}
-    return counts.withColumns({**habits, "label": F.col("bought_again").cast("double")})
+    return counts.withColumns(habits)
 
 
 def segment_customers(

@@ -10,7 +10,8 @@ from tillhouse.session import materialize
 from tillhouse.warehouse.star import Star
 from tillhouse.warehouse.store import Warehouse
 
-TREND_YEARS = 12
+# In the trend, a year counts this much of the year after it.
+YEARLY_DECAY = 0.95
 # A month is a freak if it sold this many times the usual of both its year and its season.
 FREAK_FACTOR = 3
 
@@ -82,7 +83,7 @@ def _without_freak_months(history: DataFrame) -> DataFrame:
 
 
 def _expected_total(history: DataFrame, seasons: DataFrame, year: int) -> float:
-    """The company's sales in `year`: the mean of a straight and of a compound trend through the recent years.
+    """The company's sales in `year`: the mean of a straight and of a compound trend through all years.
 
     A year with missing months is scaled up by their season, and counts for less because it has fewer lines.
     """
@@ -92,17 +93,18 @@ def _expected_total(history: DataFrame, seasons: DataFrame, year: int) -> float:
         .join(seasons, "month")
         .groupBy((F.col("year") - year).alias("offset"))
         .agg(F.sum("lines").alias("lines"), F.try_divide(F.sum("sales"), F.sum("season")).alias("level"))
-        .where((F.col("offset") >= -TREND_YEARS) & (F.col("level") > 0))
+        .where(F.col("level") > 0)
+        .withColumn("weight", F.col("lines") * F.pow(F.lit(YEARLY_DECAY), -F.col("offset")))
     )
     both = (_trend_at_zero(F.col("level")) + F.exp(_trend_at_zero(F.log("level")))) / 2
     return years.agg(F.greatest(both, F.lit(0.0))).first()[0]
 
 
 def _trend_at_zero(value: Column) -> Column:
-    """The intercept of a least-squares line of the value over `offset`, weighted by `lines`."""
+    """The intercept of a least-squares line of the value over `offset`, weighted by `weight`."""
 
     def mean(term: Column) -> Column:
-        return F.try_divide(F.sum(F.col("lines") * term), F.sum("lines"))
+        return F.try_divide(F.sum(F.col("weight") * term), F.sum("weight"))
 
     x = F.col("offset")
     slope = F.try_divide(mean(x * value) - mean(x) * mean(value), mean(x * x) - mean(x) * mean(x))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio
-from tillhouse.operators.rows import compute_once, stack_columns, union_all
+from tillhouse.operators.rows import AllowList, compute_once, stack_columns, union_all
 from tillhouse.sources.landed import read_table
 from tillhouse.warehouse.rules import parsed
 from tillhouse.warehouse.store import Warehouse
@@ -16,6 +18,11 @@ from tillhouse.warehouse.tables import DIMENSIONS, Table
 
 # A shape is usual for a column if this share of its values has it, so a column has at most 20 usual shapes.
 USUAL_SHARE = 0.05
+# A column holds labels if at least `FEWEST_LABELS` words, each with `LABEL_SHARE` of the rows, cover nearly all rows.
+# With fewer it is a flag or a code, where a rare value is ordinary dirt.
+FEWEST_LABELS, LABEL_SHARE, LABEL_COVERAGE = 4, 0.01, 0.9
+# In a smaller table a label that is merely scarce cannot be told from a wrong one.
+ROWS_TO_LEARN_LABELS = 1000
 
 
 def shape(text: Column) -> Column:
@@ -33,9 +40,10 @@ def shape(text: Column) -> Column:
 
 
 def detect_junk_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flag the rows of the five dimension sources in which most values have a shape that is unusual for their column.
+    """Flag the rows of the five dimension sources that are garbled, or that lack a usual label.
 
-    Ordinary dirt spoils a value or two of a row, whereas junk spoils nearly all. The learnt shapes are stored as
+    A row is garbled if most values have a shape that is unusual for their column; ordinary dirt spoils only one or
+    two. Which columns hold labels, and which labels are usual, is learnt too. The learnt shapes are stored as
     `value_shapes` and the flagged rows as `odd_rows`; `listed_as_junk` tells whether the hand-kept rules agree,
     and `odd_rows_quality` sums that up per source.
     """
@@ -65,11 +73,30 @@ def _shape_shares(table: Table, rows: DataFrame) -> DataFrame:
     return counts.select(F.lit(table.source).alias("table_name"), "column_name", "shape", share.alias("share"))
 
 
+def _usual_labels(rows: DataFrame) -> dict[str, tuple[str, ...]]:
+    """The columns that hold labels, each with its usual ones, of which there are at most 1 / `LABEL_SHARE`."""
+    total = rows.count()
+    if total < ROWS_TO_LEARN_LABELS:
+        return {}
+    cells = rows.select(stack_columns({name: F.col(name) for name in _text_columns(rows)}, "column_name", "value"))
+    counts = cells.where(F.col("value").rlike(r"\A\p{L}{3}")).groupBy("column_name", "value").count()
+    columns = (
+        counts.where(F.col("count") >= LABEL_SHARE * total)
+        .groupBy("column_name")
+        .agg(F.collect_list("value").alias("labels"), F.sum("count").alias("covered"))
+        .where((F.size("labels") >= FEWEST_LABELS) & (F.col("covered") >= LABEL_COVERAGE * total))
+    )
+    return {row.column_name: tuple(row.labels) for row in columns.collect()}
+
+
 def _odd_rows(table: Table, rows: DataFrame, usual: Mapping[str, Sequence[str]]) -> DataFrame:
-    unusual = [F.when(~parsed(name, shape).isin(shapes), name) for name, shapes in usual.items()]
+    labels = _usual_labels(rows)
+    is_odd = {name: ~parsed(name, shape).isin(shapes) for name, shapes in usual.items()}
+    is_odd |= {name: ~AllowList(name, values).keeps() for name, values in labels.items()}
+    unusual = [F.when(test, name) for name, test in is_odd.items()]
     judged = compute_once(rows, "odd_columns", F.concat_ws(",", *unusual)).where(F.col("odd_columns") != "")
     odd_share = F.size(F.split("odd_columns", ",")) / len(unusual)
-    return judged.where(odd_share > 0.5).select(
+    return judged.where(reduce(operator.or_, (is_odd[name] for name in labels), odd_share > 0.5)).select(
         F.lit(table.source).alias("table_name"),
         (F.col(table.row_number) if table.row_number else F.lit(None)).cast("bigint").alias("source_row"),
         odd_share.alias("odd_share"),

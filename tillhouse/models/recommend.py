@@ -1,8 +1,8 @@
-"""Recommendations from products that customers first bought at about the same point of their history.
+"""Recommendations from products that customers first bought one after the other.
 
-The model is a short list of neighbours per product. Its cost is linear in the purchases, and no step brings a
-customer's whole history or a product's whole clientele together. To keep the many intermediate rows small, a
-customer is known by a number and a product by its `place` in the popularity chart.
+Every purchase is linked to the next in its customer's history, so the cost is linear in the purchases, and no step
+brings a customer's whole history or a product's whole clientele together. To keep the many intermediate rows
+small, a customer is known by a number and a product by its `place` in the popularity chart.
 """
 
 from __future__ import annotations
@@ -17,20 +17,23 @@ from tillhouse.warehouse.star import Star
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.tables import PRODUCTS
 
-# Products count as bought together if they fall into the same stretch of this many first purchases.
-STRETCH = 16
-NEIGHBOURS = 12
 # Added to a product's buyers, so that a rarely bought product says little about its neighbours.
 PRIOR_BUYERS = 20
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2022, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = 2022,
+    count: int = 10,
+    confidence: float = 0.01,
 ) -> DataFrame:
     """Store `count` products that each customer had not bought before `year` as `recommendations`.
 
-    Where neighbours do not fill the list, the most-bought products do. `recommendations_quality` has the
-    recommendations that were bought in `year`, beside those of recommending by popularity alone.
+    A product speaks for another if at least the share `confidence` of its buyers bought the two in turn; less is
+    taken for chance. Where such neighbours do not fill the list, the most-bought products do.
+    `recommendations_quality` has the recommendations that were bought in `year`, beside those of popularity alone.
     """
     star = Star.open(spark, data_dir)
     firsts = star.dated(star.lines_with("user_uuid")).groupBy("user_uuid", "product_code")
@@ -43,9 +46,8 @@ def recommend_products(
     histories = Ordered.by_ranges(
         owned.select("customer", "sold_at", "place", "owned"), ["sold_at", "place"], within=["customer"]
     )
-    neighbours, popular = side_by_side(
-        spark, materialize, [product_neighbours(histories, chart), most_bought(histories.rows, customers, count)]
-    )
+    models = [product_neighbours(histories, chart, confidence), most_bought(histories.rows, customers, count)]
+    neighbours, popular = side_by_side(spark, materialize, models)
 
     def with_codes(lists: DataFrame) -> DataFrame:
         named = lookup(lists.join(customers, "customer"), chart, "place", spread_by="customer", keys_like=popular)
@@ -65,31 +67,19 @@ def popularity_chart(purchases: DataFrame) -> DataFrame:
     return ordered.with_running_sums(place=F.lit(1)).rows.drop("descent")
 
 
-def product_neighbours(histories: Ordered, chart: DataFrame) -> DataFrame:
-    """For each `place`, the products most often bought near it.
+def product_neighbours(histories: Ordered, chart: DataFrame, confidence: float) -> DataFrame:
+    """For each `place`, all products that enough of its buyers bought just before or after it.
 
-    A score is the share of the product's buyers who did so, in whole millionths so that sums are exact.
+    A score is that share of the buyers, in whole millionths so that sums are exact. A purchase has two neighbours,
+    so the shares of a product add up to less than 2, and a list is shorter than 2 / `confidence` at any scale.
     """
-    stretches = (
-        histories.with_running_sums(position=F.lit(1))
-        .rows.groupBy("customer", F.ceil(F.col("position") / STRETCH))
-        .agg(F.collect_list("place").alias("places"))
-    )
-    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("place", "other")
-    together = (
-        stretches.select("places", F.explode("places").alias("one"))
-        .select("one", F.explode("places").alias("other"))
-        .where(F.col("one") < F.col("other"))
-        .groupBy("one", "other")
-        .count()
-        .select(both_ways, "count")
-    )
-    closeness = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("count"), "other"))
-    score = F.ceil(1e6 * F.col("count") / (F.col("buyers") + PRIOR_BUYERS))
+    steps = histories.with_next("next", ["place"]).rows.where(F.isnotnull("next"))
+    both_ways = F.stack(F.lit(2), "place", "next.place", "next.place", "place").alias("place", "other")
+    share = F.col("count") / (F.col("buyers") + PRIOR_BUYERS)
+    score = F.ceil(1e6 * share)
     return (
-        together.withColumn("closeness", closeness)
-        .where(F.col("closeness") <= NEIGHBOURS)
-        .join(chart, "place")
+        lookup(steps.select(both_ways).groupBy("place", "other").count(), chart, "place", keys_like=histories.rows)
+        .where(share >= confidence)
         .groupBy("place")
         .agg(F.collect_list(F.struct(F.col("other").alias("place"), score.alias("score"))).alias("neighbours"))
     )
