@@ -20,6 +20,7 @@ ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "timestamp_ntz": pa.timestamp("us"),
+    "binary": pa.binary(),
     "array<string>": pa.list_(pa.string()),
 }
 # In London the clocks skip from 01:00 to 02:00 on the second of these days.

@@ -9,6 +9,7 @@ from tillhouse.__main__ import main
 from tillhouse.jobs import all_jobs, purpose
 from tillhouse.plans.building.run import REPORTS
 from tillhouse.settings import Settings
+from tillhouse.sources.database_sink import replace_tables
 from tillhouse.sources.landed import read_table
 from tillhouse.sql import PACKAGE
 from tillhouse.warehouse.store import Warehouse
@@ -32,7 +33,7 @@ def test_a_run_fails_when_a_stage_does(spark, tiny_dir, tmp_path, capsys):
 
 def test_stages_can_be_run_alone(spark, tiny_dir, tmp_path, capsys):
     database, warehouse = new_database(), Warehouse(spark, f"{tmp_path}/out")
-    database.replace("people", read_table(spark, tiny_dir, "legacy_users").limit(3))
+    replace_tables(database, {"people": read_table(spark, tiny_dir, "legacy_users").limit(3)})
     warehouse.replace_all({table.name: table.rules.read(read_table(spark, tiny_dir, table.source)) for table in TABLES})
     (tmp_path / "run.toml").write_text(
         f"""output_dir = "{warehouse.root}"
@@ -54,6 +55,12 @@ def test_a_job_takes_its_parameters_as_options(spark, tiny_dir, tmp_path, capsys
     assert "streamed_orders" in Warehouse(spark, str(tmp_path))
 
 
+def test_a_job_can_write_its_whole_result(spark, tiny_dir, tmp_path):
+    assert main(["cleaned_orders", tiny_dir, "--output", str(tmp_path)]) == 0
+    written = spark.read.parquet(f"{tmp_path}/cleaned_orders")
+    assert written.count() == read_table(spark, tiny_dir, "legacy_orders").count()
+
+
 def test_the_help_explains_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

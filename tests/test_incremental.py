@@ -74,11 +74,18 @@ def test_dates_are_appended_once_and_stored_files_stay(spark, awkward_dir, tmp_p
     assert Warehouse(spark, output).superseded("current_date_times") == []
 
 
-def test_new_lines_leave_the_parts_of_old_ones_alone(spark, awkward_tables, tmp_path):
-    feed = [message for message in awkward_tables["order_feed"] if (message["row_index"] or 0) > 10**9]
-    data_dir = write_tables(tmp_path / "in", **awkward_tables | {"order_feed": feed})
-    orders.merge_order_feed(spark, data_dir, f"{tmp_path}/out")
-    assert Warehouse(spark, f"{tmp_path}/out").superseded("current_orders") == []
+def test_later_runs_read_no_export_and_rewrite_no_file(spark, awkward_tables, awkward_dir, tmp_path):
+    export = write_tables(tmp_path / "export", **awkward_tables | dict.fromkeys(DELIVERIES, []))
+    for name in DELIVERIES:
+        write_table(tmp_path / "deliveries" / f"{name}.parquet", name, awkward_tables[name])
+
+    def check(job):
+        output = f"{tmp_path}/{job.__name__}"
+        job(spark, export, output)
+        assert_matches_sql(job(spark, f"{tmp_path}/deliveries", output), awkward_dir, statement(job))
+        assert Warehouse(spark, output).superseded() == []
+
+    check_each(spark, MERGES, check)
 
 
 def test_streams_in_small_batches_with_stops(spark, awkward_tables, awkward_dir, tmp_path, stop_next_commit):

@@ -1,6 +1,7 @@
 """The generic operators, against plain Spark or brute force, on rows with a hot key."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import accumulate, combinations, groupby
@@ -14,12 +15,13 @@ from tillhouse.errors import ValueTooLongError
 from tillhouse.operators import schema
 from tillhouse.operators.baskets import frequent_pairs, frequent_sets
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.joins import hot_keys, lookup
-from tillhouse.operators.keys import broken_keys, key_summary, orphans
+from tillhouse.operators.joins import hot_keys, lookup, narrowed_to
+from tillhouse.operators.keys import broken_keys, key_summaries, orphans
 from tillhouse.operators.ordering import Ordered, as_of_join, collapse_runs, with_quantile_scores
 from tillhouse.operators.rows import AllowList, DenyList, insert_column, literal_rows, union_all, update_where
 from tillhouse.operators.winners import first_per_key, last_per_key
 from tillhouse.session import materialize
+from tillhouse.session import materialize
 
 
 def column_of(spark, *values, kind="string"):
@@ -57,7 +59,7 @@ def test_winners_are_whole_rows_with_their_nulls(spark):
 
 
 def test_hot_keys_are_found(skewed):
-    assert hot_keys(skewed, "key", share=0.1) == pytest.approx({7: 1 / 3, None: 1 / 6}, abs=0.05)
+    assert hot_keys(skewed, ["key"], share=0.1)["key"] == pytest.approx({7: 1 / 3, None: 1 / 6}, abs=0.05)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -81,6 +83,12 @@ def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, how):
     assert rows_of(joined) == {"left": [(-1, None), (1, 2), (1, 2), (None, None)], "left_anti": [(-1,), (None,)]}[how]
 
 
+def test_a_key_that_fills_a_tiny_file_millions_of_times_is_broadcast_once(spark):
+    rows = materialize(spark.range(3_000_000, numPartitions=1).select(F.lit(7).cast("bigint").alias("key")))
+    narrowed = narrowed_to(spark.range(3_000_000).toDF("key"), rows, "key")
+    assert re.search(r"BroadcastExchange \(\d+\)\s+\+- HashAggregate", plan_of(narrowed)) and rows_of(narrowed) == [(7,)]
+
+
 def test_an_order_in_spans_equals_one_long_order(as_at_scale):
     chance = random.Random(0)
     rows = sorted((chance.choice("aab"), chance.choice([5, 5, 1, 9]), n, chance.choice([None, n])) for n in range(400))
@@ -179,7 +187,7 @@ def test_key_checks(spark):
     parent, child = column_of(spark, "a", "a", "b", None), column_of(spark, "a", "z", "z", None)
     assert rows_of(broken_keys(parent, "key")) == [("a", 2), (None, 1)]
     assert rows_of(orphans(child, parent, "key")) == [("z", 2)]
-    assert rows_of(key_summary(child, parent, "key")) == [(4, 3, 4, 2)]
+    assert rows_of(key_summaries(child, {"key": parent})) == [("key", 4, 3, 4, 2)]
 
 
 @pytest.mark.parametrize("type_name", ["INTEGER", "varchar", "VARCHAR(0)", "TEXT(3)"])
@@ -205,9 +213,10 @@ def test_widths_count_code_points_and_never_cut(spark):
     frame = literal_rows(spark, rows, "fitted string, stated string, blank string")
     measured = schema.measure_widths(frame, {"fitted": "VARCHAR", "stated": "VARCHAR(3)", "blank": "VARCHAR"})
     assert rows_of(measured) == [("blank", None, None, 0), ("fitted", 3, 3, 0), ("stated", 4, 3, 1)]
-    assert [field.metadata for field in schema.schema_with_widths(frame.schema, measured)] == [{"width": 3}] * 2 + [{}]
+    with_widths = schema.schema_with_widths(frame.schema, measured.collect())
+    assert [field.metadata for field in with_widths] == [{"width": 3}] * 2 + [{}]
     with pytest.raises(ValueTooLongError, match="stated"):
-        schema.schema_with_widths(frame.schema, measured, strict=True)
+        schema.schema_with_widths(frame.schema, measured.collect(), strict=True)
 
 
 def test_schema_steps_are_safe_to_repeat(spark):

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import plan_of
 from tillhouse.plans.analysis.products import top_products_per_country
+from tillhouse.plans.analysis.sales import export_sales_wide
+from tillhouse.plans.building.audit import audit_star, foreign_key_orphans
+from tillhouse.plans.building.build import build_warehouse
 from tillhouse.plans.reports import business
 from tillhouse.plans.steps import rows
 
@@ -29,5 +33,25 @@ def test_cleaning_is_one_compiled_pass(spark, small_dir, job):
     assert not re.search(r"(?m)^[ +-]*Project", plan)
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The plans of all writes and collects from now on."""
+    plans, frame_type = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_type.collect
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
+    monkeypatch.setattr(frame_type, "collect", lambda frame: plans.append(plan_of(frame)) or collect(frame))
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"), [(audit_star, 1), (foreign_key_orphans, 1), (build_warehouse, 1), (export_sales_wide, 2)]
+)
+def test_how_often_the_raw_fact_table_is_scanned(as_at_scale, tiny_dir, plans_run, job, scans):
+    job(as_at_scale, tiny_dir).collect()
+    plans = "".join(plans_run)
+    assert plans.count("legacy_orders.parquet") == scans
+    assert len(re.findall(r"\) Exchange\nInput .*valid_card_number.*product_quantity", plans)) <= 1
+
+
 def test_a_top_list_is_cut_in_each_task_before_the_shuffle(as_at_scale, small_dir):
     assert "row_number(), 5, Partial" in plan_of(top_products_per_country(as_at_scale, small_dir))

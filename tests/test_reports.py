@@ -1,13 +1,17 @@
 """Corner cases of the reports, with answers worked out by hand from made-up rows."""
 
-from pathlib import Path
+from datetime import datetime, timedelta
 
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.made_up import date_row, make_uuid, write_tables
-from tillhouse.plans.analysis.sales import export_sales_wide
-from tillhouse.plans.analysis.stores import store_productivity
+from tillhouse.plans.analysis.products import product_abc_classes
+from tillhouse.plans.analysis.sales import export_sales_wide, sales_cube
+from tillhouse.plans.analysis.stores import store_productivity, store_trailing_sales
 from tillhouse.plans.reports import business, drilldowns
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.streaming.timing import stream_customer_visits
+from tillhouse.streaming.totals import stream_hourly_sales
+
+NOON = datetime(2023, 1, 2, 12)
 
 
 def shop(folder, sales, stores=(), price="£1"):
@@ -68,5 +72,70 @@ def test_stores_tie_on_exact_sales_per_head(spark, tmp_path):
 def test_the_wide_export_is_divided_by_year(spark, awkward_dir, tmp_path):
     for _ in range(2):
         export_sales_wide(spark, awkward_dir, str(tmp_path))
-    folders = [Path(folder).name for folder in Warehouse(spark, str(tmp_path)).locations("sales_wide")]
-    assert folders == [f"sale_year={year}" for year in (2019, 2021, 2022, "none")]
+    years = sorted(folder.name for folder in (tmp_path / "sales_wide").glob("sale_year=*"))
+    assert years == [f"sale_year={year}" for year in (2019, 2021, 2022, "__HIVE_DEFAULT_PARTITION__")]
+    wide = spark.read.parquet(f"{tmp_path}/sales_wide")
+    assert wide.count() == wide.select("row_index").distinct().count() == 1500
+    assert "PartitionFilters: [isnotnull(sale_year" in plan_of(wide.where("sale_year = 2021"))
+
+
+def test_stores_are_counted_once_and_an_unknown_place_comes_last_in_a_tie(spark, tmp_path):
+    places = [("A", "GB", "York"), ("A", "US", "Reno"), ("B", "GB", "Bath"), ("C", None, "York"), ("D", "DE", None)]
+    stores = [dict(zip(("store_code", "country_code", "locality"), place)) for place in places]
+    data_dir = shop(tmp_path, [], [*stores, {"store_code": "junk", "country_code": "DE", "lat": "NULL"}])
+    assert business.stores_by_country(spark, data_dir).collect() == [("GB", 2), ("DE", 1), (None, 1)]
+    assert business.top_localities(spark, data_dir, limit=2).collect() == [("York", 2), ("Bath", 1)]
+
+
+def test_a_store_without_a_type_is_offline_and_an_unknown_one_is_in_no_channel(spark, tmp_path):
+    sales = [("2020-01-01", code, units) for code, units in [("W", 2), ("W", None), ("S", 5), ("X", 9)]]
+    data_dir = shop(tmp_path, sales, [{"store_code": "W", "store_type": "Web Portal"}, {"store_code": "S"}])
+    assert business.sales_by_channel(spark, data_dir).collect() == [(2, 2, "Web"), (1, 5, "Offline")]
+
+
+def test_a_year_can_have_several_of_the_top_months(spark, tmp_path):
+    days = [("2021-01-31", 2), ("2021-01-01", 2), ("2021-02-01", 3), ("2020-12-31", 3), ("2019-01-01", 1)]
+    data_dir = shop(tmp_path, [(day, "S", units) for day, units in days], price="£0.10")
+    assert business.top_year_months(spark, data_dir, 3).collect() == [(0.4, 2021, 1), (0.3, 2020, 12), (0.3, 2021, 2)]
+
+
+def test_the_trailing_total_reaches_back_27_days(spark, tmp_path):
+    data_dir = shop(tmp_path, [("2020-01-01", "S", 1), ("2020-01-28", "S", 10), ("2020-01-29", "S", 100)])
+    days = store_trailing_sales(spark, data_dir).sort("sold_on").select("trailing_sales", "trading_days")
+    assert days.collect() == [(1.0, 1), (11.0, 2), (110.0, 2)]
+
+
+def test_a_class_ends_at_exactly_80_or_95_percent(spark, tmp_path):
+    codes = [{"row_index": number, "product_code": code} for number, code in enumerate("xyz")]
+    products = [code | {"product_price": "£0.10", "category": "diy"} for code in codes]
+    lines = [code | {"product_quantity": units} for code, units in zip(codes, (80, 15, 5))]
+    classes = product_abc_classes(spark, write_tables(tmp_path, product_details=products, legacy_orders=lines))
+    assert rows_of(classes.select("product_code", "abc_class")) == [("x", "A"), ("y", "B"), ("z", "C")]
+
+
+def test_the_cube_tells_a_missing_country_from_a_subtotal(spark, tmp_path):
+    stores = [{"store_code": "A", "country_code": "GB"}, {"store_code": "B"}]
+    cube = sales_cube(spark, shop(tmp_path, [("2020-01-01", "A", 1), ("2020-01-01", "B", 2)], stores))
+    no_country = cube.where("year IS NULL AND country_code IS NULL").select("rolled_up", "total_sales")
+    assert rows_of(no_country) == [(4, 2.0), (5, 2.0), (6, 3.0), (7, 3.0)]
+
+
+def feed(folder, times):
+    """New lines of one customer and one product, each with the seconds after noon of its sale and its arrival."""
+    line = {"kind": "new", "user_uuid": make_uuid(0), "product_code": "P", "product_quantity": 1}
+    moments = [dict(zip(("sold_at", "received_at"), (NOON + timedelta(seconds=at) for at in pair))) for pair in times]
+    return write_tables(
+        folder,
+        product_details=[{"row_index": 0, "product_code": "P", "product_price": "£1", "category": "diy"}],
+        order_feed=[line | moment | {"message_id": number} for number, moment in enumerate(moments)],
+    )
+
+
+def test_a_pause_of_exactly_30_minutes_does_not_end_a_visit(spark, tmp_path):
+    visits = stream_customer_visits(spark, feed(tmp_path, [(0, 0), (1800, 0), (3601, 0)]))
+    assert [row.line_count for row in visits.sort("visit_start").collect()] == [2, 1]
+
+
+def test_a_line_is_late_only_after_more_than_24_hours(spark, tmp_path):
+    hours = stream_hourly_sales(spark, feed(tmp_path, [(0, 86_400), (0, 86_401), (3599, 0)]))
+    assert hours.select("hour_start", "line_count", "late_count").collect() == [(NOON, 2, 1)]

@@ -10,20 +10,22 @@ from urllib.error import HTTPError, URLError
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
-from tests.stand_ins import new_database, pdf_file, scripted_service
+from tests.stand_ins import new_database, register_file, scripted_service
 from tillhouse.errors import SourceError
 from tillhouse.operators.rows import literal_rows
-from tillhouse.plans.loading.extract import extract_pdf_cells, extract_table, fetch_stores
-from tillhouse.sources import rest
+from tillhouse.plans.loading.extract import extract_pdf_pages, extract_table, fetch_stores, land_files
+from tillhouse.plans.loading.origins import StoredObject
+from tillhouse.sources import rest, unknown
+from tillhouse.sources.addresses import Route
 from tillhouse.sources.csv_text import csv_records, rejected_csv_records
-from tillhouse.sources.documents import table_records
+from tillhouse.sources.database_sink import replace_tables
+from tillhouse.sources.documents import table_cells, table_records
 from tillhouse.sources.json_tables import invalid_json, json_records
 from tillhouse.sources.objects import read_object
-from tillhouse.sources.pdf import printed_pages
+from tillhouse.sources.pdf import folder_files
 from tillhouse.warehouse.store import Warehouse
 
 CELL = st.text('a,"\r\n é😀\\', max_size=6)
@@ -77,10 +79,14 @@ def test_an_object_is_read_by_content_type_or_else_extension(spark, tmp_path):
     (tmp_path / "table.csv").write_text(',a\n0,"x\ny"\n1,N/A\n')
     (tmp_path / "table.dat").write_text('\ufeff{"a": {"0": "x"}}')
     (tmp_path / "table.jsonl").write_text('{"a": 1}\n{"b": 2}\n')
-    assert rows_of(read_object(spark, f"{tmp_path}/table.jsonl", {"first": "a"})) == [("1",), (None,)]
+
+    def read(name, *arguments, **options):
+        return rows_of(unknown.spread_unknown(read_object(spark, f"{tmp_path}/{name}", *arguments, **options).records))
+
+    assert read("table.jsonl", {"first": "a"}) == [("1", None), (None, "2")]
     fields = {"row": "", "a": "a", "absent": "absent"}
-    assert rows_of(read_object(spark, f"{tmp_path}/table.csv", fields)) == [("0", "x\ny", None), ("1", None, None)]
-    assert rows_of(read_object(spark, f"{tmp_path}/table.dat", {"a": "a"}, "application/json")) == [("x",)]
+    assert read("table.csv", fields, multi_line=True) == [("0", "x\ny", None), ("1", None, None)]
+    assert read("table.dat", {"a": "a"}, "application/json") == [("x",)]
     with pytest.raises(SourceError, match="no reader"):
         read_object(spark, f"{tmp_path}/table.dat", fields)
 
@@ -88,8 +94,51 @@ def test_an_object_is_read_by_content_type_or_else_extension(spark, tmp_path):
 def test_csv_files_read_as_one_table_must_agree_in_their_header(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_object(spark, str(tmp_path), {"a": "a", "b": "b"}, "text/csv").collect()
+    with pytest.raises(SourceError, match="different headers"):
+        read_object(spark, str(tmp_path), {"a": "a", "b": "b"}, "text/csv")
+
+
+@pytest.mark.parametrize("by_address", [False, True])
+def test_csv_records_of_the_wrong_length_are_rejected_by_every_route(spark, tmp_path, by_address):
+    (tmp_path / "p.csv").write_text("product_code,product_name,colour\nA,Mug,red\nB,Pot, big,blue\nC,Cup\nD,,\n")
+    uri = f"https://{tmp_path.name}/p.csv" if by_address else f"{tmp_path}/p.csv"
+    routes, staging = {"https": Route(f"file://{tmp_path.parent}/")}, Warehouse(spark)
+    with pytest.raises(SourceError, match="wrong number of fields in.*p.csv"):
+        StoredObject(uri, routes=routes).extract("product_details", staging)
+    products = StoredObject(uri, allow_rejects=True, routes=routes).extract("product_details", staging)
+    assert rows_of(products.select("product_code", "colour")) == [("A", "red"), ("D", None)]
+    assert rows_of(staging.read("product_details_rejected").select("record")) == [("B,Pot, big,blue",), ("C,Cup",)]
+
+
+@pytest.mark.parametrize("uri", ["nowhere://bucket/p.csv", "/no/such/folder/p.json", "s3://no-key.csv"])
+def test_a_bad_address_is_named(spark, uri):
+    with pytest.raises(SourceError, match=uri):
+        StoredObject(uri).extract("product_details", Warehouse(spark))
+
+
+def test_files_land_unchanged_and_a_failing_address_affects_no_other(spark, tmp_path):
+    contents = {"empty": b"", "a %41.gz": b"\x00\xff"}
+    (tmp_path / "b").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "b" / name).write_bytes(content)
+    failing = {"s3://b/gone": "missing", "S3://b/empty": "unsupported", "s3://b/../b/empty": "unreadable"}
+    outcomes = {f"s3://b/{name}": "landed" for name in contents} | failing
+    addresses, staging = literal_rows(spark, 2 * list(zip(outcomes)), "uri string"), Warehouse(spark)
+    report = land_files(addresses, {"s3": Route(f"file://{tmp_path}/")}, staging)
+    assert rows_of(report.select("uri", "outcome")) == in_order(outcomes.items())
+    assert {row.uri[7:]: row.content for row in staging.read("landed_files").collect()} == contents
+    assert staging.read("unread_addresses").where("reason IS NOT NULL").count() == 3
+
+
+@pytest.mark.parametrize("most_columns", [2, 200])
+def test_unknown_columns_keep_their_values_whatever_their_names(spark, monkeypatch, most_columns):
+    monkeypatch.setattr(unknown, "MOST_COLUMNS", most_columns)
+    by_record = [{"a": "1", "A": 7, "": "blank", "x.y": None}, 3, {"a": "2", "x.y": "z", "X.Y": "Z"}]
+    by_column = {"a": {"0": "3", "1": "4"}, "A": {"0": 8, "9": "no record"}, "note": "no column"}
+    bodies = files(spark, json.dumps(by_record), json.dumps(by_column))
+    table = Warehouse(spark).replace("t", unknown.spread_unknown(json_records(bodies, {"a": "a"}, unknown=True)))
+    values = [("1", "", "blank"), ("1", "A", "7"), ("2", "X.Y", "Z"), ("2", "x.y", "z"), ("3", "A", "8")]
+    assert table.count() == 4 and rows_of(table.select("a", F.inline(unknown.delivered_fields(table)))) == values
 
 
 def test_a_cut_json_object_is_not_taken_for_an_empty_table(spark, tmp_path):
@@ -112,17 +161,11 @@ def test_the_page_extractor_can_be_replaced(spark):
     assert rows_of(table_records(documents, ["a"], barred)) == [("2",)]
 
 
-def test_pdf_text_is_laid_out_in_rows_and_columns():
-    content = rb"BT 50 90 Td (Caf\351 \(1\)) Tj ET BT 10 70 Td (a) Tj 40 0 Td [(b) -20 <62>] TJ 40 0 Td (c) Tj"
-    content += rb" 1 0 0 1 90 50 Tm (3) Tj 1 0 0 1 10 50 Tm (1) Tj ET"
-    assert printed_pages(pdf_file([content, b""])) == ["Café (1)\na\tbb\tc\n1\t\t3", ""]
-
-
 def test_a_damaged_pdf_is_reported_and_the_others_are_read(spark, tmp_path):
-    (tmp_path / "good.pdf").write_bytes(pdf_file([[("a", "b"), ("1", "2")], [("b", "a"), ("3", "4")]]))
+    (tmp_path / "good.pdf").write_bytes(register_file([[("a", "b"), ("1", "2")], [("b", "a"), ("3", "4")]]))
     (tmp_path / "bad.pdf").write_bytes(b"%PDF-1.4 cut short")
     staging = Warehouse(spark)
-    cells = extract_pdf_cells(str(tmp_path), staging).drop("uri")
+    cells = table_cells(extract_pdf_pages(folder_files(spark, str(tmp_path)), staging, json.loads).select("pages"))
     assert rows_of(cells) == [(1, 1, 1, "a", "1"), (1, 1, 2, "b", "2"), (2, 1, 1, "b", "3"), (2, 1, 2, "a", "4")]
     assert staging.read("pdf_documents").where("problem IS NOT NULL").first().uri.endswith("bad.pdf")
 
@@ -190,7 +233,7 @@ def test_a_split_read_is_whole_and_balanced_however_sparse_the_keys(spark):
     texts = [None, "", "NULL", " é😀\n ", "x" * 40_000]
     rows = [(key, texts[place] if place < len(texts) else "t") for place, key in enumerate(keys)]
     database = new_database()
-    database.replace("people", literal_rows(spark, rows, "n bigint, text string"))
+    replace_tables(database, {"people": literal_rows(spark, rows, "n bigint, text string")})
 
     read = database.read(spark, "people", split_by="n")
     shares = [row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect()]
@@ -206,9 +249,9 @@ def test_a_missing_table_is_named(spark):
 
 def test_publishing_replaces_the_table_and_declares_its_widths(spark):
     database = new_database()
-    database.replace("codes", literal_rows(spark, [(1,), (2,)], "old int"))
+    replace_tables(database, {"codes": literal_rows(spark, [(1,), (2,)], "old int")})
     codes = literal_rows(spark, [("DE", None), ("GB", "UK")], "code string not null, alias string")
-    database.replace("codes", codes.withMetadata("code", {"width": 2}).withMetadata("alias", {"width": 2}))
+    replace_tables(database, {"codes": codes.withMetadata("code", {"width": 2}).withMetadata("alias", {"width": 2})})
     assert database.tables(spark) == ["CODES"] and rows_of(database.read(spark, "codes")) == rows_of(codes)
     declared = "(SELECT CAST(columndatatype AS VARCHAR(30)) AS t FROM sys.syscolumns WHERE columnname = 'code') c"
     assert rows_of(database.read(spark, declared)) == [("VARCHAR(2) NOT NULL",)]

@@ -1,6 +1,5 @@
 """Stored tables change in one step, and nothing is ever deleted."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tillhouse.errors import SourceError, TillhouseError, WriteError
 from tillhouse.session import materialize, shared_folder
-from tillhouse.warehouse.store import Parts, Warehouse
+from tillhouse.warehouse.folder import replace_folder
+from tillhouse.warehouse.store import MOST_FOLDERS, Warehouse
 
 
 @pytest.fixture
@@ -32,24 +32,40 @@ def test_a_table_can_be_replaced_from_itself_and_old_files_stay(spark, reopen):
     assert reopen().superseded("a") == [old_folder] and rows_of(old) == [(0,), (1,)]
 
 
-def test_only_the_named_parts_are_rewritten(spark, reopen):
-    parts = Parts("third", F.nullif(F.col("id") % 3, F.lit(0)))
-    reopen().replace("a", spark.range(6), parts)
-    before, warehouse = set(reopen().locations("a")), reopen()
-    warehouse.commit(warehouse.stage_parts("a", spark.range(7, 8), parts, replacing={"1", "2"}))
-    assert rows_of(reopen().read("a")) == [(0,), (3,), (7,)]
-    assert [Path(folder).name for folder in before & set(reopen().locations("a"))] == ["third=none"]
-    assert rows_of(reopen().read("a", {"2"})) == []
+@pytest.mark.parametrize(("size", "keeps_its_files"), [(200_000, True), (100, False)])
+def test_many_batches_leave_few_folders_and_large_files_alone(spark, reopen, size, keeps_its_files):
+    warehouse, expected = reopen(), dict.fromkeys(range(20), -1)
+    warehouse.replace("a", spark.range(size).withColumn("batch", F.lit(-1)))
+    (first_folder,) = warehouse.locations("a")
+    for batch in range(25):
+        changed, removed = (spark.range(key, key + 1, numPartitions=1) for key in (batch % 7, batch % 7 + 3))
+        changes = warehouse.stage_changes("a", ["id"], changed.withColumn("batch", F.lit(batch)), removed)
+        warehouse.commit(changes, warehouse.stage_append("log", changed))
+        expected = {key: old for key, old in expected.items() if key != batch % 7 + 3} | {batch % 7: batch}
+        assert len(warehouse.locations("a")) <= 1 + MOST_FOLDERS and len(warehouse.locations("log")) <= MOST_FOLDERS
+    assert dict(reopen().read("a").where("id < 20").collect()) == expected and reopen().read("log").count() == 25
+    assert (first_folder in warehouse.locations("a")) == keeps_its_files
 
-
-@pytest.mark.parametrize("divided", [False, True])
-def test_compacting_keeps_rows_and_parts(spark, reopen, divided):
-    warehouse, parts = reopen(), Parts("odd", F.col("id") % 2) if divided else None
-    for _ in range(2):
-        warehouse.commit(warehouse.stage_append("a", spark.range(3), parts))
     warehouse.compact("a")
-    assert len(reopen().locations("a")) == 1 + divided and reopen().read("a").count() == 6
-    assert not divided or rows_of(reopen().read("a", {"1"})) == [(1,), (1,)]
+    assert len(warehouse.locations("a")) == 1 and warehouse.read("a").count() == size - 20 + len(expected)
+
+
+def test_a_replaced_half_of_a_split_write_is_listed_for_expiry(spark, reopen):
+    warehouse = reopen()
+    warehouse.commit(*warehouse.stage_split(spark.range(3), F.col("id") < 2, "low", "high"))
+    assert rows_of(warehouse.read("high")) == [(2,)] and warehouse.superseded() == []
+    old_folders = warehouse.locations("low")
+    warehouse.replace("low", spark.range(1))
+    assert warehouse.superseded() == old_folders
+
+
+def test_a_plain_folder_is_replaced_only_by_a_complete_one(spark, reopen, tmp_path):
+    for size in (3, 2):
+        replace_folder(spark.range(size), str(tmp_path), "a")
+    (old_folder,) = reopen().superseded()
+    with pytest.raises(PySparkException, match="disk full"):
+        replace_folder(spark.range(5).where(F.raise_error("disk full").isNull()), str(tmp_path), "a")
+    assert [spark.read.parquet(str(folder)).count() for folder in (tmp_path / "a", old_folder)] == [2, 3]
 
 
 def test_appended_rows_must_have_the_columns_of_the_table(spark, reopen):

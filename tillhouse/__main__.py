@@ -17,9 +17,10 @@ from tillhouse.plans.building.run import REPORTS, extract_source, run
 from tillhouse.session import build_session
 from tillhouse.settings import Settings
 from tillhouse.streaming.runner import Pace
+from tillhouse.warehouse.folder import replace_folder
 from tillhouse.warehouse.store import Warehouse
 
-ROWS_SHOWN = 50
+PREVIEW_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -47,7 +48,8 @@ def _run_everything(settings: Settings) -> None:
     warehouse = Warehouse(spark, settings.output_dir)
     for report in REPORTS:
         print(purpose(report.compute))
-        warehouse.read(f"report_{report.name}").orderBy("row_no").drop("row_no").show(ROWS_SHOWN, truncate=40)
+        rows = warehouse.read(f"report_{report.name}")
+        rows.orderBy("row_no").drop("row_no").show(rows.count(), truncate=False)
 
 
 def _extract(settings: Settings) -> None:
@@ -75,7 +77,13 @@ STAGES = {"run": _run_everything, "extract": _extract, "publish": _publish, "mig
 def _run_job(job: Job, options: dict) -> None:
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
-    job(build_session(), **options).show(ROWS_SHOWN, truncate=40)
+    output = options.pop("output")
+    result = job(build_session(), **options)
+    if output:
+        print(f"{output}/{job.__name__}: {replace_folder(result, output, job.__name__).count()} rows")
+    else:
+        result.show(PREVIEW_ROWS, truncate=40)
+        print("This is a preview; --output writes the whole result.")
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -87,6 +95,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in jobs.items():
         command = commands.add_parser(name, help=purpose(job).replace("%", "%%"), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder to read")
+        command.add_argument("--output", help=f"write the whole result as Parquet to OUTPUT/{name}")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter.name, parameter.default)
     return parser

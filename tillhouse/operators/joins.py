@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.rows import named, stack_columns
 from tillhouse.operators.sizes import fits_broadcast
 
 SAMPLE_SHARE = 0.01
@@ -25,28 +26,28 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str | None = None,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | Callable[[str], Mapping[Any, float]] | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on `key` without sending a hot key to a single task.
 
-    A table within the session's broadcast limit is broadcast. A larger one is shuffled, and the rows of hot
-    keys are then salted in proportion to their number, with a copy of their table row for each salt. The strategy
-    never changes the result.
+    Spark broadcasts a table that is within the session's limit; nothing here forces it to. A larger one is shuffled,
+    and the rows of hot keys are then salted in proportion to their number, with a copy of their table row for each
+    salt. The strategy never changes the result.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         spread_by: a column that varies among the rows of one key, or `*` for the whole row. Without it the salt
             is the input partition, which needs no further column and is as stable under task retries.
-        keys_like: where to look for hot keys if `rows` is costly to compute.
+        keys_like: where to look for hot keys if `rows` is costly to compute, or a function that knows them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(table, key, how)
 
     table = narrowed_to(table, rows, key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(rows if keys_like is None else keys_like, key, share=0.5 / partitions)
+    partitions = _partitions(rows)
+    hot = keys_like(key) if callable(keys_like) else hot_keys(rows if keys_like is None else keys_like, [key])[key]
     if not hot:
         return rows.join(table, key, how)
 
@@ -57,33 +58,42 @@ def lookup(
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def narrowed_to(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """Prepare a large table for a join with few rows, by dropping in its scan the keys that they do not have.
 
     Spark cannot broadcast the preserved side of an outer or anti join, and would shuffle the whole table for every
-    small batch. If the rows' keys are not within the broadcast limit, the table is returned as it is.
+    small batch. If the rows' keys are not within the broadcast limit, the table is returned as it is. They are
+    made distinct first, because a key that is repeated millions of times takes no room in a file.
     """
-    keys = rows.select(key)
-    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table
+    wanted = rows.select(*keys)
+    if not fits_broadcast(wanted):
+        return table
+    return table.join(wanted.distinct(), list(keys), "left_semi").select(*map(named, table.columns))
 
 
-def hot_keys(rows: DataFrame, key: str, share: float) -> dict[Any, float]:
-    """The values of `key`, null included, that hold at least `share` of a sample of the rows, with their shares.
+def hot_keys(rows: DataFrame, keys: Sequence[str], share: float | None = None) -> dict[str, dict[Any, float]]:
+    """For columns of one type, the values (null included) that hold `share` of a sample of the rows, with their shares.
 
-    The sample only steers partitioning. A key that it misses is still joined in full.
+    By default that is half a shuffle partition. One scan serves all columns. The sample only steers partitioning,
+    and a key that it misses is still joined in full.
     """
     counts = (
-        rows.select(key)
-        .sample(SAMPLE_SHARE, seed=0)
-        .rollup(key)
-        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("row_count"))
+        rows.sample(SAMPLE_SHARE, seed=0)
+        .select(stack_columns({key: F.col(key) for key in keys}, "key", "value"))
+        .groupingSets([["key", "value"], ["key"]], "key", "value")
+        .agg(F.grouping("value").alias("is_total"), F.count("*").alias("row_count"))
         .orderBy(F.desc("is_total"), F.desc("row_count"))
-        .take(1 + MOST_HOT_KEYS)
+        .take(len(keys) * (1 + MOST_HOT_KEYS))
     )
-    if not counts:
-        return {}
-    total = counts[0].row_count
-    return {row[key]: row.row_count / total for row in counts[1:] if row.row_count >= max(2, share * total)}
+    share, hot = share or 0.5 / _partitions(rows), {key: {} for key in keys}
+    for row in counts[len(keys) :]:
+        if row.row_count >= max(2, share * counts[0].row_count):
+            hot[row.key][row.value] = row.row_count / counts[0].row_count
+    return hot
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _salt_count(key: str, salts: Mapping[Any, int]) -> Column:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import keyed, union_all
+from tillhouse.operators.rows import keyed, present, stack_columns, union_all
+
+REFERENCE = ("column_name", "value")
 
 
 def broken_keys(table: DataFrame, key: str, *details: Column) -> DataFrame:
@@ -22,31 +26,53 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, *details: Column) ->
 
     The result has the key, `row_count` and any further aggregates of `child` given as `details`.
     """
-    census = _census(keyed(child, key), parent, key, *details)
+    census = _census(keyed(child, key), parent, [key], *details)
     return census.where(F.col("held") == 0).drop("held").withColumnRenamed("used", "row_count")
 
 
-def key_summary(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Check a primary key and the foreign key that points to it at once.
+def references(child: DataFrame, keys: Iterable[str], *carried: str) -> DataFrame:
+    """Keys of one type stacked as `column_name` and `value`, beside the `carried` columns, in a single scan."""
+    return child.select(*carried, stack_columns({key: F.col(key) for key in keys}, *REFERENCE))
+
+
+def unknown_references(stacked: DataFrame, parents: Mapping[str, DataFrame], *details: Column) -> DataFrame:
+    """`orphans` for all the keys in a result of `references` at once."""
+    census = _census(stacked.where(present("value")), _held(parents), REFERENCE, *details)
+    return census.where(F.col("held") == 0).drop("held").withColumnRenamed("used", "row_count")
+
 
-    The one row has `parent_rows`, `broken_rows` (those with a null or repeated key), `child_rows` and
-    `orphan_rows`.
+def key_summaries(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Check primary keys of one type and the foreign keys that point to them, in a single scan of each table.
+
+    Each key's row has `column_name`, `parent_rows`, `broken_rows` (those with a null or repeated key), `child_rows`
+    and `orphan_rows`.
     """
-    held, used, is_null = F.col("held"), F.col("used"), F.isnull(key)
+    held, used, is_null = F.col("held"), F.col("used"), F.isnull("value")
     totals = {
         "parent_rows": held,
         "broken_rows": F.when(is_null | (held > 1), held),
         "child_rows": used,
         "orphan_rows": F.when(~is_null & (held == 0), used),
     }
-    return _census(child, parent, key).agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in totals.items()))
+
+    def summary(key: str) -> Column:
+        is_key = F.col("column_name") == key
+        sums = [F.zeroifnull(F.sum(F.when(is_key, rows))).alias(name) for name, rows in totals.items()]
+        return F.struct(F.lit(key).alias("column_name"), *sums)
+
+    census = _census(references(child, parents), _held(parents), REFERENCE)
+    return census.agg(F.array(*map(summary, parents)).alias("summaries")).select(F.inline("summaries"))
+
+
+def _held(parents: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all([parent.select(F.lit(key), key).toDF(*REFERENCE) for key, parent in parents.items()])
 
 
-def _census(child: DataFrame, parent: DataFrame, key: str, *details: Column) -> DataFrame:
+def _census(child: DataFrame, parent: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """How often each value is `held` by the parent and `used` by the child.
 
     One aggregate over both tables does the work of a join, without a sort and whatever the skew of either side.
     """
-    sides = union_all([child, parent.select(key, F.lit(True).alias("_in_parent"))])
-    in_parent = F.isnotnull("_in_parent")
-    return sides.groupBy(key).agg(F.count_if(in_parent).alias("held"), F.count_if(~in_parent).alias("used"), *details)
+    sides = union_all([child, parent.select(*keys, F.lit(True).alias("_in_parent"))])
+    held, used = F.count("_in_parent").alias("held"), F.count_if(F.isnull("_in_parent")).alias("used")
+    return sides.groupBy(*keys).agg(held, used, *details)

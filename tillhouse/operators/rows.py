@@ -104,6 +104,17 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def in_schema(frame: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of `schema`, with their types and metadata. Those that the frame lacks are null."""
+    values = {name: named(name) for name in frame.columns}
+    return frame.select(
+        *(
+            values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name, metadata=field.metadata)
+            for field in schema
+        )
+    )
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that Spark knows to be empty, so that joins and unions with it are planned away."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return in_schema(spark.range(0).select(), schema).limit(0)

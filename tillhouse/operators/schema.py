@@ -6,11 +6,11 @@ Parquet tables cannot be altered in place, so a table is given its final shape b
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, FractionalType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, FractionalType, StringType, StructField, StructType
 
 from tillhouse.errors import ValueTooLongError
 from tillhouse.functions.identifiers import parse_uuid
@@ -33,6 +33,7 @@ SPARK_TYPES = {
 
 # What a stored schema may record about a column.
 WIDTH, PRIMARY_KEY, FOREIGN_KEY = "width", "primary_key", "foreign_key"
+MEASURES = "column_name string, longest int, width int, too_long bigint"
 
 
 def parse_type(type_name: str) -> tuple[str, int | None]:
@@ -68,17 +69,16 @@ def measure_widths(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
                     (F.count_if(length > stated) if stated else F.lit(0).cast("bigint")).alias("too_long"),
                 )
             )
-    shape = "array<struct<column_name:string,longest:int,width:int,too_long:bigint>>"
+    shape = ArrayType(StructType.fromDDL(MEASURES))
     return frame.agg(F.array(*measures).cast(shape).alias("measures")).select(F.inline("measures"))
 
 
-def schema_with_widths(schema: StructType, measured: DataFrame, strict: bool = False) -> StructType:
-    """Record the result of `measure_widths` in the metadata of the schema's fields.
+def schema_with_widths(schema: StructType, measures: Sequence[Row], strict: bool = False) -> StructType:
+    """Record the rows of `measure_widths` in the metadata of the schema's fields.
 
     No value is ever cut; `strict` refuses a table in which one is too long. A fitted column without any value
     gets no width.
     """
-    measures = measured.collect()
     overlong = [row.column_name for row in measures if row.too_long]
     if strict and overlong:
         raise ValueTooLongError(f"values are longer than the width of {', '.join(overlong)}")

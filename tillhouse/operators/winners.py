@@ -26,18 +26,6 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return _extreme_per_key(frame, keys, order, F.max)
 
 
-def upsert(
-    stored: DataFrame, changes: DataFrame, key: str, pick: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Merge `changes` into `stored`; both hold each key once, and `pick` decides where they meet.
-
-    Stored rows that no change concerns are passed on without being regrouped.
-    """
-    changed_keys = changes.select(key)
-    contested = stored.join(changed_keys, key, "left_semi").unionByName(changes)
-    return stored.join(changed_keys, key, "left_anti").unionByName(pick(contested))
-
-
 def _extreme_per_key(
     frame: DataFrame, keys: Sequence[str], order: Order, extreme: Callable[[Column], Column]
 ) -> DataFrame:

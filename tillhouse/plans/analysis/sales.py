@@ -10,16 +10,16 @@ from tillhouse.functions.numbers import as_double, ratio
 from tillhouse.operators.ordering import Ordered
 from tillhouse.operators.rows import keyed, present
 from tillhouse.operators.winners import first_per_key
+from tillhouse.warehouse.folder import replace_folder
 from tillhouse.warehouse.star import Star, channel, line_amount, sale_moment
-from tillhouse.warehouse.store import Parts, Warehouse
 from tillhouse.warehouse.tables import DATES
 
 
 def export_sales_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every line with what the five dimensions say about it as `sales_wide`, for reporting tools.
 
-    The table is divided by `sale_year`, with undated lines under `none`. It holds nothing that identifies a
-    customer or a card.
+    It is a plain Parquet folder, partitioned by `sale_year`, which is null for undated lines. It holds nothing that
+    identifies a customer or a card.
     """
     star = Star.of_export(spark, data_dir)
     lines = star.lines
@@ -43,7 +43,8 @@ def export_sales_wide(spark: SparkSession, data_dir: str, output_dir: str | None
         "product_quantity",
         line_amount().alias("amount"),
     )
-    return Warehouse(spark, output_dir).replace("sales_wide", wide, Parts("sale_year", F.year("sold_at")))
+    by_year = wide.withColumn("sale_year", F.year("sold_at")).hint("rebalance", "sale_year")
+    return replace_folder(by_year, output_dir, "sales_wide", "sale_year").drop("sale_year")
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,15 +137,16 @@ def shipping_by_weight_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and kilograms to be delivered, by the store's country, the channel and the weight class."""
     star = Star.open(spark, data_dir)
     lines = star.attach(star.lines.where(F.col("product_quantity") > 0), star.products("weight", "weight_class"))
-    # Twelve decimal places are nanograms, and leave the sum enough digits for any number of lines.
-    kilograms = F.col("product_quantity") * F.col("weight").cast("decimal(30,12)")
+    # One decimal cannot hold both all places of a weight and any sum, so wholes and fractions are added apart.
+    parts = (F.floor("weight"), F.pmod("weight", F.lit(1)).cast("decimal(19,19)"))
+    wholes, fractions = (F.sum(F.col("product_quantity") * part).cast("double") for part in parts)
     return (
         star.attach(lines, star.stores("country_code", "store_type"))
         .groupBy("country_code", channel(), "weight_class")
         .agg(
             F.count("*").alias("line_count"),
             F.sum("product_quantity").alias("units"),
-            F.sum(kilograms).cast("double").alias("total_kg"),
+            (wholes + fractions).alias("total_kg"),
         )
     )
 

@@ -1,47 +1,69 @@
-"""Which message of the order feed has the last word on each line.
+"""Which delivered record has the last word on each key.
 
-The deciding messages are kept in a table, cancellations included. A message that is repeated, or that arrives
-after a newer one, can then be recognised and changes nothing.
+The deciding records are kept in a table, cancellations included. A record that is repeated, or that arrives after
+a better one, can then be recognised and changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.rows import present
-from tillhouse.operators.winners import last_per_key
+from tillhouse.operators.winners import Order, first_per_key, last_per_key
 from tillhouse.session import materialize
-from tillhouse.warehouse.store import Parts, Snapshot, Warehouse
+from tillhouse.warehouse.store import Snapshot, Warehouse
 
 NEW, AMEND, CANCEL = "new", "amend", "cancel"
-LINES_PER_BLOCK = 10_000_000
-LINE_PARTS = 256
+ARRIVAL = ("received_at", "message_id")
+ALL = ("*",)
 
 
 class Decisions(NamedTuple):
-    """What a batch of messages changes.
+    """What a batch of records changes.
 
     Attributes:
-        made: the messages that now decide a line.
-        overruled: the earlier deciding messages of those lines.
-        labels: the `line_parts` in which those lines lie.
-        snapshot: the new table of deciding messages, to be committed together with its effects.
+        made: the records that now decide a key.
+        overruled: the earlier deciding records of those keys.
+        snapshot: the new table of deciding records, to be committed together with its effects.
     """
 
     made: DataFrame
     overruled: DataFrame
-    labels: set[str]
     snapshot: Snapshot
 
 
-def line_parts() -> Parts:
-    """Blocks of consecutive row numbers, dealt out over a fixed number of parts, so that new lines touch few."""
-    block = F.call_function("div", F.col("row_index"), F.lit(LINES_PER_BLOCK))
-    return Parts("line_part", F.pmod(block, F.lit(LINE_PARTS)))
+@dataclass(frozen=True, eq=False)
+class Contest:
+    """Among the records of one `key`, the highest by `order` decides, or else the `lowest`."""
+
+    key: list[str]
+    order: Order
+    lowest: bool = False
+
+    def winners(self, records: DataFrame) -> DataFrame:
+        """The deciding record of each key that is not null."""
+        pick = first_per_key if self.lowest else last_per_key
+        return pick(records.where(present(*self.key)), self.key, self.order)
+
+    def decide(self, records: DataFrame, warehouse: Warehouse, name: str, remember: Sequence[str] = ALL) -> Decisions:
+        """Weigh records against the deciding ones in table `name`, which keeps the columns in `remember`.
+
+        Only the records that win are written.
+        """
+        made = materialize(self.winners(records))
+        standing = warehouse.read_like(name, made.select(*remember), among=made.select(self.key))
+        if name in warehouse:
+            rank, known = F.struct(*self.order), F.col("_known")
+            is_better = known.isNull() | (rank < known if self.lowest else rank > known)
+            rivals = made.join(standing.select(*self.key, rank.alias("_known")), self.key, "left")
+            made = materialize(rivals.where(is_better).to(made.schema))
+        snapshot = warehouse.stage_changes(name, self.key, made.select(*remember))
+        return Decisions(made, standing.join(made, self.key, "left_semi"), snapshot)
 
 
 def stands() -> Column:
@@ -49,20 +71,7 @@ def stands() -> Column:
     return F.col("kind") != CANCEL
 
 
-def decide(messages: DataFrame, warehouse: Warehouse, name: str) -> Decisions:
-    """Weigh messages against the deciding ones in table `name`, reading and rewriting only the parts concerned."""
-    parts, arrival = line_parts(), ["received_at", "message_id"]
-    relevant = messages.where(present("row_index") & F.col("kind").isin(NEW, AMEND, CANCEL))
-    made = materialize(last_per_key(relevant, ["row_index"], arrival))
-    labels = parts.labels_in(made)
-    if labels & warehouse.labels(name):
-        concerned = narrowed_to(warehouse.read(name, labels), made, "row_index")
-        known = concerned.select("row_index", F.struct(*arrival).alias("_known"))
-        newer = F.isnull("_known") | (F.struct(*arrival) > F.col("_known"))
-        made = materialize(made.join(known, "row_index", "left").where(newer).select(made.columns))
-        labels = parts.labels_in(made)
-
-    stored = warehouse.read_like(name, made, labels)
-    current = made.unionByName(stored.join(made, "row_index", "left_anti"))
-    snapshot = warehouse.stage_parts(name, current, parts, replacing=labels)
-    return Decisions(made, stored.join(made, "row_index", "left_semi"), labels, snapshot)
+def decide(messages: DataFrame, warehouse: Warehouse, name: str, remember: Sequence[str] = ALL) -> Decisions:
+    """Let the last new, amend or cancel message of each order line decide it."""
+    relevant = messages.where(F.col("kind").isin(NEW, AMEND, CANCEL))
+    return Contest(["row_index"], ARRIVAL).decide(relevant, warehouse, name, remember)

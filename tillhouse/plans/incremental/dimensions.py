@@ -1,99 +1,69 @@
-"""Merge deliveries into stored dimensions.
+"""Merge one kind of delivery into its stored dimension.
 
-The export is loaded on the first run only. Each stored row remembers enough of its origin to be weighed against
-a later delivery, so the same input can be applied any number of times, and upserts in any order.
+If `output_dir` holds a published star, that star is updated and its reports see the change. Anywhere else the job
+keeps a table `current_...` of its own, loaded from the export on the first run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import narrowed_to
-from tillhouse.operators.rows import present
 from tillhouse.operators.schema import cast_columns
-from tillhouse.operators.winners import first_per_key, last_per_key, upsert
-from tillhouse.session import materialize
+from tillhouse.plans.incremental.changes import best_card
+from tillhouse.plans.incremental.update import update_table
 from tillhouse.sources.landed import read_table
-from tillhouse.warehouse.cleaning import read_dates
-from tillhouse.warehouse.deliveries import card_records, date_records, product_records
-from tillhouse.warehouse.star import Star, sale_moment
+from tillhouse.warehouse.deliveries import CARD_COLUMNS
+from tillhouse.warehouse.star import Star
 from tillhouse.warehouse.store import Warehouse
-from tillhouse.warehouse.tables import CARDS, DATES, PRODUCTS
+from tillhouse.warehouse.tables import CARDS, DATES, PRODUCTS, delivered_to, inserted_into
 
 PRODUCT_COLUMNS = ("product_name", "product_price", "weight", "category", "still_available")
-# What makes one product record later than another. A row of the export has none of these and so comes first.
-RECORD_ORDER = {"modified_at": "timestamp_ntz", "object_id": "bigint", "row_index": "bigint"}
-
-
-def latest_products(records: DataFrame) -> DataFrame:
-    """The last record of each product code."""
-    return last_per_key(records.where(present("product_code")), ["product_code"], list(RECORD_ORDER))
 
 
 def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the product files into `current_products`. The last record of a code replaces its whole row.
+    """Merge the product files into the stored products. The last record of a code replaces its whole row.
 
     `change_type` compares with the export: `kept`, `updated` or `inserted`.
     """
-    warehouse = Warehouse(spark, output_dir)
-    name = "current_products"
-    if name not in warehouse:
-        exported = cast_columns(Star.of_export(spark, data_dir).products(*PRODUCT_COLUMNS), {"weight": "FLOAT"})
-        no_origin = {column: F.lit(None).cast(kind) for column, kind in RECORD_ORDER.items()}
-        warehouse.replace(name, exported.withColumns({**no_origin, "in_export": F.lit(True)}))
 
-    def pick(rivals: DataFrame) -> DataFrame:
-        # A code has at most two rivals, the stored row and its update.
-        in_export = F.max("in_export").over(Window.partitionBy("product_code"))
-        return latest_products(rivals.withColumn("in_export", in_export))
+    def export() -> DataFrame:
+        return cast_columns(Star.of_export(spark, data_dir).products(*PRODUCT_COLUMNS), {"weight": "FLOAT"})
+
+    def codes(table: str, change: str) -> DataFrame:
+        return warehouse.read(table).select("product_code", F.lit(change).alias(change))
 
-    records = PRODUCTS.load(product_records(read_table(spark, data_dir, "bucket_objects")))
-    updates = materialize(latest_products(records.select("product_code", *PRODUCT_COLUMNS, *RECORD_ORDER)))
-    upserted = upsert(warehouse.read(name), updates.withColumn("in_export", F.lit(False)), "product_code", pick)
-    merged = warehouse.replace(name, upserted)
-    change_type = F.when(F.isnull("object_id"), "kept").when(F.col("in_export"), "updated").otherwise("inserted")
-    return merged.select("product_code", *PRODUCT_COLUMNS, change_type.alias("change_type"))
+    warehouse = Warehouse(spark, output_dir)
+    name = update_table(warehouse, data_dir, PRODUCTS, "current_products", export)
+    products = warehouse.read(name).select("product_code", *PRODUCT_COLUMNS)
+    return (
+        products.join(codes(delivered_to(name), "updated"), "product_code", "left")
+        .join(codes(inserted_into(name), "inserted"), "product_code", "left")
+        .select(*products.columns, F.coalesce("inserted", "updated", F.lit("kept")).alias("change_type"))
+    )
 
 
 def upsert_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the card registers into `current_cards`. The most recently confirmed record of a number wins."""
-
-    def best_cards(cards: DataFrame) -> DataFrame:
-        confirmed = F.col("date_payment_confirmed")
-        latest_first = [confirmed.isNull(), -F.unix_date(confirmed)]
-        ties = [F.col("origin") == "export", "card_provider", F.isnull("expiry_date"), "expiry_date"]
-        return first_per_key(cards, ["card_number"], [*latest_first, *ties])
+    """Merge the card registers into the stored cards. The most recently confirmed record of a number wins."""
 
-    def cards_from(raw: DataFrame, origin: str) -> DataFrame:
-        return best_cards(CARDS.rules.read(raw).where(present("card_number")).withColumn("origin", F.lit(origin)))
+    def export() -> DataFrame:
+        cards = CARDS.rules.read(read_table(spark, data_dir, CARDS.source))
+        return best_card().winners(cards.withColumn("origin", F.lit("export"))).drop("origin")
 
     warehouse = Warehouse(spark, output_dir)
-    name = "current_cards"
-    if name not in warehouse:
-        warehouse.replace(name, cards_from(read_table(spark, data_dir, CARDS.source), "export"))
-    delivered = materialize(cards_from(card_records(read_table(spark, data_dir, "card_documents")), "document"))
-    return warehouse.replace(name, upsert(warehouse.read(name), delivered, "card_number", best_cards))
+    name = update_table(warehouse, data_dir, CARDS, "current_cards", export)
+    origins = warehouse.read(delivered_to(name)).select("card_number", "origin")
+    return warehouse.read(name).select(*CARD_COLUMNS).join(origins, "card_number", "left").fillna({"origin": "export"})
 
 
 def append_date_times(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the delivered dates of unknown sales to `current_date_times`, and return all rows added so far.
+    """Append the delivered dates of unknown sales to the stored dates, and return all rows added so far.
 
     A known sale is never changed, so no stored file is rewritten. Added rows carry the `object_id` of their file.
     """
+
+    def export() -> DataFrame:
+        return DATES.load(read_table(spark, data_dir, DATES.source))
+
     warehouse = Warehouse(spark, output_dir)
-    name = "current_date_times"
-    if name not in warehouse:
-        exported = DATES.load(read_table(spark, data_dir, DATES.source))
-        warehouse.replace(name, exported.withColumn("object_id", F.lit(None).cast("bigint")))
-
-    stored = warehouse.read(name)
-    records = read_dates(date_records(read_table(spark, data_dir, "bucket_objects")))
-    candidates = records.withColumn("sold_at", sale_moment()).where(present("date_uuid", "sold_at"))
-    earliest = materialize(first_per_key(candidates, ["date_uuid"], ["sold_at", "object_id", "time_period"]))
-    known = narrowed_to(stored.select("date_uuid"), earliest, "date_uuid").distinct()
-    unknown = earliest.join(known, "date_uuid", "left_anti")
-    warehouse.commit(warehouse.stage_append(name, unknown.to(stored.schema)))
-
-    added = warehouse.read(name).where(present("object_id"))
-    return added.select("date_uuid", sale_moment().alias("sold_at"), "time_period", "object_id")
+    return warehouse.read(inserted_into(update_table(warehouse, data_dir, DATES, "current_date_times", export)))

@@ -1,77 +1,68 @@
-"""Apply the order feed to stored tables. The export is loaded on the first run only."""
+"""Apply the order feed to stored tables. The export is read on the first run only."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import present, union_all
-from tillhouse.plans.incremental.decisions import decide, line_parts, stands
+from tillhouse.plans.incremental.changes import decide_lines
+from tillhouse.plans.incremental.decisions import stands
+from tillhouse.plans.incremental.update import update_table
 from tillhouse.session import materialize
-from tillhouse.sources.landed import read_table
-from tillhouse.warehouse.cleaning import clean_orders
-from tillhouse.warehouse.star import Star
-from tillhouse.warehouse.store import Parts, Warehouse
+from tillhouse.warehouse.star import Star, line_amount
+from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse.tables import ORDERS, delivered_to, quarantine_of
 
 MONTH = ["year", "month"]
 MONTH_MEASURES = ["export_lines", "export_sales", "line_count", "total_sales"]
+MONTHS, ENTRIES, PRICES = "monthly_sales", "monthly_sales_entries", "monthly_sales_prices"
 
 
 def merge_order_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert, replace and remove lines in the stored fact table `current_orders`, and return it.
+    """Insert, replace and remove lines in the stored fact table, and return all lines with their `origin`.
 
-    Only the parts of the table that hold a changed line are rewritten. `origin` tells where each line came from.
+    Only the changed lines are written. If `output_dir` holds a published star, its fact table and quarantine are
+    updated and its reports see the change. Anywhere else the job keeps the table `current_orders`.
     """
     warehouse = Warehouse(spark, output_dir)
-    name, parts = "current_orders", line_parts()
-    if name not in warehouse:
-        warehouse.replace(name, Star.of_export(spark, data_dir).lines.withColumn("origin", F.lit("export")), parts)
-
-    decisions = decide(read_table(spark, data_dir, "order_feed"), warehouse, f"{name}_decisions")
-    untouched = warehouse.read(name, decisions.labels).join(decisions.made, "row_index", "left_anti")
-    supplied = clean_orders(decisions.made.where(stands())).withColumn("origin", F.lit("feed"))
-    merged = untouched.union(supplied.select(untouched.columns))
-    warehouse.commit(decisions.snapshot, warehouse.stage_parts(name, merged, parts, replacing=decisions.labels))
-    return warehouse.read(name)
+    name = update_table(warehouse, data_dir, ORDERS, "current_orders", lambda: Star.of_export(spark, data_dir).lines)
+    lines = warehouse.read(name)
+    lines = lines.unionByName(warehouse.read_like(quarantine_of(name), lines).drop("reason"))
+    decided = warehouse.read(delivered_to(name)).select("row_index", F.lit("feed").alias("origin"))
+    return lines.join(decided, "row_index", "left").fillna({"origin": "export"})
 
 
 def refresh_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored table `monthly_sales` up to date, and compare each month with its figure in the export.
 
-    No month is summed again. A changed line is taken out of the month it was in and added to the month it is in
-    now, and only the years of those months are rewritten.
+    The first run stores the prices and each line's month and amount. After that no month is summed again: a changed
+    line is taken out of the month it was in and added to the month it is in now, and only those months are written.
     """
-    star = Star.of_export(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    name, parts = "monthly_sales", Parts("sale_year", F.col("year"))
-    if name not in warehouse:
-        exported = _month_totals(star, star.dated(star.lines).withColumn("sign", F.lit(1)))
-        baseline = {"export_lines": F.col("line_count"), "export_sales": F.col("total_sales")}
-        warehouse.replace(name, exported.withColumns(baseline), parts)
-
-    decisions = decide(read_table(spark, data_dir, "order_feed"), warehouse, f"{name}_decisions")
-    first_changes = decisions.made.join(decisions.overruled, "row_index", "left_anti").select("row_index")
-    replaced = star.lines.join(first_changes, "row_index", "left_semi")
-    replaced = materialize(replaced.select("row_index", "date_uuid", "product_code", "product_quantity"))
-    moved = union_all(
-        [
-            star.dated(replaced).withColumn("sign", F.lit(-1)),
-            clean_orders(decisions.overruled.where(stands())).withColumn("sign", F.lit(-1)),
-            clean_orders(decisions.made.where(stands())).withColumn("sign", F.lit(1)),
-        ]
-    )
-    changes = materialize(_month_totals(star, moved.where(present("sold_at"))))
-    years = parts.labels_in(changes)
+    if MONTHS not in warehouse:
+        _store_export(Star.of_export(spark, data_dir), warehouse)
+
+    made, _, decisions = decide_lines(warehouse, data_dir, ENTRIES)
+    supplied, changed = ORDERS.rules.read(made.where(stands())), made.select("row_index")
+    entered = materialize(_entries(lookup(supplied, warehouse.read(PRICES), "product_code", spread_by="row_index")))
+    withdrawn = warehouse.read(ENTRIES, changed).join(changed, "row_index", "left_semi")
+    moves = materialize(_month_totals(entered, sign=1).union(_month_totals(withdrawn, sign=-1)))
     months = (
-        union_all([warehouse.read(name, years), changes])
+        union_all([warehouse.read(MONTHS).join(moves, MONTH, "left_semi"), moves])
         .groupBy(MONTH)
         .agg(*(F.zeroifnull(F.sum(measure)).alias(measure) for measure in MONTH_MEASURES))
-        .where((F.col("export_lines") > 0) | (F.col("line_count") > 0))
     )
-    warehouse.commit(decisions.snapshot, warehouse.stage_parts(name, months, parts, replacing=years))
+    warehouse.commit(
+        decisions,
+        warehouse.stage_changes(ENTRIES, ["row_index"], entered, changed.join(entered, "row_index", "left_anti")),
+        warehouse.stage_changes(MONTHS, MONTH, months),
+    )
 
     before, after = F.col("export_sales"), F.col("total_sales")
-    return warehouse.read(name).select(
+    with_lines = warehouse.read(MONTHS).where((F.col("export_lines") > 0) | (F.col("line_count") > 0))
+    return with_lines.select(
         *MONTH,
         before.cast("double").alias("sales_before"),
         after.cast("double").alias("sales_after"),
@@ -79,8 +70,22 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def _month_totals(star: Star, lines: DataFrame) -> DataFrame:
-    """Lines and sales per month, where each line counts by its `sign`."""
-    months = star.priced(lines).groupBy(F.year("sold_at").alias("year"), F.month("sold_at").alias("month"))
-    sales = F.sum(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount")))
-    return months.agg(F.sum("sign").alias("line_count"), sales.cast("decimal(38,2)").alias("total_sales"))
+def _store_export(star: Star, warehouse: Warehouse) -> None:
+    prices = warehouse.stage(PRICES, star.products("product_price"))
+    entries = warehouse.stage(ENTRIES, _entries(star.attach(star.dated(star.lines), warehouse.scan(prices))))
+    baseline = {"export_lines": F.col("line_count"), "export_sales": F.col("total_sales")}
+    months = _month_totals(warehouse.scan(entries), sign=1).withColumns(baseline)
+    warehouse.commit(prices, entries, warehouse.stage(MONTHS, months))
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    """The month and amount of each line that has both."""
+    month = (F.year("sold_at").alias("year"), F.month("sold_at").alias("month"))
+    return lines.select("row_index", *month, line_amount().alias("amount")).where(present("year", "amount"))
+
+
+def _month_totals(entries: DataFrame, sign: int) -> DataFrame:
+    sales = F.sum("amount") if sign > 0 else -F.sum("amount")
+    return entries.groupBy(MONTH).agg(
+        (sign * F.count("*")).alias("line_count"), sales.cast("decimal(38,2)").alias("total_sales")
+    )

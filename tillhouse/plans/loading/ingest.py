@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import SourceError, refuse_findings
+from tillhouse.operators.rows import union_all
 from tillhouse.operators.winners import last_per_key
-from tillhouse.sources.documents import PageExtractor, tab_separated_table
+from tillhouse.session import side_by_side
+from tillhouse.sources.documents import PageExtractor, tab_separated_table, table_cells, table_records
 from tillhouse.sources.json_tables import invalid_json
 from tillhouse.sources.landed import read_table
 from tillhouse.sources.objects import CSV, JSON, UNSUPPORTED, folder_objects, route_objects
+from tillhouse.sources.unknown import delivered_fields, spread_unknown
+from tillhouse.warehouse.cleaning import read_dates
 from tillhouse.warehouse.deliveries import (
+    CARD_COLUMNS,
     card_records,
     date_records,
     product_records,
@@ -19,7 +24,8 @@ from tillhouse.warehouse.deliveries import (
     store_records,
     store_responses,
 )
-from tillhouse.warehouse.store import Parts, Warehouse
+from tillhouse.warehouse.folder import replace_folder
+from tillhouse.warehouse.store import Snapshot, Warehouse
 from tillhouse.warehouse.tables import CARDS, DATES, PRODUCTS, STORES
 
 
@@ -31,6 +37,14 @@ def ingest_card_documents(
     return Warehouse(spark, output_dir).replace("delivered_cards", CARDS.load(records))
 
 
+def extract_register_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, extractor: PageExtractor = tab_separated_table
+) -> DataFrame:
+    """Store every cell of the tables in all registers, with its place and column name, as `register_cells`."""
+    registers = read_table(spark, data_dir, "card_documents").select("document_id", "pages")
+    return replace_folder(table_cells(registers, extractor), output_dir, "register_cells")
+
+
 def ingest_store_api(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each crawl's last good answer per store, cleaned, as `crawled_stores`, divided by crawl.
 
@@ -52,11 +66,8 @@ def ingest_store_api(spark: SparkSession, data_dir: str, output_dir: str | None
         .drop("usable")
     )
     warehouse = Warehouse(spark, output_dir)
-    warehouse.commit(
-        warehouse.stage("crawled_stores", stores, Parts("crawl", F.col("crawl_id"))),
-        warehouse.stage("unanswered_requests", unanswered),
-    )
-    return warehouse.read("crawled_stores")
+    warehouse.replace("unanswered_requests", unanswered)
+    return replace_folder(stores, warehouse.root, "crawled_stores", "crawl_id")
 
 
 def ingest_product_csv(
@@ -97,6 +108,35 @@ def ingest_date_json(
     return warehouse.read("delivered_date_times")
 
 
+def carry_unknown_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the cleaned records of all deliveries with the columns that no schema declares, and list those values.
+
+    Each kind of record has a table `<kind>_records`, repeats included, in which an unknown column is text.
+    """
+    objects, log, registers = (
+        read_table(spark, data_dir, name) for name in ("bucket_objects", "store_api_log", "card_documents")
+    )
+    cards = table_records(registers.drop("uri"), CARD_COLUMNS, unknown=True)
+    kinds = {
+        "product": (PRODUCTS.load(product_records(objects, unknown=True)), "object_id", PRODUCTS.key),
+        "date": (read_dates(date_records(objects, unknown=True)), "object_id", DATES.key),
+        "store": (STORES.load(store_records(log, "response_id", unknown=True)), "response_id", STORES.key),
+        "card": (CARDS.rules.read(cards), "document_id", CARDS.key),
+    }
+    warehouse = Warehouse(spark, output_dir)
+
+    def stage(kind: str) -> Snapshot:
+        return warehouse.stage(f"{kind}_records", spread_unknown(kinds[kind][0]))
+
+    def listed(kind: str) -> DataFrame:
+        table = warehouse.read(f"{kind}_records")
+        values = table.select(F.lit(kind), *kinds[kind][1:], F.inline(delivered_fields(table)))
+        return values.toDF("record_kind", "source_id", "record_key", "column_name", "raw_value")
+
+    warehouse.commit(*side_by_side(spark, stage, kinds))
+    return union_all([listed(kind) for kind in kinds])
+
+
 def route_bucket_objects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Each load also stores `<table>_unreadable`, the values that it had to turn into null. With `strict`, any such
 value stops the load and the table stays as it was. The rows are returned with their `row_index`, so that they
-can be traced to the source, but stored without it.
+can be traced to the source, but it is no column of the table.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import UnreadableValueError, refuse_findings
@@ -19,15 +21,13 @@ def load_table(table: Table, raw: DataFrame, warehouse: Warehouse, strict: bool
     """Clean raw rows from any origin and replace `table` with them."""
     loaded = table.load(raw)
     report_name = f"{table.name}_unreadable"
-    rows, report = warehouse.stage_all(
-        {table.name: loaded.drop("row_index"), report_name: table.rules.unreadable(raw)}
-    )
+    rows, report = warehouse.stage_all({table.name: loaded, report_name: table.rules.unreadable(raw)})
     warehouse.commit(report)
     if strict:
         columns = warehouse.read(report_name).select("column_name")
         refuse_findings(columns, UnreadableValueError, f"table {report_name} lists unreadable values in")
-    warehouse.commit(rows)
-    return loaded if "row_index" in loaded.columns else warehouse.read(table.name)
+    warehouse.commit(replace(rows, schema=loaded.drop("row_index").schema))
+    return warehouse.scan(rows)
 
 
 def load_users(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.rows import union_all
 from tillhouse.sources.landed import read_table
 from tillhouse.warehouse.deliveries import card_records, date_records, product_records
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse.folder import replace_folder
 
 
 def raw_card_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +33,4 @@ def every_product_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_card_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create or replace `staged_card_records` with the raw cards of the export and of all registers."""
     cards = read_table(spark, data_dir, "card_details").unionByName(raw_card_records(spark, data_dir))
-    return Warehouse(spark, output_dir).replace("staged_card_records", cards)
+    return replace_folder(cards, output_dir, "staged_card_records")

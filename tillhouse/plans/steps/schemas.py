@@ -53,7 +53,7 @@ def bounded_names(spark: SparkSession, data_dir: str, strict: bool = False) -> D
     """The customers' names with their stated width recorded in the schema; `strict` refuses longer ones."""
     types = {name: USERS.types[name] for name in ("first_name", "last_name")}
     names = cast_columns(Star.of_export(spark, data_dir).rows(USERS).select("row_index", *types), types)
-    return names.to(schema_with_widths(names.schema, measure_widths(names, types), strict))
+    return names.to(schema_with_widths(names.schema, measure_widths(names, types).collect(), strict))
 
 
 def fitted_order_widths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,9 +53,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """Where working copies lie, in one folder per Spark application, which may expire once that has ended."""
+    return f"{shared_folder(spark)}/tillhouse"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/tillhouse/{purpose}-{uuid.uuid4().hex}"
+    """A path in this application's scratch folder that nothing else uses."""
+    return f"{scratch_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

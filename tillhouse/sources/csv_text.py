@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.rows import compute_once
 from tillhouse.operators.sizes import spread_if_small
+from tillhouse.sources.unknown import UNKNOWN, unknown_fields
 
 NULL_MARKS = ("", "NULL", "N/A")
 
@@ -23,21 +24,22 @@ RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 
 
 def csv_records(
-    files: DataFrame, headers: Mapping[str, str], null_marks: Sequence[str] = NULL_MARKS
+    files: DataFrame, headers: Mapping[str, str], null_marks: Sequence[str] = NULL_MARKS, unknown: bool = False
 ) -> DataFrame:
     """One row per record that has as many fields as its header, beside its file's other columns.
 
     `headers` maps each text column of the result to its name in the header. A column that a file lacks is
-    null, as is a field in `null_marks`.
+    null, as is a field in `null_marks`. With `unknown`, the fields under other names are listed too.
     """
+
+    def value(field: Column) -> Column:
+        return F.when(~_unquote(field).isin(list(null_marks)), _unquote(field))
+
     fitting = _split(files, headers).where(F.size("fields") == F.col("header_size"))
-    values = {
-        column: _unquote(F.get("fields", F.col("places")[index])) for index, column in enumerate(headers)
-    }
-    return fitting.select(
-        *_file_columns(files),
-        *(F.when(~value.isin(list(null_marks)), value).alias(column) for column, value in values.items()),
-    )
+    columns = [value(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(headers)]
+    if unknown:
+        columns.append(unknown_fields(F.col("header"), F.transform("fields", value), headers.values()).alias(UNKNOWN))
+    return fitting.select(*_file_columns(files), *columns)
 
 
 def rejected_csv_records(files: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def _split(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         files.withColumn("lines", lines)
         .withColumn("header", header)
         .withColumns({"header_size": F.size("header"), "places": places.cast("array<int>")})
-        .select(*_file_columns(files), "header_size", "places", below_header)
+        .select(*_file_columns(files), "header", "header_size", "places", below_header)
     )
     return compute_once(spread_if_small(records), "fields", _fields(F.col("record")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizes import spread_if_small
+from tillhouse.sources.unknown import UNKNOWN, unknown_fields
 
 # From the text of a page to its table: an array of rows, header first, each an array of cells.
 PageExtractor = Callable[[Column], Column]
@@ -39,18 +40,20 @@ def table_rows(documents: DataFrame, extractor: PageExtractor = tab_separated_ta
 
 
 def table_records(
-    documents: DataFrame, columns: Sequence[str], extractor: PageExtractor = tab_separated_table
+    documents: DataFrame, columns: Sequence[str], extractor: PageExtractor = tab_separated_table, unknown: bool = False
 ) -> DataFrame:
-    """The tables of all pages stacked into one, aligned by each page's own header.
+    """The tables of all pages stacked into one, aligned by each page's own header, beside the other columns.
 
-    An empty or absent cell is null, and columns that are not asked for are ignored.
+    An empty or absent cell is null. With `unknown`, the cells under other names are listed too.
     """
 
     def cell(name: str) -> Column:
         place = (F.array_position("header", name) - 1).cast("int")
         return F.nullif(F.get("cells", place), F.lit("")).alias(name)
 
-    return table_rows(documents.select("pages"), extractor).select(*map(cell, columns))
+    cells = F.transform("cells", lambda text: F.when(text != "", text))
+    others = [unknown_fields(F.col("header"), cells, columns).alias(UNKNOWN)] if unknown else []
+    return table_rows(documents, extractor).select(*documents.drop("pages").columns, *map(cell, columns), *others)
 
 
 def table_cells(documents: DataFrame, extractor: PageExtractor = tab_separated_table) -> DataFrame:

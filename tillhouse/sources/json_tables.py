@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_text import is_json, opens_with, struct_of
 from tillhouse.operators.rows import compute_once
 from tillhouse.operators.sizes import spread_if_small
+from tillhouse.sources.unknown import FIELDS, UNKNOWN, field, unknown_members
 
 
-def json_records(files: DataFrame, members: Mapping[str, str]) -> DataFrame:
+def json_records(files: DataFrame, members: Mapping[str, str], unknown: bool = False) -> DataFrame:
     """One row per record of either layout, beside its file's other columns.
 
     `members` maps each text column of the result to its name in the JSON. An absent member is null, and any
-    other kind of body holds no records.
+    other kind of body holds no records. With `unknown`, the members of other names are listed too.
     """
     names, body, record = list(members.values()), F.col("body"), F.col("_record")
     by_column = F.when(opens_with(body, "{"), F.from_json(body, struct_of(names, "map<string,string>")))
-    records = F.when(opens_with(body, "["), _records_in_array(body, names)).otherwise(
-        _records_by_label(F.col("_columns"), names)
-    )
+    in_array, by_label = _records_in_array(body, names), _records_by_label(F.col("_columns"), names)
+    if unknown:
+        members = {**members, UNKNOWN: UNKNOWN}
+        others = F.transform(F.from_json(body, "array<string>"), lambda text: unknown_members(text, names))
+        in_array = F.zip_with(in_array, others, _with_unknown)
+        by_label = F.map_zip_with(by_label, _unknown_by_label(body, names), lambda _, row, of: _with_unknown(row, of))
+    records = F.when(opens_with(body, "["), in_array).otherwise(F.map_values(by_label))
     kept = [name for name in files.columns if name != "body"]
     return (
         compute_once(spread_if_small(files), "_columns", by_column)
@@ -57,7 +62,25 @@ def _records_by_label(document: Column, names: Sequence[str]) -> Column:
     rows = F.transform_values(columns[0], lambda _, cell: F.struct(cell.alias(names[0])))
     for done, column in enumerate(columns[1:], start=1):
         rows = _with_column(rows, names[:done], column, names[done])
-    return F.map_values(rows)
+    return rows
+
+
+def _unknown_by_label(body: Column, names: Sequence[str]) -> Column:
+    """For each row label, the non-null cells of the columns that are not named."""
+
+    def add(rows: Column, column: Column) -> Column:
+        def with_cell(_: Column, fields: Column, cell: Column) -> Column:
+            more = F.when(cell.isNotNull(), F.array(field(column["name"], cell)))
+            return F.coalesce(F.concat(fields, more), fields, more)
+
+        return F.coalesce(F.map_zip_with(rows, F.from_json(column["value"], "map<string,string>"), with_cell), rows)
+
+    no_rows = F.create_map().cast(f"map<string,{FIELDS}>")
+    return F.coalesce(F.aggregate(unknown_members(body, names), no_rows, add), no_rows)
+
+
+def _with_unknown(record: Column, fields: Column) -> Column:
+    return record.withField(UNKNOWN, fields)
 
 
 def _with_column(rows: Column, present: Sequence[str], cells: Column, name: str) -> Column:

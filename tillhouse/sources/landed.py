@@ -40,6 +40,8 @@ SCHEMAS = {
         object_id bigint, uri string, content_type string, modified_at timestamp_ntz, body string""",
     "card_documents": """
         document_id bigint, uri string, pages array<string>""",
+    "card_pdfs": """
+        document_id bigint, uri string, content binary""",
 }
 
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.errors import SourceError, refuse_findings
 from tillhouse.functions.text import matches
-from tillhouse.operators.rows import named
-from tillhouse.sources.csv_text import NULL_MARKS
+from tillhouse.operators.rows import literal_rows, named
+from tillhouse.session import materialize
+from tillhouse.sources.csv_text import NULL_MARKS, csv_records, rejected_csv_records
 from tillhouse.sources.json_tables import invalid_json, json_records
+from tillhouse.sources.unknown import UNKNOWN, unknown_fields
 
 CSV = "text/csv"
 JSON = "application/json"
@@ -21,6 +26,14 @@ EXTENSIONS = {"csv": CSV, "json": JSON, "jsonl": JSON_LINES}
 READERS = {CSV: "csv", JSON: "json"}
 UNSUPPORTED = "unsupported"
 OBJECT_URI = r"(?s)s3://([^/]+)/(.+)"
+MISFIT = "_misfit"
+
+
+class ObjectRecords(NamedTuple):
+    """The `records` of files with their unknown fields, and the `uri` and text of each `rejected` record."""
+
+    records: DataFrame
+    rejected: DataFrame
 
 
 def route_objects(objects: DataFrame) -> DataFrame:
@@ -45,50 +58,74 @@ def folder_objects(spark: SparkSession, folder: str, content_type: str) -> DataF
         F.col("path").alias("uri"),
         F.lit(content_type).alias("content_type"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "").alias("body"),
+        body_text(),
     )
 
 
-def read_csv(
-    spark: SparkSession,
-    uri: str,
-    headers: Mapping[str, str],
-    multi_line: bool = True,
-    null_marks: Sequence[str] = NULL_MARKS,
-) -> DataFrame:
-    """CSV files of any size that share one header, as text columns. A file with another header fails the job.
+def body_text() -> Column:
+    """The UTF-8 in `content` as the text `body`, without a byte order mark."""
+    return F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "").alias("body")
 
-    Turn `multi_line` off if no field holds a line break; Spark can then split a large file among tasks.
-    """
-    reader = spark.read.options(header=True, escape='"', multiLine=multi_line)
-    # Spark names a column with a blank header after its position.
-    names = reader.csv(uri).columns
-    written = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
-    table = reader.csv(uri, _text_schema(written), enforceSchema=False).toDF(*names)
-    found = dict(zip(written, map(named, names)))
-    values = {column: found.get(header, F.lit(None).cast("string")) for column, header in headers.items()}
-    return table.select(
-        *(F.when(~value.isin(list(null_marks)), value).alias(column) for column, value in values.items())
-    )
+
+def content_type_of(uri: str, given: str | None = None) -> str:
+    """The type by which to read a file: the given one, or else that of its extension."""
+    content_type = given or EXTENSIONS.get(uri.rpartition(".")[2].lower())
+    if content_type not in EXTENSIONS.values():
+        raise SourceError(f"no reader for {uri} of type {content_type or 'unknown'}")
+    return content_type
 
 
 def read_object(
-    spark: SparkSession, uri: str, fields: Mapping[str, str], content_type: str | None = None, multi_line: bool = True
-) -> DataFrame:
-    """A CSV, JSON or JSON Lines object, or a folder of them, as text columns.
+    spark: SparkSession, uri: str, fields: Mapping[str, str], content_type: str | None = None, multi_line: bool = False
+) -> ObjectRecords:
+    """A CSV, JSON or JSON Lines file, or a folder of them, on a file system that Spark can reach.
 
-    `fields` maps each column to its name in the file. Without a content type, the extension decides.
+    `fields` maps each text column to its name in the file. CSV files must share their header. Spark splits a large
+    one among tasks, unless `multi_line` says that its fields may hold line breaks.
     """
-    content_type = content_type or EXTENSIONS.get(uri.rpartition(".")[2].lower())
+    content_type = content_type_of(uri, content_type)
+    try:
+        if content_type == CSV:
+            return _read_csv(spark, uri, fields, multi_line)
+        if content_type == JSON:
+            return parse_bodies(folder_objects(spark, uri, JSON).select("uri", "body"), fields, JSON)
+        lines = spark.read.text(uri).select("_metadata.file_path", "value").toDF("uri", "body")
+        return parse_bodies(lines, fields, JSON_LINES)
+    except (Py4JJavaError, PySparkException) as failure:
+        hint = "it is missing, Spark has no connector for it, or its files have different headers"
+        raise SourceError(f"cannot read {uri}: {hint}") from failure
+
+
+def parse_bodies(files: DataFrame, fields: Mapping[str, str], content_type: str) -> ObjectRecords:
+    """`read_object` for files that are at hand as `uri` and `body`. Invalid JSON is refused, not taken for empty."""
     if content_type == CSV:
-        return read_csv(spark, uri, fields, multi_line)
+        rejected = rejected_csv_records(files).select("uri", "record")
+        return ObjectRecords(csv_records(files.select("body"), fields, unknown=True), rejected)
     if content_type == JSON_LINES:
-        return spark.read.json(uri, _text_schema(fields.values()), mode="FAILFAST").toDF(*fields)
-    if content_type == JSON:
-        files = folder_objects(spark, uri, JSON)
-        refuse_findings(invalid_json(files).select("uri"), SourceError, "not valid JSON")
-        return json_records(files.select("body"), fields)
-    raise SourceError(f"no reader for {uri} of type {content_type or 'unknown'}")
+        lines = files.withColumn("body", F.explode(F.split("body", "\n")))
+        files = lines.withColumn("body", F.concat(F.lit("["), "body", F.lit("]")))
+    refuse_findings(invalid_json(files), SourceError, "not valid JSON")
+    no_rejects = literal_rows(files.sparkSession, [], "uri string, record string")
+    return ObjectRecords(json_records(files.select("body"), fields, unknown=True), no_rejects)
+
+
+def _read_csv(spark: SparkSession, uri: str, headers: Mapping[str, str], multi_line: bool) -> ObjectRecords:
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line)
+    # Spark names a column with a blank header after its position.
+    names = reader.csv(uri).columns
+    written = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
+    table = reader.csv(uri, _text_schema([*written, MISFIT]), enforceSchema=False, columnNameOfCorruptRecord=MISFIT)
+    cells = F.array(*(F.when(~named(name).isin(*NULL_MARKS), named(name)) for name in names))
+    # Spark notices a wrong number of fields only when all are read, so the file is parsed once, in full.
+    table = table.toDF(*names, MISFIT).select(F.input_file_name().alias("uri"), cells.alias("cells"), MISFIT)
+    table = materialize(table)
+
+    places = {name: written.index(header) if header in written else -1 for name, header in headers.items()}
+    others = unknown_fields(F.lit(written), F.col("cells"), headers.values()).alias(UNKNOWN)
+    return ObjectRecords(
+        table.where(F.isnull(MISFIT)).select(*(F.get("cells", places[name]).alias(name) for name in places), others),
+        table.where(F.isnotnull(MISFIT)).select("uri", F.col(MISFIT).alias("record")),
+    )
 
 
 def _text_schema(names: Iterable[str]) -> StructType:

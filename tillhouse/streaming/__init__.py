@@ -4,5 +4,5 @@ Each job processes what has arrived and returns its table as it then stands. Giv
 resume, or a `Pace` with `every` to keep running.
 
 No job has a watermark, because a message counts however late it comes. What must be remembered is kept in
-tables that are divided by day or by key range, so that a batch reads and rewrites only the parts it concerns.
+tables to which a batch adds only the rows that it changes.
 """

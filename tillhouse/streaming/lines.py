@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, narrowed_to
 from tillhouse.operators.rows import present
 from tillhouse.session import materialize
-from tillhouse.streaming.runner import CATCH_UP, Pace, follow_new_lines
+from tillhouse.streaming.runner import CATCH_UP, Pace, follow_new_lines, prepared
 from tillhouse.warehouse.star import Star
 from tillhouse.warehouse.store import Snapshot, Warehouse
 from tillhouse.warehouse.tables import CARDS, PRODUCTS, STORES, USERS
@@ -36,13 +39,14 @@ def stream_key_check(
 ) -> DataFrame:
     """Sort new lines into `checked_orders` and `checked_orders_quarantine`, and list the unknown keys.
 
-    A quarantined line carries its `reasons`. The dimensions are read anew for every batch.
+    A quarantined line carries its `reasons`. A dimension's keys are gathered anew only when its files have changed.
     """
     warehouse = Warehouse(spark, output_dir)
     passed, quarantine = "checked_orders", "checked_orders_quarantine"
+    key_sets = [prepared(spark, data_dir, partial(Star.keys, table=table)) for table in CHECKED_DIMENSIONS]
 
     def check(lines: DataFrame) -> list[Snapshot]:
-        judged = materialize(with_unknown_keys(lines, Star.open(spark, data_dir)))
+        judged = materialize(with_unknown_keys(lines, [current() for current in key_sets]))
         sound = F.size("reasons") == 0
         return [
             warehouse.stage_append(passed, judged.where(sound).drop("reasons")),
@@ -53,12 +57,12 @@ def stream_key_check(
     return warehouse.read(quarantine).select("message_id", F.inline("reasons"))
 
 
-def with_unknown_keys(lines: DataFrame, star: Star) -> DataFrame:
+def with_unknown_keys(lines: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
     """Add `reasons`: a `column_name` and `missing_value` for each non-null key that its dimension lacks."""
     marked, reasons = lines, []
-    for table in CHECKED_DIMENSIONS:
-        key, flag = table.key, f"_knows_{table.key}"
-        known = narrowed_to(star.keys(table), lines, key).withColumn(flag, F.lit(True))
+    for keys in key_sets:
+        key, flag = keys.columns[0], f"_knows_{keys.columns[0]}"
+        known = narrowed_to(keys, lines, key).withColumn(flag, F.lit(True))
         marked = lookup(marked, known, key, "left", spread_by="message_id", keys_like=lines)
         reason = F.struct(F.lit(key).alias("column_name"), F.col(key).alias("missing_value"))
         reasons.append(F.when(present(key) & F.isnull(flag), reason))

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, narrowed_to
@@ -14,7 +11,7 @@ from tillhouse.operators.rows import present, union_all
 from tillhouse.operators.winners import first_per_key
 from tillhouse.session import materialize
 from tillhouse.sources.landed import stream_table
-from tillhouse.streaming.runner import CATCH_UP, Pace, by_day, new_messages, run_stream
+from tillhouse.streaming.runner import CATCH_UP, Pace, new_messages, run_stream
 from tillhouse.warehouse.deliveries import date_records
 from tillhouse.warehouse.rules import DATE_RULES, ORDER_RULES
 from tillhouse.warehouse.store import Snapshot, Warehouse
@@ -30,7 +27,7 @@ def stream_match_sale_dates(
     """Pair each new line with the first date record of its sale that lands within a day of it, before or after.
 
     `dated_lines` holds every line, with nulls while it has no match. Either side may be delivered late, so both
-    are kept, divided by day, and a stored line is paired again when another record of its sale turns up.
+    are kept, and a stored line is paired again when another record of its sale turns up.
     """
     warehouse = Warehouse(spark, output_dir)
     lines = ORDER_RULES.read(new_messages(spark, data_dir, pace).select(LINE_COLUMNS))
@@ -69,22 +66,21 @@ def match_within_a_day(lines: DataFrame, records: DataFrame) -> DataFrame:
 
 def _stage_matches(warehouse: Warehouse, new_lines: DataFrame, new_records: DataFrame) -> list[Snapshot]:
     """File the new records, and pair the new lines together with the stored ones that those records concern."""
-    line_days, record_days = by_day("received_at"), by_day("modified_at")
-    landed_on = record_days.labels_in(new_records)
-    seen_files = warehouse.read_like(RECORDS, new_records, landed_on).select("object_id").distinct()
-    records = warehouse.stage_append(RECORDS, new_records.join(seen_files, "object_id", "left_anti"), record_days)
+    seen_files = warehouse.read_like(RECORDS, new_records).where(_near("modified_at", new_records, "modified_at"))
+    unseen = new_records.join(seen_files.select("object_id").distinct(), "object_id", "left_anti")
+    records = warehouse.stage_append(RECORDS, unseen)
 
-    nearby = warehouse.read_like(PAIRS, new_lines, _with_neighbours(landed_on))
+    nearby = warehouse.read_like(PAIRS, new_lines).where(_near("received_at", new_records, "modified_at"))
     concerned = lookup(nearby, new_records.select("date_uuid").distinct(), "date_uuid", spread_by="message_id")
     # A line that is delivered again is simply paired again, and replaces its stored row like any other.
     lines = materialize(new_lines.union(concerned.select(LINE_COLUMNS)).distinct())
-    days = line_days.labels_in(lines)
-
-    paired = match_within_a_day(lines, narrowed_to(warehouse.scan(records, _with_neighbours(days)), lines, "date_uuid"))
-    untouched = warehouse.read_like(PAIRS, paired, days).join(lines, "message_id", "left_anti")
-    return [records, warehouse.stage_parts(PAIRS, paired.unionByName(untouched), line_days, replacing=days)]
+    candidates = warehouse.scan(records).where(_near("modified_at", lines, "received_at"))
+    paired = match_within_a_day(lines, narrowed_to(candidates, lines, "date_uuid"))
+    return [records, warehouse.stage_changes(PAIRS, ["message_id"], paired)]
 
 
-def _with_neighbours(days: Iterable[str]) -> set[str]:
-    numbers = {date.fromisoformat(day).toordinal() + shift for day in days for shift in (-1, 0, 1)}
-    return {str(date.fromordinal(number)) for number in numbers if 1 <= number <= date.max.toordinal()}
+def _near(column: str, batch: DataFrame, time: str) -> Column:
+    """Whether `column` is within a day of the batch's times. Parquet's statistics then skip the files of other days."""
+    day = F.make_dt_interval(F.lit(1))
+    bounds = batch.agg((F.min(time) - day).cast("string"), (F.max(time) + day).cast("string")).first()
+    return F.col(column).between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds))

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.winners import upsert
-from tillhouse.plans.incremental.dimensions import RECORD_ORDER, latest_products
-from tillhouse.session import materialize
+from tillhouse.plans.incremental.changes import LATEST_PRODUCT, RECORD_ORDER
 from tillhouse.sources.landed import stream_table
 from tillhouse.streaming.runner import CATCH_UP, Pace, run_stream
 from tillhouse.warehouse.cleaning import clean_products
@@ -27,13 +25,11 @@ def stream_product_updates(
 
     def merge(objects: DataFrame) -> list[Snapshot]:
         records = clean_products(product_records(objects))
-        updates = materialize(
-            latest_products(records.select("product_code", "product_price", "still_available", *RECORD_ORDER))
-        )
+        updates = records.select("product_code", "product_price", "still_available", *RECORD_ORDER)
         rejected = rejected_product_records(objects)
         reported = warehouse.read_like(rejects, rejected).select("object_id").distinct()
         return [
-            warehouse.stage(name, upsert(warehouse.read_like(name, updates), updates, "product_code", latest_products)),
+            LATEST_PRODUCT.decide(updates, warehouse, name).snapshot,
             warehouse.stage_append(rejects, rejected.join(reported, "object_id", "left_anti")),
         ]
 

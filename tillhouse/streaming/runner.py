@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +10,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.rows import no_rows
+from tillhouse.operators.sizes import estimated_bytes
 from tillhouse.plans.incremental.decisions import NEW
 from tillhouse.session import materialize
 from tillhouse.sources.landed import stream_table
 from tillhouse.warehouse.cleaning import clean_orders
-from tillhouse.warehouse.store import Parts, Snapshot, Warehouse
-
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.store import Snapshot, Warehouse
 
 # Stages what one batch changes. Spark repeats a batch after a stop, so applying it twice must change nothing.
 BatchStep = Callable[[DataFrame], Sequence[Snapshot]]
@@ -40,8 +37,6 @@ class Pace:
 
 CATCH_UP = Pace()
 
-_starting = threading.Lock()
-
 
 def run_stream(stream: DataFrame, warehouse: Warehouse, job: str, step: BatchStep, pace: Pace) -> None:
     """Pass each batch to `step` and commit all that it staged together. A failure is raised here.
@@ -59,8 +54,7 @@ def run_stream(stream: DataFrame, warehouse: Warehouse, job: str, step: BatchSte
         .foreachBatch(commit_batch)
         .trigger(**trigger)
     )
-    with _starting, _state_on_disk(warehouse.spark):
-        query = writer.start()
+    query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -87,37 +81,34 @@ def new_messages(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 def first_deliveries(messages: DataFrame, warehouse: Warehouse, job: str) -> tuple[DataFrame, Snapshot]:
     """The messages that the job has not seen, and its table of receipts with them added.
 
-    A redelivered message keeps its `received_at`, so only the receipts of the batch's own days and ids are
-    read. Committing the receipts together with the effects is what makes a repeated batch harmless.
+    Only the receipts in the batch's range of ids are read. Committing the receipts together with the effects is
+    what makes a repeated batch harmless.
     """
-    name, days = f"{job}_receipts", by_day("received_at")
+    name = f"{job}_receipts"
     unseen = materialize(messages.distinct())
     if name in warehouse:
         lowest, highest = unseen.agg(F.min("message_id"), F.max("message_id")).first()
-        receipts = warehouse.read(name, days.labels_in(unseen)).where(F.col("message_id").between(lowest, highest))
+        receipts = warehouse.read(name).where(F.col("message_id").between(lowest, highest))
         unseen = materialize(unseen.join(narrowed_to(receipts, unseen, "message_id"), "message_id", "left_anti"))
-    return unseen, warehouse.stage_append(name, unseen.select("message_id", "received_at"), days)
+    return unseen, warehouse.stage_append(name, unseen.select("message_id"))
+
+
+def prepared(spark: SparkSession, data_dir: str, view: Callable[[Star], DataFrame]) -> Callable[[], DataFrame]:
+    """A view of the dimensions for batches to join with. It is cleaned and stored again only when its files change."""
+    copies: dict[tuple, DataFrame] = {}
 
+    def current() -> DataFrame:
+        frame = view(Star.open(spark, data_dir))
+        version = (estimated_bytes(frame), *sorted(frame.inputFiles()))
+        if version not in copies:
+            copies.clear()
+            copies[version] = materialize(frame)
+        return copies[version]
 
-def by_day(column: str) -> Parts:
-    """Parts by the calendar day of a date or timestamp."""
-    return Parts("day", F.col(column).cast("date"))
+    return current
 
 
 def stage_added_totals(warehouse: Warehouse, name: str, additions: DataFrame, keys: Sequence[str]) -> Snapshot:
     """Add one batch's totals to a stored table of totals, which has one row per key and is small."""
     sums = [F.sum(column).alias(column) for column in additions.columns if column not in keys]
     return warehouse.stage(name, warehouse.read_like(name, additions).unionByName(additions).groupBy(*keys).agg(*sums))
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start in this block keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)

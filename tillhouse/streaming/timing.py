@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import exact_seconds_between, seconds_between
 from tillhouse.functions.numbers import ratio
-from tillhouse.operators.rows import present
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import present, union_all
+from tillhouse.plans.incremental.decisions import Contest
 from tillhouse.session import materialize
-from tillhouse.streaming.runner import CATCH_UP, Pace, by_day, follow_new_lines, new_messages, run_stream
+from tillhouse.streaming.runner import CATCH_UP, Pace, follow_new_lines, new_messages, run_stream
 from tillhouse.warehouse.rules import ORDER_RULES
 from tillhouse.warehouse.store import Snapshot, Warehouse
 
-SALE = ["store_code", "date_uuid"]
+EARLIEST_LINE = Contest(["store_code", "date_uuid"], ["sold_at"], lowest=True)
 
 
 def stream_time_between_sales(
@@ -21,37 +23,28 @@ def stream_time_between_sales(
 ) -> DataFrame:
     """Keep `store_pace` current: each store's number of sales, its first and last, and the mean time between.
 
-    A sale happens at its earliest line, so a late line can move it back. The stream's state knows each sale's
-    time and the days on which it may have been filed before. Those days are summarised again, and the figures
-    follow from the daily summaries, because the gaps of a store add up to its last sale minus its first.
+    A sale happens at its earliest line, so a late line can move it back. `store_pace_sales` has each sale once, and
+    a batch writes only those that it adds or moves. The gaps of a store add up to its last sale minus its first, so
+    its sales are looked through again only if the last one has moved.
     """
     warehouse = Warehouse(spark, output_dir)
-    name, filed, summaries = "store_pace", "store_pace_sales", "store_pace_days"
-    parts = by_day("sold_at")
-    changed_sales = (
-        ORDER_RULES.read(new_messages(spark, data_dir, pace))
-        .where(present(*SALE, "sold_at"))
-        .groupBy(SALE)
-        .agg(F.min("sold_at").alias("sold_at"), F.collect_set(parts.label()).alias("days"))
-    )
-
-    def refile(batch: DataFrame) -> list[Snapshot]:
-        batch = materialize(batch)
-        days = parts.labels_in(batch.select(F.explode("days").alias("sold_at")))
-        changed = batch.drop("days")
-        others = warehouse.read_like(filed, changed, days).join(changed, SALE, "left_anti")
-        sales = warehouse.stage_parts(filed, others.unionByName(changed), parts, replacing=days)
-
-        renewed = (
-            warehouse.scan(sales, days)
-            .groupBy("store_code", parts.label())
-            .agg(F.count("*").alias("sales"), F.min("sold_at").alias("first"), F.max("sold_at").alias("last"))
-        )
-        standing = warehouse.read_like(summaries, renewed).where(~F.col(parts.name).isin(days))
-        daily = warehouse.stage(summaries, standing.unionByName(renewed))
-        return [sales, daily, warehouse.stage(name, _store_figures(warehouse.scan(daily)))]
-
-    run_stream(changed_sales, warehouse, name, refile, pace)
+    name = "store_pace"
+
+    def refile(lines: DataFrame) -> list[Snapshot]:
+        made, overruled, sales = EARLIEST_LINE.decide(lines, warehouse, f"{name}_sales")
+        entries = [_sale_entries(made, 1), overruled.select("store_code", F.lit(-1).alias("sale_count"))]
+        if name in warehouse:
+            before = warehouse.read(name)
+            latest_moved = overruled.groupBy("store_code").agg(F.max("sold_at").alias("last_sale"))
+            stale = materialize(before.join(latest_moved, ["store_code", "last_sale"], "left_semi").drop("last_sale"))
+            entries += [before.join(stale, "store_code", "left_anti"), stale]
+            if not stale.isEmpty():
+                codes = stale.select("store_code")
+                entries.append(_sale_entries(lookup(warehouse.scan(sales, codes), codes, "store_code"), 0))
+        return [sales, warehouse.stage(name, _store_figures(union_all(entries)))]
+
+    lines = ORDER_RULES.read(new_messages(spark, data_dir, pace)).select(*EARLIEST_LINE.key, "sold_at")
+    run_stream(lines.where(present("sold_at")), warehouse, name, refile, pace)
     return warehouse.read(name)
 
 
@@ -60,31 +53,28 @@ def stream_customer_visits(
 ) -> DataFrame:
     """Keep `customer_visits` current: runs of a customer's lines with no pause of more than `gap_minutes`.
 
-    A late line can extend a stored visit or join two of them. Visits are filed under the day they end, and a
-    batch rewrites only the days on which a visit changes.
+    A late line can extend a stored visit or join two of them. A batch writes only the visits that it changes.
     """
     warehouse = Warehouse(spark, output_dir)
-    name, parts = "customer_visits", by_day("visit_end")
+    name = "customer_visits"
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
     def extend(lines: DataFrame) -> list[Snapshot]:
         pieces = materialize(visit_pieces(lines.where(present("user_uuid", "sold_at")), gap_minutes))
-        if not warehouse.labels(name):
-            return [warehouse.stage(name, merge_visits(pieces, gap_minutes), parts)]
+        if name not in warehouse:
+            return [warehouse.stage(name, merge_visits(pieces, gap_minutes))]
 
         reach = pieces.groupBy("user_uuid").agg(
             (F.min("visit_start") - gap).alias("since"), (F.max("visit_end") + gap).alias("until")
         )
-        (first_day,) = reach.agg(F.min("since").cast("date").cast("string")).first()
-        recent = warehouse.read(name, {day for day in warehouse.labels(name) if first_day and day >= first_day})
+        (earliest,) = reach.agg(F.min("since").cast("string")).first()
+        theirs = warehouse.read(name, pieces.select("user_uuid"))
+        recent = theirs.where(F.col("visit_end") >= F.lit(earliest).cast("timestamp_ntz"))
         in_reach = (F.col("visit_end") >= F.col("since")) & (F.col("visit_start") <= F.col("until"))
         reopened = materialize(recent.join(reach, "user_uuid").where(in_reach).select(pieces.columns))
 
-        affected = reopened.union(pieces)
-        days = parts.labels_in(affected)
-        closed = warehouse.read(name, days).join(reopened, ["user_uuid", "visit_start"], "left_anti")
-        visits = merge_visits(affected, gap_minutes).unionByName(closed)
-        return [warehouse.stage_parts(name, visits, parts, replacing=days)]
+        key, visits = ["user_uuid", "visit_start"], merge_visits(reopened.union(pieces), gap_minutes)
+        return [warehouse.stage_changes(name, key, visits, removed=reopened.join(visits, key, "left_anti"))]
 
     follow_new_lines(data_dir, warehouse, name, extend, pace)
     return warehouse.read(name)
@@ -124,9 +114,14 @@ def merge_visits(pieces: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def _store_figures(daily: DataFrame) -> DataFrame:
-    sales, first, last = F.sum("sales"), F.min("first"), F.max("last")
-    return daily.groupBy("store_code").agg(
+def _sale_entries(sales: DataFrame, count: int) -> DataFrame:
+    times = [F.col("sold_at").alias(name) for name in ("first_sale", "last_sale")]
+    return sales.select("store_code", F.lit(count).alias("sale_count"), *times)
+
+
+def _store_figures(entries: DataFrame) -> DataFrame:
+    sales, first, last = F.sum("sale_count"), F.min("first_sale"), F.max("last_sale")
+    return entries.groupBy("store_code").agg(
         sales.alias("sale_count"),
         first.alias("first_sale"),
         last.alias("last_sale"),

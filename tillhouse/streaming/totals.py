@@ -11,9 +11,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import present
 from tillhouse.plans.incremental.decisions import decide, stands
 from tillhouse.sources.landed import stream_table
-from tillhouse.streaming.runner import CATCH_UP, Pace, follow_new_lines, run_stream, stage_added_totals
+from tillhouse.streaming.runner import CATCH_UP, Pace, follow_new_lines, prepared, run_stream, stage_added_totals
 from tillhouse.warehouse.rules import ORDER_RULES
-from tillhouse.warehouse.star import Star, channel, line_amount
+from tillhouse.warehouse.star import channel, line_amount
 from tillhouse.warehouse.store import Snapshot, Warehouse
 
 
@@ -23,11 +23,11 @@ def stream_sales_by_channel(
     """Keep `daily_channel_sales` current: the lines and units sold each day on the web and in stores."""
     warehouse = Warehouse(spark, output_dir)
     name = "daily_channel_sales"
+    stores = prepared(spark, data_dir, lambda star: star.stores("store_type"))
 
     def add(lines: DataFrame) -> list[Snapshot]:
-        stores = Star.open(spark, data_dir).stores("store_type")
         totals = (
-            lookup(lines.where(present("sold_at")), stores, "store_code", spread_by="message_id")
+            lookup(lines.where(present("sold_at")), stores(), "store_code", spread_by="message_id")
             .groupBy(F.col("sold_at").cast("date").alias("sold_on"), channel())
             .agg(
                 F.count("date_uuid").alias("number_of_sales"),
@@ -51,11 +51,11 @@ def stream_hourly_sales(
     warehouse = Warehouse(spark, output_dir)
     name = "hourly_sales"
     late = F.col("received_at") > F.col("sold_at") + F.make_dt_interval(hours=F.lit(grace_hours))
+    products = prepared(spark, data_dir, lambda star: star.products("category", "product_price"))
 
     def add(lines: DataFrame) -> list[Snapshot]:
-        products = Star.open(spark, data_dir).products("category", "product_price").where(present("product_price"))
         sold = lines.where(present("sold_at", "product_quantity"))
-        priced = lookup(sold, products, "product_code", spread_by="message_id")
+        priced = lookup(sold, products().where(present("product_price")), "product_code", spread_by="message_id")
         totals = priced.groupBy(hour_start(F.col("sold_at")).alias("hour_start"), "category").agg(
             F.count_if(~late).alias("line_count"),
             F.sum(F.when(~late, line_amount()).otherwise(0)).alias("total_sales"),
@@ -81,10 +81,10 @@ def stream_net_store_sales(
     warehouse = Warehouse(spark, output_dir)
     name = "net_store_sales"
     columns = ["message_id", "received_at", "kind", "row_index", "store_code"]
+    prices = prepared(spark, data_dir, lambda star: star.products("product_price"))
 
     def apply(messages: DataFrame) -> list[Snapshot]:
-        prices = Star.open(spark, data_dir).products("product_price")
-        priced = lookup(ORDER_RULES.read(messages), prices, "product_code", "left", spread_by="message_id")
+        priced = lookup(ORDER_RULES.read(messages), prices(), "product_code", "left", spread_by="message_id")
         valued = priced.select(*columns, F.zeroifnull(line_amount()).alias("amount"))
         decisions = decide(valued, warehouse, f"{name}_decisions")
         entries = _entries(decisions.made, sign=1).union(_entries(decisions.overruled, sign=-1))

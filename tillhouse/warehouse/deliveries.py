@@ -1,4 +1,7 @@
-"""Raw retail records out of what arrives after the export: files, registers, responses and messages."""
+"""Raw retail records out of what arrives after the export: files, registers, responses and messages.
+
+With `unknown`, a record also lists its fields that no schema declares.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +17,7 @@ from tillhouse.sources.documents import PageExtractor, tab_separated_table, tabl
 from tillhouse.sources.json_tables import json_records
 from tillhouse.sources.objects import CSV, JSON
 from tillhouse.sources.rest import OK
+from tillhouse.sources.unknown import UNKNOWN, unknown_members
 
 # The columns of each raw table, with their names in the delivered files.
 PRODUCT_HEADERS = {
@@ -56,9 +60,9 @@ STORE_COUNT_PATH = "/number_stores"
 STORE_PATH = "/store_details/"
 
 
-def product_records(objects: DataFrame) -> DataFrame:
+def product_records(objects: DataFrame, unknown: bool = False) -> DataFrame:
     """The raw product records of the CSV objects, with `object_id` and `modified_at`."""
-    records = csv_records(_bodies(objects, CSV), PRODUCT_HEADERS)
+    records = csv_records(_bodies(objects, CSV), PRODUCT_HEADERS, unknown=unknown)
     return records.withColumn("row_index", parse_whole(F.col("row_index")).cast("bigint"))
 
 
@@ -67,14 +71,14 @@ def rejected_product_records(objects: DataFrame) -> DataFrame:
     return rejected_csv_records(_bodies(objects, CSV, "uri"))
 
 
-def date_records(objects: DataFrame) -> DataFrame:
+def date_records(objects: DataFrame, unknown: bool = False) -> DataFrame:
     """The raw date records of the JSON objects, with `object_id` and `modified_at`."""
-    return json_records(_bodies(objects, JSON), DATE_MEMBERS)
+    return json_records(_bodies(objects, JSON), DATE_MEMBERS, unknown)
 
 
 def card_records(documents: DataFrame, extractor: PageExtractor = tab_separated_table) -> DataFrame:
     """The raw card records on all pages of the registers."""
-    return table_records(documents, CARD_COLUMNS, extractor)
+    return table_records(documents.select("pages"), CARD_COLUMNS, extractor)
 
 
 def store_responses(responses: DataFrame) -> DataFrame:
@@ -89,10 +93,11 @@ def store_responses(responses: DataFrame) -> DataFrame:
     return decoded.withColumn("store_number", number)
 
 
-def store_records(responses: DataFrame, *columns: str) -> DataFrame:
+def store_records(responses: DataFrame, *columns: str, unknown: bool = False) -> DataFrame:
     """The raw store rows in usable responses, after the given columns of their response."""
     usable = store_responses(responses).where(present("store_number", "record"))
-    return usable.select(*columns, "store_number", *(f"record.{member}" for member in STORE_MEMBERS))
+    others = [unknown_members(F.col("body"), STORE_MEMBERS).alias(UNKNOWN)] if unknown else []
+    return usable.select(*columns, "store_number", *(f"record.{member}" for member in STORE_MEMBERS), *others)
 
 
 def store_count() -> Column:

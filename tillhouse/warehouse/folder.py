@@ -1,11 +1,17 @@
-"""Small control files on any file system that Spark can reach."""
+"""Small control files and plain Parquet folders, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.errors import WriteError
+from tillhouse.operators.rows import named
+from tillhouse.session import new_folder
+
+REPLACED = "_replaced"
 
 _renaming = threading.Lock()
 
@@ -28,6 +34,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or under a subfolder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""
         stream = self._files.open(self._path(name))
@@ -48,9 +58,30 @@ class Folder:
         """Make a file appear complete or not at all. False if the name is taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         self.write_bytes(draft, text.encode())
+        return self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> bool:
+        """Give a file or subfolder another name. False if the name is taken."""
         # A cluster file system refuses to rename onto a taken name; a local one needs the check and the lock.
         with _renaming:
-            return not self.exists(name) and self._files.rename(self._path(draft), self._path(name))
+            return not self.exists(new) and self._files.rename(self._path(old), self._path(new))
 
     def _path(self, name: str):
         return self._path_type(f"{self.uri}/{name}")
+
+
+def replace_folder(frame: DataFrame, root: str | None, name: str, *partition_by: str) -> DataFrame:
+    """Make `<root>/<name>` an ordinary Parquet folder that holds exactly these rows, and return them as stored.
+
+    The rows are written elsewhere first, so a failed run leaves the old folder as it was. That folder is then kept
+    under `_replaced`, where `Warehouse.superseded` lists it.
+    """
+    spark = frame.sparkSession
+    folder = Folder(spark, root or new_folder(spark, "output"))
+    draft, previous = (f"{REPLACED}/{name}/{uuid.uuid4().hex}" for _ in range(2))
+    frame.write.partitionBy(*partition_by).parquet(f"{folder.uri}/{draft}")
+    if folder.exists(name):
+        folder.rename(name, previous)
+    if not folder.rename(draft, name):
+        raise WriteError(f"cannot put the new {name} in place in {folder.uri}; is another job writing it?")
+    return spark.read.schema(frame.schema).parquet(f"{folder.uri}/{name}").select(*map(named, frame.columns))

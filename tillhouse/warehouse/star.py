@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import KeyViolationError
 from tillhouse.functions.dates import assemble_timestamp
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import hot_keys, lookup
 from tillhouse.operators.rows import keyed, present
-from tillhouse.operators.schema import PRIMARY_KEY
+from tillhouse.operators.schema import FOREIGN_KEY, PRIMARY_KEY
 from tillhouse.operators.winners import first_per_key
 from tillhouse.sources.landed import read_table
 from tillhouse.warehouse.cleaning import read_dates
 from tillhouse.warehouse.store import Warehouse
-from tillhouse.warehouse.tables import CARDS, DATES, ORDERS, PRODUCTS, STORES, USERS, Table
+from tillhouse.warehouse.tables import CARDS, DATES, DIMENSIONS, ORDERS, PRODUCTS, STORES, TABLES, USERS, Table
 
 # The store type under which web sales are booked.
 WEB_PORTAL = "Web Portal"
@@ -38,6 +38,18 @@ def sale_moment() -> Column:
     return assemble_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("timestamp"))
 
 
+def is_audited(warehouse: Warehouse, table: Table) -> bool:
+    """Whether a stored table bears the marks that only a passed audit of its keys leaves."""
+    schema = warehouse.snapshot(table.name).schema
+    marks = {table.key: PRIMARY_KEY} if table.key else {dimension.key: FOREIGN_KEY for dimension in DIMENSIONS}
+    return all(schema[key].metadata.get(mark) for key, mark in marks.items())
+
+
+def is_published(warehouse: Warehouse) -> bool:
+    """Whether the warehouse holds a whole star whose keys have been checked."""
+    return all(table.name in warehouse and is_audited(warehouse, table) for table in TABLES)
+
+
 class Star:
     """The six tables, either as published or cleaned on the fly from a landed export.
 
@@ -56,10 +68,9 @@ class Star:
             return cls.of_export(spark, folder)
 
         def published(table: Table) -> DataFrame:
-            rows = warehouse.read(table.name)
-            if table.key and not rows.schema[table.key].metadata.get(PRIMARY_KEY):
-                raise KeyViolationError(f"{table.name} was stored without a check of its key; build the warehouse")
-            return rows
+            if not is_audited(warehouse, table):
+                raise KeyViolationError(f"{table.name} was stored without a check of its keys; build the warehouse")
+            return warehouse.read(table.name)
 
         return cls(published, keys_hold=True)
 
@@ -114,7 +125,7 @@ class Star:
     def attach(self, lines: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """Join lines to a dimension on its first column, spreading the keys that are hot in the orders."""
         spread_by = "row_index" if "row_index" in lines.columns else None
-        return lookup(lines, dimension, dimension.columns[0], how, spread_by=spread_by, keys_like=self.lines)
+        return lookup(lines, dimension, dimension.columns[0], how, spread_by=spread_by, keys_like=self._hot_keys)
 
     def priced(self, lines: DataFrame, *product_columns: str) -> DataFrame:
         """The lines that have both a quantity and a price, with their `amount`."""
@@ -126,6 +137,14 @@ class Star:
         """The lines whose sale has a moment, with it as `sold_at`."""
         return self.attach(keyed(lines, "date_uuid"), self.sales())
 
+    @cached_property
+    def _all_hot_keys(self) -> dict[str, dict]:
+        return hot_keys(self.lines, [table.key for table in DIMENSIONS])
+
+    def _hot_keys(self, key: str) -> dict:
+        """One pass over the lines serves all joins, and is made only when a dimension is too large to broadcast."""
+        return self._all_hot_keys[key]
+
     def _one_per_key(self, table: Table, columns: tuple[str, ...]) -> DataFrame:
         rows = self.rows(table)
         if not self._keys_hold:

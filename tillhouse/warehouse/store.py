@@ -1,13 +1,14 @@
-"""Parquet tables that are replaced together or not at all.
+"""Parquet tables that must change together or not at all.
 
-Overwriting a folder destroys the old table before the new one exists. Here Spark always writes to a new
-folder, and a small numbered manifest, written last, says which folders make up each table::
+Spark always writes to a new folder, and a small numbered manifest, written last, says which folders make up each
+table. A job that stops midway has changed nothing that readers see::
 
-    <root>/<table>/<write id>/[<part name>=<label>/]*.parquet
+    <root>/<table>/<write id>/*.parquet
     <root>/_manifests/00000007.json
 
-A job that stops midway has changed nothing that readers see. Nothing is ever deleted; `superseded` lists
-what a retention job may remove.
+Changed and removed rows are written beside the table and joined in when it is read, so a small update rewrites no
+large file. Nothing is ever deleted; `superseded` lists what a retention job may remove. A table that stands alone
+and is read by other tools needs none of this: see `folder.replace_folder`.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,38 +25,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import SourceError, WriteError
-from tillhouse.operators.rows import named, no_rows
+from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.rows import in_schema, named, no_rows
+from tillhouse.operators.winners import last_per_key
 from tillhouse.session import new_folder, side_by_side
-from tillhouse.warehouse.folder import Folder
+from tillhouse.warehouse.folder import REPLACED, Folder
 
 MANIFESTS = "_manifests"
+# Beyond this many folders of rows, or of changes, the newest are merged.
+MOST_FOLDERS = 8
+# Changes are worked into the rows when they are merged and have reached this share of their bytes.
+COMPACTION_SHARE = 0.25
+VERSION, REMOVED = "_version", "_removed"
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True, eq=False)
-class Parts:
-    """A division of a table into folders by a coarse number or date, so that one part can be rewritten alone."""
-
-    name: str
-    value: Column
-
-    def label(self) -> Column:
-        """The part of each row, as it is spelt in the folder's name."""
-        return F.coalesce(self.value.cast("string"), F.lit("none")).alias(self.name)
-
-    def labels_in(self, frame: DataFrame) -> set[str]:
-        """The parts to which the rows of `frame` belong."""
-        return {row[0] for row in frame.select(self.label()).distinct().collect()}
-
-
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its schema and the folders, relative to the root, that hold its rows."""
+    """One state of a table: the `folders` of its rows, and those of the `changes` that overrule them by `key`."""
 
     name: str
     schema: StructType
-    folders: tuple[str, ...]
+    folders: tuple[str, ...] = ()
+    changes: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
 
 
 class Warehouse:
@@ -80,83 +74,127 @@ class Warehouse:
         """The names of all committed tables."""
         return sorted(self._tables)
 
-    def labels(self, name: str) -> set[str]:
-        """The parts that a divided table has; none if it was never written."""
-        return {_label(folder) for folder in self._folders(name)}
+    def snapshot(self, name: str) -> Snapshot:
+        """The committed state of a table."""
+        if name not in self._tables:
+            raise SourceError(f"there is no table {name} in {self.root}")
+        return self._tables[name]
 
     def locations(self, name: str) -> list[str]:
-        """The folders that hold a table now, for tools that read Parquet directly."""
-        return [f"{self.root}/{folder}" for folder in self._snapshot(name).folders]
-
-    def superseded(self, name: str) -> list[str]:
-        """The folders of earlier or unfinished writes that the table does not use."""
-        used = {folder.split("/")[1] for folder in self._folders(name)}
-        return [f"{self.root}/{name}/{write}" for write in self._folder.children(name) if write not in used]
-
-    def read(self, name: str, labels: Collection[str] | None = None) -> DataFrame:
-        """A committed table, or only the given parts of it."""
-        return self.scan(self._snapshot(name), labels)
+        """The folders that hold a table's rows and changes now."""
+        return [f"{self.root}/{folder}" for folder in _all_folders(self.snapshot(name))]
+
+    def superseded(self, name: str | None = None) -> list[str]:
+        """The folders of earlier or unfinished writes that nothing uses, of one table or of the whole warehouse."""
+        used = {folder for table in self._tables.values() for folder in _all_folders(table)}
+
+        def unused(folder: str) -> list[str]:
+            if any(other.startswith(f"{folder}/") for other in used):
+                return sorted({f"{folder}/{half}" for half in self._folder.children(folder) if "=" in half} - used)
+            return [] if folder in used else [folder]
+
+        names = [name] if name else [child for child in self._folder.children("") if not child.startswith("_")]
+        writes = [
+            f"{parent}/{write}"
+            for parent in (*names, *(f"{REPLACED}/{table}" for table in names))
+            for write in self._folder.children(parent)
+            if re.fullmatch(r"[0-9a-f]{32}", write)
+        ]
+        return [f"{self.root}/{folder}" for write in writes for folder in unused(write)]
+
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """A committed table. See `scan` for `among`."""
+        return self.scan(self.snapshot(name), among)
+
+    def read_like(self, name: str, like: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """As `read`, but a table that was never written is empty, with the columns of `like`."""
+        return self.scan(self._tables.get(name) or Snapshot(name, like.schema), among)
 
     def create_views(self) -> None:
         """Make every table, as it is now, available to `spark.sql` under its name."""
         for name in self._tables:
             self.read(name).createOrReplaceTempView(name)
 
-    def read_like(self, name: str, like: DataFrame, labels: Collection[str] | None = None) -> DataFrame:
-        """As `read`, but a table that was never written is empty, with the columns of `like`."""
-        return self.scan(self._tables.get(name) or Snapshot(name, like.schema, ()), labels)
-
-    def scan(self, snapshot: Snapshot, labels: Collection[str] | None = None) -> DataFrame:
-        """The rows of a snapshot, committed or not."""
-        folders = [folder for folder in snapshot.folders if labels is None or _label(folder) in labels]
-        if not folders:
-            return no_rows(self.spark, snapshot.schema)
-        return self.spark.read.schema(snapshot.schema).parquet(*(f"{self.root}/{path}" for path in folders))
-
-    def stage(self, name: str, frame: DataFrame, parts: Parts | None = None) -> Snapshot:
+    def scan(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
+        """The rows of a snapshot, committed or not.
+
+        `among` holds the values of some key columns that the caller will join on. Rows with others may be left out.
+        """
+        rows = self._files(snapshot.schema, snapshot.folders, among)
+        if not snapshot.changes:
+            return rows
+        columns = [named(name) for name in snapshot.schema.names]
+        changes = self._files(_change_schema(snapshot), snapshot.changes, among)
+        latest = last_per_key(changes, snapshot.key, [VERSION]) if snapshot.changes[1:] else changes
+        standing = rows.join(changes.select(*snapshot.key), list(snapshot.key), "left_anti")
+        return standing.select(columns).union(latest.where(~F.col(REMOVED)).select(columns))
+
+    def stage(self, name: str, frame: DataFrame) -> Snapshot:
         """Write `frame` as the whole future content of a table."""
-        folder = f"{name}/{uuid.uuid4().hex}"
-        if parts is None:
-            frame.write.parquet(f"{self.root}/{folder}")
-            return Snapshot(name, frame.schema, (folder,))
-        labelled = frame.select(*map(named, frame.columns), parts.label())
-        labelled.write.partitionBy(parts.name).parquet(f"{self.root}/{folder}")
-        written = [child for child in self._folder.children(folder) if child.startswith(f"{parts.name}=")]
-        return Snapshot(name, frame.schema, tuple(f"{folder}/{child}" for child in written))
-
-    def stage_append(self, name: str, frame: DataFrame, parts: Parts | None = None) -> Snapshot:
-        """Write `frame` as further rows of a table."""
-        return self.stage_parts(name, frame, parts, replacing=())
-
-    def stage_parts(
-        self, name: str, frame: DataFrame, parts: Parts | None, replacing: Collection[str]
-    ) -> Snapshot:
-        """Write `frame` in place of the parts in `replacing`. All other files stay as they are."""
-        kept = tuple(folder for folder in self._folders(name) if _label(folder) not in replacing)
-        if kept and _types(frame.schema) != _types(self._tables[name].schema):
-            raise WriteError(f"the new rows do not have the columns of table {name}")
-        added = self.stage(name, frame, parts)
-        return replace(added, folders=kept + added.folders)
+        return Snapshot(name, frame.schema, (self._write(name, frame),))
 
     def stage_all(self, frames: Mapping[str, DataFrame]) -> list[Snapshot]:
         """Stage several whole tables at the same time."""
         return side_by_side(self.spark, lambda name: self.stage(name, frames[name]), frames)
 
-    def commit(self, *snapshots: Snapshot) -> None:
-        """Make the snapshots current, all in one step."""
+    def stage_split(self, frame: DataFrame, condition: Column, if_true: str, if_false: str) -> list[Snapshot]:
+        """Divide rows between two tables in one pass, by a condition that is never null."""
+        folder = self._write(if_true, frame.withColumn("_half", condition), "_half")
+        halves = {if_true: f"{folder}/_half=true", if_false: f"{folder}/_half=false"}
+        return [Snapshot(name, frame.schema, (half,) * self._folder.exists(half)) for name, half in halves.items()]
+
+    def stage_append(self, name: str, frame: DataFrame) -> Snapshot:
+        """Write `frame` as further rows of a table."""
+        table = self._tables.get(name) or Snapshot(name, frame.schema)
+        if _types(frame.schema) != _types(table.schema):
+            raise WriteError(f"the new rows do not have the columns of table {name}")
+        kept, crowded = self._split_off_newest((*table.folders, self._write(name, frame)))
+        merged = (self._write(name, self._files(table.schema, crowded)),) if crowded else ()
+        return replace(table, folders=kept + merged)
+
+    def stage_changes(
+        self, name: str, key: Sequence[str], rows: DataFrame, removed: DataFrame | None = None
+    ) -> Snapshot:
+        """Let `rows` replace or join a table's rows, and take out those with the keys in `removed`.
+
+        No key may be null or occur twice in the two frames. Columns of the table that `rows` lacks become null.
+        """
+        if name not in self._tables:
+            return self.stage(name, rows)
+        table = replace(self._tables[name], key=tuple(key))
+        schema = _change_schema(table)
+
+        def marked(frame: DataFrame, is_removed: bool) -> DataFrame:
+            return in_schema(frame.withColumns({VERSION: F.lit(self._number), REMOVED: F.lit(is_removed)}), schema)
+
+        news = marked(rows, False) if removed is None else marked(rows, False).union(marked(removed.select(*key), True))
+        kept, crowded = self._split_off_newest((*table.changes, self._write(name, news)))
+        table = replace(table, changes=kept + crowded)
+        if not crowded:
+            return table
+        if sum(self._sizes(table.changes)) >= COMPACTION_SHARE * sum(self._sizes(table.folders)):
+            return self.stage(name, self.scan(table))
+        merged = self._write(name, last_per_key(self._files(schema, crowded), key, [VERSION]))
+        return replace(table, changes=(*kept, merged))
+
+    def commit(self, *snapshots: Snapshot, drop: Collection[str] = ()) -> None:
+        """Make the snapshots current and forget the tables in `drop`, all in one step."""
         changed = {snapshot.name: snapshot for snapshot in snapshots}
-        while not self._write_manifest(self._number + 1, self._tables | changed):
-            theirs = self._read_manifest(self._number + 1)
-            clashes = [name for name in changed if name in theirs and theirs[name].folders != self._folders(name)]
-            if clashes:
+
+        def outcome() -> dict[str, Snapshot]:
+            return {name: table for name, table in self._tables.items() if name not in drop} | changed
+
+        while not self._write_manifest(self._number + 1, outcome()):
+            ours, theirs = self._tables, self._read_manifest(self._number + 1)
+            if clashes := [name for name in changed if _all_folders(theirs.get(name)) != _all_folders(ours.get(name))]:
                 raise WriteError(f"another job has changed {', '.join(clashes)}; run this one again")
             self._number, self._tables = self._number + 1, theirs
-        self._number, self._tables = self._number + 1, self._tables | changed
+        self._number, self._tables = self._number + 1, outcome()
         log.info("stored %s in %s", ", ".join(changed), self.root)
 
-    def replace(self, name: str, frame: DataFrame, parts: Parts | None = None) -> DataFrame:
+    def replace(self, name: str, frame: DataFrame) -> DataFrame:
         """Create or replace one table, and return it as stored."""
-        self.commit(self.stage(name, frame, parts))
+        self.commit(self.stage(name, frame))
         return self.read(name)
 
     def replace_all(self, frames: Mapping[str, DataFrame]) -> None:
@@ -164,29 +202,40 @@ class Warehouse:
         self.commit(*self.stage_all(frames))
 
     def compact(self, name: str) -> None:
-        """Gather a table that many appends have scattered into one folder, or one per part."""
-        part_names = re.findall(r"/(\w+)=", " ".join(self._folders(name)))
-        label = F.regexp_extract("_metadata.file_path", r"=([^/=]*)/[^/]*$", 1)
-        self.replace(name, self.read(name), Parts(part_names[0], label) if part_names else None)
+        """Rewrite a table as one folder of plain rows now, instead of waiting until that is due."""
+        self.replace(name, self.read(name))
 
-    def _snapshot(self, name: str) -> Snapshot:
-        if name not in self._tables:
-            raise SourceError(f"there is no table {name} in {self.root}")
-        return self._tables[name]
+    def _write(self, name: str, frame: DataFrame, *partition_by: str) -> str:
+        folder = f"{name}/{uuid.uuid4().hex}"
+        frame.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        return folder
 
-    def _folders(self, name: str) -> tuple[str, ...]:
-        return self._tables[name].folders if name in self._tables else ()
+    def _files(self, schema: StructType, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return rows if among is None else narrowed_to(rows, among, *among.columns)
+
+    def _sizes(self, folders: Sequence[str]) -> list[int]:
+        return [self._folder.size(folder) for folder in folders]
+
+    def _split_off_newest(self, folders: tuple[str, ...]) -> tuple[tuple[str, ...], tuple[str, ...]]:
+        """The folders to keep and those to merge. A large one is merged only once the newer ones have caught up."""
+        if len(folders) <= MOST_FOLDERS:
+            return folders, ()
+        sizes, kept = self._sizes(folders), len(folders) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        return folders[:kept], folders[kept:]
 
     def _read_manifest(self, number: int) -> dict[str, Snapshot]:
         entries = json.loads(self._folder.read_text(_manifest(number))) if number else {}
-        return {
-            name: Snapshot(name, StructType.fromJson(entry["schema"]), tuple(entry["folders"]))
-            for name, entry in entries.items()
-        }
+        return {name: _snapshot(name, **entry) for name, entry in entries.items()}
 
     def _write_manifest(self, number: int, tables: Mapping[str, Snapshot]) -> bool:
         entries = {
-            name: {"schema": table.schema.jsonValue(), "folders": table.folders} for name, table in tables.items()
+            name: dict(schema=table.schema.jsonValue(), folders=table.folders, changes=table.changes, key=table.key)
+            for name, table in tables.items()
         }
         name = _manifest(number)
         return not self._folder.exists(name) and self._folder.create_text(name, json.dumps(entries))
@@ -196,8 +245,16 @@ def _manifest(number: int) -> str:
     return f"{MANIFESTS}/{number:08d}.json"
 
 
-def _label(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _snapshot(name: str, schema: dict, **lists: list[str]) -> Snapshot:
+    return Snapshot(name, StructType.fromJson(schema), **{field: tuple(items) for field, items in lists.items()})
+
+
+def _all_folders(table: Snapshot | None) -> tuple[str, ...]:
+    return table.folders + table.changes if table else ()
+
+
+def _change_schema(table: Snapshot) -> StructType:
+    return StructType([*table.schema, *StructType.fromDDL(f"{VERSION} bigint, {REMOVED} boolean")])
 
 
 def _types(schema: StructType) -> dict[str, str]:

@@ -117,3 +117,18 @@ PRODUCTS = Table(
 
 DIMENSIONS = (DATES, USERS, CARDS, STORES, PRODUCTS)
 TABLES = (ORDERS, *DIMENSIONS)
+
+
+def quarantine_of(name: str) -> str:
+    """The table of the rows that would break a key of table `name`, each with its `reason`."""
+    return f"{name}_quarantine"
+
+
+def delivered_to(name: str) -> str:
+    """The table of the delivered records that decide rows of table `name`."""
+    return f"{name}_delivered"
+
+
+def inserted_into(name: str) -> str:
+    """The table of the keys that deliveries have added to table `name`."""
+    return f"{name}_inserted"
