@@ -78,7 +78,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], share: float | None = None) -
     and a key that it misses is still joined in full.
     """
     counts = (
-        rows.sample(SAMPLE_SHARE, seed=0)
+        rows.sample(fraction=SAMPLE_SHARE, seed=0)
         .select(stack_columns({key: F.col(key) for key in keys}, "key", "value"))
         .groupingSets([["key", "value"], ["key"]], "key", "value")
         .agg(F.grouping("value").alias("is_total"), F.count("*").alias("row_count"))
