@@ -37,9 +37,14 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of numbers that are not negative. In their narrowest type, small ones are sorted by radix."""
+    return np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+
+
 def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct number, none of them negative, with its positions."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    order = sort_order(keys)
     return ((int(keys[order[first]]), order[first:end]) for first, end in pairwise(run_offsets(keys[order]).tolist()))
 
 

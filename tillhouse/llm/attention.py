@@ -9,13 +9,14 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from tillhouse.llm.arrays import groups, offsets_of, ranges, run_offsets, segment_sums
+from tillhouse.llm.arrays import offsets_of, ranges, run_offsets, segment_sums, sort_order
 
 # Attention runs on few enough windows to stay in the processor's cache, and the softmax on enough to repeat ids.
-WINDOWS_AT_ONCE, WINDOWS_PER_SOFTMAX = 2**8, 2**15
+WINDOWS_AT_ONCE, WINDOWS_PER_SOFTMAX = 2**9, 2**14
 # Logits are held within this bound, so that their exponentials are finite and positive in single precision.
 LARGEST_LOGIT = 30.0
 
@@ -71,14 +72,23 @@ class CodeTree:
 
     def losses(self, node_weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The negative log probability of each target. All uses of an id share one product with its path."""
-        losses = np.empty(len(targets))
-        for target, rows in groups(targets):
-            path = slice(self.offsets[target], self.offsets[target + 1])
-            logits = node_weights.take(self.nodes[path], axis=0) @ hidden.take(rows, axis=0).T
-            logits += self.log_odds.take(self.nodes[path, None])
-            losses[rows] = np.add.reduce(np.log(1 + _exp(-self.turns[path, None] * logits)))
+        order = sort_order(targets)
+        rows = run_offsets(targets[order])
+        steps, depths = self.paths(targets[order[rows[:-1]]])
+        nodes = self.nodes.take(steps)
+        weights = np.column_stack([node_weights.take(nodes, axis=0), self.log_odds[nodes]]) * -self.turns[steps, None]
+        inputs = np.column_stack([hidden.take(order, axis=0), np.ones(len(order), hidden.dtype)])
+        bounds = zip(pairwise(rows.tolist()), pairwise(offsets_of(depths).tolist()))
+        logits = np.concatenate([inputs[a:b].dot(weights[c:d].T) for (a, b), (c, d) in bounds], axis=None)
+        losses, starts = np.empty(len(targets)), offsets_of(np.repeat(depths, np.diff(rows)))[:-1]
+        losses[order] = np.add.reduceat(np.log(1 + _exp(logits)), starts)
         return losses
 
+    def paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all steps on the paths of some ids, and the length of each path."""
+        depths = self.offsets[ids + 1] - self.offsets[ids]
+        return ranges(self.offsets[ids], depths), depths
+
 
 @dataclass(frozen=True, eq=False)
 class AttentionModel:
@@ -162,14 +172,13 @@ class Pass:
     def gradients(self, counted: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """For each table, the rows that the summed loss of the counted targets depends on, and its gradient there."""
         tree = self.tree
-        depths = tree.offsets[self.targets + 1] - tree.offsets[self.targets]
-        steps, paths = ranges(tree.offsets[self.targets], depths), offsets_of(depths)
+        steps, depths = tree.paths(self.targets)
         nodes, turns = tree.nodes.take(steps), tree.turns.take(steps)
         node_weights, node_inputs = self.tables["nodes"].take(nodes, axis=0), np.repeat(self.hidden, depths, axis=0)
         logits = np.einsum("nd,nd->n", node_weights, node_inputs) + tree.log_odds.take(nodes)
 
         at_logits = -turns * np.repeat(counted, depths) / (1 + _exp(turns * logits))
-        at_hidden = np.add.reduceat(at_logits[:, None] * node_weights, paths[:-1]) * (self.hidden > 0)
+        at_hidden = np.add.reduceat(at_logits[:, None] * node_weights, offsets_of(depths)[:-1]) * (self.hidden > 0)
         at_mixed = (at_hidden @ self.tables["value"].T).reshape(self.queries.shape)
         at_attention = at_mixed @ self.context.transpose(0, 2, 1)
         at_scores = self.attention * (at_attention - np.einsum("wqk,wqk->wq", at_attention, self.attention)[..., None])
@@ -205,10 +214,12 @@ def _batches(values: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.maximum(np.minimum(logits, LARGEST_LOGIT), -LARGEST_LOGIT))
+    """The exponentials, in place."""
+    np.maximum(np.minimum(logits, LARGEST_LOGIT, out=logits), -LARGEST_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")
+    order = sort_order(rows)
     starts = run_offsets(rows[order])[:-1]
     return rows[order[starts]], np.add.reduceat(values.take(order, axis=0), starts)
