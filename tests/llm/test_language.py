@@ -9,7 +9,11 @@ from tillhouse.llm.language import best_spans, train_identifier
 
 LABELLED = "text string, lang string"
 # The syllables of three made-up languages.
-SYLLABLES = {"north": ("sk", "ø", "rd", "ve", "ta"), "south": ("ci", "ón", "la", "zo", "ta"), "east": ("жи", "ло", "ва")}
+SYLLABLES = {
+    "north": ("sk", "ø", "rd", "ve", "ta"),
+    "south": ("ci", "ón", "la", "zo", "ta"),
+    "east": ("жи", "ло", "ва"),
+}
 
 
 def speak(language, words, seed=99):

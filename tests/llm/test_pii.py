@@ -7,7 +7,8 @@ from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, TEXTS, kept_clashing_columns, numbered, prose, with_clashing_columns
 from tillhouse.llm.pii import Bootstrapping, find_personal_data, redact_personal_data
 
-FRAGMENTS = [*" .-+@()_é😀\n", "a", "b.c", "x@y.z", "1", "25", "256.", "007.", "1.2.3.4", "+44 20", "4111 1111 1111 1111"]
+FRAGMENTS = [*" .-+@()_é😀\n", "a", "b.c", "x@y.z", "1", "25", "256.", "007.", "1.2.3.4"]
+FRAGMENTS += ["+44 20", "4111 1111 1111 1111"]
 
 
 def passes_luhn(digits):

@@ -14,7 +14,6 @@ one, so boilerplate in any number of documents adds at most one short excerpt pe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
