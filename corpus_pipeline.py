@@ -4,6 +4,9 @@
 
 The data folder holds `documents.parquet` and `labels.parquet`. Each stage gets all that the one before it kept,
 from a Parquet copy in the shared folder, so a lost executor repeats part of one stage only.
+
+Every stage reads whole texts, gives no rows for no rows, and, but for the last, passes other columns on as they are.
+A null text is treated as an empty one and stays null.
 """
 
 from __future__ import annotations
@@ -20,28 +23,37 @@ from tillhouse.session import build_session, materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, trained on the folder's labels, takes for good."""
+    """Keep the documents that a classifier, trained on the folder's labels, takes for good.
+
+    Equal texts share their fate. Without any label, and on a tie, a document stays.
+    """
     classifier = train_classifier(docs, read_corpus_table(spark, data_dir, "labels"))
     return docs.where(classifier.score("text") >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints of three-word shingles are within three bits."""
+    """Keep the first document of each group whose fingerprints of three-word shingles are within three bits.
+
+    Empty texts are one group. Rows with the same `doc_id` stay or go together, and rows without one stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut from each text the passages of 50 bytes or more that an earlier document has."""
+    """Cut from each text the passages of 50 bytes or more that an earlier document has.
+
+    No row goes. Rows with the same `doc_id` take nothing from each other, and one without it is the latest.
+    """
     return _recounted(repeats.remove_repeats(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace addresses, numbers and discovered identifiers by the name of their kind."""
+    """Replace addresses, numbers and discovered identifiers by the name of their kind. No row goes."""
     return _recounted(pii.redact_personal_data(docs))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts and give each sequence its length bucket and batch."""
+    """Encode the texts and give each sequence its length bucket and batch. An empty text is in no batch."""
     return packing.pack_texts(docs)
 
 
