@@ -86,7 +86,8 @@ def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, how):
 def test_a_key_that_fills_a_tiny_file_millions_of_times_is_broadcast_once(spark):
     rows = materialize(spark.range(3_000_000, numPartitions=1).select(F.lit(7).cast("bigint").alias("key")))
     narrowed = narrowed_to(spark.range(3_000_000).toDF("key"), rows, "key")
-    assert re.search(r"BroadcastExchange \(\d+\)\s+\+- HashAggregate", plan_of(narrowed)) and rows_of(narrowed) == [(7,)]
+    assert re.search(r"BroadcastExchange \(\d+\)\s+\+- HashAggregate", plan_of(narrowed))
+    assert rows_of(narrowed) == [(7,)]
 
 
 def test_an_order_in_spans_equals_one_long_order(as_at_scale):

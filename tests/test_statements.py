@@ -16,6 +16,16 @@ SORTED_JOBS = {report.name for report in REPORTS} | {"price_list", "largest_sale
 DOES_NOT_SCALE = re.compile("CartesianProduct|Broadcast|EvalPython|InPandas|InArrow")
 
 
+def gathers_a_table_in_one_window(node, below_window=False):
+    """Whether a window without partitions sees stored rows that no aggregate or limit has reduced."""
+    name, children = node.nodeName(), node.children()
+    if name == "LogicalRelation":
+        return below_window
+    below_window = below_window and name not in ("Aggregate", "GlobalLimit")
+    below_window = below_window or name == "Window" and node.partitionSpec().isEmpty()
+    return any(gathers_a_table_in_one_window(children.apply(n), below_window) for n in range(children.size()))
+
+
 def check_package(spark, package, data_dir, check_plan=lambda frame: None):
     def check(job):
         result = job(spark, data_dir)
@@ -33,7 +43,9 @@ def test_on_the_given_tables(spark, small_dir, package):
 @pytest.mark.parametrize("package", JOBS)
 def test_on_awkward_tables_planned_as_at_scale(as_at_scale, with_clock_changes, awkward_dir, package, monkeypatch):
     def check_plan(frame):
-        assert not DOES_NOT_SCALE.findall(plan_of(frame))
+        plan = plan_of(frame)
+        assert not DOES_NOT_SCALE.findall(plan)
+        assert "Window" not in plan or not gathers_a_table_in_one_window(frame._jdf.queryExecution().optimizedPlan())
 
     def checked_write(writer, path, write=DataFrameWriter.parquet):
         check_plan(writer._df)

@@ -12,6 +12,9 @@ from tillhouse.plans.incremental.erasure import erase_lapsed_customers
 from tillhouse.plans.incremental.orders import merge_order_feed
 from tillhouse.plans.incremental.update import update_warehouse
 from tillhouse.plans.reports.business import top_year_months
+from tillhouse.streaming.lines import stream_load_orders
+from tillhouse.streaming.runner import prepared
+from tillhouse.streaming.timing import stream_time_between_sales
 from tillhouse.warehouse.store import Warehouse
 
 GONE, ACTIVE, NEVER_BOUGHT = map(make_uuid, (10, 11, 12))
@@ -26,7 +29,8 @@ def line(number, units, sale=1, **columns):
 
 def test_reports_see_deliveries_and_a_rebuilt_star_takes_them_again(spark, tmp_path):
     lines = [line(0, 1), line(1, 10), line(2, 100, product_code="NEW"), line(3, 1000)]
-    changes = [("amend", line(0, 2)), ("cancel", line(1, 0)), ("amend", line(3, 1, store_code="?")), ("new", line(4, 4))]
+    changes = [("amend", line(0, 2)), ("cancel", line(1, 0)), ("amend", line(3, 1, store_code="?"))]
+    changes.append(("new", line(4, 4)))
     arrival = {"received_at": datetime(2023, 1, 1), "modified_at": datetime(2023, 1, 1)}
     catalogue = "product_code,product_price,category\nNEW,£3,diy\nP,£2,diy\n"
     deliveries = {
@@ -55,6 +59,38 @@ def test_reports_see_deliveries_and_a_rebuilt_star_takes_them_again(spark, tmp_p
     assert rows_of(warehouse.read("orders_table_quarantine").select("reason")) == [("unknown store_code",)]
 
 
+def new_message(number, **columns):
+    return line(number, 5, **columns) | {"kind": "new", "message_id": number, "received_at": datetime(2023, 1, 1)}
+
+
+def test_reports_see_streamed_lines_whose_references_are_known(spark, tmp_path):
+    feed, root = [new_message(1), new_message(2, store_code="?")], f"{tmp_path}/out"
+    data_dir = write_tables(
+        tmp_path / "in", legacy_orders=[line(0, 1)], product_details=PRODUCTS, date_details=DATES, order_feed=feed * 2
+    )
+    build_warehouse(spark, data_dir, root)
+    assert stream_load_orders(spark, data_dir, root).count() == 2
+    assert rows_of(top_year_months(spark, root)) == [(1 + 5, 2016, 1)]
+    assert Warehouse(spark, root).read("orders_table_quarantine").first().row_index == 2
+
+
+def test_a_late_line_can_move_the_last_sale_behind_another(spark, tmp_path):
+    for file, lines in enumerate([[(0, 9), (1, 11), (2, 12)], [(2, 10)]]):
+        times = [(sale, datetime(2023, 1, 1, hour)) for sale, hour in lines]
+        feed = [new_message(at.hour, sale=sale, store_code="S", sold_at=at) for sale, at in times]
+        write_table(tmp_path / "order_feed.parquet" / f"{file}.parquet", "order_feed", feed)
+        pace = stream_time_between_sales(spark, str(tmp_path), f"{tmp_path}/out")
+    assert pace.collect() == [("S", 3, datetime(2023, 1, 1, 9), datetime(2023, 1, 1, 11), 3600)]
+
+
+def test_a_dimension_is_prepared_again_only_when_its_files_change(spark, tmp_path):
+    codes = prepared(spark, write_tables(tmp_path, product_details=PRODUCTS), lambda star: star.products())
+    assert codes() is codes()
+    more = [PRODUCTS[0] | {"product_code": "Q"}]
+    write_table(tmp_path / "product_details.parquet" / "more.parquet", "product_details", more)
+    assert rows_of(codes()) == [("P",), ("Q",)]
+
+
 def test_erased_customers_are_in_no_current_file_and_sales_stay(spark, tmp_path):
     lines = [
         line(0, 1, sale=0, user_uuid=GONE, card_number=11111111),
@@ -63,12 +99,12 @@ def test_erased_customers_are_in_no_current_file_and_sales_stay(spark, tmp_path)
         line(3, 8, user_uuid=GONE, store_code="?"),
         line(4, 8, card_number=11111111, store_code="?"),
     ]
-    people = [GONE, GONE, ACTIVE, NEVER_BOUGHT]
+    people, cards = [GONE, GONE, ACTIVE, NEVER_BOUGHT], ["11111111", "?11111111", "22222222"]
     data_dir = write_tables(
         tmp_path / "in",
         legacy_orders=lines,
         legacy_users=[{"row_index": n, "user_uuid": user, "join_date": "2012-01-01"} for n, user in enumerate(people)],
-        card_details=[{"card_number": card, "card_provider": "Maestro"} for card in ("11111111", "?11111111", "22222222")],
+        card_details=[{"card_number": card, "card_provider": "Maestro"} for card in cards],
         product_details=PRODUCTS,
         date_details=DATES,
     )

@@ -77,14 +77,13 @@ def stage_dates(warehouse: Warehouse, data_dir: str, name: str) -> list[Snapshot
 
 def stage_lines(warehouse: Warehouse, data_dir: str, name: str) -> list[Snapshot]:
     """The order feed inserts, replaces and removes lines, whatever they refer to."""
-    decisions = decide_lines(warehouse, data_dir, name)
+    decisions = decide_lines(read_table(warehouse.spark, data_dir, "order_feed"), warehouse, name)
     supplied, cancelled = ORDERS.load(decisions.made.where(stands())), decisions.made.where(~stands())
     return [warehouse.stage_changes(name, ["row_index"], supplied, cancelled), decisions.snapshot]
 
 
-def decide_lines(warehouse: Warehouse, data_dir: str, name: str) -> Decisions:
+def decide_lines(feed: DataFrame, warehouse: Warehouse, name: str) -> Decisions:
     """The messages that are news to table `name`. Nothing that identifies a customer or a card is remembered."""
-    feed = read_table(warehouse.spark, data_dir, "order_feed")
     return decide(feed, warehouse, delivered_to(name), remember=["row_index", "kind", *ARRIVAL])
 
 

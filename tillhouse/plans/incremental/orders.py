@@ -11,6 +11,7 @@ from tillhouse.plans.incremental.changes import decide_lines
 from tillhouse.plans.incremental.decisions import stands
 from tillhouse.plans.incremental.update import update_table
 from tillhouse.session import materialize
+from tillhouse.sources.landed import read_table
 from tillhouse.warehouse.star import Star, line_amount
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.tables import ORDERS, delivered_to, quarantine_of
@@ -44,7 +45,7 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str |
     if MONTHS not in warehouse:
         _store_export(Star.of_export(spark, data_dir), warehouse)
 
-    made, _, decisions = decide_lines(warehouse, data_dir, ENTRIES)
+    made, _, decisions = decide_lines(read_table(spark, data_dir, "order_feed"), warehouse, ENTRIES)
     supplied, changed = ORDERS.rules.read(made.where(stands())), made.select("row_index")
     entered = materialize(_entries(lookup(supplied, warehouse.read(PRICES), "product_code", spread_by="row_index")))
     withdrawn = warehouse.read(ENTRIES, changed).join(changed, "row_index", "left_semi")

@@ -7,7 +7,8 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import in_schema, union_all
+from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.rows import in_schema, no_rows, union_all
 from tillhouse.plans.building.audit import audit_tables
 from tillhouse.plans.building.build import published_warehouse, with_reasons
 from tillhouse.plans.building.conform import with_widths
@@ -15,6 +16,7 @@ from tillhouse.plans.building.run import store_reports
 from tillhouse.plans.incremental import changes
 from tillhouse.plans.incremental.decisions import stands
 from tillhouse.session import materialize, side_by_side
+from tillhouse.sources.landed import read_table
 from tillhouse.warehouse.star import Star, is_published, line_amount
 from tillhouse.warehouse.store import Snapshot, Warehouse
 from tillhouse.warehouse.tables import CARDS, DATES, DIMENSIONS, ORDERS, PRODUCTS, STORES, TABLES, Table, quarantine_of
@@ -74,31 +76,37 @@ def update_star(warehouse: Warehouse, data_dir: str, tables: Collection[Table])
     def measure(table: Table) -> None:
         staged[table.name] = with_widths(table, staged[table.name], warehouse)
 
-    side_by_side(spark, stage, [table for table in tables if table is not ORDERS])
-    lines = _stage_checked_lines(warehouse, data_dir if ORDERS in tables else None, updated(DIMENSIONS))
+    changing = [table for table in DIMENSIONS if table in tables]
+    side_by_side(spark, stage, changing)
+    feed = read_table(spark, data_dir, "order_feed") if ORDERS in tables else None
+    lines = stage_checked_lines(warehouse, feed, updated(changing))
     staged.update({snapshot.name: snapshot for snapshot in lines})
     audit_tables(updated(TABLES), enforce=True)
     side_by_side(spark, measure, [table for table in TABLES if table.name in staged])
     warehouse.commit(*staged.values())
 
 
-def _stage_checked_lines(
-    warehouse: Warehouse, feed_dir: str | None, dimensions: Mapping[Table, DataFrame]
+def stage_checked_lines(
+    warehouse: Warehouse, feed: DataFrame | None, changed_dimensions: Mapping[Table, DataFrame]
 ) -> list[Snapshot]:
-    """Judge the lines that the feed supplies and those in quarantine, and write the ones whose standing changes.
+    """Judge the lines that a feed supplies, and those in quarantine if a dimension changes. Write the ones that move.
 
     Dimensions never lose a key here, so the other published lines need not be read.
     """
     quarantine, key = quarantine_of(ORDERS.name), ["row_index"]
-    candidates = warehouse.read(quarantine).withColumnRenamed("reason", "_before")
+    waiting = warehouse.read(quarantine).withColumnRenamed("reason", "_before")
+    candidates = waiting if changed_dimensions else no_rows(warehouse.spark, waiting.schema)
     cancelled, remembered = candidates.select(key).limit(0), []
-    if feed_dir:
-        made, _, decisions = changes.decide_lines(warehouse, feed_dir, ORDERS.name)
-        supplied = in_schema(ORDERS.load(made.where(stands())).withColumn("_before", F.lit("new")), candidates.schema)
+    if feed is not None:
+        made, _, decisions = changes.decide_lines(feed, warehouse, ORDERS.name)
+        supplied = in_schema(ORDERS.load(made.where(stands())).withColumn("_before", F.lit("new")), waiting.schema)
         candidates = supplied.unionByName(candidates.join(made, key, "left_anti"))
         cancelled, remembered = made.where(~stands()).select(key), [decisions]
 
-    judged = with_reasons(materialize(candidates), dimensions, "row_index")
+    candidates = materialize(candidates)
+    dimensions = {table: warehouse.read(table.name) for table in DIMENSIONS} | dict(changed_dimensions)
+    concerned = {table: narrowed_to(rows, candidates, table.key) for table, rows in dimensions.items()}
+    judged = with_reasons(candidates, concerned, "row_index")
     moved = materialize(judged.where(~F.col("reason").eqNullSafe(F.col("_before"))))
     sound, broken = moved.where(F.isnull("reason")), moved.where(F.isnotnull("reason"))
     return [

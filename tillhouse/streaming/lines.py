@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, narrowed_to
 from tillhouse.operators.rows import present
+from tillhouse.plans.incremental.update import stage_checked_lines
 from tillhouse.session import materialize
-from tillhouse.streaming.runner import CATCH_UP, Pace, follow_new_lines, prepared
-from tillhouse.warehouse.star import Star
+from tillhouse.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_deliveries,
+    follow_new_lines,
+    new_messages,
+    prepared,
+    run_stream,
+)
+from tillhouse.warehouse.cleaning import clean_orders
+from tillhouse.warehouse.star import Star, is_published
 from tillhouse.warehouse.store import Snapshot, Warehouse
 from tillhouse.warehouse.tables import CARDS, PRODUCTS, STORES, USERS
 
@@ -23,14 +33,20 @@ CHECKED_DIMENSIONS = (USERS, CARDS, STORES, PRODUCTS)
 def stream_load_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Clean new lines as they arrive and append each once to `streamed_orders`."""
+    """Clean new lines as they arrive and append each once to `streamed_orders`.
+
+    If `output_dir` holds a published star, the same commit puts each line with a row number into its fact table or,
+    until all its references are known, its quarantine.
+    """
     warehouse = Warehouse(spark, output_dir)
     name = "streamed_orders"
 
-    def append(lines: DataFrame) -> list[Snapshot]:
-        return [warehouse.stage_append(name, lines.drop("received_at", "kind", "row_index"))]
+    def append(messages: DataFrame) -> list[Snapshot]:
+        unseen, receipts = first_deliveries(messages, warehouse, name)
+        lines = warehouse.stage_append(name, clean_orders(unseen).drop("received_at", "kind", "row_index"))
+        return [receipts, lines, *(stage_checked_lines(warehouse, unseen, {}) if is_published(warehouse) else [])]
 
-    follow_new_lines(data_dir, warehouse, name, append, pace)
+    run_stream(new_messages(spark, data_dir, pace), warehouse, name, append, pace)
     return warehouse.read(name)
 
 
