@@ -6,9 +6,11 @@ every executor maps into memory. All other words are merged exactly, so the lexi
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from tillhouse.llm.arrays import as_lists, chunks, flat_lists, offsets_of, range
 from tillhouse.llm.frames import SLICE_BYTES, sliced_udf, text_of
 from tillhouse.llm.lexicon import Lexicon
 from tillhouse.llm.vocabulary import SHORT_WORD, Vocabulary, read_vocabulary
-from tillhouse.session import new_folder
+from tillhouse.session import materialize, new_folder
 from tillhouse.warehouse.folder import Folder
 
 LEXICON_WORDS = 2**16
@@ -94,7 +96,12 @@ def frequent_words(texts: DataFrame, vocabulary: Vocabulary, count: int) -> pa.A
             yield from _heaviest(tallies, count).cast(pa.schema({"word": pa.binary(), "uses": pa.int64()})).to_batches()
 
     totals = texts.mapInArrow(summarise, "word binary, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    return totals.orderBy(F.desc("uses"), "word").limit(count).toArrow()["word"].combine_chunks()
+    # A histogram gives the least frequency that fits, so no task has to merge the best words of every partition.
+    totals = materialize(totals)
+    levels = totals.groupBy("uses").count().orderBy(F.desc("uses")).take(count)
+    fitting = [uses for (uses, _), so_far in zip(levels, accumulate(words for _, words in levels)) if so_far <= count]
+    chosen = totals.where(F.col("uses") >= min(fitting, default=math.inf)).toArrow()
+    return chosen.sort_by([("uses", "descending"), ("word", "ascending")])["word"].combine_chunks()
 
 
 def compile_lexicon(vocabulary: Vocabulary, words: pa.Array) -> Lexicon:
