@@ -86,9 +86,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], share: float | None = None) -
         .take(len(keys) * (1 + MOST_HOT_KEYS))
     )
     share, hot = share or 0.5 / _partitions(rows), {key: {} for key in keys}
+    total = counts[0].row_count if counts else 0
+    # Two standard deviations above the mark, so that a small sample makes no ordinary key look hot.
+    least = max(2, share * total + 2 * math.sqrt(share * total))
     for row in counts[len(keys) :]:
-        if row.row_count >= max(2, share * counts[0].row_count):
-            hot[row.key][row.value] = row.row_count / counts[0].row_count
+        if row.row_count >= least:
+            hot[row.key][row.value] = row.row_count / total
     return hot
 
 
