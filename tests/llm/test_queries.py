@@ -42,6 +42,11 @@ def test_junk_is_less_probable_than_good_text(result, documents):
     assert per_word[documents.quality == 0].median() < per_word[documents.quality == 1].quantile(0.05)
 
 
+def test_attention_predicts_held_out_texts_better_than_word_counts(spark, medium_dir):
+    scores = queries.language_model_scores(spark, medium_dir).where("held_out").toPandas()
+    assert scores.score.sum() > scores.base_score.sum() and (scores.score > scores.base_score).mean() > 0.5
+
+
 def test_token_digests(result, documents):
     rows = result(queries.token_round_trips)
     assert list(rows.ids_sha256) == digests(np.array(ids, "<u4") for ids in expected_ids(documents.text))

@@ -1,6 +1,7 @@
 """A small causal self-attention model over subword ids, with its gradients, in NumPy.
 
-One attention layer feeds one rectified layer. The next id is predicted by a hierarchical softmax over a Huffman
+One attention layer feeds one rectified layer, whose residual path embeds the last id and, by a hash, the last two.
+That spares the attention the spelling of words. The next id is predicted by a hierarchical softmax over a Huffman
 tree (Morin and Bengio, 2005), which is exactly normalised and costs a few dot products instead of one per id.
 """
 
@@ -13,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from tillhouse.llm.arrays import offsets_of, ranges, run_offsets, segment_sums, sort_order
+from tillhouse.llm.arrays import GOLDEN, offsets_of, ranges, run_offsets, segment_sums, sort_order
 
 # Attention runs on few enough windows to stay in the processor's cache, and the softmax on enough to repeat ids.
 WINDOWS_AT_ONCE, WINDOWS_PER_SOFTMAX = 2**9, 2**14
@@ -23,16 +24,20 @@ LARGEST_LOGIT = 30.0
 
 @dataclass(frozen=True)
 class Architecture:
-    """Windows of `window` ids advance by `stride`, so each id is predicted from more than `window - stride` ids."""
+    """Windows of `window` ids advance by `stride`, so each id is predicted from more than `window - stride` ids.
+
+    Pairs of successive ids share `2**pair_bits` embeddings.
+    """
 
     window: int = 16
     stride: int = 8
     attention_width: int = 8
     hidden_width: int = 32
+    pair_bits: int = 15
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window:
-            raise ValueError("the stride must be between 1 and the window")
+        if not 0 < self.stride < self.window:
+            raise ValueError("the stride must be at least 1, and less than the window so that windows overlap")
 
     @property
     def lead(self) -> int:
@@ -71,17 +76,18 @@ class CodeTree:
         return cls(offsets_of(np.bincount(ids)), nodes[order], turns[order], np.array(log_odds, np.float32))
 
     def losses(self, node_weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The negative log probability of each target. All uses of an id share one product with its path."""
+        """Each target's negative log probability, given its row of `hidden`. All uses of an id share one product."""
         order = sort_order(targets)
         rows = run_offsets(targets[order])
         steps, depths = self.paths(targets[order[rows[:-1]]])
-        nodes = self.nodes.take(steps)
-        weights = np.column_stack([node_weights.take(nodes, axis=0), self.log_odds[nodes]]) * -self.turns[steps, None]
-        inputs = np.column_stack([hidden.take(order, axis=0), np.ones(len(order), hidden.dtype)])
+        weights = node_weights.take(self.nodes.take(steps), axis=0)
+        weights *= -self.turns[steps, None]
         bounds = zip(pairwise(rows.tolist()), pairwise(offsets_of(depths).tolist()))
-        logits = np.concatenate([inputs[a:b].dot(weights[c:d].T) for (a, b), (c, d) in bounds], axis=None)
+        logits = [hidden.take(order[a:b], axis=0).dot(weights[c:d].T) for (a, b), (c, d) in bounds]
+        odds = _exp(np.concatenate(logits, axis=None))
+        odds += 1
         losses, starts = np.empty(len(targets)), offsets_of(np.repeat(depths, np.diff(rows)))[:-1]
-        losses[order] = np.add.reduceat(np.log(1 + _exp(logits)), starts)
+        losses[order] = np.add.reduceat(np.log(odds, out=odds), starts)
         return losses
 
     def paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,8 +111,9 @@ class AttentionModel:
         weights = np.zeros(sum(map(math.prod, shapes.values())), np.float32)
         model = cls(architecture, CodeTree.from_counts(counts), weights)
         random, tables = np.random.default_rng(seed), model.tables()
-        for name, scale in {"context": 0.5, "own": 0.5, "query": 0.05, "value": 0.25}.items():
+        for name, scale in {"context": 0.1, "own": 0.05, "query": 0.05, "value": 0.1}.items():
             tables[name][:] = random.normal(0, scale, shapes[name])
+        tables["nodes"][:, -1] = model.tree.log_odds
         return model
 
     @property
@@ -130,9 +137,11 @@ class AttentionModel:
         starts = np.repeat(places[:-1], window_counts) + shape.stride * ranges(0, window_counts)
 
         windows, tables = np.lib.stride_tricks.sliding_window_view(stream, shape.window + 1), self.tables()
-        losses = []
+        hidden = np.empty((WINDOWS_PER_SOFTMAX * shape.stride, shape.hidden_width), self.weights.dtype)
+        slots, losses = _batches(hidden, WINDOWS_AT_ONCE * shape.stride), []
         for part in _batches(starts, WINDOWS_PER_SOFTMAX):
-            hidden = np.vstack([Pass(self, tables, windows[batch]).hidden for batch in _batches(part, WINDOWS_AT_ONCE)])
+            for batch, slot in zip(_batches(part, WINDOWS_AT_ONCE), slots):
+                slot[: len(batch) * shape.stride] = Pass(self, tables, windows[batch]).hidden
             losses.append(self.tree.losses(tables["nodes"], hidden, windows[part, -shape.stride :].ravel()))
         targets = ranges(offsets_of(window_counts * shape.stride)[:-1], lengths + 1)
         return -segment_sums(np.concatenate(losses)[targets], offsets_of(lengths + 1))
@@ -152,22 +161,31 @@ class AttentionModel:
 
 
 class Pass:
-    """The forward pass over a batch of windows, up to the `hidden` layer. It keeps what the backward pass needs."""
+    """The forward pass over a batch of windows, up to the `hidden` layer. It keeps what the backward pass needs.
+
+    The last hidden unit is always 1, which makes the last weight of each node of the tree its bias.
+    """
 
     def __init__(self, model: AttentionModel, tables: dict[str, np.ndarray], windows: np.ndarray) -> None:
         stride = model.architecture.stride
         self.tree, self.tables, self.inputs = model.tree, tables, windows[:, :-1]
         self.asking, self.targets = self.inputs[:, -stride:].ravel(), windows[:, -stride:].ravel()
+        self.pairs = pair_rows(self.inputs[:, -stride - 1 : -1].ravel(), self.asking, model.architecture.pair_bits)
         self.distances = np.arange(windows.shape[1] - 1)[-stride:, None] - np.arange(windows.shape[1] - 1)
         causal_mask = np.where(self.distances >= 0, np.exp(tables["distance"][self.distances, 0]), 0)
 
         self.context = tables["context"].take(self.inputs, axis=0)
         self.askers = tables["context"].take(self.asking, axis=0)
         self.queries = (self.askers @ tables["query"]).reshape(len(windows), stride, -1)
-        self.attention = _exp(self.queries @ self.context.transpose(0, 2, 1)) * causal_mask
+        self.attention = _exp(self.queries @ self.context.transpose(0, 2, 1))
+        self.attention *= causal_mask
         self.attention /= np.einsum("wqk->wq", self.attention)[..., None]
         self.mixed = (self.attention @ self.context).reshape(len(self.asking), -1)
-        self.hidden = np.maximum(tables["own"].take(self.asking, axis=0) + self.mixed @ tables["value"], 0)
+        self.hidden = self.mixed @ tables["value"]
+        self.hidden += tables["own"].take(self.asking, axis=0)
+        self.hidden += tables["pair"].take(self.pairs, axis=0)
+        self.hidden.clip(0, np.inf, out=self.hidden)
+        self.hidden[:, -1] = 1
 
     def gradients(self, counted: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """For each table, the rows that the summed loss of the counted targets depends on, and its gradient there."""
@@ -175,10 +193,11 @@ class Pass:
         steps, depths = tree.paths(self.targets)
         nodes, turns = tree.nodes.take(steps), tree.turns.take(steps)
         node_weights, node_inputs = self.tables["nodes"].take(nodes, axis=0), np.repeat(self.hidden, depths, axis=0)
-        logits = np.einsum("nd,nd->n", node_weights, node_inputs) + tree.log_odds.take(nodes)
+        logits = np.einsum("nd,nd->n", node_weights, node_inputs)
 
         at_logits = -turns * np.repeat(counted, depths) / (1 + _exp(turns * logits))
         at_hidden = np.add.reduceat(at_logits[:, None] * node_weights, offsets_of(depths)[:-1]) * (self.hidden > 0)
+        at_hidden[:, -1] = 0
         at_mixed = (at_hidden @ self.tables["value"].T).reshape(self.queries.shape)
         at_attention = at_mixed @ self.context.transpose(0, 2, 1)
         at_scores = self.attention * (at_attention - np.einsum("wqk,wqk->wq", at_attention, self.attention)[..., None])
@@ -189,6 +208,7 @@ class Pass:
         return {
             "context": _sum_by_row(self.inputs.ravel(), at_context.reshape(self.inputs.size, -1)),
             "own": _sum_by_row(self.asking, at_hidden),
+            "pair": _sum_by_row(self.pairs, at_hidden),
             "query": (slice(None), self.askers.T @ at_queries),
             "value": (slice(None), self.mixed.T @ at_hidden),
             "distance": _sum_by_row(self.distances[visible], at_scores.sum(axis=0)[visible][:, None]),
@@ -196,12 +216,19 @@ class Pass:
         }
 
 
+def pair_rows(earlier: np.ndarray, later: np.ndarray, bits: int) -> np.ndarray:
+    """Which of `2**bits` embeddings each pair of ids has."""
+    pairs = earlier.astype(np.uint64) << 32 | later.astype(np.uint64)
+    return (pairs * GOLDEN >> 64 - bits).view(np.int64)
+
+
 def _shapes(architecture: Architecture, ids: int) -> dict[str, tuple[int, int]]:
-    """The matrices of a model. The key projection is folded into `query`, and `own` is the residual path."""
+    """The matrices of a model. The key projection is folded into `query`; `own` and `pair` are the residual path."""
     attention, hidden = architecture.attention_width, architecture.hidden_width
     return {
         "context": (ids, attention),
         "own": (ids, hidden),
+        "pair": (2**architecture.pair_bits, hidden),
         "query": (attention, attention),
         "value": (attention, hidden),
         "distance": (architecture.window, 1),
@@ -215,8 +242,7 @@ def _batches(values: np.ndarray, size: int) -> list[np.ndarray]:
 
 def _exp(logits: np.ndarray) -> np.ndarray:
     """The exponentials, in place."""
-    np.maximum(np.minimum(logits, LARGEST_LOGIT, out=logits), -LARGEST_LOGIT, out=logits)
-    return np.exp(logits, out=logits)
+    return np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
 
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
