@@ -17,7 +17,7 @@ import numpy as np
 from tillhouse.llm.arrays import GOLDEN, offsets_of, ranges, run_offsets, segment_sums, sort_order
 
 # Attention runs on few enough windows to stay in the processor's cache, and the softmax on enough to repeat ids.
-WINDOWS_AT_ONCE, WINDOWS_PER_SOFTMAX = 2**9, 2**14
+WINDOWS_AT_ONCE, WINDOWS_PER_SOFTMAX = 2**10, 2**15
 # Logits are held within this bound, so that their exponentials are finite and positive in single precision.
 LARGEST_LOGIT = 30.0
 
@@ -177,7 +177,7 @@ class Pass:
         self.context = tables["context"].take(self.inputs, axis=0)
         self.askers = tables["context"].take(self.asking, axis=0)
         self.queries = (self.askers @ tables["query"]).reshape(len(windows), stride, -1)
-        self.attention = _exp(self.queries @ self.context.transpose(0, 2, 1))
+        self.attention = _exp(self.queries @ np.ascontiguousarray(self.context.transpose(0, 2, 1)))
         self.attention *= causal_mask
         self.attention /= np.einsum("wqk->wq", self.attention)[..., None]
         self.mixed = (self.attention @ self.context).reshape(len(self.asking), -1)
