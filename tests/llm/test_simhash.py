@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, TEXTS, kept_clashing_columns, numbered, prose, with_clashing_columns
+from tillhouse.llm.bands import Bands
 from tillhouse.llm.gray_index import GrayIndex
 from tillhouse.llm.simhash import drop_near_duplicates, fingerprint, group_fingerprints, near_duplicate_groups
 
@@ -43,14 +44,28 @@ def test_the_index_finds_exactly_the_close_pairs(count, distance):
     assert sorted(found) == list(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ members) <= distance)))
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(3, 7), (4, 1000), (0, 50)])
-def test_groups_equal_brute_force(spark, distance, block_size):
+@pytest.mark.parametrize(
+    ("distance", "block_size", "leading_bands"), [(3, 7, None), (4, 1000, None), (0, 50, None), (3, 9, 2), (3, 200, 3)]
+)
+def test_groups_equal_brute_force(spark, distance, block_size, leading_bands):
     prints = clustered_fingerprints(600, seed=distance)
     frame = spark.createDataFrame(enumerate(prints.view(np.int64).tolist()), "id long, fingerprint long")
-    rows = group_fingerprints(frame, distance, block_size).sort("id").collect()
+    rows = group_fingerprints(frame, distance, block_size, leading_bands).sort("id").collect()
     assert [row.component_id for row in rows] == plain_components(prints, distance)
 
 
+def test_few_unrelated_fingerprints_share_a_lead_at_any_size():
+    chosen = {count: Bands.cheapest(3, count) for count in (0, *(10**power for power in range(12)))}
+    assert all(count / 2**bands.lead_bits < 200 and len(bands.orders) <= 35 for count, bands in chosen.items())
+    assert len(chosen[10**6].orders) == 4
+
+
+@pytest.mark.parametrize("distance", [-1, 64])
+def test_an_impossible_distance_is_refused(distance):
+    with pytest.raises(ValueError, match="distance"):
+        Bands.cheapest(distance, 100)
+
+
 def test_the_first_document_of_each_group_stays(spark):
     long = prose(3, 20_000)
     rows = [(5, long), (2, long.upper().replace("É", "é")), (9, long + " more"), (7, None), (8, ""), (1, prose(4, 99))]

@@ -1,9 +1,9 @@
 """Groups of near-duplicate texts: SimHash fingerprints that differ in a few bits, directly or through others.
 
-Fingerprints within `d` bits agree entirely in one of `d + 1` bands. So each distinct fingerprint is rotated to lead
-with each band in turn, and Spark sorts every rotation by Gray rank, which makes equal leads adjacent. The order is
-cut into blocks of bounded size. Blocks are the upper nodes of the index: their shared bits decide which two must
-meet at all, and a task then descends the tree inside one. It returns a spanning forest, never all close pairs.
+Fingerprints within `d` bits agree entirely in all but `d` of their bands. So each distinct fingerprint is permuted to
+lead with each such choice of bands in turn, and Spark sorts every turn by Gray rank, which makes equal leads adjacent.
+The order is cut into blocks of bounded size. Blocks are the upper nodes of the index: their shared bits decide which
+two must meet at all, and a task then descends the tree inside one. It returns a spanning forest, never all close pairs.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, run_offsets
+from tillhouse.llm.bands import BITS, Bands
 from tillhouse.llm.frames import sliced_udf, text_of
 from tillhouse.llm.gray_index import GrayIndex, unite
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 
-BITS = 64
 SHINGLE_SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -75,14 +75,19 @@ def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", **options) ->
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_FINGERPRINTS
+    prints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    block_size: int = BLOCK_FINGERPRINTS,
+    leading_bands: int | None = None,
 ) -> DataFrame:
-    """Add `component_id` to a stored frame of `id` and `fingerprint`. Equal fingerprints are searched for once."""
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"the distance must be between 0 and {BITS - 1}")
+    """Add `component_id` to a stored frame of `id` and `fingerprint`. Equal fingerprints are searched for once.
+
+    `leading_bands` follows the number of rows unless it is given. Neither it nor `block_size` changes the result.
+    """
+    bands = Bands(max_distance, leading_bands) if leading_bands else Bands.cheapest(max_distance, prints.count())
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
-    blocks = materialize(_gray_blocks(distinct, max_distance, block_size))
-    links = _links(_meetings(blocks, max_distance), max_distance)
+    blocks = materialize(_gray_blocks(distinct, bands, block_size))
+    links = _links(_meetings(blocks, bands), bands)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     members = materialize(components.join(distinct, "fingerprint"))
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
@@ -101,15 +106,10 @@ def _simhash(words: list[bytes], shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _band_bits(max_distance: int) -> int:
-    return BITS // (max_distance + 1)
-
-
-def _gray_blocks(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """Rotate, sort by Gray rank and cut into blocks. `ones` and `zeros` are the bits that a block's members share."""
-    turns = [band * _band_bits(max_distance) for band in range(max_distance + 1)]
-    rotated = F.expr(f"shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, {BITS} - turn)")
-    ranked = distinct.withColumn("turn", F.explode(F.lit(turns))).select("turn", rotated.alias("bits"))
+def _gray_blocks(distinct: DataFrame, bands: Bands, block_size: int) -> DataFrame:
+    """Permute, sort by Gray rank and cut into blocks. `ones` and `zeros` are the bits that a block's members share."""
+    turns = distinct.select("fingerprint", F.posexplode(F.lit(bands.orders)).alias("turn", "order"))
+    ranked = turns.select("turn", bands.permuted(F.col("fingerprint"), F.col("order")).alias("bits"))
     ranked = ranked.withColumn("rank", F.col("bits"))
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
@@ -117,7 +117,7 @@ def _gray_blocks(distinct: DataFrame, max_distance: int, block_size: int) -> Dat
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             turn, bits, rank = (column.to_numpy() for column in batch.columns)
-            offsets = run_offsets(np.arange(len(batch)) // block_size * BITS + turn)
+            offsets = run_offsets(np.arange(len(batch)) // block_size + turn)
             starts = offsets[:-1]
             yield pa.record_batch(
                 {
@@ -134,16 +134,16 @@ def _gray_blocks(distinct: DataFrame, max_distance: int, block_size: int) -> Dat
     return ranked.orderBy("turn", "rank").mapInArrow(cut, BLOCKS)
 
 
-def _meetings(blocks: DataFrame, max_distance: int) -> DataFrame:
+def _meetings(blocks: DataFrame, bands: Bands) -> DataFrame:
     """The searches to run: each block in itself, and in the later blocks with its lead that are not too different.
 
     Only a block's first and last lead can occur in another block.
     """
-    leads = [F.shiftrightunsigned(end, BITS - _band_bits(max_distance)) for end in ("first", "last")]
+    leads = [F.shiftrightunsigned(end, BITS - bands.lead_bits) for end in ("first", "last")]
     nodes = blocks.select("turn", "rank", "ones", "zeros", F.explode(F.array_distinct(F.array(*leads))).alias("lead"))
     others = nodes.toDF("turn", "other_rank", "other_ones", "other_zeros", "lead")
     pairs = nodes.join(others, ["turn", "lead"]).where(
-        f"rank < other_rank AND bit_count(ones & other_zeros | zeros & other_ones) <= {max_distance}"
+        f"rank < other_rank AND bit_count(ones & other_zeros | zeros & other_ones) <= {bands.distance}"
     )
     members = blocks.select("turn", "rank", "members")
     queries = members.toDF("turn", "other_rank", "queries")
@@ -152,9 +152,9 @@ def _meetings(blocks: DataFrame, max_distance: int) -> DataFrame:
     return within.union(across.select(within.columns).hint("rebalance"))
 
 
-def _links(meetings: DataFrame, max_distance: int) -> DataFrame:
+def _links(meetings: DataFrame, bands: Bands) -> DataFrame:
     """Edges `(a, b)` that connect all close fingerprints, at most one per fingerprint and search."""
-    lead_bits = 2**BITS - 2 ** (BITS - _band_bits(max_distance))
+    lead, orders = 2**BITS - 2 ** (BITS - bands.lead_bits), bands.orders
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,9 +162,9 @@ def _links(meetings: DataFrame, max_distance: int) -> DataFrame:
                 members, queries = (side.values.to_numpy().view(np.uint64) for side in sides)
                 nodes, places = np.unique(np.concatenate([members, queries]), return_inverse=True)
                 roots = np.arange(len(nodes))
-                for asking, found in GrayIndex(members).search(queries, max_distance, lead_bits):
+                for asking, found in GrayIndex(members).search(queries, bands.distance, lead):
                     unite(roots, places[len(members) + asking], places[found])
-                nodes = (nodes >> turn.as_py() | nodes << -turn.as_py() % BITS).view(np.int64)
+                nodes = bands.restored(nodes, orders[turn.as_py()]).view(np.int64)
                 linked = nodes != nodes[roots]
                 yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
 
