@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, TEXTS, kept_clashing_columns, numbered, prose, with_clashing_columns
+from tillhouse.llm.blocks import FAN_IN
 from tillhouse.llm.repeats import cut_repeats, remove_repeats
 from tillhouse.llm.suffix_array import longest_previous_factors
 
@@ -48,10 +49,13 @@ def test_longest_previous_factors_by_their_definition(text, at_least):
     assert factors.tolist() == [factor * (factor >= at_least) for factor in plain]
 
 
-@pytest.mark.parametrize(("length", "crowd"), [(50, 2048), (50, 3), (13, 40), (1, 10**6)])
-def test_cuts_equal_brute_force(spark, length, crowd):
-    rows = patchwork(seed=crowd)
-    cut = cut_repeats(spark.createDataFrame(rows, TEXTS), min_length=length, crowd=crowd, block_bytes=30_000)
+@pytest.mark.parametrize(
+    ("length", "crowd", "fan_in"),
+    [(50, 2048, FAN_IN), (50, 3, FAN_IN), (13, 40, FAN_IN), (1, 10**6, FAN_IN), (50, 3, 2), (50, 2048, 3)],
+)
+def test_cuts_equal_brute_force(spark, length, crowd, fan_in):
+    rows, bounds = patchwork(seed=crowd), {"crowd": crowd, "block_bytes": 30_000, "fan_in": fan_in}
+    cut = cut_repeats(spark.createDataFrame(rows, TEXTS), min_length=length, **bounds)
     found = [(row.doc_id, bytes(row.kept), list(map(tuple, row.removed))) for row in cut.collect()]
     assert sorted(found, key=repr) == sorted(plain_cuts(rows, length), key=repr)
 

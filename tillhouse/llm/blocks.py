@@ -2,14 +2,19 @@
 
 A Spark row for every word of every document costs more than the text itself. Documents are therefore dealt into
 blocks of bounded size. A block tallies its keys and sends them, packed in one row per shard, to be added up; each
-shard answers with the totals. A key that is in every document thus costs one entry per block.
+shard answers with the totals. A key that is in every document thus costs one entry per block. Where even that is
+too much for one task, sections of the blocks add up their own tallies first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import count, takewhile
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, flat_lists, offsets_of, run_offsets, segment_sums
@@ -18,6 +23,8 @@ from tillhouse.llm.frames import group_count
 BLOCK_BYTES = 8 << 20
 # What a row is taken to weigh besides its text, so that blocks of empty texts are bounded too.
 ROW_BYTES = 64
+# No task hears of one key from more blocks, or sections of blocks, than this.
+FAN_IN = 2**15
 
 
 def deal_into_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -26,9 +33,24 @@ def deal_into_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[
     Copies of a text are dealt apart by their ids. Within one query, all passes over the result share its shuffle.
     """
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
-    count = group_count(texts, size, block_bytes)
-    block = F.pmod(F.xxhash64("id", "text"), F.lit(count))
-    return texts.withColumn("block", block).repartition("block"), count
+    blocks = group_count(texts, size, block_bytes)
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks))
+    return texts.withColumn("block", block).repartition("block"), blocks
+
+
+def section_sizes(blocks: int, fan_in: int) -> list[int]:
+    """How many blocks a section has on each level between blocks and shards. Up to `fan_in` blocks need none."""
+    if fan_in < 2:
+        raise ValueError("a section has at least two blocks")
+    return list(takewhile(lambda size: size < blocks, (fan_in**level for level in count(1))))
+
+
+def by_section(messages: DataFrame, size: int) -> GroupedData:
+    """Group rows from a `block` to a `shard`, so that those from one section to one shard meet.
+
+    A section has as many groups as blocks, which keeps a group as large as what one block sends.
+    """
+    return messages.withColumn("group", F.expr(f"block - block % {size} + shard % {size}")).groupBy("group")
 
 
 def tally_schema(key_type: str) -> str:
@@ -50,33 +72,66 @@ def pack_tallies(block: int, shards: np.ndarray, keys: pa.Array, counts: np.ndar
     )
 
 
-def corpus_totals(tallies: DataFrame, at_least: int) -> DataFrame:
+def corpus_totals(tallies: DataFrame, sections: Sequence[int], at_least: int) -> DataFrame:
     """Replace each block's counts by those of the whole corpus, and leave out the keys with a lower total."""
 
     def answer(shard: pa.Table) -> pa.Table:
-        keys, totals, offsets = _add_up(shard)
-        totals = totals[keys.indices.to_numpy()]
-        wanted = totals >= at_least
-        offsets = offsets_of(segment_sums(wanted, offsets))
-        lists = [as_lists(keys.filter(wanted).dictionary_decode(), offsets), as_lists(totals[wanted], offsets)]
-        return pa.table([shard["block"], shard["shard"], *lists], names=shard.column_names)
+        entries = _Entries(shard)
+        return entries.answers(entries.totals(), at_least)
+
+    def hand_down(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        entries = _Entries(pa.concat_tables([asked, answered]))
+        return entries.answers(entries.totals(first_row=len(asked)), at_least)[: len(asked)]
 
-    return tallies.groupBy("shard").applyInArrow(answer, tallies.schema)
+    if not sections:
+        return tallies.groupBy("shard").applyInArrow(answer, tallies.schema)
+    size, *larger = sections
+    totals = corpus_totals(_section_tallies(tallies, size), larger, at_least)
+    return by_section(tallies, size).cogroup(by_section(totals, size)).applyInArrow(hand_down, tallies.schema)
 
 
-def corpus_size(tallies: DataFrame) -> DataFrame:
+def corpus_size(tallies: DataFrame, sections: Sequence[int]) -> DataFrame:
     """One row with the sum of all counts, `total`, and the number of keys that count at all, `distinct`."""
 
     def measure(shard: pa.Table) -> pa.Table:
-        _, totals, _ = _add_up(shard)
+        totals = _Entries(shard).totals()
         return pa.table({"total": [int(totals.sum())], "distinct": [int(np.count_nonzero(totals))]})
 
-    sizes = tallies.groupBy("shard").applyInArrow(measure, "total long, distinct long")
+    by_shard = reduce(_section_tallies, sections, tallies).groupBy("shard")
+    sizes = by_shard.applyInArrow(measure, "total long, distinct long")
     return sizes.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sizes.columns))
 
 
-def _add_up(shard: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-    """All keys of a shard, the total of each distinct one, and where each block's keys begin."""
-    keys = shard["keys"].combine_chunks().flatten().dictionary_encode()
-    counts, offsets = flat_lists(shard["counts"].combine_chunks())
-    return keys, np.bincount(keys.indices.to_numpy(), counts).astype(np.int64), offsets
+def _section_tallies(tallies: DataFrame, size: int) -> DataFrame:
+    """The tallies of each section of `size` blocks, under the number of its first block."""
+
+    def merge(group: pa.Table) -> pa.Table:
+        entries, block = _Entries(group), group["block"][0].as_py()
+        firsts = run_offsets(np.maximum.accumulate(entries.numbers))[:-1]
+        return pack_tallies(block - block % size, entries.shards[firsts], entries.keys.take(firsts), entries.totals())
+
+    return by_section(tallies, size).applyInArrow(merge, tallies.schema)
+
+
+class _Entries:
+    """Packed tallies laid end to end. Equal keys of one shard have equal `numbers`, given in order of appearance."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.rows, self.keys = rows, rows["keys"].combine_chunks().flatten()
+        self.counts, self.offsets = flat_lists(rows["counts"].combine_chunks())
+        self.shards = np.repeat(rows["shard"].to_numpy(), np.diff(self.offsets))
+        addresses = pa.array(self.shards << 32 | self.keys.dictionary_encode().indices.to_numpy())
+        self.numbers = addresses.dictionary_encode().indices.to_numpy()
+
+    def totals(self, first_row: int = 0) -> np.ndarray:
+        """For each distinct key, the sum of its counts from `first_row` on."""
+        first, distinct = self.offsets[first_row], self.numbers.max(initial=-1) + 1
+        return np.bincount(self.numbers[first:], self.counts[first:], distinct).astype(np.int64)
+
+    def answers(self, totals: np.ndarray, at_least: int) -> pa.Table:
+        """The rows with totals for counts, and without the keys whose total is too low."""
+        totals = totals[self.numbers]
+        wanted = totals >= at_least
+        offsets = offsets_of(segment_sums(wanted, self.offsets))
+        lists = {"keys": as_lists(self.keys.filter(wanted), offsets), "counts": as_lists(totals[wanted], offsets)}
+        return pa.table({"block": self.rows["block"], "shard": self.rows["shard"], **lists})

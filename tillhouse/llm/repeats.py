@@ -10,6 +10,7 @@ array falls into independent parts, one per anchor, and the part of an anchor th
 
 Hashes only route; bytes decide. The windows of a crowded anchor are made distinct in each block and routed one by
 one, so boilerplate in any number of documents adds at most one short excerpt per block and window to a shard.
+If the blocks are very many, their sections sift the excerpts first, and that becomes one per section.
 """
 
 from __future__ import annotations
@@ -27,7 +28,16 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm import arrays
 from tillhouse.llm.arrays import chunks, flat_bytes, from_flat_bytes, groups, offsets_of, ranges, run_offsets
-from tillhouse.llm.blocks import BLOCK_BYTES, corpus_totals, deal_into_blocks, pack_tallies, tally_schema
+from tillhouse.llm.blocks import (
+    BLOCK_BYTES,
+    FAN_IN,
+    by_section,
+    corpus_totals,
+    deal_into_blocks,
+    pack_tallies,
+    section_sizes,
+    tally_schema,
+)
 from tillhouse.llm.frames import replace_spans
 from tillhouse.llm.suffix_array import Runs, anchored_runs, as_runs, longest_previous_factors, window_hashes
 
@@ -71,12 +81,13 @@ def repeated_spans(
     whole_characters: bool = False,
     block_bytes: int = BLOCK_BYTES,
     crowd: int = CROWD,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Each row as the struct `row`, with the `spans` covered by `min_length` bytes that an earlier document has too.
 
     Earlier means a smaller integer `key`, and a null key is the latest. Repeats within a text, or between rows with
     the same key, do not count, so repeated rows get equal results. Null and short texts have no spans. A text of any
-    length is searched whole. `block_bytes` and `crowd` bound the memory of a task and never change the result.
+    length is searched whole. `block_bytes`, `crowd` and `fan_in` bound a task's memory and never change the result.
     """
     if min_length < 1:
         raise ValueError("a repeat has at least one byte")
@@ -87,9 +98,12 @@ def repeated_spans(
     search, by_block = _Search(min_length, whole_characters, crowd, shards), blocks.groupBy("block")
 
     tallies = by_block.applyInArrow(lambda rows: search.tally(rows), tally_schema("int"))
-    parcels = by_block.cogroup(corpus_totals(tallies, at_least=2).groupBy("block")).applyInArrow(
-        lambda rows, totals: search.send(rows, totals), from_arrow_schema(PARCELS)
+    sections, parcel_schema = section_sizes(shards, fan_in), from_arrow_schema(PARCELS)
+    parcels = by_block.cogroup(corpus_totals(tallies, sections, at_least=2).groupBy("block")).applyInArrow(
+        lambda rows, totals: search.send(rows, totals), parcel_schema
     )
+    for size in sections:
+        parcels = by_section(parcels, size).applyInArrow(lambda rows: search.sift(rows), parcel_schema)
     findings = parcels.groupBy("shard").applyInArrow(lambda rows: search.judge(rows), "block long, findings binary")
     found = by_block.cogroup(findings.groupBy("block")).applyInArrow(
         lambda rows, answers: search.mark(rows, answers),
@@ -119,7 +133,7 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Search:
-    """The four steps, each a function of one block or one shard."""
+    """The steps, each a function of one block, one shard or one group of a section."""
 
     length: int
     whole_characters: bool
@@ -145,21 +159,36 @@ class _Search:
         parcels += [{"shard": block.number, "block": block.number, "findings": _pack(part)} for part in settled]
         return pa.Table.from_pylist(parcels, PARCELS)
 
+    def sift(self, parcels: pa.Table) -> pa.Table:
+        """Settle the excerpts that are repeated throughout within a section. The first copy of any window goes on."""
+        unread = parcels.select(PARCELS.names).filter(pc.field("findings").is_valid())
+        parcels = parcels.select(["shard", "block", "excerpts"]).drop_null()
+        if not len(parcels):
+            return unread
+        excerpts, owners, starts, counts = self._search(parcels)
+        is_whole = counts + self.length - 1 == pc.binary_length(excerpts["bytes"]).to_numpy()[owners]
+        owners, starts, counts = owners[is_whole], starts[is_whole], counts[is_whole]
+        numbers, labels = excerpts["parcel"].to_numpy(), parcels.drop_columns("excerpts").to_pylist()
+        left, excerpts = np.delete(np.arange(len(excerpts)), owners), excerpts.drop_columns("parcel")
+        passed_on = [
+            labels[number] | {"excerpts": _pack(excerpts.take(left[chosen]))}
+            for number, chosen in groups(numbers[left])
+        ]
+        settled = [
+            {"shard": block, "block": block, "findings": _pack(_findings(starts[chosen], counts[chosen]))}
+            for block, chosen in groups(parcels["block"].to_numpy()[numbers[owners]])
+        ]
+        return pa.concat_tables([unread, pa.Table.from_pylist(passed_on + settled, unread.schema)])
+
     def judge(self, parcels: pa.Table) -> pa.Table:
         answers = parcels.select(["block", "findings"]).drop_null()
         parcels = parcels.select(["block", "excerpts"]).drop_null()
         if not len(parcels):
             return answers
-        tables = _unpack(parcels["excerpts"])
-        senders = np.repeat(parcels["block"].to_numpy(), list(map(len, tables)))
-        excerpts = pa.concat_tables(tables).append_column("block", [senders]).sort_by("anchor")
-        anchors = run_offsets(excerpts["anchor"].to_numpy())
-        parts = chunks(anchors, max(1, 4 * SUFFIXES_AT_ONCE // self.length))
-        found = [self._repeated_windows(excerpts[anchors[first] : anchors[end]]) for first, end in parts]
-        blocks, starts, counts = map(np.concatenate, zip(*found))
+        excerpts, owners, starts, counts = self._search(parcels)
         packed = [
             {"block": block, "findings": _pack(_findings(starts[chosen], counts[chosen]))}
-            for block, chosen in groups(blocks)
+            for block, chosen in groups(parcels["block"].to_numpy()[excerpts["parcel"].to_numpy()[owners]])
         ]
         return pa.concat_tables([answers, pa.Table.from_pylist(packed, answers.schema)])
 
@@ -210,8 +239,19 @@ class _Search:
             settled += _findings(*as_runs(places[is_later])), _findings(places[echoes], 1, like[echoes])
         return singles, settled
 
+    def _search(self, parcels: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+        """The excerpts, each with the number of its `parcel`, and what `_repeated_windows` finds in them."""
+        tables = _unpack(parcels["excerpts"])
+        numbers = np.repeat(np.arange(len(tables)), list(map(len, tables)))
+        excerpts = pa.concat_tables(tables).append_column("parcel", [numbers]).sort_by("anchor")
+        anchors, found = run_offsets(excerpts["anchor"].to_numpy()), []
+        for first, end in chunks(anchors, max(1, 4 * SUFFIXES_AT_ONCE // self.length)):
+            owners, starts, counts = self._repeated_windows(excerpts[anchors[first] : anchors[end]])
+            found.append((anchors[first] + owners, starts, counts))
+        return excerpts, *map(np.concatenate, zip(*found))
+
     def _repeated_windows(self, excerpts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The block, start and count of the runs of windows that an excerpt of an earlier document has too."""
+        """The excerpt, start and count of the runs of windows that an excerpt of an earlier document has too."""
         data, offsets = flat_bytes(excerpts["bytes"].combine_chunks())
         counts = np.diff(offsets) - self.length + 1
         starts, owners = ranges(offsets[:-1], counts), arrays.owners_of(offsets_of(counts))
@@ -221,7 +261,7 @@ class _Search:
         runs = run_offsets(starts + owners - np.arange(len(starts)))
         starts, owners = starts[runs[:-1]], owners[runs[:-1]]
         places = excerpts["start"].to_numpy()[owners] + starts - offsets[owners]
-        return excerpts["block"].to_numpy()[owners], places, np.diff(runs)
+        return owners, places, np.diff(runs)
 
 
 def _uses_of(anchors: np.ndarray, totals: pa.Table) -> np.ndarray:

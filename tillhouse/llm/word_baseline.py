@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import hash_strings, offsets_of, segment_sums, split_words
-from tillhouse.llm.blocks import BLOCK_BYTES, corpus_size, corpus_totals, deal_into_blocks, pack_tallies, tally_schema
+from tillhouse.llm.blocks import (
+    BLOCK_BYTES,
+    FAN_IN,
+    corpus_size,
+    corpus_totals,
+    deal_into_blocks,
+    pack_tallies,
+    section_sizes,
+    tally_schema,
+)
 from tillhouse.llm.frames import text_of
 
 SUMS = "n_tokens long, n_known long, log_counts double"
@@ -23,16 +32,19 @@ def baseline_scores(
     text: str = "text",
     smoothing: float = 0.1,
     block_bytes: int = BLOCK_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """One row per row of `docs`: `key`, `n_tokens`, `n_known`, `train_tokens` and `base_score`.
 
     The tokens of a text are its words between ASCII white space, with A to Z lowered, and one end; a null text has
     only the end. They are counted in all rows where `learn_from` is true, repeated rows included. `base_score` is
     the sum of their log10 shares, after `smoothing` is added to each count and to that of one unknown word.
+    `block_bytes` and `fan_in` bound the memory of a task and never change the result.
     """
     learns = F.coalesce(learn_from, F.lit(False)).alias("learns")
     texts = docs.select(F.col(key).alias("id"), text_of(text).alias("text"), learns)
     blocks, shards = deal_into_blocks(texts, block_bytes)
+    sections = section_sizes(shards, fan_in)
 
     def tally(block: pa.Table) -> pa.Table:
         words, uses, offsets = _tokens(block["text"])
@@ -49,10 +61,10 @@ def baseline_scores(
         return pa.table([block["id"], *sums], names=["id", "n_tokens", "n_known", "log_counts"])
 
     tallies = blocks.groupBy("block").applyInArrow(tally, tally_schema("string"))
-    answered = blocks.groupBy("block").cogroup(corpus_totals(tallies, at_least=1).groupBy("block"))
+    answered = blocks.groupBy("block").cogroup(corpus_totals(tallies, sections, at_least=1).groupBy("block"))
     sums = answered.applyInArrow(add_up, f"id {texts.schema['id'].dataType.simpleString()}, {SUMS}")
     size = F.col("size")
-    return sums.withColumn("size", corpus_size(tallies).select(F.struct("*")).scalar()).select(
+    return sums.withColumn("size", corpus_size(tallies, sections).select(F.struct("*")).scalar()).select(
         F.col("id").alias(key),
         "n_tokens",
         "n_known",
