@@ -1,6 +1,7 @@
 """The queries and the pipeline on the given tables, and the pipeline on made-up ones."""
 
 import hashlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -8,7 +9,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, with_clashing_columns
 from tests.llm.test_bpe import LIBRARY, expected_ids
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_repeats import plain_cuts
@@ -47,6 +48,13 @@ def test_attention_predicts_held_out_texts_better_than_word_counts(spark, medium
     assert scores.score.sum() > scores.base_score.sum() and (scores.score > scores.base_score).mean() > 0.5
 
 
+def test_rows_with_null_and_repeated_ids_get_their_own_scores_once(spark, tmp_path):
+    rows = [(1, "one"), (1, "one"), (1, "one two three"), (None, "one two"), (None, None), (2, "")]
+    spark.createDataFrame(rows, TEXTS).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.language_model_scores(spark, str(tmp_path)).select("doc_id", "n_tokens", "n_subwords").collect()
+    assert Counter(found) == Counter([(1, 2, 1), (1, 2, 1), (1, 4, 3), (None, 3, 2), (None, 1, 0), (2, 1, 0)])
+
+
 def test_token_digests(result, documents):
     rows = result(queries.token_round_trips)
     assert list(rows.ids_sha256) == digests(np.array(ids, "<u4") for ids in expected_ids(documents.text))

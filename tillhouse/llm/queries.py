@@ -45,9 +45,14 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's score under the attention model, beside that of word counts. A tenth is held out of both."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold(0, 10)
-    scores = baseline_scores(docs, ~held_out).join(score_texts(docs, ~held_out), "doc_id")
+    """Each document's score under the attention model, beside that of word counts. A tenth is held out of both.
+
+    Every row comes back once, also if its `doc_id` is repeated. A row without one is scored but not learnt from.
+    """
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(0, 10)
+    docs = docs.select("doc_id", "text", F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("version"))
+    by_model = score_texts(docs, ~held_out).dropDuplicates(["version"])
+    scores = baseline_scores(docs, ~held_out, key="version").join(by_model, "version")
     figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
     return scores.select("doc_id", held_out.alias("held_out"), *figures)
 
