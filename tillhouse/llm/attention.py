@@ -16,8 +16,10 @@ import numpy as np
 
 from tillhouse.llm.arrays import GOLDEN, offsets_of, ranges, run_offsets, segment_sums, sort_order
 
-# Attention runs on few enough windows to stay in the processor's cache, and the softmax on enough to repeat ids.
-WINDOWS_AT_ONCE, WINDOWS_PER_SOFTMAX = 2**10, 2**15
+# Attention and the hidden layer run on few enough rows to stay in the processor's cache.
+WINDOWS_AT_ONCE, TARGETS_AT_ONCE = 2000, 2**13
+# The targets of this many windows are sorted together, which is enough for most ids to come in long runs.
+WINDOWS_PER_SOFTMAX = 2**16
 # Logits are held within this bound, so that their exponentials are finite and positive in single precision.
 LARGEST_LOGIT = 30.0
 
@@ -76,19 +78,22 @@ class CodeTree:
         return cls(offsets_of(np.bincount(ids)), nodes[order], turns[order], np.array(log_odds, np.float32))
 
     def losses(self, node_weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Each target's negative log probability, given its row of `hidden`. All uses of an id share one product."""
-        order = sort_order(targets)
-        rows = run_offsets(targets[order])
-        steps, depths = self.paths(targets[order[rows[:-1]]])
+        """Each target's negative log probability, given its row of `hidden`.
+
+        A run of one id shares one product, and a run of equally deep ids one sum, so `fastest_order` pays.
+        """
+        rows = run_offsets(targets)
+        steps, depths = self.paths(targets[rows[:-1]])
         weights = node_weights.take(self.nodes.take(steps), axis=0)
         weights *= -self.turns[steps, None]
         bounds = zip(pairwise(rows.tolist()), pairwise(offsets_of(depths).tolist()))
-        logits = [hidden.take(order[a:b], axis=0).dot(weights[c:d].T) for (a, b), (c, d) in bounds]
-        odds = _exp(np.concatenate(logits, axis=None))
-        odds += 1
-        losses, starts = np.empty(len(targets)), offsets_of(np.repeat(depths, np.diff(rows)))[:-1]
-        losses[order] = np.add.reduceat(np.log(odds, out=odds), starts)
-        return losses
+        logits = [hidden[a:b].dot(weights[c:d].T) for (a, b), (c, d) in bounds]
+        equally_deep = (np.concatenate(logits[first:end]) for first, end in pairwise(run_offsets(depths).tolist()))
+        return np.concatenate([_softplus(part) @ np.ones(part.shape[1], part.dtype) for part in equally_deep])
+
+    def fastest_order(self, targets: np.ndarray) -> np.ndarray:
+        """The positions of the targets, by depth and then by id."""
+        return sort_order(sort_order(sort_order(np.diff(self.offsets))).take(targets))
 
     def paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of all steps on the paths of some ids, and the length of each path."""
@@ -132,17 +137,12 @@ class AttentionModel:
         shape, lengths = self.architecture, np.diff(offsets)
         window_counts = lengths // shape.stride + 1
         places = offsets_of(shape.lead + window_counts * shape.stride)
-        stream = np.full(places[-1], self.boundary)
+        stream = np.full(places[-1], self.boundary, np.min_scalar_type(self.boundary + 1))
         stream[ranges(places[:-1] + shape.lead, lengths)] = ids
         starts = np.repeat(places[:-1], window_counts) + shape.stride * ranges(0, window_counts)
 
-        windows, tables = np.lib.stride_tricks.sliding_window_view(stream, shape.window + 1), self.tables()
-        hidden = np.empty((WINDOWS_PER_SOFTMAX * shape.stride, shape.hidden_width), self.weights.dtype)
-        slots, losses = _batches(hidden, WINDOWS_AT_ONCE * shape.stride), []
-        for part in _batches(starts, WINDOWS_PER_SOFTMAX):
-            for batch, slot in zip(_batches(part, WINDOWS_AT_ONCE), slots):
-                slot[: len(batch) * shape.stride] = Pass(self, tables, windows[batch]).hidden
-            losses.append(self.tree.losses(tables["nodes"], hidden, windows[part, -shape.stride :].ravel()))
+        windows = np.lib.stride_tricks.sliding_window_view(stream, shape.window + 1)
+        losses = [self._losses(windows[part]) for part in _batches(starts, WINDOWS_PER_SOFTMAX)]
         targets = ranges(offsets_of(window_counts * shape.stride)[:-1], lengths + 1)
         return -segment_sums(np.concatenate(losses)[targets], offsets_of(lengths + 1))
 
@@ -159,33 +159,53 @@ class AttentionModel:
                 tables[name][rows] -= rate * gradient / np.sqrt(squares[name][rows])
         return model
 
+    def _losses(self, windows: np.ndarray) -> np.ndarray:
+        """The loss of each target of each window. Rows are sorted for the softmax while they are still narrow."""
+        shape, tables = self.architecture, self.tables()
+        earlier, asking, targets = _steps(windows, shape.stride)
+        attended = (Attention(tables, batch[:, :-1], shape.stride) for batch in _batches(windows, WINDOWS_AT_ONCE))
+        mixed, losses = np.concatenate([attention.mixed for attention in attended]), np.empty(len(targets))
+        for rows in _batches(self.tree.fastest_order(targets), TARGETS_AT_ONCE):
+            last = asking.take(rows)
+            pairs = pair_rows(earlier.take(rows), last, shape.pair_bits)
+            hidden = _hidden(tables, mixed.take(rows, axis=0), last, pairs)
+            losses[rows] = self.tree.losses(tables["nodes"], hidden, targets.take(rows))
+        return losses
 
-class Pass:
-    """The forward pass over a batch of windows, up to the `hidden` layer. It keeps what the backward pass needs.
 
-    The last hidden unit is always 1, which makes the last weight of each node of the tree its bias.
+class Attention:
+    """Masked attention of the last `stride` ids of each window. `mixed` has one row per window and asking id.
+
+    In the other arrays the windows are the last axis, so the arithmetic runs on long rows instead of tiny matrices.
     """
 
-    def __init__(self, model: AttentionModel, tables: dict[str, np.ndarray], windows: np.ndarray) -> None:
-        stride = model.architecture.stride
-        self.tree, self.tables, self.inputs = model.tree, tables, windows[:, :-1]
-        self.asking, self.targets = self.inputs[:, -stride:].ravel(), windows[:, -stride:].ravel()
-        self.pairs = pair_rows(self.inputs[:, -stride - 1 : -1].ravel(), self.asking, model.architecture.pair_bits)
-        self.distances = np.arange(windows.shape[1] - 1)[-stride:, None] - np.arange(windows.shape[1] - 1)
+    def __init__(self, tables: dict[str, np.ndarray], inputs: np.ndarray, stride: int) -> None:
+        places = np.arange(inputs.shape[1])
+        self.distances = places[-stride:, None] - places
         causal_mask = np.where(self.distances >= 0, np.exp(tables["distance"][self.distances, 0]), 0)
+        self.context = np.ascontiguousarray(tables["context"].take(inputs.T, axis=0).transpose(0, 2, 1))
+        self.queries = tables["query"].T @ self.context[-stride:]
+        self.shares = _exp(np.einsum("qdw,kdw->qkw", self.queries, self.context))
+        self.shares *= causal_mask[..., None]
+        self.shares *= 1 / self.shares.sum(axis=1, keepdims=True)
+        mixed = np.einsum("qkw,kdw->qdw", self.shares, self.context)
+        self.mixed = _windows_first(mixed).reshape(len(inputs) * stride, -1)
+
+
+class Pass:
+    """The forward pass over a batch of windows, up to the `hidden` layer. It keeps what the backward pass needs."""
 
-        self.context = tables["context"].take(self.inputs, axis=0)
+    def __init__(self, model: AttentionModel, tables: dict[str, np.ndarray], windows: np.ndarray) -> None:
+        shape = model.architecture
+        self.tree, self.tables, self.inputs = model.tree, tables, windows[:, :-1]
+        earlier, self.asking, self.targets = _steps(windows, shape.stride)
+        self.pairs = pair_rows(earlier, self.asking, shape.pair_bits)
         self.askers = tables["context"].take(self.asking, axis=0)
-        self.queries = (self.askers @ tables["query"]).reshape(len(windows), stride, -1)
-        self.attention = _exp(self.queries @ np.ascontiguousarray(self.context.transpose(0, 2, 1)))
-        self.attention *= causal_mask
-        self.attention /= np.einsum("wqk->wq", self.attention)[..., None]
-        self.mixed = (self.attention @ self.context).reshape(len(self.asking), -1)
-        self.hidden = self.mixed @ tables["value"]
-        self.hidden += tables["own"].take(self.asking, axis=0)
-        self.hidden += tables["pair"].take(self.pairs, axis=0)
-        self.hidden.clip(0, np.inf, out=self.hidden)
-        self.hidden[:, -1] = 1
+
+        layer = Attention(tables, self.inputs, shape.stride)
+        self.context, self.queries, self.attention = map(_windows_first, (layer.context, layer.queries, layer.shares))
+        self.distances, self.mixed = layer.distances, layer.mixed
+        self.hidden = _hidden(tables, self.mixed, self.asking, self.pairs)
 
     def gradients(self, counted: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """For each table, the rows that the summed loss of the counted targets depends on, and its gradient there."""
@@ -236,6 +256,25 @@ def _shapes(architecture: Architecture, ids: int) -> dict[str, tuple[int, int]]:
     }
 
 
+def _steps(windows: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each prediction in the windows, the id before the last, the last id and the target."""
+    return windows[:, -stride - 2 : -2].ravel(), windows[:, -stride - 1 : -1].ravel(), windows[:, -stride:].ravel()
+
+
+def _hidden(tables: dict[str, np.ndarray], mixed: np.ndarray, asking: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The rectified layer. Its last unit is always 1, which makes the last weight of each node of the tree its bias."""
+    hidden = mixed @ tables["value"]
+    hidden += tables["own"].take(asking, axis=0)
+    hidden += tables["pair"].take(pairs, axis=0)
+    hidden.clip(0, np.inf, out=hidden)
+    hidden[:, -1] = 1
+    return hidden
+
+
+def _windows_first(values: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(values.transpose(2, 0, 1))
+
+
 def _batches(values: np.ndarray, size: int) -> list[np.ndarray]:
     return np.split(values, range(size, len(values), size))
 
@@ -245,6 +284,13 @@ def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
 
 
+def _softplus(logits: np.ndarray) -> np.ndarray:
+    """The logarithms of one plus the exponentials, in place."""
+    odds = _exp(logits)
+    odds += 1
+    return np.log(odds, out=odds)
+
+
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = sort_order(rows)
     starts = run_offsets(rows[order])[:-1]
