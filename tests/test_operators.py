@@ -177,6 +177,15 @@ def test_a_giant_basket_is_not_enumerated(spark):
     assert rows_of(frequent_pairs(entries, 3)) == [(5, 6, 3, 5, 5)]
 
 
+def test_hundreds_of_large_baskets_are_not_enumerated(spark):
+    items = spark.range(1_500).select(F.col("id").alias("item"))
+    trade = items.withColumn("basket", F.explode(F.sequence(F.lit(-400), F.lit(-101))))
+    alone = [items.withColumn("basket", 2 * F.col("item") + copy) for copy in (0, 1)]
+    small = literal_rows(spark, [(item, basket) for item in (5, 6) for basket in (-2, -3)], "item long, basket long")
+    entries = materialize(union_all([trade, small, *alone]))
+    assert rows_of(frequent_pairs(entries, 302)) == [(5, 6, 302, 304, 304)]
+
+
 def test_frequent_sets_of_every_size(spark):
     baskets, entries = random_baskets(spark)
     counts = Counter(items for basket in baskets for size in range(2, 15) for items in combinations(basket, size))

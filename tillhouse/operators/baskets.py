@@ -14,14 +14,15 @@ from tillhouse.session import materialize
 
 BLOCK_SIZE = 64
 # How many of its baskets an item may defer. Any others are simply counted directly, so this never changes a result.
-MOST_DEFERRED = 32
+# Up to this rank, Spark cuts an item's baskets before the shuffle too.
+MOST_DEFERRED = 999
 
 
 def frequent_pairs(entries: DataFrame, least: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs found in at least `least` baskets: `item_a` < `item_b`, `together`, `baskets_a` and `baskets_b`.
 
     Enumerating the pairs of a large basket is what would not scale, and three things avoid it. Items that are
-    rare on their own are left out. Each item's few largest baskets propose no pairs, since a frequent pair must
+    rare on their own are left out. Each item's largest baskets propose no pairs, since a frequent pair must
     also meet in a smaller one; they are only consulted afterwards about the pairs that others proposed (prefix
     filtering; Chaudhuri, Ganti and Kaushik, 2006). What remains of a large basket is worked in blocks of about
     `block_size` items, spread over the cluster.
@@ -32,11 +33,11 @@ def frequent_pairs(entries: DataFrame, least: int, block_size: int = BLOCK_SIZE)
     sized = materialize(lookup(frequent, sizes, "basket", spread_by="item", keys_like=entries))
 
     large = sized.where(F.col("size") > block_size)
-    deferred = materialize(_largest_baskets(large, min(least - 1, MOST_DEFERRED)))
-    proposing = lookup(sized, deferred, "item", "left", spread_by="basket").where(
-        F.isnull("deferred") | ~F.array_contains("deferred", F.col("basket"))
+    prefixes = materialize(_prefixes(large, min(least - 1, MOST_DEFERRED)))
+    proposing = lookup(sized, prefixes.select("item", "resumes"), "item", "left", spread_by="basket").where(
+        (F.col("size") <= block_size) | (_largest_first() >= F.col("resumes"))
     )
-    pairs = _with_deferred_counts(_count_pairs(proposing, block_size), deferred, large, entries, least)
+    pairs = _with_deferred_counts(_count_pairs(proposing, block_size), prefixes, large, entries, least)
     return _for_both_items(pairs, supports, entries).select("item_a", "item_b", "together", "baskets_a", "baskets_b")
 
 
@@ -67,11 +68,20 @@ def frequent_sets(entries: DataFrame, least: int, block_size: int = BLOCK_SIZE)
     return union_all(found).select(F.sort_array(F.array_append("items", F.col("item"))).alias("items"), "baskets")
 
 
-def _largest_baskets(large: DataFrame, count: int) -> DataFrame:
-    """Each item's `count` largest baskets. Spark applies such a rank limit before the shuffle too."""
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    largest = large.withColumn("rank", rank).where(F.col("rank") <= count)
-    return largest.groupBy("item").agg(F.collect_list("basket").alias("deferred"))
+def _largest_first() -> Column:
+    """A basket's place in the one order that all items share."""
+    return F.struct((-F.col("size")).alias("descent"), "basket")
+
+
+def _prefixes(large: DataFrame, count: int) -> DataFrame:
+    """Each item's `count` largest baskets, which are `deferred`, and the place of the next, where it `resumes`."""
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(_largest_first()))
+    largest, is_deferred = large.withColumn("rank", rank).where(F.col("rank") <= count + 1), F.col("rank") <= count
+    return largest.groupBy("item").agg(
+        F.collect_list(F.when(is_deferred, F.col("basket"))).alias("deferred"),
+        F.count_if(is_deferred).alias("length"),
+        F.max(F.when(~is_deferred, _largest_first())).alias("resumes"),
+    )
 
 
 def _count_pairs(sized: DataFrame, block_size: int) -> DataFrame:
@@ -99,24 +109,31 @@ def _count_pairs(sized: DataFrame, block_size: int) -> DataFrame:
 
 
 def _with_deferred_counts(
-    proposed: DataFrame, deferred: DataFrame, large: DataFrame, entries: DataFrame, least: int
+    proposed: DataFrame, prefixes: DataFrame, large: DataFrame, entries: DataFrame, least: int
 ) -> DataFrame:
-    """Add the deferred baskets that hold both items of a proposed pair, and keep the pairs that are frequent."""
-    proposed = _for_both_items(proposed, deferred, entries)
-    of_a, of_b = (F.coalesce(f"deferred_{side}", F.array()) for side in "ab")
+    """Add the deferred baskets that hold both items of a proposed pair, and keep the pairs that are frequent.
 
-    def questions(baskets: Column, item: str) -> Column:
-        return F.transform(baskets, lambda basket: F.struct(basket.alias("basket"), F.col(item).alias("item")))
+    All of those are in the prefix of the item that resumes later, or never. Only its baskets are asked about the
+    other item, and only if they could make the pair frequent.
+    """
+
+    def prefix(side: str, other: str) -> Column:
+        resumes, length = F.col(f"resumes_{side}"), F.zeroifnull(f"length_{side}")
+        preference = [F.isnull(resumes).alias("never"), resumes.alias("resumes"), (-length).alias("brevity")]
+        return F.struct(*preference, F.col(f"item_{side}").alias("item"), F.col(f"item_{other}").alias("other"))
 
-    # A basket that both items deferred holds both. One that a single item deferred must be asked about the other.
-    certain = F.col("together") + F.size(F.array_intersect(of_a, of_b))
-    to_ask = F.concat(questions(F.array_except(of_a, of_b), "item_b"), questions(F.array_except(of_b, of_a), "item_a"))
+    proposed = _for_both_items(proposed, prefixes.drop("deferred"), entries)
+    asked = F.greatest(prefix("a", "b"), prefix("b", "a"))
     hopeful = materialize(
-        proposed.where(F.col("together") + F.size(F.array_union(of_a, of_b)) >= least).select(
-            "item_a", "item_b", certain.alias("together"), to_ask.alias("to_ask")
+        proposed.where(F.col("together") - asked["brevity"] >= least).select(
+            "item_a", "item_b", "together", asked["item"].alias("item"), asked["other"].alias("other")
         )
     )
-    confirmed = hopeful.select("item_a", "item_b", F.inline("to_ask")).join(large, ["basket", "item"], "left_semi")
+    confirmed = (
+        lookup(hopeful, prefixes.select("item", "deferred"), "item", spread_by="other")
+        .select("item_a", "item_b", F.col("other").alias("item"), F.explode("deferred").alias("basket"))
+        .join(large, ["basket", "item"], "left_semi")
+    )
     return (
         union_all([hopeful, confirmed.withColumn("together", F.lit(1))])
         .groupBy("item_a", "item_b")
