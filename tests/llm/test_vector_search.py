@@ -3,6 +3,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.llm.corpus import with_clashing_columns
 from tillhouse.llm.curve_search import Tuning, nearest_neighbours
@@ -30,12 +31,34 @@ def plain_search(matrix, every, k):
 @pytest.mark.parametrize(("spread", "count", "bin_bits"), [(1, 200, 2), (2**28, 90, 16), (9, 4, 11)])
 def test_exact_search_equals_brute_force(spark, spread, count, bin_bits):
     matrix = np.random.default_rng(0).integers(-spread, spread + 1, (count, 3))
-    vectors = frame_of(spark, matrix, [*UNUSABLE, (-50, [1e30]), (-60, [1e15])])
+    vectors = frame_of(spark, matrix, [*UNUSABLE, (-50, [1e30, math.nan]), (-60, [1e15, None])])
     vectors = vectors.withColumn("embedding", quantize("embedding", 1))
     found = top_k(vectors.where("vec_id % 10 = 0"), vectors, 7, query_block=8, candidate_block=40, bin_bits=bin_bits)
     assert sorted(found.collect()) == plain_search(matrix, 10, 7)
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [[1, 2], [10**15, 0], [3, -1], [-(10**15), 7], [2, 2]],
+        [[2**63 - 1, 0], [1, 5], [-1, 0], [0, 3], [1, 1]],
+        [[2**40, 2**40], [2**40 + 1, -(2**40)], [1, 2]],
+    ],
+)
+def test_very_long_vectors_are_searched_exactly(spark, rows):
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<long>").coalesce(1)
+    found = top_k(vectors.where("vec_id % 2 = 0"), vectors, 4, bin_bits=16)
+    assert sorted(found.collect()) == plain_search(np.array(rows, object), 2, 4)
+
+
+@pytest.mark.parametrize("component", [1e15, 1e30])
+def test_what_does_not_fit_a_bigint_is_an_error(spark, component):
+    vectors = spark.createDataFrame([(0, [2.0**28]), (1, [component])], VECTORS).coalesce(1)
+    vectors = vectors.withColumn("embedding", quantize("embedding", 1))
+    with pytest.raises(PySparkException, match="does not fit a bigint"):
+        top_k(vectors.where("vec_id = 0"), vectors, 1).collect()
+
+
 def test_quantizing_rounds_down(spark):
     vectors = spark.createDataFrame([(0, [0.9999, -0.0001, math.nan, None])], VECTORS)
     assert vectors.select(quantize("embedding", 1024)).first()[0] == [1023, -1, None, None]

@@ -24,16 +24,22 @@ QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
 QUERIES_AT_ONCE = 128
 BIN_BITS = 11
-# Below this squared length, any two scores and their difference fit a bigint.
-LARGEST_SQUARE = 2.0**61
+LARGEST_SCORE = 2**63 - 1
+# A product of two lengths bounds their score. It is widened by this factor, since lengths are rounded.
+MARGIN = 1.001
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
-    """Each component times `scale`, rounded down to a bigint; null if it is not finite or does not fit."""
+    """Each component times `scale`, rounded down to a bigint; null if it is not finite.
+
+    A component that does not fit is an error, or null if its vector is not finite anyway.
+    """
+    is_finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
+    overflow = F.raise_error("a scaled component does not fit a bigint; use a smaller scale")
 
     def scaled(value: Column) -> Column:
         value = value.cast("double") * scale
-        return F.when(F.abs(value) < 2.0**63, F.floor(value))
+        return F.when(F.abs(value) < 2.0**63, F.floor(value)).when(is_finite, overflow)
 
     return F.transform(vector, scaled)
 
@@ -52,15 +58,13 @@ def top_k(
     """Each query's `k` highest scores over integer vectors: `query_id`, `rank`, `key` and `score`.
 
     A candidate with the query's own key is skipped, ties go to the smaller key, and a query with fewer candidates
-    gets them all. Missing components count as zero. Rows that `usable_vectors` leaves out take no part, nor do
-    vectors so long that a score might overflow. An empty side gives no rows. No other column is read.
+    gets them all. Missing components count as zero. Rows that `usable_vectors` leaves out take no part. All others
+    do, however long, and a score beyond `LARGEST_SCORE` on either side is an error. An empty side gives no rows.
+    No other column is read.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = (
-        materialize(usable_vectors(side, key, vector).where(F.col("square") < LARGEST_SQUARE))
-        for side in (queries, candidates)
-    )
+    queries, candidates = (materialize(usable_vectors(side, key, vector)) for side in (queries, candidates))
     grid = _Grid.over(queries, candidates, query_block, candidate_block)
 
     # The k-th score is known to lie from `low` up to `low + 2**bits`, and `wanted` scores are still to be found there.
@@ -97,7 +101,7 @@ class _Grid:
         counts, widths, squares = zip(measure(queries), measure(candidates))
         query_blocks = max(1, math.ceil(counts[0] / query_block))
         tiles = group_count(candidates, query_blocks * counts[1], candidate_block)
-        bound = math.ceil(1.001 * math.sqrt(math.prod(squares))) + 1
+        bound = min(math.ceil(MARGIN * math.sqrt(math.prod(squares))) + 1, LARGEST_SCORE)
         return cls(candidates, query_blocks, math.ceil(tiles / query_blocks), max(widths), bound)
 
     def scan(
@@ -113,8 +117,11 @@ class _Grid:
             ids, matrix = offered["id"].to_numpy(), as_matrix(offered["vector"], width, number)
             for first in range(0, max(1, len(asking)), QUERIES_AT_ONCE):
                 some = asking[first : first + QUERIES_AT_ONCE]
-                scores = (as_matrix(some["vector"], width, number) @ matrix.T).astype(np.int64)
-                scores[some["id"].to_numpy()[:, None] == ids] = -bound - 1
+                vectors, is_own = as_matrix(some["vector"], width, number), some["id"].to_numpy()[:, None] == ids
+                if bound == LARGEST_SCORE:
+                    _refuse_overflow(vectors, matrix, ~is_own)
+                scores = (vectors @ matrix.T).astype(np.int64)
+                scores[is_own] = -bound - 1
                 digests.append(digest(some, ids, scores))
             return pa.concat_tables(digests)
 
@@ -128,14 +135,25 @@ class _Grid:
         return meetings.applyInArrow(score, schema)
 
 
+def _refuse_overflow(queries: np.ndarray, candidates: np.ndarray, compared: np.ndarray) -> None:
+    """Fail if a compared pair's score does not fit. One that fits is exact, even if its partial sums wrap around."""
+    lengths = (np.linalg.norm(side, axis=1) for side in (queries, candidates))
+    doubtful = compared & (MARGIN * np.outer(*lengths) >= LARGEST_SCORE)
+    for query, others in zip(queries, doubtful):
+        if any(abs(score) > LARGEST_SCORE for score in candidates[others].astype(object) @ query.astype(object)):
+            raise OverflowError("an inner product does not fit a bigint; use a smaller scale")
+
+
 def _narrow(grid: _Grid, queries: DataFrame, bits: int, finer: int) -> DataFrame:
     """Divide each query's range into bins of `2**finer` scores, and move `low` and `wanted` to that of the k-th."""
     bins = 1 << bits - finer
 
     def histograms(asking: pa.Table, _: np.ndarray, scores: np.ndarray) -> pa.Table:
         low, wanted = asking["low"].to_numpy(), asking["wanted"].to_numpy().astype(np.int64)
-        places = scores - low[:, None] >> finer
-        cells = (places + bins * np.arange(len(asking))[:, None])[(places >= 0) & (places < bins)]
+        # The distance between two scores may need all 64 bits.
+        places = (scores - low[:, None]).view(np.uint64) >> finer
+        in_range = (scores >= low[:, None]) & (places < bins)
+        cells = (places.view(np.int64) + bins * np.arange(len(asking))[:, None])[in_range]
         counts = np.bincount(cells, minlength=bins * len(asking)).reshape(-1, bins)
         # A bin with enough scores above it in this tile alone cannot hold the k-th.
         above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
