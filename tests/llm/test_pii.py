@@ -85,6 +85,17 @@ def test_keys_and_given_values_are_seeds(spark):
     assert discovered(find_personal_data(docs, seeds=seeds)) == {*keys, "zz-top-99", *badges}
 
 
+def test_seeds_are_redacted_without_a_believed_pattern(spark):
+    # The keys and badges are made up for the test. `secret` has too few keys, and `token` is mostly an ordinary word.
+    lone, *keys = (f"{number}abcdef0" * 5 for number in range(5))
+    texts = [f'secret = "{lone}"', f"leaked {lone} here", *(f'token = "{key}"' for key in keys), "badge B-10001"]
+    harmless = ["a token of thanks " * 99, 'token = "zz-top-99"', "badge B-10002", f"commit {'9abcdef0' * 5}"]
+    seeds = spark.createDataFrame([("B-10001",)], "badge string")
+    rows = redact_personal_data(numbered(spark, texts + harmless), seeds=seeds).sort("doc_id").collect()
+    masked = ['secret = "[IDENTIFIER]"', "leaked [IDENTIFIER] here", *['token = "[IDENTIFIER]"'] * 4]
+    assert [row.text for row in rows] == [*masked, "badge [IDENTIFIER]", *harmless]
+
+
 def test_redaction_leaves_no_part_of_overlapping_spans(spark):
     texts = ["é a@1.2.3.4.com ü", "+1 (555) 10.20.30.40@example.com!", "😀 4111-1111-1111-1111.", "clean 1.5", None, ""]
     docs = with_clashing_columns(numbered(spark, texts)).selectExpr("*", "1 AS spans", "2 AS cuts")

@@ -63,7 +63,8 @@ def find_personal_data(
     """Add `spans`: structs of `kind`, `start` and `end` in code points, and `byte_start` and `byte_end`.
 
     Spans are ordered by start, then by kind as in `FORMS`. Those of known kinds may overlap each other; a discovered
-    one overlaps none. `seeds` may hold one column of further values that are known to be personal.
+    one overlaps none. `seeds` may hold one column of further values that are known to be personal. An identifier
+    that is a seed, such as a quoted access key, needs no pattern to be reported.
 
     Every row comes back with its columns, and a column `spans` is replaced. Null and empty texts have no spans.
     Texts of any length are searched whole. The key only spreads the work, and may be null or repeated.
@@ -221,7 +222,10 @@ def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _discover(links: DataFrame, seeds: DataFrame, rules: Bootstrapping) -> DataFrame:
-    """The values that believed patterns reach. A value's trust is the chance that not all its patterns are wrong."""
+    """The seeds, and the values that believed patterns reach.
+
+    A reached value's trust is the chance that not all its patterns are wrong.
+    """
     seeds = seeds.withColumn("trust", F.lit(1.0))
     reached, count = seeds.limit(0), 0
     for _ in range(rules.iterations):
@@ -240,4 +244,4 @@ def _discover(links: DataFrame, seeds: DataFrame, rules: Bootstrapping) -> DataF
         before, count = count, reached.count()
         if count == before:
             break
-    return reached.select("value")
+    return seeds.union(reached).select("value").distinct()
