@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import sifted_to
 from tillhouse.operators.rows import in_schema, present, union_all
 from tillhouse.operators.winners import first_per_key
 from tillhouse.plans.incremental.decisions import ARRIVAL, Contest, Decisions, decide, stands
@@ -88,7 +89,7 @@ def decide_lines(feed: DataFrame, warehouse: Warehouse, name: str) -> Decisions:
 
 
 def _unknown(rows: DataFrame, warehouse: Warehouse, name: str, key: str) -> DataFrame:
-    return rows.join(warehouse.read(name, rows.select(key)).select(key).distinct(), key, "left_anti")
+    return rows.join(sifted_to(warehouse.read(name).select(key), rows, key).distinct(), key, "left_anti")
 
 
 def _from(origin: str, cards: DataFrame) -> DataFrame:

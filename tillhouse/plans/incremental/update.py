@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.joins import sifted_to
 from tillhouse.operators.rows import in_schema, no_rows, union_all
 from tillhouse.plans.building.audit import audit_tables
 from tillhouse.plans.building.build import published_warehouse, with_reasons
@@ -40,9 +40,10 @@ def update_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None
     update_star(warehouse, data_dir, DELIVERIES)
     store_reports(warehouse)
 
-    star = Star.open(spark, warehouse.root)
+    star = Star.open(spark, warehouse.root).packed()
     lines = star.lines
-    for dimension in (star.sales(), star.card_providers(), star.products("product_price"), star.stores("store_type")):
+    # The smallest dimension comes first, so the lines have shed its key before a larger one has them shuffled.
+    for dimension in (star.stores("store_type"), star.products("product_price"), star.card_providers(), star.sales()):
         lines = star.attach(lines, dimension, "left")
     details = ("sold_at", "store_type", "card_provider", line_amount().alias("amount"))
     quarantined = warehouse.read(quarantine_of(ORDERS.name)).select("row_index", F.lit(True).alias("quarantined"))
@@ -73,6 +74,9 @@ def update_star(warehouse: Warehouse, data_dir: str, tables: Collection[Table])
     def updated(some: Collection[Table]) -> dict[Table, DataFrame]:
         return {table: warehouse.scan(staged.get(table.name) or warehouse.snapshot(table.name)) for table in some}
 
+    def prepare(table: Table) -> None:
+        staged[table.name] = warehouse.stage_for_reading(staged[table.name])
+
     def measure(table: Table) -> None:
         staged[table.name] = with_widths(table, staged[table.name], warehouse)
 
@@ -81,8 +85,10 @@ def update_star(warehouse: Warehouse, data_dir: str, tables: Collection[Table])
     feed = read_table(spark, data_dir, "order_feed") if ORDERS in tables else None
     lines = stage_checked_lines(warehouse, feed, updated(changing))
     staged.update({snapshot.name: snapshot for snapshot in lines})
+    changed = [table for table in TABLES if table.name in staged]
+    side_by_side(spark, prepare, changed)
     audit_tables(updated(TABLES), enforce=True)
-    side_by_side(spark, measure, [table for table in TABLES if table.name in staged])
+    side_by_side(spark, measure, changed)
     warehouse.commit(*staged.values())
 
 
@@ -105,7 +111,7 @@ def stage_checked_lines(
 
     candidates = materialize(candidates)
     dimensions = {table: warehouse.read(table.name) for table in DIMENSIONS} | dict(changed_dimensions)
-    concerned = {table: narrowed_to(rows, candidates, table.key) for table, rows in dimensions.items()}
+    concerned = {table: sifted_to(rows, candidates, table.key) for table, rows in dimensions.items()}
     judged = with_reasons(candidates, concerned, "row_index")
     moved = materialize(judged.where(~F.col("reason").eqNullSafe(F.col("_before"))))
     sound, broken = moved.where(F.isnull("reason")), moved.where(F.isnotnull("reason"))

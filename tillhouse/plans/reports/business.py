@@ -148,7 +148,7 @@ def sale_totals(star: Star) -> DataFrame:
 
 def monthly_totals(star: Star) -> DataFrame:
     """The exact `total_sales` of each `year` and `month`."""
-    months = sale_totals(star).groupBy(F.year("sold_at").alias("year"), F.month("sold_at").alias("month"))
+    months = sale_totals(star.packed()).groupBy(F.year("sold_at").alias("year"), F.month("sold_at").alias("month"))
     return months.agg(F.sum("amount").alias("total_sales"))
 
 
