@@ -1,8 +1,8 @@
 """Recommendations from products that customers first bought one after the other.
 
 Every purchase is linked to the next in its customer's history, so the cost is linear in the purchases, and no step
-brings a customer's whole history or a product's whole clientele together. To keep the many intermediate rows
-small, a customer is known by a number and a product by its `place` in the popularity chart.
+brings a long history or a product's whole clientele together. To keep the many intermediate rows small, a customer
+is known by a number and a product by its `place` in the popularity chart.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.identifiers import unpacked_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import Ordered
 from tillhouse.session import materialize, side_by_side
@@ -19,6 +20,10 @@ from tillhouse.warehouse.tables import PRODUCTS
 
 # Added to a product's buyers, so that a rarely bought product says little about its neighbours.
 PRIOR_BUYERS = 20
+# So many offers are added up in a task's memory without spilling.
+OFFERS_PER_TASK = 500_000
+# The offers to a customer who owns more products than this are shared among tasks.
+LONG_HISTORY = 2_000
 
 
 def recommend_products(
@@ -35,28 +40,28 @@ def recommend_products(
     taken for chance. Where such neighbours do not fill the list, the most-bought products do.
     `recommendations_quality` has the recommendations that were bought in `year`, beside those of popularity alone.
     """
-    star = Star.open(spark, data_dir)
+    star = Star.open(spark, data_dir).packed()
     firsts = star.dated(star.lines_with("user_uuid")).groupBy("user_uuid", "product_code")
     purchases = materialize(star.attach(firsts.agg(F.min("sold_at").alias("sold_at")), star.keys(PRODUCTS)))
     earlier = purchases.where(F.year("sold_at") < year)
     chart, customers = side_by_side(spark, lambda index: materialize(index(earlier)), [popularity_chart, _customers])
 
-    owned = lookup(earlier, chart, "product_code", spread_by="user_uuid")
-    owned = lookup(owned, customers, "user_uuid", spread_by="place", keys_like=earlier)
+    def numbered(bought: DataFrame) -> DataFrame:
+        placed = lookup(bought, chart.drop("buyers"), "product_code", spread_by="user_uuid")
+        return lookup(placed, customers, "user_uuid", spread_by="place", keys_like=bought)
+
     histories = Ordered.by_ranges(
-        owned.select("customer", "sold_at", "place", "owned"), ["sold_at", "place"], within=["customer"]
+        numbered(earlier).select("customer", "sold_at", "place", "owned"), ["sold_at", "place"], within=["customer"]
     )
     models = [product_neighbours(histories, chart, confidence), most_bought(histories.rows, customers, count)]
     neighbours, popular = side_by_side(spark, materialize, models)
+    best = materialize(best_offers(histories.rows, neighbours, popular, count))
 
-    def with_codes(lists: DataFrame) -> DataFrame:
-        named = lookup(lists.join(customers, "customer"), chart, "place", spread_by="customer", keys_like=popular)
-        return named.select("user_uuid", "recommendation_rank", "product_code")
-
+    named = lookup(best, chart.drop("buyers"), "place", spread_by="customer").join(customers, "customer")
+    lists = named.select(unpacked_key(F.col("user_uuid")).alias("user_uuid"), "recommendation_rank", "product_code")
+    quality = _hits(best, popular, numbered(purchases.where(F.year("sold_at") == year)))
     warehouse = Warehouse(spark, output_dir)
-    lists = warehouse.stage("recommendations", with_codes(best_offers(histories.rows, neighbours, popular, count)))
-    quality = _hits(warehouse.scan(lists), with_codes(popular), purchases.where(F.year("sold_at") == year))
-    warehouse.commit(lists, warehouse.stage("recommendations_quality", quality))
+    warehouse.replace_all({"recommendations": lists, "recommendations_quality": quality})
     return warehouse.read("recommendations")
 
 
@@ -95,28 +100,54 @@ def most_bought(owned: DataFrame, customers: DataFrame, count: int) -> DataFrame
     free_before = F.col("place") - F.col("nth")
     places = F.array(*(k + F.count_if(free_before < k) for k in range(1, count + 1)))
     return (
-        ranked.unionByName(customers.select("customer"), allowMissingColumns=True)
+        ranked.unionByName(customers.select("customer", "owned"), allowMissingColumns=True)
         .groupBy("customer")
-        .agg(places.alias("places"))
-        .select("customer", F.posexplode("places").alias("index", "place"))
-        .select("customer", (F.col("index") + 1).alias("recommendation_rank"), "place")
+        .agg(F.max("owned").alias("owned"), places.alias("places"))
+        .select("customer", "owned", F.posexplode("places").alias("index", "place"))
+        .select("customer", "owned", (F.col("index") + 1).alias("recommendation_rank"), "place")
     )
 
 
 def best_offers(owned: DataFrame, neighbours: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """Each customer's `count` best places that they do not own, by their neighbours' scores and then popularity."""
-    similar = lookup(owned, neighbours, "place", spread_by="customer").select("customer", F.inline("neighbours"))
+    """Each customer's `count` best places that they do not own, by their neighbours' scores and then popularity.
+
+    Offers far outnumber purchases, so they travel to their customer as two arrays per purchase. They become rows only
+    in the task that adds them up and ranks them, and there are as many tasks as their number calls for.
+    """
+    # Equal scores stand together, where they compress well.
+    by_score = F.sort_array(F.transform("neighbours", lambda offer: F.struct(offer.score, offer.place)))
+    lists = neighbours.select("place", by_score.cast("array<struct<score:int,place:int>>").alias("offers")).select(
+        "place", F.col("offers.place").alias("places"), F.col("offers.score").alias("scores")
+    )
     # Popular products are offered at a score of zero, and an offer without a score is a veto.
-    offers = similar.union(popular.select("customer", "place", F.lit(0))).union(
-        owned.select("customer", "place", F.lit(None))
+    itself, veto = F.array(F.col("place").cast("int")), F.array(F.lit(None).cast("int"))
+    similar = lookup(owned, lists, "place", "left", spread_by="customer").select(
+        "customer",
+        "owned",
+        F.coalesce(F.concat(itself, "places"), itself).alias("place"),
+        F.coalesce(F.concat(veto, "scores"), veto).alias("score"),
     )
+    bundles = similar.union(popular.select("customer", "owned", itself, F.array(F.lit(0))))
+
+    sizes = owned.groupBy("place").count().join(neighbours.select("place", F.size("neighbours").alias("size")), "place")
+    offers = (sizes.agg(F.sum(F.col("count") * F.col("size"))).first()[0] or 0) + owned.count() + popular.count()
+    tasks = max(owned.sparkSession.sparkContext.defaultParallelism, offers // OFFERS_PER_TASK + 1)
+    is_long = F.col("owned") > LONG_HISTORY
+    gathered = bundles.where(~is_long).repartition(tasks, "customer")
+    return _top_offers(gathered, count).union(_top_offers(bundles.where(is_long), count))
+
+
+def _top_offers(bundles: DataFrame, count: int) -> DataFrame:
+    """Add up and rank arrays of `place` and `score`. If they are partitioned by customer, nothing is shuffled."""
     rank = F.row_number().over(Window.partitionBy("customer").orderBy(F.desc("score"), "place"))
     return (
-        offers.groupBy("customer", "place")
+        bundles.select("customer", F.inline(F.arrays_zip("place", "score")))
+        .groupBy("customer", "place")
         .agg(F.sum("score").alias("score"), F.every(F.isnotnull("score")).alias("allowed"))
         .where("allowed")
         .withColumn("recommendation_rank", rank)
         .where(F.col("recommendation_rank") <= count)
+        .select("customer", "recommendation_rank", F.col("place").cast("bigint"))
     )
 
 
@@ -129,8 +160,8 @@ def _customers(purchases: DataFrame) -> DataFrame:
 def _hits(recommended: DataFrame, baseline: DataFrame, bought: DataFrame) -> DataFrame:
     is_model = F.col("is_model")
     return (
-        recommended.withColumn("is_model", F.lit(True))
-        .union(baseline.withColumn("is_model", F.lit(False)))
-        .join(bought, ["user_uuid", "product_code"])
+        recommended.select("customer", "place", F.lit(True).alias("is_model"))
+        .union(baseline.select("customer", "place", F.lit(False)))
+        .join(bought, ["customer", "place"])
         .agg(F.count_if(is_model).alias("hits"), F.count_if(~is_model).alias("baseline_hits"))
     )
