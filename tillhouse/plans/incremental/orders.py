@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sparse_join
 from tillhouse.operators.rows import present, union_all
 from tillhouse.plans.incremental.changes import decide_lines
 from tillhouse.plans.incremental.decisions import stands
@@ -25,14 +25,15 @@ def merge_order_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     """Insert, replace and remove lines in the stored fact table, and return all lines with their `origin`.
 
     Only the changed lines are written. If `output_dir` holds a published star, its fact table and quarantine are
-    updated and its reports see the change. Anywhere else the job keeps the table `current_orders`.
+    updated and its reports see the change; lines too many to broadcast are then worked into the table at once.
+    Anywhere else the job keeps the table `current_orders`.
     """
     warehouse = Warehouse(spark, output_dir)
     name = update_table(warehouse, data_dir, ORDERS, "current_orders", lambda: Star.of_export(spark, data_dir).lines)
     lines = warehouse.read(name)
     lines = lines.unionByName(warehouse.read_like(quarantine_of(name), lines).drop("reason"))
     decided = warehouse.read(delivered_to(name)).select("row_index", F.lit("feed").alias("origin"))
-    return lines.join(decided, "row_index", "left").fillna({"origin": "export"})
+    return sparse_join(lines, decided, ["row_index"], "left").fillna({"origin": "export"})
 
 
 def refresh_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
